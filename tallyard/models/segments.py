@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyard.sources.datasets import TRANSACTIONS
 from tallyard.workspace import cached, checkpointed
 
-# Up to this many categories get a coordinate each. More are hashed onto this many.
+# Up to this many categories get a coordinate each. With more, the commonest keep half of the
+# coordinates and the rest are hashed onto the other half.
 MAX_COORDINATES = 1024
 
 _ATTEMPTS = 20
@@ -50,10 +51,14 @@ def segment_by_mix(
 
 def _coordinates(counts: DataFrame, category: str, most: int) -> tuple[Column, int]:
     """Each category's coordinate, counted from 1, and the number of coordinates."""
-    names = sorted(name for (name,) in counts.select(category).distinct().take(most + 1))
-    if 0 < len(names) <= most:
-        return F.array_position(F.lit(names), F.col(category)).cast("int"), len(names)
-    return F.pmod(F.hash(category), F.lit(most)) + 1, most
+    commonest = counts.groupBy(category).agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), category)
+    names = [name for name, _ in commonest.take(most + 1)]
+    width = min(len(names), most)
+    if len(names) > most:
+        names = names[: most // 2]
+    own = F.nullifzero(F.array_position(F.lit(names), F.col(category)))
+    shared = F.pmod(F.hash(category), F.lit(max(width - len(names), 1))) + len(names) + 1
+    return F.coalesce(own, shared).cast("int"), width
 
 
 def _fit(mixes: DataFrame, k: int, seed: int) -> KMeansModel:

@@ -58,8 +58,7 @@ TRANSACTIONS = Dataset(
         dob=DateType(),
         is_fraud=BooleanType(),
     ),
-    # Spark calls the export's unnamed first column ``_c0``.
-    headers={"_c0": "txn_id", "trans_date_trans_time": "ts", "cc_num": "cc_number"},
+    headers={"": "txn_id", "trans_date_trans_time": "ts", "cc_num": "cc_number"},
 )
 
 TRANSACTION_LINES = Dataset(

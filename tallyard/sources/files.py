@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -16,6 +16,7 @@ from tallyard.workspace import staged
 # RFC 4180, with outer spaces kept. Spark's defaults escape with a backslash and trim on writing.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -40,13 +41,16 @@ def read_csv(
     which keeps the leading zeros of identifiers. Turn ``multi_line`` off if no field holds a line
     break: Spark can then split a large uncompressed file among tasks.
     """
-    reader = spark.read.options(header=True, multiLine=multi_line, mode="FAILFAST", **CSV_DIALECT)
     if schema is None:
-        inferred = reader.csv(uri, inferSchema=True).schema
+        inferred = _csv_reader(spark, multi_line).csv(uri, inferSchema=True).schema
         schema = StructType(
             [StructField(f.name, StringType()) if f.name in string_cols else f for f in inferred]
         )
-    return reader.schema(schema).csv(uri)
+    return _csv_reader(spark, multi_line).csv(uri, schema)
+
+
+def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    return spark.read.options(header=True, multiLine=multi_line, mode="FAILFAST", **CSV_DIALECT)
 
 
 def write_csv(df: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -76,12 +80,12 @@ def read_export(spark: SparkSession, location: str, dataset: Dataset) -> DataFra
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(dataset.schema).parquet(location)
 
-    as_text = spark.read.options(header=True, multiLine=True, **CSV_DIALECT).csv(location)
-    export = spark.read.options(header=True, multiLine=True, **CSV_DIALECT).csv(
-        location, schema=as_text.schema, enforceSchema=False, mode="FAILFAST"
-    )
+    first_row = spark.read.options(multiLine=True, **CSV_DIALECT).csv(location).first()
+    headers = [header or "" for header in first_row or ()]
+    as_text = StructType([StructField(header, StringType()) for header in headers])
+    export = _csv_reader(spark, multi_line=True).csv(location, as_text, enforceSchema=False)
     aliases = {header.lower(): name for header, name in dataset.headers.items()}
-    found = {aliases.get(h.lower(), h.lower()): F.col(f"`{h}`") for h in export.columns}
+    found = {aliases.get(h.lower(), h.lower()): F.col(f"`{h}`") for h in headers}
     if dataset.schema[0].dataType == LongType():
         found.setdefault(dataset.schema[0].name, F.monotonically_increasing_id())
     missing = [name for name in dataset.schema.names if name not in found]

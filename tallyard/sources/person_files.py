@@ -1,6 +1,6 @@
 """Person records as JSON: delivered one-record files, and exports."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -8,7 +8,7 @@ from tallyard.functions.parsing import json_object, json_type
 from tallyard.operators.columns import computed_once
 from tallyard.operators.skew import spread
 from tallyard.sources.datasets import PEOPLE, PERSON_FILES
-from tallyard.sources.files import read_json, write_json
+from tallyard.sources.files import literal_table, read_json, write_json
 from tallyard.workspace import checkpointed
 
 # The JSON key, in Polish, under which each column is delivered.
@@ -31,19 +31,21 @@ def read_person_files(spark: SparkSession, location: str, json_lines: bool = Fal
         return spread(spark.read.schema(PERSON_FILES.schema).parquet(location))
     if json_lines:
         person_id = F.get_json_object("value", "$.person_id").try_cast("bigint")
-        return _bodies(spark.read.text(location), person_id)
-    return file_bodies(spark.read.text(location, wholetext=True))
+        return spark.read.text(location).select(person_id, "value").toDF(*PERSON_FILES.schema.names)
 
+    # Spark lists files of no length but reads no row from them, and they must not go unnoticed.
+    texts = spark.read.text(location, wholetext=True)
+    listed = literal_table(spark, [(path,) for path in texts.inputFiles()], "file_path string")
+    path = F.regexp_replace("file_path", ":/+", ":/").alias("file_path")
+    read = texts.select("_metadata.file_path", "value").select(path, "value")
+    return file_bodies(listed.select(path).join(read, "file_path", "left").fillna(""))
 
-def file_bodies(whole_files: DataFrame) -> DataFrame:
-    """Turn a batch or stream of whole text files into ``(person_id, body)``."""
-    name = F.regexp_replace("_metadata.file_name", "%[0-9A-F]{2}", "_")
-    last_number = F.regexp_extract(name, r"([0-9]+)[^0-9]*\z", 1).try_cast("bigint")
-    return _bodies(whole_files, last_number)
 
-
-def _bodies(text: DataFrame, person_id: Column) -> DataFrame:
-    return text.select(person_id.alias("person_id"), F.col("value").alias("body"))
+def file_bodies(texts: DataFrame) -> DataFrame:
+    """Turn a table or stream of ``(file_path, value)`` into ``(person_id, body)``."""
+    unescaped = F.regexp_replace("file_path", "%[0-9A-F]{2}", "_")
+    last_number = F.regexp_extract(unescaped, r"([0-9]+)[^0-9/]*\z", 1).try_cast("bigint")
+    return texts.select(last_number, "value").toDF(*PERSON_FILES.schema.names)
 
 
 def parse_people(files: DataFrame) -> DataFrame:

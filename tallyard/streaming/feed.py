@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from tallyard.sources.datasets import Dataset
 from tallyard.sources.files import CSV_DIALECT
+from tallyard.sources.stored import KeyedTable
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -52,6 +53,14 @@ class Feed:
         writer = stream.writeStream.outputMode("update").foreachBatch(apply)
         return self._start(writer, f"{output}/checkpoint")
 
+    def upsert_into(self, aggregate: DataFrame, output: str, table: KeyedTable) -> StreamingQuery:
+        """Keep ``table`` equal to a streaming aggregate by upserting each batch's changed groups.
+
+        A repeated batch is written again rather than skipped: it holds the same totals, and Spark
+        saves its state only when the batch is read.
+        """
+        return self.for_each_batch(aggregate, output, lambda groups, _: table.upsert(groups))
+
     def append_to(self, file_sink: DataStreamWriter, output: str, name: str) -> StreamingQuery:
         """Start a file sink on the folder ``output/name``."""
         return self._start(file_sink.option("path", f"{output}/{name}"), f"{output}/checkpoint/{name}")

@@ -44,7 +44,7 @@ def state_year_table(spark: SparkSession, output: str) -> KeyedTable:
 def track_state_years(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
     """Keep the amount statistics of each state and year current, upserting the changed groups."""
     stats = state_year_amounts(feed.read(spark, TRANSACTIONS))
-    return feed.for_each_batch(stats, output, state_year_table(spark, output).upsert)
+    return feed.upsert_into(stats, output, state_year_table(spark, output))
 
 
 def fraud_rate_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -66,7 +66,7 @@ def track_fraud_rates(spark: SparkSession, feed: Feed, output: str, days: int =
     rates = windows.withColumn("window", F.col("window.start").cast("date")).withColumnRenamed(
         "window", "window_start"
     )
-    return feed.for_each_batch(rates, output, fraud_rate_table(spark, output).upsert)
+    return feed.upsert_into(rates, output, fraud_rate_table(spark, output))
 
 
 def top_fraud_table(spark: SparkSession, output: str) -> StoredTable:

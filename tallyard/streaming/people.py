@@ -24,7 +24,8 @@ def file_people_by_city(spark: SparkSession, feed: Feed, output: str) -> list[St
     are set aside in ``quarantine``. Spark's file sink makes both outputs exactly-once.
     """
     if feed.file_format == "json":
-        files = file_bodies(feed.reader(spark).text(feed.location, wholetext=True))
+        texts = feed.reader(spark).text(feed.location, wholetext=True)
+        files = file_bodies(texts.select("_metadata.file_path", "value"))
     else:
         files = feed.read(spark, PERSON_FILES)
     parsed = parse_people(files)

@@ -1,9 +1,12 @@
 """Building small tables and comparing results."""
 
+import csv
+import gzip
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -36,6 +39,18 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_csv_export(path, dataset, rows):
+    """Write dicts as CSV, gzipped if the name says so, under the headers that exports use."""
+    headers = {column: header for header, column in dataset.headers.items()}
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    opener = gzip.open if str(path).endswith(".gz") else open
+    with opener(path, "wt", encoding="utf-8", newline="") as file:
+        writer = csv.writer(file)
+        writer.writerow(headers.get(name, name) for name in dataset.schema.names)
+        writer.writerows([row.get(name) for name in dataset.schema.names] for row in rows)
+    return str(path)
+
+
 def read_rows(data_dir, dataset):
     return pq.read_table(dataset.path(data_dir)).to_pylist()
 
@@ -79,3 +94,15 @@ def plan_of(df):
     """The physical plan that ran for ``df``."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def is_located(lat, lng):
+    return lat is not None and lng is not None and abs(lat) <= 90 and abs(lng) <= 180
+
+
+def haversine_km(points, sites):
+    """The distance from every ``(lat, lng)`` in ``points`` to every one in ``sites``."""
+    points, sites = np.reshape(points, (-1, 1, 2)), np.reshape(sites, (1, -1, 2))
+    north, east = np.moveaxis(np.sin(np.radians(sites - points) / 2) ** 2, 2, 0)
+    cosines = np.cos(np.radians(points[..., 0])) * np.cos(np.radians(sites[..., 0]))
+    return 2 * 6371.0088 * np.arcsin(np.sqrt(np.minimum(north + cosines * east, 1)))

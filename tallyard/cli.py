@@ -18,7 +18,7 @@ from tallyard.jobs.demographics import (
     count_state_groups,
 )
 from tallyard.jobs.identities import validate_identities
-from tallyard.jobs.payments import report_payments, review_years
+from tallyard.jobs.payments import export_payments, report_payments, review_years
 from tallyard.jobs.people import (
     apply_person_files,
     export_people,
@@ -47,6 +47,7 @@ from tallyard.streaming.roadworks import track_city_totals
 JOBS = (
     report_payments,
     review_years,
+    export_payments,
     load_deliveries,
     apply_deliveries,
     score_fraud,
@@ -104,9 +105,11 @@ def build_parser() -> argparse.ArgumentParser:
             elif option.default is option.empty:
                 command.add_argument(flag, type=parse, required=True)
             else:
-                command.add_argument(flag, type=parse, default=option.default, help="default: %(default)s")
+                command.add_argument(
+                    flag, type=parse, default=option.default, help="default: %(default)s"
+                )
         command.add_argument(
-            "--show", type=int, default=0, metavar="ROWS", help="print the first rows of each batch result"
+            "--show", type=int, default=0, metavar="ROWS", help="print a batch job's first rows"
         )
     return parser
 
@@ -116,7 +119,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, rows_to_show = options.pop("job"), options.pop("show")
     if "feed" in inspect.signature(job).parameters:
-        options["feed"] = Feed(**{name: options.pop(name) for name in inspect.signature(Feed).parameters})
+        options["feed"] = Feed(
+            **{name: options.pop(name) for name in inspect.signature(Feed).parameters}
+        )
 
     result = job(build_session(f"tallyard {job.__name__}"), **options)
     if isinstance(result, StreamingQuery):
@@ -124,6 +129,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif isinstance(result, list):
         await_all(result)
     elif rows_to_show:
-        for name, table in ({"result": result} if isinstance(result, DataFrame) else result).items():
+        tables = {"result": result} if isinstance(result, DataFrame) else result
+        for name, table in tables.items():
             print(name)
             table.show(rows_to_show, truncate=False)

@@ -45,7 +45,9 @@ def csv_fields(line: ColumnOrName) -> Column:
     line = as_column(line)
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
     sound = matches(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(sound, F.transform(quoted, _unquote))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        sound, F.transform(quoted, _unquote)
+    )
 
 
 def _unquote(field: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.merge import latest_per_key, with_outcome
+from tallyard.operators.merge import latest_per_key, with_outcome, without_copies
 from tallyard.plans.deliveries import judge_payment_lines
 from tallyard.sources.datasets import TRANSACTION_LINES, TRANSACTIONS
 from tallyard.sources.deliveries import read_lines
@@ -40,14 +40,14 @@ def apply_deliveries(
     """
     table = KeyedTable(spark, f"{store}/payments", ["txn_id"])
     if initial is not None and not table.exists():
-        table.replace(read_export(spark, initial, TRANSACTIONS).distinct())
+        table.replace(without_copies(read_export(spark, initial, TRANSACTIONS), "txn_id"))
 
     good, bad = _good_and_bad(spark, source)
     KeyedTable(spark, f"{store}/quarantine", ["file_name", "line_id"]).upsert(bad)
     changes = latest_per_key(good, ["txn_id"], ["line_id"]).drop("line_id")
     before = table.read_or_empty(changes)
     table.upsert(changes)
-    return with_outcome(table.read(), before, changes, "txn_id")
+    return with_outcome(table.read(), before, good, "txn_id")
 
 
 def transaction_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ KNOWN_NUMBERS = (
 
 def check_known_numbers(spark: SparkSession) -> None:
     """Try both checks on ``KNOWN_NUMBERS``, and raise rather than mislabel a whole export."""
-    known = literal_table(spark, KNOWN_NUMBERS, "national_id string, cc_number string, good boolean")
+    known = literal_table(
+        spark, KNOWN_NUMBERS, "national_id string, cc_number string, good boolean"
+    )
     wrong = with_validity(known).where("valid_pesel != good OR valid_cc != good").collect()
     if wrong:
         raise RuntimeError(f"the identifier checks misjudge known numbers: {wrong}")

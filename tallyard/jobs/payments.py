@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.columns import ColumnOrName, as_column
 from tallyard.functions.dates import age_years
+from tallyard.operators.skew import spread
 from tallyard.plans.payments import (
     ADULT_AGE,
     card_trends,
@@ -14,7 +15,7 @@ from tallyard.plans.payments import (
     young_payment_profile,
 )
 from tallyard.sources.datasets import TRANSACTIONS
-from tallyard.sources.files import literal_table, read_export, write_outputs
+from tallyard.sources.files import literal_table, read_csv, read_export, write_csv, write_outputs
 from tallyard.workspace import scratch_path
 
 
@@ -88,6 +89,17 @@ def review_years(spark: SparkSession, source: str, output: str) -> dict[str, Dat
     return write_outputs(output, results)
 
 
+def export_payments(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Export payments as gzip CSV with a header, and return what those files hold."""
+    write_csv(spread(read_export(spark, source, TRANSACTIONS)), output)
+    return read_csv(spark, output, TRANSACTIONS.schema)
+
+
+def transaction_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``export_payments`` on the payments table."""
+    return export_payments(spark, TRANSACTIONS.path(data_dir), scratch_path(spark, "payment-csv"))
+
+
 def transaction_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ``report_payments`` on the payments table and return the reports."""
     output = scratch_path(spark, "payment-report")

@@ -28,3 +28,11 @@ SELECT state, year(ts)::INT AS txn_year, count(*) AS txn_count, avg(amt) AS avg_
        min(amt) AS min_amt, max(amt) AS max_amt
 FROM card_transactions GROUP BY state, txn_year
 """
+
+EXPORTED_PAYMENTS = """
+SELECT * REPLACE (
+    nullif(cc_number, '') AS cc_number, nullif(category, '') AS category,
+    nullif(gender, '') AS gender, nullif(city, '') AS city, nullif(state, '') AS state,
+    nullif(job, '') AS job
+) FROM card_transactions
+"""

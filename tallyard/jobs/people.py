@@ -9,7 +9,7 @@ from tallyard.operators.merge import with_outcome
 from tallyard.operators.temporal import month_histogram
 from tallyard.plans.people import by_name_length
 from tallyard.sources.datasets import BIRTHS_BY_CITY, PEOPLE, PERSON_FILES
-from tallyard.sources.files import read_export, write_outputs
+from tallyard.sources.files import is_parquet, read_export, write_outputs
 from tallyard.sources.folders import (
     partition_values,
     read_partitioned,
@@ -17,6 +17,7 @@ from tallyard.sources.folders import (
     write_partitioned,
 )
 from tallyard.sources.person_files import (
+    empty_person_files,
     parse_people,
     read_people_json,
     read_person_files,
@@ -54,21 +55,23 @@ def summarise_people(
         .withColumnsRenamed({"month": "birth_month", "row_count": "people_count"})
         .withColumn("mean_name_length", mean_length)
     )
-    return write_outputs(output, {"statistics": statistics, "by_name_length": by_name_length(people)})
+    return write_outputs(
+        output, {"statistics": statistics, "by_name_length": by_name_length(people)}
+    )
 
 
 def load_person_files(
     spark: SparkSession, source: str, output: str, json_lines: bool = False
 ) -> dict[str, DataFrame]:
     """Load JSON person files: typed ``people``, and a ``quarantine`` of unreadable files' text."""
-    files = checkpointed(
-        parse_people(read_person_files(spark, source, json_lines)).withColumns(
-            {
-                "birth_date": parse_as("birth_date", "date"),
-                "body": F.when(~F.col("readable"), F.col("body")),
-            }
-        )
-    )
+    bodies = read_person_files(spark, source, json_lines)
+    if not (json_lines or is_parquet(source)):
+        bodies = bodies.union(empty_person_files(spark, source))
+    typed = {
+        "birth_date": parse_as("birth_date", "date"),
+        "body": F.when(~F.col("readable"), F.col("body")),
+    }
+    files = checkpointed(parse_people(bodies).withColumns(typed))
     results = {
         "people": files.where("readable").select(*PEOPLE.schema.names),
         "quarantine": files.where("NOT readable").select(*PERSON_FILES.schema.names),
@@ -84,7 +87,9 @@ def export_people(
     return read_people_json(spark, output)
 
 
-def store_people(spark: SparkSession, source: str, folders: str, replace: bool = False) -> DataFrame:
+def store_people(
+    spark: SparkSession, source: str, folders: str, replace: bool = False
+) -> DataFrame:
     """Store people as CSV folders by city, and return what those folders hold."""
     write_partitioned(read_export(spark, source, PEOPLE), folders, "city", replace)
     return read_partitioned(spark, folders, PEOPLE.schema, "city")
@@ -112,7 +117,9 @@ def invent_people(
     return read_people_json(spark, output)
 
 
-def city_birth_dates_job(spark: SparkSession, data_dir: str, city: str = "South Pamela") -> DataFrame:
+def city_birth_dates_job(
+    spark: SparkSession, data_dir: str, city: str = "South Pamela"
+) -> DataFrame:
     """Run ``list_birth_dates`` on the table of person files."""
     return list_birth_dates(spark, PERSON_FILES.path(data_dir), scratch_path(spark, "births"), city)
 
@@ -125,8 +132,12 @@ def people_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ``load_person_files`` on the table of person files and return a row for every file."""
-    written = load_person_files(spark, PERSON_FILES.path(data_dir), scratch_path(spark, "person-load"))
-    loaded = written["people"].select("person_id", F.lit(True).alias("readable"), *PEOPLE.schema.names[1:])
+    written = load_person_files(
+        spark, PERSON_FILES.path(data_dir), scratch_path(spark, "person-load")
+    )
+    loaded = written["people"].select(
+        "person_id", F.lit(True).alias("readable"), *PEOPLE.schema.names[1:]
+    )
     set_aside = written["quarantine"].select("person_id", F.lit(False).alias("readable"))
     return loaded.unionByName(set_aside, allowMissingColumns=True)
 

@@ -53,7 +53,13 @@ def match_nearest_cities(
         .drop("city")
         .join(city_list.select("city_id", "city", "state_id"), "city_id", "left")
         .select(
-            "work_id", "distance_km", "period_days", "city_id", "city", "state_id", "city_distance_km"
+            "work_id",
+            "distance_km",
+            "period_days",
+            "city_id",
+            "city",
+            "state_id",
+            "city_distance_km",
         )
     )
     return write_outputs(output, {"placed_works": named})

@@ -61,7 +61,9 @@ def _fit_directly(cells: DataFrame, levels: list) -> DataFrame:
     equations = (
         cells.withColumns(
             {
-                "row_weights": F.map_from_entries(F.collect_list(F.struct("at", weight)).over(in_row)),
+                "row_weights": F.map_from_entries(
+                    F.collect_list(F.struct("at", weight)).over(in_row)
+                ),
                 "row_weight": F.sum(weight).over(in_row),
                 "excess": F.col("mean") - row_mean(F.col("mean")),
             }

@@ -31,7 +31,8 @@ def move_centres(
     if not centres:
         return literal_table(spark, [], "centre int, lat double, lng double, point_count bigint")
 
-    vectors = points.where(is_located(*latlng)).select(unit_vector(*latlng).alias("v")).select("v.*")
+    located = points.where(is_located(*latlng))
+    vectors = located.select(unit_vector(*latlng).alias("point")).select("point.*")
     with cached(vectors):
         for _ in range(steps - 1):
             for centre, _count, target in _pull(vectors, centres).collect():

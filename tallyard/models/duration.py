@@ -64,7 +64,10 @@ def predict_days(history: DataFrame, works: DataFrame) -> DataFrame:
             predicted = Pipeline(stages=stages).fit(examples).transform(predicted)
             days = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(longest)))
     return predicted.select(
-        "work_id", "period_days", days.alias("predicted_days"), F.lit(median or 0.0).alias("median_days")
+        "work_id",
+        "period_days",
+        days.alias("predicted_days"),
+        F.lit(median or 0.0).alias("median_days"),
     )
 
 

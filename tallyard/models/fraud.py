@@ -5,38 +5,75 @@ training rows collapse into a small weighted table in one pass, and the optimise
 cost the same for any number of payments.
 """
 
+from collections import Counter
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.models.categories import category_places
+from tallyard.operators.merge import without_copies
 from tallyard.sources.datasets import TRANSACTIONS
 from tallyard.sources.files import literal_table, read_export, write_outputs
-from tallyard.workspace import checkpointed, scratch_path
+from tallyard.workspace import cached, checkpointed, scratch_path
 
 SCORE_FROM = date(2020, 1, 1)
 
-_FEATURES = ["category", "hour", "log_amt", "unpriced"]
-# Amounts are rounded to this many steps per unit of their logarithm, about 13% apart.
+# Amounts are coarsened to this many steps per unit of their logarithm, about 13% apart.
 _STEPS_PER_LOG = 8
+_HOURS = 24
 
 
 def _with_features(payments: DataFrame) -> DataFrame:
     """One row per payment, however often it was sent."""
     log_amt = F.rint(F.log1p(F.abs("amt")) * _STEPS_PER_LOG) / _STEPS_PER_LOG
-    return payments.select(
-        "txn_id",
-        "is_fraud",
-        "category",
-        F.hour("ts").alias("hour"),
-        log_amt.alias("log_amt"),
-        F.isnull("amt").alias("unpriced"),
-    ).distinct()
+    features = payments.select(
+        "txn_id", "is_fraud", "category", F.hour("ts").alias("hour"), log_amt.alias("log_amt")
+    )
+    return without_copies(features, "txn_id")
+
+
+def _fit_score(history: DataFrame) -> Column:
+    """Learn from the labelled rows of ``history``, and return the score as a column expression."""
+    examples = checkpointed(
+        _with_features(history.dropna(subset=["is_fraud"]))
+        .groupBy("category", "hour", "log_amt", F.col("is_fraud").cast("double").alias("label"))
+        .count()
+    )
+    if not examples.agg(F.min("label") < F.max("label")).first()[0]:
+        return F.lit(0.5)
+
+    place, width = category_places(examples, "category")
+    amount = [F.zeroifnull("log_amt"), F.isnull("log_amt").cast("double")]
+    features = F.concat(_one_hot(F.col("hour"), _HOURS), _one_hot(place, width), F.array(*amount))
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=1e-3, maxIter=10, tol=1e-2
+    )
+    rows = examples.select(array_to_vector(features).alias("features"), "label", "count")
+    with cached(rows):
+        model = regression.fit(rows)
+
+    by_hour, by_place, by_amount = np.split(model.coefficients.toArray(), [_HOURS, _HOURS + width])
+    log_odds = (
+        F.zeroifnull(F.get(F.lit(by_hour), "hour"))
+        + F.zeroifnull(F.get(F.lit(by_place), place))
+        + sum(value * weight for value, weight in zip(amount, by_amount.tolist()))
+        + model.intercept
+    )
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _one_hot(place: Column, width: int) -> Column:
+    """``width`` zeros with a one at ``place``, unless that is null."""
+    zero = F.lit(0.0)
+    marked = F.concat(
+        F.array_repeat(zero, place), F.lit([1.0]), F.array_repeat(zero, width - 1 - place)
+    )
+    return F.coalesce(marked, F.array_repeat(zero, width))
 
 
 def score_payments(history: DataFrame, payments: DataFrame) -> DataFrame:
@@ -44,30 +81,21 @@ def score_payments(history: DataFrame, payments: DataFrame) -> DataFrame:
 
     If the history lacks frauds or honest payments there is nothing to learn, and all score 0.5.
     """
-    examples = checkpointed(
-        _with_features(history.dropna(subset=["is_fraud"]))
-        .groupBy(*_FEATURES, F.col("is_fraud").cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
-    )
-    scored, score = _with_features(payments), F.lit(0.5)
-    if examples.agg(F.min("label") < F.max("label")).first()[0]:
-        hasher = FeatureHasher(
-            numFeatures=1 << 12, inputCols=_FEATURES, categoricalCols=["hour"], outputCol="features"
-        )
-        regression = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=40, tol=1e-4)
-        scored = Pipeline(stages=[hasher, regression]).fit(examples).transform(scored)
-        score = vector_to_array("probability")[1]
-    return scored.select("txn_id", "is_fraud", score.alias("fraud_score"))
+    score = _fit_score(history)
+    return _with_features(payments).select("txn_id", "is_fraud", score.alias("fraud_score"))
 
 
 def score_quality(scores: DataFrame) -> DataFrame:
-    """One row: ``labelled_count``, ``fraud_count`` and the exact ``roc_area``, null with one class."""
-    labelled = scores.dropna(subset=["is_fraud"]).withColumn("label", F.col("is_fraud").cast("double"))
-    rows, frauds = labelled.agg(F.count("*"), F.count_if("is_fraud")).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="fraud_score", numBins=0)
-    area = evaluator.evaluate(labelled) if 0 < frauds < rows else None
+    """One row: ``labelled_count``, ``fraud_count`` and ``roc_area``, null with only one class."""
+    label = F.col("is_fraud").cast("double").alias("label")
+    tallies = checkpointed(scores.dropna(subset=["is_fraud"]).groupBy("fraud_score", label).count())
+    by_label = Counter(dict(tallies.groupBy("label").sum("count").collect()))
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="fraud_score", weightCol="count", numBins=0
+    )
+    area = evaluator.evaluate(tallies) if len(by_label) == 2 else None
     schema = "labelled_count bigint, fraud_count bigint, roc_area double"
-    return literal_table(scores.sparkSession, [(rows, frauds, area)], schema)
+    return literal_table(scores.sparkSession, [(by_label.total(), by_label[1.0], area)], schema)
 
 
 def score_fraud(

@@ -2,21 +2,18 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.models.categories import MAX_WIDTH, category_places
 from tallyard.sources.datasets import TRANSACTIONS
 from tallyard.workspace import cached, checkpointed
 
-# Up to this many categories get a coordinate each. With more, the commonest keep half of the
-# coordinates and the rest are hashed onto the other half.
-MAX_COORDINATES = 1024
-
 _ATTEMPTS = 20
 
 
 def segment_by_mix(
-    df: DataFrame, key: str, category: str, k: int, seed: int, max_coordinates: int = MAX_COORDINATES
+    df: DataFrame, key: str, category: str, k: int, seed: int, max_width: int = MAX_WIDTH
 ) -> DataFrame:
     """Per ``key``: its ``row_count`` and a ``segment`` from 0 to ``k`` - 1.
 
@@ -24,21 +21,20 @@ def segment_by_mix(
     ``k`` segments are used if there are that many different mixes.
     """
     counts = checkpointed(df.dropna(subset=[key, category]).groupBy(key, category).count())
-    coordinate, width = _coordinates(counts, category, max_coordinates)
-    share = F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda at: F.zeroifnull(F.try_element_at("counts", at)) / F.col("row_count"),
-    )
+    place, width = category_places(counts, category, max_width)
+    tallies = F.array(*(F.zeroifnull(str(number)) for number in range(width))).cast("array<bigint>")
     keyed = checkpointed(
-        counts.repartition(key)
-        .groupBy(key, coordinate.alias("coordinate"))
-        .agg(F.sum("count").alias("count"))
+        counts.withColumn("place", place)
         .groupBy(key)
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.map_from_entries(F.collect_list(F.struct("coordinate", "count"))).alias("counts"),
+        .pivot("place", list(range(max(width, 1))))
+        .sum("count")
+        .select(key, tallies.alias("tallies"))
+        .withColumn(
+            "row_count", F.aggregate("tallies", F.lit(0).cast("bigint"), lambda a, b: a + b)
+        )
+        .select(
+            key, "row_count", F.transform("tallies", lambda n: n / F.col("row_count")).alias("mix")
         )
-        .select(key, "row_count", share.alias("mix"))
     )
     features = array_to_vector("mix")
     with cached(keyed.groupBy("mix").count().select(features.alias("features"), "count")) as mixes:
@@ -46,19 +42,8 @@ def segment_by_mix(
         if segments < 2:
             return keyed.select(key, "row_count", F.lit(0).alias("segment"))
         model = _fit(mixes, segments, seed)
-    return model.transform(keyed.withColumn("features", features)).select(key, "row_count", "segment")
-
-
-def _coordinates(counts: DataFrame, category: str, most: int) -> tuple[Column, int]:
-    """Each category's coordinate, counted from 1, and the number of coordinates."""
-    commonest = counts.groupBy(category).agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), category)
-    names = [name for name, _ in commonest.take(most + 1)]
-    width = min(len(names), most)
-    if len(names) > most:
-        names = names[: most // 2]
-    own = F.nullifzero(F.array_position(F.lit(names), F.col(category)))
-    shared = F.pmod(F.hash(category), F.lit(max(width - len(names), 1))) + len(names) + 1
-    return F.coalesce(own, shared).cast("int"), width
+    assigned = model.transform(keyed.withColumn("features", features))
+    return assigned.select(key, "row_count", "segment")
 
 
 def _fit(mixes: DataFrame, k: int, seed: int) -> KMeansModel:
@@ -78,7 +63,9 @@ def _fit(mixes: DataFrame, k: int, seed: int) -> KMeansModel:
     raise RuntimeError(f"k-means left a segment empty in each of {_ATTEMPTS} attempts")
 
 
-def card_spending_segments(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+def card_spending_segments(
+    spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42
+) -> DataFrame:
     """Sort cards into ``k`` segments by the share of their payments in each category."""
     segments = segment_by_mix(TRANSACTIONS.read(spark, data_dir), "cc_number", "category", k, seed)
     return segments.withColumnRenamed("row_count", "txn_count")

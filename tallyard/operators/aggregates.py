@@ -38,7 +38,7 @@ def yearly_stats(df: DataFrame, by: Sequence[str], ts: str, value: str) -> DataF
 
 
 def length_stats(df: DataFrame, col: str) -> DataFrame:
-    """One row with the ``mean_length``, ``min_length`` and ``max_length`` of a text, in code points."""
+    """One row: a text's ``mean_length``, ``min_length`` and ``max_length`` in code points."""
     length = F.length(col)
     return df.agg(
         F.avg(length).alias("mean_length"),
@@ -85,7 +85,8 @@ def variance_split(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """
     groups = checkpointed(_group_moments(df.dropna(subset=[value]), by, value))
     count, mean = F.col("value_count"), F.col("group_mean")
-    overall = groups.agg(_unless_constant("group_mean", F.sum(count * mean) / F.sum(count))).scalar()
+    weighted_mean = F.sum(count * mean) / F.sum(count)
+    overall = groups.agg(_unless_constant("group_mean", weighted_mean)).scalar()
     sums = groups.withColumn("_offset", mean - overall).agg(
         F.zeroifnull(F.sum(count)).alias("value_count"),
         F.count("*").alias("group_count"),
@@ -103,7 +104,7 @@ def variance_split(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 
 def group_outliers(df: DataFrame, by: Sequence[str], value: str, limit: float = 3.0) -> DataFrame:
-    """The rows more than ``limit`` sample deviations from their ``group_mean``, with ``z_score``."""
+    """The rows whose ``z_score`` against their ``group_mean`` is beyond ``limit`` either way."""
     deviation = F.sqrt(F.col("squares") / (F.col("value_count") - 1))
     groups = (
         _group_moments(df, by, value)

@@ -28,9 +28,9 @@ def null_empty_text(df: DataFrame) -> DataFrame:
 
 
 def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters use as a value.
+    """Add a costly column that later steps use as a value.
 
-    Spark pushes a filter below a plain projection by copying the expression into it, once for
-    every mention. It does not push one below the generator that makes the column.
+    Spark copies a plain column's expression into the filters and aggregates that mention it, once
+    for every mention. It does not look behind a generator, here one that yields a single row.
     """
-    return df.withColumn(name, F.explode(F.array(value)))
+    return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -1,4 +1,4 @@
-"""Validating and decoding identifier columns. Each step is a projection, so it also fits streams."""
+"""Validating and decoding identifier columns. No step shuffles, and all fit streams."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +10,17 @@ from tallyard.functions.identifiers import (
     pesel_birth_date,
     pesel_sex,
 )
+from tallyard.operators.columns import computed_once
 
 
 def validate_pesel(df: DataFrame, col: str, out: str = "valid_pesel") -> DataFrame:
     """Flag the rows whose national ID has a right shape and checksum. Its date is not tested."""
-    return df.withColumn(out, is_valid_pesel(col))
+    return computed_once(df, out, is_valid_pesel(col))
 
 
 def validate_cards(df: DataFrame, col: str, out: str = "valid_cc") -> DataFrame:
     """Flag the rows whose card number has a right shape and passes the Luhn check."""
-    return df.withColumn(out, is_valid_card(col))
+    return computed_once(df, out, is_valid_card(col))
 
 
 def decode_pesel(df: DataFrame, col: str) -> DataFrame:

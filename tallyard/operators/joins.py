@@ -51,7 +51,7 @@ def reconcile(
     on: Mapping[str, str],
     sides: tuple[str, str] = ("left", "right"),
 ) -> DataFrame:
-    """The keys that only one table has: ``side``, the key under its left name, and ``row_count``."""
+    """The keys that only one table has: ``side``, the key under its left name, ``row_count``."""
     keys = list(on)
     ours = left.groupBy(*keys).count()
     theirs = right.groupBy(*(F.col(name).alias(key) for key, name in on.items())).count()

@@ -32,7 +32,10 @@ def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def cut_to_leaves(
     batches: Iterable[pa.RecordBatch], leaf_sites: int, max_depth: int, slack: float
 ) -> Iterator[pa.RecordBatch]:
-    """Cut cubes ``(depth, centre, sites)`` in eight until each keeps at most ``leaf_sites``."""
+    """Cut cubes ``(depth, centre, sites)`` in eight until each keeps at most ``leaf_sites``.
+
+    Gives ``(depth, centre, ids, spots)``, where ``spots`` holds three coordinates for each id.
+    """
     for batch in batches:
         for depth, centre, sites in zip(*batch.columns):
             depth, sites = depth.as_py(), sites.values
@@ -42,7 +45,9 @@ def cut_to_leaves(
             members, sizes = np.arange(len(sites)), np.array([len(sites)])
             while True:
                 final = (sizes <= leaf_sites) | (depth == max_depth)
-                yield _cube_batch(batch.schema, depth, sites, *_pick(final, centres, members, sizes))
+                yield _leaf_batch(
+                    depth, sites.field("id"), spots, *_pick(final, centres, members, sizes)
+                )
                 if final.all():
                     break
                 depth += 1
@@ -76,11 +81,13 @@ def _drop_outrun(spots, centres, members, sizes, half_edge, slack):
     return centres, members[keep], np.bincount(cube[keep])
 
 
-def _cube_batch(schema, depth, sites, centres, members, sizes):
+def _leaf_batch(depth, ids, spots, centres, members, sizes):
     offsets = np.concatenate([[0], np.cumsum(sizes)])
-    columns = [
-        pa.array(np.full(len(sizes), depth), pa.int32()),
-        pa.StructArray.from_arrays(list(centres), fields=list(schema.field("centre").type)),
-        pa.ListArray.from_arrays(offsets, sites.take(members), type=schema.field("sites").type),
-    ]
-    return pa.record_batch(columns, schema=schema)
+    return pa.record_batch(
+        {
+            "depth": pa.array(np.full(len(sizes), depth), pa.int32()),
+            "centre": pa.StructArray.from_arrays(list(centres), names=list("xyz")),
+            "ids": pa.ListArray.from_arrays(offsets, ids.take(members)),
+            "spots": pa.ListArray.from_arrays(3 * offsets, spots.T[members].ravel()),
+        }
+    )

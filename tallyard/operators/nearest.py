@@ -15,14 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.geo import AXES, chord_to_km, dot, is_located, unit_vector, vector
+from tallyard.operators.columns import computed_once
 from tallyard.operators.kernels import cut_to_leaves
 from tallyard.operators.skew import Lookup
 from tallyard.workspace import staged
 
 # Cubes at this depth are 50 m wide and are not cut further, however many sites they keep.
 MAX_DEPTH = 18
-# A cube with at most this many candidate sites is final.
-LEAF_SITES = 16
+# A cube with at most this many candidate sites is final. From about 14, the code generated to
+# compare them is too long for the JVM to compile.
+LEAF_SITES = 10
 # One task finishes a cube of up to this many candidates. Fuller ones are first cut by joins.
 MAX_TASK_SITES = 50_000
 
@@ -32,6 +34,14 @@ _TIE = 1e-14
 _SLACK = 10 * _TIE
 _NOWHERE = -1
 
+_LEAF_SCHEMA = (
+    "depth int, centre struct<x:double,y:double,z:double>, ids array<{}>, spots array<double>"
+)
+_CHORD_TO_SITE = """sqrt(
+    pow(get(_spots, 3 * {0}) - _x, 2)
+    + pow(get(_spots, 3 * {0} + 1) - _y, 2)
+    + pow(get(_spots, 3 * {0} + 2) - _z, 2))"""
+
 
 def nearest(
     points: DataFrame,
@@ -73,10 +83,10 @@ class SiteIndex:
         )
         finish = partial(cut_to_leaves, leaf_sites=LEAF_SITES, max_depth=MAX_DEPTH, slack=_SLACK)
         mask = F.lit([_mask(depth) for depth in range(MAX_DEPTH + 1)])[F.col("depth")]
-        leaves = cubes.mapInArrow(finish, cubes.schema).select(
+        id_type = sites.schema[site_id].dataType.simpleString()
+        leaves = cubes.mapInArrow(finish, _LEAF_SCHEMA.format(id_type)).select(
             _address(F.col("centre")).bitwiseAND(mask).alias("_cube"),
-            F.col("depth").alias("_depth"),
-            F.col("sites").alias("_sites"),
+            *(F.col(name).alias(f"_{name}") for name in ("depth", "ids", "spots")),
         )
         # Points that have no cube find this row, so the inner join keeps them.
         nowhere = sites.sparkSession.range(_NOWHERE, _NOWHERE + 1, numPartitions=1).toDF("_cube")
@@ -84,7 +94,7 @@ class SiteIndex:
         self._site_id = site_id
         self._leaves = Lookup(leaves.unionByName(nowhere, allowMissingColumns=True), ["_cube"])
         self._depths, self._widest = self._leaves.table.agg(
-            F.sort_array(F.collect_set("_depth")), F.max(F.array_size("_sites"))
+            F.sort_array(F.collect_set("_depth")), F.max(F.array_size("_ids"))
         ).first()
 
     def assign(
@@ -96,35 +106,31 @@ class SiteIndex:
         """
         searchable = is_located(*latlng) & F.lit(bool(self._depths))
         address = F.when(searchable, _address(F.col("_point"))).otherwise(_NOWHERE)
-        masks = F.when(searchable, F.lit(list(map(_mask, self._depths)))).otherwise(F.lit([_NOWHERE]))
+        in_use = F.lit([_mask(depth) for depth in self._depths])
+        masks = F.when(searchable, in_use).otherwise(F.lit([_NOWHERE]))
         # A point asks for its cube at every depth in use, and exactly one of those is a leaf.
         probes = (
             points.withColumn("_point", unit_vector(*latlng))
+            .withColumns({f"_{axis}": F.zeroifnull(f"_point.{axis}") for axis in AXES})
             .withColumn("_address", address)
             .withColumn("_mask", F.explode(masks))
             .withColumn("_cube", F.col("_address").bitwiseAND(F.col("_mask")))
         )
-        squares = (f"pow({{0}}.{axis} - _point.{axis}, 2)" for axis in AXES)
-        chords = self._each("_sites", f"sqrt({' + '.join(squares)})")
-        ties_for_first = self._each("_chords", f"{{0}} <= _least + {_TIE}")
-        winner = F.get("_sites", (F.array_position(ties_for_first, True) - 1).cast("int"))
-        return (
+        ties_for_first = self._for_each_site(f"_chords[{{0}}] <= _least + {_TIE}")
+        winner = F.get("_ids", (F.array_position(ties_for_first, True) - 1).cast("int"))
+        found = F.struct(winner.alias(self._site_id), chord_to_km("_least").alias(distance))
+        compared = (
             self._leaves.attach(probes)
-            .withColumn("_chords", chords)
+            .withColumn("_chords", self._for_each_site(_CHORD_TO_SITE))
             .withColumn("_least", F.array_min("_chords"))
-            .select(
-                *points.columns,
-                winner["id"].alias(self._site_id),
-                chord_to_km("_least").alias(distance),
-            )
         )
+        return computed_once(compared, "_found", found).select(*points.columns, "_found.*")
 
-    def _each(self, array: str, template: str) -> Column:
-        """Map a leaf's array. Spelled out, it compiles; Spark only interprets a ``transform``."""
+    def _for_each_site(self, template: str) -> Column:
+        """An array over a leaf's sites. Spelled out it is compiled; ``transform`` is not."""
         if self._widest and self._widest <= LEAF_SITES:
-            items = (template.format(f"get({array}, {index})") for index in range(self._widest))
-            return F.expr(f"array({', '.join(items)})")
-        return F.expr(f"transform({array}, item -> {template.format('item')})")
+            return F.expr(f"array({', '.join(map(template.format, range(self._widest)))})")
+        return F.expr(f"transform(_ids, (id, place) -> {template.format('place')})")
 
 
 def _address(point: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.columns import ColumnOrName
 from tallyard.operators.joins import join_null_safe
+from tallyard.session import shuffle_partitions
 from tallyard.workspace import checkpointed
 
 BLOCK = "_block"
@@ -34,6 +35,11 @@ def in_blocks(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     )
 
 
+def block_per_task(blocks: DataFrame) -> DataFrame:
+    """Place the blocks for a window over ``BLOCK``. Hashing would give some tasks several."""
+    return blocks.repartitionById(shuffle_partitions(blocks.sparkSession), BLOCK)
+
+
 def with_position(
     df: DataFrame, order: Sequence[ColumnOrName], out: str = "list_position"
 ) -> DataFrame:
@@ -55,7 +61,9 @@ def running_total(
     Rows that tie in ``order`` are added one by one, in no set order. Null adds nothing.
     """
     blocks = checkpointed(in_blocks(df, [*by, *order]))
-    earlier_blocks = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     # Only a block's first group can continue from an earlier block: at most one row per block.
     carried = (
         blocks.groupBy(*by, BLOCK)
@@ -63,8 +71,10 @@ def running_total(
         .select(*by, BLOCK, F.sum("_total").over(earlier_blocks).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    so_far = Window.partitionBy(*by, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    inside = blocks.withColumn(out, F.sum(value).over(so_far))
+    so_far = Window.partitionBy(*by, BLOCK).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    inside = block_per_task(blocks).withColumn(out, F.sum(value).over(so_far))
     return (
         join_null_safe(inside, F.broadcast(carried), [*by, BLOCK], "left")
         .withColumn(out, F.zeroifnull(out) + F.zeroifnull("_carried"))

@@ -1,6 +1,6 @@
 """Typed summaries of numeric columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,23 @@ STATISTICS = (
 )
 
 
-def approx_quartiles(value: str, rank_error: float) -> list[Column]:
-    """Aggregates ``p25``, ``p50`` and ``p75``: values that occur, off by at most ``rank_error`` * n."""
-    sketch = F.percentile_approx(value, list(QUARTILES.values()), round(1 / rank_error))
-    return [sketch[index].alias(name) for index, name in enumerate(QUARTILES)]
+def approx_quartiles(value: str, rank_error: float = 0.0005) -> list[Column]:
+    """Aggregates for the ``QUARTILES``: values that occur, within ``rank_error`` * n ranks."""
+    return _named(F.percentile_approx(value, list(QUARTILES.values()), round(1 / rank_error)))
+
+
+def counted_quartiles(value: str) -> list[Column]:
+    """Aggregates for the ``QUARTILES`` of integers with few different values, such as years.
+
+    A count per value is exact, and for such a column far smaller than a sketch.
+    """
+    fractions = ", ".join(map(str, QUARTILES.values()))
+    found = F.expr(f"percentile_disc(array({fractions})) WITHIN GROUP (ORDER BY `{value}`)")
+    return _named(found.cast("array<int>"))
+
+
+def _named(quartiles: Column) -> list[Column]:
+    return [quartiles[index].alias(name) for index, name in enumerate(QUARTILES)]
 
 
 def profile(
@@ -31,24 +44,24 @@ def profile(
     cols: Sequence[str],
     stats: Sequence[str] = STATISTICS,
     exact: bool = False,
-    rank_error: float = 0.00005,
+    quartiles: Callable[[str], list[Column]] = approx_quartiles,
 ) -> DataFrame:
     """One row per column: its ``column_name`` and the chosen ``STATISTICS``.
 
-    Quartiles come from a sketch in the same pass. If ``exact``, they are interpolated between
-    the true neighbours instead. All other statistics are always exact.
+    The ``quartiles`` aggregates run in the same pass. If ``exact``, quartiles are interpolated
+    between the true neighbours instead. All other statistics are always exact.
     """
-    summary = df.agg(F.array(*(_summarise(name, exact, rank_error) for name in cols)).alias("rows"))
-    summary = summary.select(F.inline("rows"))
+    rows = (_summarise(name, [] if exact else quartiles(name)) for name in cols)
+    summary = df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
     if exact and not QUARTILES.keys().isdisjoint(stats):
         summary = checkpointed(summary)
-        quartiles = _exact_quartiles(df, cols, summary.select("column_name", "value_count"))
+        found = _exact_quartiles(df, cols, summary.select("column_name", "value_count"))
         # One row per profiled column.
-        summary = summary.join(F.broadcast(quartiles), "column_name", "left")
+        summary = summary.join(F.broadcast(found), "column_name", "left")
     return summary.select("column_name", *stats)
 
 
-def _summarise(name: str, exact: bool, rank_error: float) -> Column:
+def _summarise(name: str, quartiles: list[Column]) -> Column:
     return F.struct(
         F.lit(name).alias("column_name"),
         F.count(name).alias("value_count"),
@@ -57,7 +70,7 @@ def _summarise(name: str, exact: bool, rank_error: float) -> Column:
         F.stddev_samp(name).alias("stddev_value"),
         F.min(name).alias("min_value"),
         F.max(name).alias("max_value"),
-        *([] if exact else approx_quartiles(name, rank_error)),
+        *quartiles,
     )
 
 
@@ -84,6 +97,7 @@ def _exact_quartiles(df: DataFrame, cols: Sequence[str], sizes: DataFrame) -> Da
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (above - below) * (position - F.floor(position))
 
+    # ``sizes`` has one row per profiled column.
     return (
         ranked.join(F.broadcast(sizes), "column_name")
         .groupBy("column_name", "value_count")

@@ -56,7 +56,8 @@ def totals_within(
 
     near = chord("_site", "_point") <= radius
     totals = (
-        F.zeroifnull(F.sum(F.when(near, F.col(name)))).alias(name) for name in ("site_count", *values)
+        F.zeroifnull(F.sum(F.when(near, F.col(name)))).alias(name)
+        for name in ("site_count", *values)
     )
     return Lookup(spots, cube).attach(located, "left").groupBy(point_id).agg(*totals)
 
@@ -72,7 +73,8 @@ def contiguous_zones(
     cell = ["_row", "_column"]
     placed = points.where(is_located(*latlng)).select(
         point_id,
-        *(F.floor(F.col(degrees) * cells_per_degree).alias(name) for degrees, name in zip(latlng, cell)),
+        F.floor(F.col(latlng[0]) * cells_per_degree).alias("_row"),
+        F.floor(F.col(latlng[1]) * cells_per_degree).alias("_column"),
     )
     cells = checkpointed(
         placed.groupBy(*cell).agg(F.min(point_id).alias("node"), F.count("*").alias("points"))

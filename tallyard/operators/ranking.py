@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from tallyard.functions.columns import ColumnOrName
 from tallyard.operators.aggregates import group_counts
 from tallyard.operators.ordering import with_position
+from tallyard.operators.skew import Lookup
+
+# Sketches are merged in two steps, so that no task receives one from every other.
+_MERGE_BRANCHES = 1024
 
 
 def top_k_per_group(
@@ -28,6 +32,19 @@ def top_k_per_group(
     return df.withColumn(out, F.row_number().over(ranking)).where(F.col(out) <= k)
 
 
+def top_k_contenders(df: DataFrame, by: Sequence[str], order: str, k: int = 3) -> DataFrame:
+    """Drop most rows that cannot be in their group's top ``k``, so that only the rest are sorted.
+
+    Values are hashed into buckets. The ``k``-th largest bucket maximum is reached by at least
+    ``k`` rows, so no row below it can win. Worth its extra scan for a few large groups.
+    """
+    bucket = F.pmod(F.hash(order), F.lit(8 * k))
+    maxima = df.groupBy(*by, bucket).agg(F.max(order).alias("_bar"))
+    bars = top_k_per_group(maxima, by, "_bar", k).where(F.col("rank") == k).select(*by, "_bar")
+    reaches_bar = F.col("_bar").isNull() | (F.col(order) >= F.col("_bar"))
+    return Lookup(bars, by).attach(df, "left").where(reaches_bar).drop("_bar")
+
+
 def rank_by_count(
     df: DataFrame,
     by: Sequence[str],
@@ -53,7 +70,7 @@ def _listed(df: DataFrame, order: Sequence[ColumnOrName], limit: int | None) ->
 
 
 def first_last(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The first and the last row along ``order``, marked by ``edge``, in one pass without a sort."""
+    """The first and the last row along ``order``, marked by ``edge``, found without a sort."""
     row = F.struct(*order, *(name for name in df.columns if name not in order))
     return (
         df.agg(F.min(row).alias("first"), F.max(row).alias("last"))
@@ -70,12 +87,18 @@ def frequent_values(df: DataFrame, col: str, support: float) -> DataFrame:
     ``approx_count`` is off by at most a quarter of ``support`` times ``total_count``.
     """
     # The sketch's counts are off by at most 3.5 n / slots, and it tracks 0.75 items per slot.
-    tracked = math.ceil(0.75 * 3.5 / (support / 4))
-    most = math.ceil(2 / support)
-    sketch = F.call_function("approx_top_k", F.col(col), F.lit(most), F.lit(tracked))
+    tracked = F.lit(math.ceil(0.75 * 3.5 / (support / 4)))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(col), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / support)))
     return (
         df.dropna(subset=[col])
-        .agg(sketch.alias("top"), F.count("*").alias("total_count"))
-        .select(F.inline("top").alias(col, "approx_count"), "total_count")
+        .withColumn("_branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("_branch")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Grouping by a constant gives no row for no input, where merging no sketches would fail.
+        .groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_count"))
+        .select(F.inline(top).alias(col, "approx_count"), "total_count")
         .where(F.col("approx_count") >= F.col("total_count") * (0.75 * support))
     )

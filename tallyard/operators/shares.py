@@ -14,7 +14,7 @@ def apportion(df: DataFrame, total: str, shares: Sequence[str]) -> DataFrame:
 
 
 def column_totals(df: DataFrame, series: Mapping[str, str]) -> DataFrame:
-    """Sum ``{series name: column}`` into one row each: ``series``, ``bar_position`` and ``value``."""
+    """Sum ``{series name: column}`` into a row each: ``series``, ``bar_position``, ``value``."""
     bars = (
         F.struct(
             F.lit(name).alias("series"),
@@ -27,7 +27,7 @@ def column_totals(df: DataFrame, series: Mapping[str, str]) -> DataFrame:
 
 
 def bar_series(df: DataFrame, label: str, value: str) -> DataFrame:
-    """One bar per label, in label order with null last: ``bar_position``, ``row_count``, ``value``."""
+    """One bar per label, in order with null last: ``bar_position``, ``row_count``, ``value``."""
     bars = df.groupBy(label).agg(F.count("*").alias("row_count"), F.sum(value).alias("value"))
     return with_position(bars, [F.asc_nulls_last(label)], "bar_position").select(
         label, F.col("bar_position").cast("int"), "row_count", "value"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tallyard.operators.joins import join_null_safe
+from tallyard.session import shuffle_partitions
 from tallyard.workspace import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.tallyard.broadcastBytes"
@@ -61,7 +62,7 @@ def salted_join(
     A key that fills ``n`` shuffle partitions is split ``n`` ways, and only its rows of ``table``
     are copied. Null equals null.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(facts.sparkSession)
     counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
     ways = F.ceil(F.col("_rows") * partitions / counts.agg(F.sum("_rows")).scalar()).cast("int")
     # Fewer than ``partitions`` keys can each hold more than one partition's share of the rows.
@@ -84,4 +85,5 @@ def spread(df: DataFrame) -> DataFrame:
     Input that has a file for every core is left alone, so large scans pay no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 0 < len(df.inputFiles()) < cores else df
+    # Counted in the JVM: ``df.inputFiles()`` would fetch the names one call at a time.
+    return df.repartition(cores) if 0 < len(df._jdf.inputFiles()) < cores else df

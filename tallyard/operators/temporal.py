@@ -45,7 +45,7 @@ def time_span(df: DataFrame, ts: str, by: Sequence[str] = ()) -> DataFrame:
 
 
 def month_histogram(df: DataFrame, day: ColumnOrName) -> DataFrame:
-    """``row_count`` per ``month`` of the year, null included. ``is_peak`` marks the fullest months."""
+    """``row_count`` per ``month`` of the year, null included. ``is_peak`` marks the fullest."""
     months = group_counts(df, [F.month(day).alias("month")])
     dated_rows = F.when(F.col("month").isNotNull(), F.col("row_count"))
     peak = months.agg(F.max(dated_rows)).scalar()
@@ -115,7 +115,9 @@ def count_open_intervals(
     opens, happens, closes = range(3)
 
     def edge(at: str, phase: int, step: int) -> Column:
-        return F.struct(F.col(at).alias(ts), F.lit(phase).alias("_phase"), F.lit(step).alias("_step"))
+        return F.struct(
+            F.col(at).alias(ts), F.lit(phase).alias("_phase"), F.lit(step).alias("_step")
+        )
 
     edges = (
         intervals.dropna(subset=list(keys))

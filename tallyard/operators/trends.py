@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.numbers import direction
-from tallyard.operators.ordering import BLOCK, in_blocks
+from tallyard.operators.ordering import BLOCK, block_per_task, in_blocks
 
 
 def trend_counts(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -26,32 +26,37 @@ def summarise_stretches(
 ) -> DataFrame:
     """Per key: ``row_count``, ``rising``, ``falling``, ``first_value`` and ``last_value``."""
     blocks = in_blocks(df.dropna(subset=[value]).select(*key, *order, value), [*key, *order])
-    single_rows = blocks.withColumns(
-        {
-            "row_count": F.lit(1),
-            "rising": F.lit(0),
-            "falling": F.lit(0),
-            "first_value": F.col(value),
-            "last_value": F.col(value),
-        }
+    along = Window.partitionBy(*key, BLOCK).orderBy(*order)
+    current, before = F.col(value), F.col("_before")
+    pieces = (
+        block_per_task(blocks)
+        .withColumns({"_before": F.lag(value).over(along), "_after": F.lead(value).over(along)})
+        .groupBy(*key, BLOCK)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(current > before).alias("rising"),
+            F.count_if(current < before).alias("falling"),
+            F.max(F.when(before.isNull(), current)).alias("first_value"),
+            F.max(F.when(F.isnull("_after"), current)).alias("last_value"),
+        )
     )
-    return chain_stretches(chain_stretches(single_rows, [*key, BLOCK], order), key, [BLOCK])
+    return chain_stretches(pieces, key, BLOCK)
 
 
-def chain_stretches(stretches: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def chain_stretches(stretches: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Join each key's summaries end to end along ``order``, counting the pair at every seam."""
-    along = Window.partitionBy(*key).orderBy(*order)
-    before, after = F.col("_before"), F.col("_after")
-    first, last = F.col("first_value"), F.col("last_value")
+    first, before = F.col("first_value"), F.col("_before")
     return (
-        stretches.withColumns({"_before": F.lag(last).over(along), "_after": F.lead(first).over(along)})
+        stretches.withColumn(
+            "_before", F.lag("last_value").over(Window.partitionBy(*key).orderBy(order))
+        )
         .groupBy(*key)
         .agg(
             F.sum("row_count").alias("row_count"),
             (F.sum("rising") + F.count_if(first > before)).alias("rising"),
             (F.sum("falling") + F.count_if(first < before)).alias("falling"),
-            F.max(F.when(before.isNull(), first)).alias("first_value"),
-            F.max(F.when(after.isNull(), last)).alias("last_value"),
+            F.min_by("first_value", order).alias("first_value"),
+            F.max_by("last_value", order).alias("last_value"),
         )
     )
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.identifiers import card_network, is_valid_card
 from tallyard.functions.numbers import money_total
 from tallyard.operators.aggregates import group_totals
-from tallyard.operators.identifiers import decode_pesel
+from tallyard.operators.identifiers import decode_cards, decode_pesel
 from tallyard.operators.joins import check_claims, enrich
 from tallyard.operators.temporal import count_open_intervals
 from tallyard.sources.datasets import CITIES, IDENTITIES, ROADWORKS, TRANSACTIONS
@@ -23,7 +22,9 @@ def state_spending_per_resident(spark: SparkSession, data_dir: str) -> DataFrame
             F.count_if("is_fraud").alias("fraud_count"),
         )
     )
-    states = group_totals(CITIES.read(spark, data_dir), ["state_id"], "population", "state_population")
+    states = group_totals(
+        CITIES.read(spark, data_dir), ["state_id"], "population", "state_population"
+    )
     return enrich(spending, states, {"state": "state_id"}, "left").select(
         *spending.columns,
         "state_population",
@@ -41,7 +42,9 @@ def transaction_city_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     listed = CITIES.read(spark, data_dir).withColumnsRenamed(
         {"state_id": "state", "population": "city_pop"}
     )
-    places = check_claims(TRANSACTIONS.read(spark, data_dir), listed, ["state", "city"], ["city_pop"])
+    places = check_claims(
+        TRANSACTIONS.read(spark, data_dir), listed, ["state", "city"], ["city_pop"]
+    )
     status = (
         F.when(F.col("entry_count") == 0, "unlisted")
         .when(F.col("confirmed_count") == F.col("claim_count"), "agrees")
@@ -96,8 +99,8 @@ def card_network_spending(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if("is_fraud").alias("frauds"),
         )
     )
-    network = F.when(is_valid_card("cc_number"), card_network("cc_number")).otherwise("invalid")
-    return cards.groupBy(network.alias("network"), "txn_year").agg(
+    decoded = decode_cards(cards, "cc_number").fillna({"network": "invalid"})
+    return decoded.groupBy("network", "txn_year").agg(
         F.sum("payments").alias("txn_count"),
         F.count("cc_number").alias("card_count"),
         money_total("spent").alias("total_amt"),
@@ -106,7 +109,7 @@ def card_network_spending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spending_during_roadworks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each city's payments made while road works were open there with its other payments."""
+    """Compare each city's payments made while road works were open there with its others."""
     place = ["state", "city"]
     payments = TRANSACTIONS.read(spark, data_dir).dropna(subset=[*place, "ts"])
     timed = count_open_intervals(

@@ -26,7 +26,7 @@ _PERCENTAGES = ", ".join(
 
 STATE_SHARE_PERCENTAGES = f"""
 SELECT state_name, state_population, {_PERCENTAGES}
-FROM (SELECT state_name, sum(population)::BIGINT AS state_population FROM cities GROUP BY state_name)
+FROM (SELECT state_name, sum(population)::BIGINT AS state_population FROM cities GROUP BY 1)
 JOIN state_shares ON state = state_name
 """
 

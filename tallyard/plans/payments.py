@@ -11,8 +11,14 @@ from tallyard.operators.aggregates import (
     variance_split,
     yearly_stats,
 )
-from tallyard.operators.profile import STATISTICS, approx_quartiles, profile
-from tallyard.operators.ranking import first_last, frequent_values, rank_by_count, top_k_per_group
+from tallyard.operators.profile import STATISTICS, approx_quartiles, counted_quartiles, profile
+from tallyard.operators.ranking import (
+    first_last,
+    frequent_values,
+    rank_by_count,
+    top_k_contenders,
+    top_k_per_group,
+)
 from tallyard.operators.temporal import span_of, under_age
 from tallyard.operators.trends import trend_counts
 from tallyard.sources.datasets import TRANSACTIONS
@@ -56,7 +62,8 @@ def young_payments(payments: DataFrame) -> DataFrame:
 def young_payment_profile(payments: DataFrame) -> DataFrame:
     """Count, mean, spread and quartiles of the years and ages on payments by under-21s."""
     stats = [name for name in STATISTICS if name != "null_count"]
-    return profile(young_payments(payments), ["transaction_year", "birth_year", "age"], stats)
+    years = ["transaction_year", "birth_year", "age"]
+    return profile(young_payments(payments), years, stats, quartiles=counted_quartiles)
 
 
 def payment_spans(payments: DataFrame) -> DataFrame:
@@ -71,7 +78,7 @@ def payment_spans(payments: DataFrame) -> DataFrame:
 
 
 def fraud_tallies() -> list[Column]:
-    """Aggregates: payments, labelled payments, frauds, and the rate of frauds among the labelled."""
+    """Aggregates: payments, labelled payments, frauds, and the fraud rate among the labelled."""
     return [
         F.count("*").alias("txn_count"),
         F.count("is_fraud").alias("labelled_count"),
@@ -104,7 +111,7 @@ def job_amount_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_effect_on_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether occupation affects the amount, by the variance between and within occupations."""
+    """Test whether occupation affects the amount, by the variance between and within jobs."""
     employed = TRANSACTIONS.read(spark, data_dir).dropna(subset=["job"])
     return variance_split(employed, ["job"], "amt").withColumnsRenamed(
         {"value_count": "txn_count", "group_count": "job_count"}
@@ -116,7 +123,9 @@ def job_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     employed = TRANSACTIONS.read(spark, data_dir).dropna(subset=["job"])
     return (
         group_outliers(employed, ["job"], "amt")
-        .select("txn_id", "job", "amt", "is_fraud", F.col("group_mean").alias("job_mean"), "z_score")
+        .select(
+            "txn_id", "job", "amt", "is_fraud", F.col("group_mean").alias("job_mean"), "z_score"
+        )
         .distinct()
     )
 
@@ -142,7 +151,9 @@ def under_21_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_last_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the earliest and the latest payment by time, not by order of arrival."""
     dated = TRANSACTIONS.read(spark, data_dir).dropna(subset=["ts"])
-    return first_last(dated.select("txn_id", "ts", "cc_number", "amt", "category"), ["ts", "txn_id"])
+    return first_last(
+        dated.select("txn_id", "ts", "cc_number", "amt", "category"), ["ts", "txn_id"]
+    )
 
 
 def fraud_time_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +163,8 @@ def fraud_time_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_amounts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the three largest payments in each category, fraudulent or not."""
-    largest = largest_by_category(TRANSACTIONS.read(spark, data_dir))
-    return largest.select("category", "amt_rank", "txn_id", "amt")
+    contenders = top_k_contenders(TRANSACTIONS.read(spark, data_dir), ["category"], "amt")
+    return largest_by_category(contenders).select("category", "amt_rank", "txn_id", "amt")
 
 
 def top_frauds_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +178,7 @@ def card_amount_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each card: payments, frauds, total spent, first and last use, and months between."""
+    """Summarise each card: payments, frauds, total spent, and its span from first to last use."""
     return (
         TRANSACTIONS.read(spark, data_dir)
         .dropna(subset=["cc_number"])
@@ -188,7 +199,9 @@ def fraud_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         TRANSACTIONS.read(spark, data_dir)
         .groupBy("category", F.when(age >= 0, age - age % 10).alias("age_from"))
-        .agg(*fraud_tallies(), F.avg(F.when(F.col("is_fraud"), F.col("amt"))).alias("mean_fraud_amt"))
+        .agg(
+            *fraud_tallies(), F.avg(F.when(F.col("is_fraud"), F.col("amt"))).alias("mean_fraud_amt")
+        )
     )
 
 
@@ -207,14 +220,14 @@ def state_monthly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the amount quartiles of each state and year in one pass, to 0.02% of their rank."""
+    """Estimate the amount quartiles of each state and year in one pass, to 0.05% of their rank."""
     return (
         TRANSACTIONS.read(spark, data_dir)
         .groupBy("state", F.year("ts").alias("txn_year"))
         .agg(
             F.count("amt").alias("amt_count"),
             F.min("amt").alias("min_amt"),
-            *approx_quartiles("amt", rank_error=0.0002),
+            *approx_quartiles("amt"),
             F.max("amt").alias("max_amt"),
         )
     )

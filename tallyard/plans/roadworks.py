@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import duration_days, forward_days
-from tallyard.functions.geo import is_located
+from tallyard.functions.geo import chord, chord_to_km, is_located, unit_vector
 from tallyard.functions.numbers import miles_to_km, total_km
 from tallyard.operators.columns import cast_columns
 from tallyard.operators.joins import enrich, unmatched
@@ -20,6 +20,10 @@ WORK_POINT = ("start_lat", "start_lng")
 CITY_POINT = ("lat", "lng")
 PLACE_TO_CITY = {"state": "state_id", "city": "city"}
 
+# How many times longer than the straight line a road may run, and how far off its ends may lie.
+_LONGEST_DETOUR = 10
+_POSITION_ERROR_KM = 0.5
+
 
 def works_of_year(works: DataFrame, year: int) -> DataFrame:
     """The works that both start and end in ``year``."""
@@ -54,6 +58,29 @@ def roadwork_whole_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cast_columns(works, dict.fromkeys(measures, "int"))
 
 
+def roadwork_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each reported length against the straight line between the work's two ends.
+
+    Kilometre totals trust that lengths are in miles, and one in feet outweighs thousands of good
+    ones. The ``verdict`` is 'unmeasured' without a length, 'unlocated' without both ends,
+    'too_short' or 'too_long' beyond a generous allowance for bends, and otherwise 'plausible'.
+    """
+    ends = unit_vector(*WORK_POINT), unit_vector("end_lat", "end_lng")
+    reported, straight = F.col("distance_km"), F.col("straight_km")
+    verdict = (
+        F.when(F.isnull("distance_mi") | (F.col("distance_mi") < 0), "unmeasured")
+        .when(straight.isNull(), "unlocated")
+        .when(reported < straight / 2 - _POSITION_ERROR_KM, "too_short")
+        .when(reported > straight * _LONGEST_DETOUR + _POSITION_ERROR_KM, "too_long")
+        .otherwise("plausible")
+    )
+    return (
+        with_km_and_days(ROADWORKS.read(spark, data_dir))
+        .withColumn("straight_km", chord_to_km(chord(*ends)))
+        .select("work_id", reported, straight, verdict.alias("verdict"))
+    )
+
+
 def roadwork_state_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the number, duration and length of road works by state and starting year."""
     days = forward_days("start_time", "end_time")
@@ -76,12 +103,16 @@ def longest_roadworks_by_state(
 ) -> DataFrame:
     """List each state's three longest-lasting works of the year; ties go to the lower id."""
     works = with_km_and_days(works_of_year(ROADWORKS.read(spark, data_dir), year))
-    longest = top_k_per_group(works, ["state"], "period_days", tiebreak=["work_id"], out="days_rank")
+    longest = top_k_per_group(
+        works, ["state"], "period_days", tiebreak=["work_id"], out="days_rank"
+    )
     return longest.select("state", "days_rank", "work_id", "city", "period_days", "distance_km")
 
 
-def open_roadworks_per_day(spark: SparkSession, data_dir: str, year: int = REVIEW_YEAR) -> DataFrame:
-    """Count the works that are open, that start and that end in each state on each day of the year."""
+def open_roadworks_per_day(
+    spark: SparkSession, data_dir: str, year: int = REVIEW_YEAR
+) -> DataFrame:
+    """Count the works that are open, start and end in each state on each day of the year."""
     days = open_per_day(ROADWORKS.read(spark, data_dir), ["state"], "start_time", "end_time", year)
     return days.withColumnRenamed("day", "work_date")
 
@@ -89,7 +120,7 @@ def open_roadworks_per_day(spark: SparkSession, data_dir: str, year: int = REVIE
 def roadwork_state_sample(
     spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
-    """Draw a repeatable sample of works from every state, to try an analysis before the full run."""
+    """Draw a repeatable sample of works from every state, to try an analysis before a full run."""
     works = ROADWORKS.read(spark, data_dir).select("work_id", "state", "city", "start_time")
     sample = stratified_sample(works, ["state"], "work_id", fraction, seed)
     return sample.withColumnRenamed("group_size", "state_works")
@@ -109,7 +140,10 @@ def roadwork_unmatched_places(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def folded(state: str) -> list[Column]:
-        return [F.lower(F.trim(state)).alias("folded_state"), F.lower(F.trim("city")).alias("folded_city")]
+        return [
+            F.lower(F.trim(state)).alias("folded_state"),
+            F.lower(F.trim("city")).alias("folded_city"),
+        ]
 
     spellings = cities.select(*folded("state_id"), F.lit(True).alias("known")).distinct()
     reason = (
@@ -181,7 +215,9 @@ def residents_near_roadworks(
     """Count the cities and residents within ``radius_km`` of the start of each work of the year."""
     works = works_of_year(ROADWORKS.read(spark, data_dir), year)
     cities = CITIES.read(spark, data_dir)
-    near = totals_within(works, cities, "work_id", WORK_POINT, CITY_POINT, radius_km, ["population"])
+    near = totals_within(
+        works, cities, "work_id", WORK_POINT, CITY_POINT, radius_km, ["population"]
+    )
     return near.withColumnsRenamed({"site_count": "city_count", "population": "residents"})
 
 

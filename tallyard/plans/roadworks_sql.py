@@ -19,10 +19,23 @@ FROM roadworks
 ROADWORK_WHOLE_NUMBERS = """
 SELECT work_id, TRY_CAST(trunc(start_lat) AS INT) AS start_lat,
        TRY_CAST(trunc(start_lng) AS INT) AS start_lng, TRY_CAST(trunc(end_lat) AS INT) AS end_lat,
-       TRY_CAST(trunc(end_lng) AS INT) AS end_lng, TRY_CAST(trunc(distance_mi) AS INT) AS distance_mi
+       TRY_CAST(trunc(end_lng) AS INT) AS end_lng,
+       TRY_CAST(trunc(distance_mi) AS INT) AS distance_mi
 FROM roadworks
 """
 
+ROADWORK_LENGTH_CHECK = f"""
+SELECT work_id, {DISTANCE_KM} AS distance_km,
+       CASE WHEN {START_IS_LOCATED} AND abs(lat) <= 90 AND abs(lng) <= 180
+            THEN {HAVERSINE_KM} END AS straight_km,
+       CASE WHEN coalesce(distance_mi < 0, true) THEN 'unmeasured'
+            WHEN straight_km IS NULL THEN 'unlocated'
+            WHEN distance_km < straight_km / 2 - 0.5 THEN 'too_short'
+            WHEN distance_km > straight_km * 10 + 0.5 THEN 'too_long'
+            ELSE 'plausible' END AS verdict
+FROM (SELECT *, end_lat AS lat, end_lng AS lng FROM roadworks)
+"""
+
 ROADWORK_STATE_YEAR_STATS = f"""
 SELECT state, year(start_time)::INT AS start_year, count(*) AS work_count,
        count(days) AS timed_count, avg(days) AS mean_days, min(days) AS min_days,

@@ -14,6 +14,7 @@ from tallyard.operators.columns import computed_once
 from tallyard.operators.ordering import with_position
 from tallyard.operators.skew import spread
 from tallyard.sources.datasets import TRANSACTION_LINES
+from tallyard.sources.files import is_parquet
 
 # The verdicts on a line, in the order in which they are tried.
 VERDICTS = ("header", "bad_shape", "missing_id", "bad_value", "good")
@@ -35,7 +36,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     Lines are numbered by file path and then by place in the file, so name deliveries in the order
     of their arrival. A location that ends in ``.parquet`` holds lines already in this form.
     """
-    if location.rstrip("/").endswith(".parquet"):
+    if is_parquet(location):
         return spread(spark.read.schema(TRANSACTION_LINES.schema).parquet(location))
     lines = spark.read.text(location).select(
         "_metadata.file_path",
@@ -82,7 +83,9 @@ def infer_field_types(
     """
     value = F.col("value")
     values = (
-        computed_once(lines.where(~F.col("line").startswith(header_start)), "fields", csv_fields("line"))
+        computed_once(
+            lines.where(~F.col("line").startswith(header_start)), "fields", csv_fields("line")
+        )
         .where(F.size("fields") == field_count)
         .select("file_name", F.posexplode("fields").alias("index", "value"))
         .withColumns({"field_number": F.col("index") + 1, "value": empty_to_null(value)})

@@ -70,6 +70,11 @@ def write_json(df: DataFrame, path: str, records_per_file: int | None = None) ->
     df.write.options(maxRecordsPerFile=records_per_file or 0, **_FULL_TIMES).json(path)
 
 
+def is_parquet(location: str) -> bool:
+    """Whether a job's input is a Parquet table rather than text files, going by its name."""
+    return location.rstrip("/").endswith(".parquet")
+
+
 def read_export(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
     """Read a dataset under its schema: from Parquet if ``location`` ends so, else from CSV.
 
@@ -77,7 +82,7 @@ def read_export(spark: SparkSession, location: str, dataset: Dataset) -> DataFra
     lacks the leading record number gets one. The text is parsed once into scratch Parquet, since
     jobs scan their input more than once and gzip can be neither split nor pruned.
     """
-    if location.rstrip("/").endswith(".parquet"):
+    if is_parquet(location):
         return spark.read.schema(dataset.schema).parquet(location)
 
     first_row = spark.read.options(multiLine=True, **CSV_DIALECT).csv(location).first()
@@ -91,8 +96,10 @@ def read_export(spark: SparkSession, location: str, dataset: Dataset) -> DataFra
     missing = [name for name in dataset.schema.names if name not in found]
     if missing:
         raise ValueError(f"{location} lacks these columns of {dataset.name}: {', '.join(missing)}")
-    typed = (found[field.name].cast(field.dataType).alias(field.name) for field in dataset.schema)
-    return staged(spread(export.select(*typed)))
+    text = spread(export.select(*(found[name].alias(name) for name in dataset.schema.names)))
+    return staged(
+        text.select(*(F.col(field.name).cast(field.dataType) for field in dataset.schema))
+    )
 
 
 def write_outputs(folder: str, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -107,7 +114,9 @@ def write_outputs(folder: str, outputs: Mapping[str, DataFrame]) -> dict[str, Da
         return spark.read.schema(outputs[name].schema).parquet(f"{folder}/{name}")
 
     with ThreadPoolExecutor(len(outputs)) as pool:
-        writes = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in outputs}
+        writes = {
+            name: pool.submit(inheritable_thread_target(spark)(write), name) for name in outputs
+        }
     return {name: written.result() for name, written in writes.items()}
 
 

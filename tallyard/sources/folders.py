@@ -6,6 +6,7 @@ field that is otherwise empty. As always with CSV, empty text reads back as null
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,7 +54,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, by: str
 def partition_values(
     spark: SparkSession, path: str, schema: StructType, by: str, value: str, col: str
 ) -> DataFrame:
-    """List ``col`` in order, null last, for the rows where ``by`` is ``value``; reads only their files."""
+    """List ``col`` in order, null last, where ``by`` is ``value``, reading only those files."""
     rows = _read_where(
         spark, path, schema, by, lambda name: name == value or name.startswith(_DIGEST_MARK)
     )
@@ -95,6 +96,11 @@ def stream_partitioned(stream: DataFrame, by: str) -> DataStreamWriter:
     return _folder_rows(stream, by).writeStream.format("csv").partitionBy(by).options(**_FOLDER_CSV)
 
 
+def all_cores_writing(spark: SparkSession) -> AbstractContextManager:
+    """Keep Spark from merging a small write into one task: even tiny folders take time to make."""
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+
 def _folder_rows(df: DataFrame, by: str) -> DataFrame:
     """Name each row's folder. Rebalancing keeps a folder's files few, yet splits a huge folder."""
     name = _folder_name(by)
@@ -117,11 +123,13 @@ def _name_of(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])
 
 
-def _write_folders(df: DataFrame, by: str, manifests: Manifests, parent: Version | None) -> list[str]:
+def _write_folders(
+    df: DataFrame, by: str, manifests: Manifests, parent: Version | None
+) -> list[str]:
     folder = manifests.new_folder(parent)
-    # A folder costs time however few rows it has, so do not merge small tasks into one.
-    with setting(df.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-        _folder_rows(df, by).write.partitionBy(by).options(**_FOLDER_CSV).csv(manifests.locate(folder))
+    with all_cores_writing(df.sparkSession):
+        writer = _folder_rows(df, by).write.partitionBy(by).options(**_FOLDER_CSV)
+        writer.csv(manifests.locate(folder))
     return manifests.subfolders(folder)
 
 

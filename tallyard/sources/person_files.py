@@ -1,6 +1,6 @@
 """Person records as JSON: delivered one-record files, and exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -8,7 +8,7 @@ from tallyard.functions.parsing import json_object, json_type
 from tallyard.operators.columns import computed_once
 from tallyard.operators.skew import spread
 from tallyard.sources.datasets import PEOPLE, PERSON_FILES
-from tallyard.sources.files import literal_table, read_json, write_json
+from tallyard.sources.files import is_parquet, literal_table, read_json, write_json
 from tallyard.workspace import checkpointed
 
 # The JSON key, in Polish, under which each column is delivered.
@@ -27,29 +27,36 @@ def read_person_files(spark: SparkSession, location: str, json_lines: bool = Fal
     With ``json_lines`` every line is a record that holds its own ``person_id``, as in an export.
     A location that ends in ``.parquet`` holds bodies already in this form.
     """
-    if location.rstrip("/").endswith(".parquet"):
+    if is_parquet(location):
         return spread(spark.read.schema(PERSON_FILES.schema).parquet(location))
     if json_lines:
         person_id = F.get_json_object("value", "$.person_id").try_cast("bigint")
         return spark.read.text(location).select(person_id, "value").toDF(*PERSON_FILES.schema.names)
+    return file_bodies(spark.read.text(location, wholetext=True))
 
-    # Spark lists files of no length but reads no row from them, and they must not go unnoticed.
-    texts = spark.read.text(location, wholetext=True)
-    listed = literal_table(spark, [(path,) for path in texts.inputFiles()], "file_path string")
+
+def file_bodies(texts: DataFrame) -> DataFrame:
+    """Turn a table or stream of whole text files into ``(person_id, body)``."""
+    return texts.select(_number_in_name(F.col("_metadata.file_path")), F.col("value").alias("body"))
+
+
+def empty_person_files(spark: SparkSession, location: str) -> DataFrame:
+    """``(person_id, body)`` for the files of no length, which Spark lists but reads no row from."""
+    files = spark.read.format("binaryFile").load(location)
+    listed = literal_table(spark, [(path,) for path in files.inputFiles()], "file_path string")
     path = F.regexp_replace("file_path", ":/+", ":/").alias("file_path")
-    read = texts.select("_metadata.file_path", "value").select(path, "value")
-    return file_bodies(listed.select(path).join(read, "file_path", "left").fillna(""))
+    unread = listed.select(path).subtract(files.select("_metadata.file_path").select(path))
+    return unread.select(_number_in_name(F.col("file_path")), F.lit("").alias("body"))
 
 
-def file_bodies(texts: DataFrame) -> DataFrame:
-    """Turn a table or stream of ``(file_path, value)`` into ``(person_id, body)``."""
-    unescaped = F.regexp_replace("file_path", "%[0-9A-F]{2}", "_")
-    last_number = F.regexp_extract(unescaped, r"([0-9]+)[^0-9/]*\z", 1).try_cast("bigint")
-    return texts.select(last_number, "value").toDF(*PERSON_FILES.schema.names)
+def _number_in_name(url: Column) -> Column:
+    unescaped = F.regexp_replace(url, "%[0-9A-F]{2}", "_")
+    last_number = F.regexp_extract(unescaped, r"([0-9]+)[^0-9/]*\z", 1)
+    return last_number.try_cast("bigint").alias("person_id")
 
 
 def parse_people(files: DataFrame) -> DataFrame:
-    """Add ``readable``, true if ``body`` is one JSON object, and the ``JSON_KEYS`` columns as text."""
+    """Add ``readable``, true if ``body`` is one JSON object, and the ``JSON_KEYS`` as text."""
     members = F.col("_members")
     return computed_once(files, "_members", json_object("body")).select(
         *files.columns,
@@ -84,11 +91,13 @@ def discover_fields(files: DataFrame) -> DataFrame:
 
 
 def write_people_json(people: DataFrame, path: str, records_per_file: int | None = None) -> None:
-    """Export people as JSON lines under the delivery keys, at most ``records_per_file`` to a file."""
+    """Export people as JSON lines under the delivery keys, ``records_per_file`` at most."""
     write_json(people.withColumnsRenamed(JSON_KEYS), path, records_per_file)
 
 
 def read_people_json(spark: SparkSession, path: str) -> DataFrame:
     """Read back what ``write_people_json`` wrote."""
-    schema = StructType([StructField(JSON_KEYS.get(f.name, f.name), f.dataType) for f in PEOPLE.schema])
+    schema = StructType(
+        [StructField(JSON_KEYS.get(f.name, f.name), f.dataType) for f in PEOPLE.schema]
+    )
     return read_json(spark, path, schema).toDF(*PEOPLE.schema.names)

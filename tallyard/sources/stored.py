@@ -40,7 +40,7 @@ class StoredTable:
         """The table, or before its first write no rows with the columns of ``like``."""
         return self.read() if self.exists() else like.limit(0)
 
-    def read_matching(self, keys: DataFrame, where: Column) -> DataFrame:
+    def read_matching(self, keys: DataFrame, where: Column | str = "true") -> DataFrame:
         """The rows that agree with a row of ``keys``. ``where`` lets the scan skip whole files."""
         return Lookup(keys.distinct(), keys.columns).attach(self.read().where(where))
 

@@ -43,10 +43,15 @@ def generate_people(spark: SparkSession, n: int, seed: int) -> DataFrame:
     family = pick("family name", _OPENINGS, _MIDDLES, _FAMILY_ENDINGS)
     city = pick("city", _TOWN_PREFIXES, _OPENINGS, _TOWN_ENDINGS)
     street = F.concat_ws(
-        " ", number("house", 1, 999), pick("street", _OPENINGS, _FAMILY_ENDINGS), pick("kind", _STREET_KINDS)
+        " ",
+        number("house", 1, 999),
+        pick("street", _OPENINGS, _FAMILY_ENDINGS),
+        pick("kind", _STREET_KINDS),
     )
     town = F.concat_ws(" ", city, number("postcode", 10_000, 99_999))
-    born = F.date_add(F.lit(EARLIEST_BIRTH), number("born", 0, (LATEST_BIRTH - EARLIEST_BIRTH).days))
+    born = F.date_add(
+        F.lit(EARLIEST_BIRTH), number("born", 0, (LATEST_BIRTH - EARLIEST_BIRTH).days)
+    )
     # Numbers 555-0100 to 555-0199 are reserved for fiction.
     phone = F.concat(number("area", 200, 999), F.lit("-555-0"), number("line", 100, 199))
     return spark.range(n).select(

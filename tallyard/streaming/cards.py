@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.dates import month_start
+from tallyard.operators.merge import without_copies
 from tallyard.operators.runs import merge_runs
 from tallyard.operators.skew import Lookup
 from tallyard.operators.trends import chain_stretches, summarise_stretches, with_verdict
@@ -47,17 +48,20 @@ def track_card_trends(spark: SparkSession, feed: Feed, output: str) -> Streaming
 
         # Every step starts from all that arrived, not from what is new: if the job stops between
         # two tables, the repeated batch still brings the later ones up to date.
-        new = affected = arrived = checkpointed(batch.distinct())
-        if history.exists():
-            touched = F.col("month").isin([month for (month,) in arrived.select("month").distinct().collect()])
-            known = checkpointed(history.read_matching(arrived.select(*_CARD_MONTH), touched))
-            new = arrived.join(known, "txn_id", "left_anti").select(*arrived.columns)
+        new = affected = arrived = checkpointed(without_copies(batch, "txn_id"))
+        has_past = history.exists()
+        if has_past:
+            touched = [month for (month,) in arrived.select("month").distinct().collect()]
+            known = checkpointed(
+                history.read_matching(arrived.select(*_CARD_MONTH), F.col("month").isin(touched))
+            )
+            new = checkpointed(arrived.join(known, "txn_id", "left_anti").select(*arrived.columns))
             affected = known.unionByName(new)
         history.append(new.sortWithinPartitions("month"), batch_id)
-
         months.upsert(summarise_stretches(affected, _CARD_MONTH, ["ts", "txn_id"], "amt"), batch_id)
-        stretches = months.read().join(arrived.select(*_CARD).distinct(), _CARD, "left_semi")
-        verdicts = with_verdict(chain_stretches(stretches, _CARD, ["month"]))
+
+        stretches = months.read_matching(arrived.select(*_CARD)) if has_past else months.read()
+        verdicts = with_verdict(chain_stretches(stretches, _CARD, "month"))
         card_trend_table(batch.sparkSession, output).upsert(
             verdicts.withColumnRenamed("row_count", "txn_count"), batch_id
         )
@@ -107,7 +111,8 @@ def track_card_runs(
 
 def _runs_in_reach(runs: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
     reach = spans.groupBy(*_CARD).agg(
-        (F.min("first_ts") - F.lit(gap)).alias("since"), (F.max("last_ts") + F.lit(gap)).alias("until")
+        (F.min("first_ts") - F.lit(gap)).alias("since"),
+        (F.max("last_ts") + F.lit(gap)).alias("until"),
     )
     cards = Lookup(reach, _CARD)
     earliest_day = cards.table.agg(F.min("since").cast("date")).first()[0]

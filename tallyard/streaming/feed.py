@@ -63,7 +63,9 @@ class Feed:
 
     def append_to(self, file_sink: DataStreamWriter, output: str, name: str) -> StreamingQuery:
         """Start a file sink on the folder ``output/name``."""
-        return self._start(file_sink.option("path", f"{output}/{name}"), f"{output}/checkpoint/{name}")
+        return self._start(
+            file_sink.option("path", f"{output}/{name}"), f"{output}/checkpoint/{name}"
+        )
 
     def _start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}

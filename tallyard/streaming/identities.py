@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.operators.columns import computed_once
 from tallyard.plans.identities import with_validity
 from tallyard.sources.datasets import IDENTITIES
 from tallyard.streaming.feed import Feed, await_all
@@ -25,7 +24,7 @@ def screen_identities(spark: SparkSession, feed: Feed, output: str) -> list[Stre
         .otherwise("bad_both")
     )
     checked = with_validity(feed.read(spark, IDENTITIES))
-    screened = computed_once(checked, "outcome", outcome).drop("valid_pesel", "valid_cc")
+    screened = checked.withColumn("outcome", outcome).drop("valid_pesel", "valid_cc")
     passed = F.col("outcome") == "accepted"
     return [
         feed.append_to(screened.where(rows).writeStream.format("parquet"), output, name)
@@ -34,7 +33,7 @@ def screen_identities(spark: SparkSession, feed: Feed, output: str) -> list[Stre
 
 
 def stream_identity_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ``screen_identities`` over the identities table and return the outcomes in both outputs."""
+    """Run ``screen_identities`` over the identities table and return every record's outcome."""
     output = scratch_path(spark, "screening")
     await_all(screen_identities(spark, Feed.of_table(IDENTITIES, data_dir), output))
     reader = spark.read.schema("identity_id bigint, outcome string")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyard.operators.merge import without_copies
 from tallyard.plans.payments import fraud_tallies, largest_by_category, state_year_amounts
 from tallyard.sources.datasets import TRANSACTIONS
 from tallyard.sources.stored import AppendTable, KeyedTable, StoredTable
@@ -25,7 +26,7 @@ def land_payments(spark: SparkSession, feed: Feed, output: str) -> StreamingQuer
 
     def land(batch: DataFrame, batch_id: int) -> None:
         table = landed_payments(batch.sparkSession, output)
-        new = batch.distinct()
+        new = without_copies(batch, "txn_id")
         if table.exists():
             new = checkpointed(new)
             id_range = F.col("txn_id").between(*new.agg(F.min("txn_id"), F.max("txn_id")).first())
@@ -52,7 +53,9 @@ def fraud_rate_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/fraud_rates", ["category", "window_start"])
 
 
-def track_fraud_rates(spark: SparkSession, feed: Feed, output: str, days: int = 7) -> StreamingQuery:
+def track_fraud_rates(
+    spark: SparkSession, feed: Feed, output: str, days: int = 7
+) -> StreamingQuery:
     """Keep each category's fraud rate over windows of ``days`` that start every midnight.
 
     The state is three counts per category and day, small enough to keep every window open for
@@ -85,7 +88,9 @@ def track_top_frauds(spark: SparkSession, feed: Feed, output: str, k: int = 3) -
     def revise(batch: DataFrame, batch_id: int) -> None:
         table = top_fraud_table(batch.sparkSession, output)
         contenders = batch.unionByName(table.read_or_empty(batch).select(*batch.columns)).distinct()
-        table.replace(largest_by_category(contenders, k).select("category", "amt_rank", *columns), batch_id)
+        table.replace(
+            largest_by_category(contenders, k).select("category", "amt_rank", *columns), batch_id
+        )
 
     return feed.for_each_batch(frauds, output, revise)
 

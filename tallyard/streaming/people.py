@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.parsing import parse_as
 from tallyard.sources.datasets import BIRTHS_BY_CITY, PERSON_FILES
-from tallyard.sources.folders import read_partitioned, stream_partitioned
+from tallyard.sources.folders import all_cores_writing, read_partitioned, stream_partitioned
 from tallyard.sources.person_files import file_bodies, parse_people
 from tallyard.streaming.feed import Feed, await_all
 from tallyard.workspace import scratch_path
@@ -21,24 +21,23 @@ def file_people_by_city(spark: SparkSession, feed: Feed, output: str) -> list[St
     """Append each arriving person's birth date and name to their city's folder in ``by_city``.
 
     The feed is one-record 'json' files, or 'parquet' that holds such files' text. Unreadable ones
-    are set aside in ``quarantine``. Spark's file sink makes both outputs exactly-once.
+    are set aside in ``quarantine``, except files of no length, which a Spark stream never sees.
+    Spark's file sink makes both outputs exactly-once.
     """
     if feed.file_format == "json":
-        texts = feed.reader(spark).text(feed.location, wholetext=True)
-        files = file_bodies(texts.select("_metadata.file_path", "value"))
+        files = file_bodies(feed.reader(spark).text(feed.location, wholetext=True))
     else:
         files = feed.read(spark, PERSON_FILES)
     parsed = parse_people(files)
     people = parsed.where("readable").select(*BIRTHS_BY_CITY.names)
     unreadable = parsed.where("NOT readable").select(*PERSON_FILES.schema.names)
-    return [
-        feed.append_to(stream_partitioned(people, "city"), output, "by_city"),
-        feed.append_to(unreadable.writeStream.format("parquet"), output, "quarantine"),
-    ]
+    with all_cores_writing(spark):
+        filing = feed.append_to(stream_partitioned(people, "city"), output, "by_city")
+    return [filing, feed.append_to(unreadable.writeStream.format("parquet"), output, "quarantine")]
 
 
 def stream_people_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ``file_people_by_city`` over the table of person files and summarise each city's folder."""
+    """Run ``file_people_by_city`` over the table of person files and summarise each folder."""
     output = scratch_path(spark, "people-by-city")
     await_all(file_people_by_city(spark, Feed.of_table(PERSON_FILES, data_dir), output))
     born = parse_as("birth_date", "date")

@@ -94,8 +94,8 @@ TEXTS = [
     "two\nlines",
     "old\r\nstyle\r",
     "#hash",
-    "﻿marked",
-    "é \U00020bb7",
+    "\ufeffmarked",
+    "e\u0301 \U00020bb7",
     "null",
     "\\N",
     '""',
@@ -173,7 +173,13 @@ def _payments(rng):
                 "city_pop": rng.choice([None, 0, 100, 200, 2**31 - 1]),
                 "job": rng.choice(["Baker", "Baker", 'Clerk, "acting"', "baker", None]),
                 "dob": rng.choice(
-                    [None, date(1944, 5, 14), date(1999, 12, 31), date(2000, 2, 29), date(2100, 1, 1)]
+                    [
+                        None,
+                        date(1944, 5, 14),
+                        date(1999, 12, 31),
+                        date(2000, 2, 29),
+                        date(2100, 1, 1),
+                    ]
                 ),
                 "is_fraud": rng.choice([False, False, False, True, None]),
             }
@@ -205,7 +211,18 @@ def _lines():
         1: ["", "2020-03-08 02:30:00", "2020-02-30 10:00:00", "2020-07-01 24:00:00", "2020-07-01"],
         3: ["", "-0.5", "12", "1e3", ".5", "5.", '"1,5"', "$4", "NaN", "1" * 30],
         8: ["", "-1", str(2**31 - 1), str(2**31), "1.0"],
-        9: ['"a, ""b"""', '""', '""""', " a ", 'a"b', '"a"b', '"open', ' "a"', "a\\", '"' + "x," * 9000 + '"'],
+        9: [
+            '"a, ""b"""',
+            '""',
+            '""""',
+            " a ",
+            'a"b',
+            '"a"b',
+            '"open',
+            ' "a"',
+            "a\\",
+            '"' + "x," * 9000 + '"',
+        ],
         10: ["", "2000-02-29", "1900-02-29", "1990-5-17", "17.05.1990"],
         11: ["", "true", "True", "pending", "false,extra"],
     }
@@ -218,7 +235,9 @@ def _lines():
         for index, values in variants.items()
         for number, value in enumerate(values)
     }
-    files["mixed.csv"] = [varied(5, 3, "1"), varied(5, 3, "2.5"), varied(5, 3, "oops"), "6" + "," * 11]
+    files["mixed.csv"] = [
+        varied(5, 3, "1"), varied(5, 3, "2.5"), varied(5, 3, "oops"), "6" + "," * 11
+    ]
     files["wide.csv"] = [varied(2**40, 1, "2020-07-01"), varied(8, 3, "1"), varied(8, 3, "1")]
     files["empty.csv"] = [HEADER, "", " ", ",", "7,2020-07-01 10:0"]
     lines = [(name, line) for name, texts in files.items() for line in texts]

@@ -13,7 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyard.sources import datasets
 
-DATASETS = {value.name: value for value in vars(datasets).values() if type(value) is datasets.Dataset}
+DATASETS = {
+    value.name: value for value in vars(datasets).values() if type(value) is datasets.Dataset
+}
 
 SQL_TYPES = {
     "bigint": "BIGINT",
@@ -74,7 +76,9 @@ def assert_matches_sql(df, sql, data_dir):
 def assert_same_rows(actual, expected):
     """The same rows in any order, with doubles equal to nine digits."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    wrong = [(a, e) for a, e in zip(actual, expected) if len(a) != len(e) or not all(map(_same, a, e))]
+    wrong = [
+        (a, e) for a, e in zip(actual, expected) if len(a) != len(e) or not all(map(_same, a, e))
+    ]
     assert not wrong[:3]
     assert len(actual) == len(expected)
 

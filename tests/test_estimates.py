@@ -59,7 +59,9 @@ def test_under_21_profile_summarises_years_and_ages(spark, data_dir):
         assert row.value_count == len(values)
         if values:
             assert (row.min_value, row.max_value) == (min(values), max(values))
-            assert (row.mean_value, row.stddev_value) == pytest.approx((mean(values), stdev(values)))
+            assert (row.mean_value, row.stddev_value) == pytest.approx(
+                (mean(values), stdev(values))
+            )
             assert_quartiles_near(row, values, 0.0001)
         else:
             assert row[2:] == (None,) * 7
@@ -166,4 +168,6 @@ def test_invented_people_are_plausible_and_varied(spark):
 def test_an_invented_person_depends_only_on_seed_and_id(spark):
     few = generate_people(spark, 50, seed=1).collect()
     assert generate_people(spark, 333, seed=1).collect()[:50] == few
-    assert not {row[1:] for row in few} & {row[1:] for row in generate_people(spark, 50, 2).collect()}
+    assert not {row[1:] for row in few} & {
+        row[1:] for row in generate_people(spark, 50, 2).collect()
+    }

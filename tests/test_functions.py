@@ -67,15 +67,20 @@ def test_checksums_agree_with_digit_by_digit_arithmetic(spark):
         return 12 <= len(text) <= 19 and sum(map(int, doubled + text[::-2])) % 10 == 0
 
     def pesel(text):
-        return len(text) == 11 and sum(int(a) * int(b) for a, b in zip(text, "13791379131")) % 10 == 0
+        weighted = sum(int(digit) * int(weight) for digit, weight in zip(text, "13791379131"))
+        return len(text) == 11 and weighted % 10 == 0
 
-    assert evaluate(spark, identifiers.is_valid_card("n"), "n string", texts) == list(map(luhn, texts))
-    assert evaluate(spark, identifiers.is_valid_pesel("n"), "n string", texts) == list(map(pesel, texts))
+    assert_cases(spark, identifiers.is_valid_card("n"), "n string", {n: luhn(n) for n in texts})
+    assert_cases(spark, identifiers.is_valid_pesel("n"), "n string", {n: pesel(n) for n in texts})
 
 
 def test_any_one_wrong_digit_is_caught(spark):
-    for check, good in ((identifiers.is_valid_pesel, "44051401359"), (identifiers.is_valid_card, "378282246310005")):
-        variants = {good[:at] + digit + good[at + 1 :] for at in range(len(good)) for digit in "0123456789"}
+    for check, good in (
+        (identifiers.is_valid_pesel, "44051401359"), (identifiers.is_valid_card, "378282246310005")
+    ):
+        variants = {
+            good[:at] + digit + good[at + 1 :] for at in range(len(good)) for digit in "0123456789"
+        }
         assert_cases(spark, check("n"), "n string", {text: text == good for text in variants})
 
 
@@ -87,7 +92,9 @@ def test_network_range_ends(spark):
         "discover": "6011 6440 6499 6500",
         "other": "5099 5600 2220 2721 3500 6012 6439 6600 0400",
     }
-    cases = {prefix + "0" * 8: name for name, starts in networks.items() for prefix in starts.split()}
+    cases = {
+        prefix + "0" * 8: name for name, starts in networks.items() for prefix in starts.split()
+    }
     assert_cases(spark, identifiers.card_network("n"), "n string", cases)
 
 
@@ -114,7 +121,8 @@ def test_age_by_calendar_and_in_completed_years(spark):
 
 
 def test_every_half_mile_rounds_away_from_zero(spark):
-    cases = {whole + 0.5: (161 * whole + 81) / 100 for whole in range(3000)} | {-0.5: -0.81, None: None}
+    cases = {whole + 0.5: (161 * whole + 81) / 100 for whole in range(3000)}
+    cases |= {-0.5: -0.81, None: None}
     assert_cases(spark, numbers.miles_to_km("miles"), "miles double", cases)
 
 
@@ -144,11 +152,15 @@ def test_money_total_keeps_cents_that_a_plain_sum_loses(spark):
 def test_csv_fields_undo_the_csv_module(spark, records):
     text = io.StringIO()
     csv.writer(text).writerows(records)
-    assert evaluate(spark, parsing.csv_fields("line"), "line string", text.getvalue().splitlines()) == records
+    lines = text.getvalue().splitlines()
+    assert evaluate(spark, parsing.csv_fields("line"), "line string", lines) == records
 
 
 @few_examples
-@given(st.dictionaries(st.text(), st.text() | st.none()), st.sampled_from(["]", "}", ",{}", " x", ",{}]"]))
+@given(
+    st.dictionaries(st.text(), st.text() | st.none()),
+    st.sampled_from(["]", "}", ",{}", " x", ",{}]"]),
+)
 def test_json_object_takes_whole_objects_only(spark, record, trailer):
     body = json.dumps(record)
     damaged = [body + trailer, *(body[:length] for length in range(len(body)))]

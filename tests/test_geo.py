@@ -9,7 +9,9 @@ from tallyard.sources.files import literal_table
 from tests.support import haversine_km
 
 LATLNG = ("lat", "lng")
-EDGES_OF_THE_MAP = [(90, 0), (-90, 33), (0, 180), (0, -180), (0, 0), (0, 90), (0, -90), (45, 179.999)]
+EDGES_OF_THE_MAP = [
+    (90, 0), (-90, 33), (0, 180), (0, -180), (0, 0), (0, 90), (0, -90), (45, 179.999)
+]
 
 
 def table(spark, id_column, spots):
@@ -61,9 +63,12 @@ def test_ties_go_to_the_lowest_id(spark):
 
 @pytest.mark.parametrize("site_lat, expected", [(0.0, ["b", None, None]), (91.0, [None] * 3)])
 def test_points_keep_their_row_when_a_side_is_not_located(spark, site_lat, expected):
-    sites = literal_table(spark, [("a", None, 0.0), ("b", site_lat, 0.0)], "code string, lat double, lng double")
+    sites = literal_table(
+        spark, [("a", None, 0.0), ("b", site_lat, 0.0)], "code string, lat double, lng double"
+    )
     points = table(spark, "point", [(1.0, 1.0), (None, 1.0), (1.0, 181.0)])
-    assert [row.code for row in sorted(nearest(points, sites, "code", LATLNG, LATLNG).collect())] == expected
+    found = nearest(points, sites, "code", LATLNG, LATLNG)
+    assert [row.code for row in sorted(found.collect())] == expected
 
 
 @pytest.mark.parametrize("radius_km", [0, 2, 150, 9000, 30_000])
@@ -73,7 +78,13 @@ def test_totals_within_a_radius(spark, radius_km):
     near = haversine_km(points, sites) <= radius_km
 
     found = totals_within(
-        table(spark, "point", points), table(spark, "size", sites), "point", LATLNG, LATLNG, radius_km, ["size"]
+        table(spark, "point", points),
+        table(spark, "size", sites),
+        point_id="point",
+        point_latlng=LATLNG,
+        site_latlng=LATLNG,
+        radius_km=radius_km,
+        values=["size"],
     )
 
     expected = zip(range(len(points)), near.sum(axis=1), near @ np.arange(len(sites)))

@@ -85,7 +85,9 @@ def test_payment_report_from_gzip(spark, awkward_dir, export, output):
 
 
 def test_yearly_review_from_gzip(spark, sample_dir, tmp_path, output):
-    source = write_csv_export(tmp_path / "in.csv.gz", TRANSACTIONS, read_rows(sample_dir, TRANSACTIONS))
+    source = write_csv_export(
+        tmp_path / "in.csv.gz", TRANSACTIONS, read_rows(sample_dir, TRANSACTIONS)
+    )
     payments.review_years(spark, source, output)
     for name, sql in {
         "yearly_stats": payments_sql.STATE_YEAR_AMOUNTS,
@@ -115,10 +117,14 @@ def test_road_works_of_a_chosen_year_from_gzip(spark, awkward_dir, export, outpu
     inputs = export(ROADWORKS, ".csv.gz"), export(CITIES)
     named = roadworks.match_named_cities(spark, *inputs, output, year=2019)["matched_works"]
     placed = roadworks.match_nearest_cities(spark, *inputs, output)["placed_works"]
-    assert_matches_sql(named, roadworks_sql.WORKS_WITH_NAMED_CITY.replace("2020", "2019"), awkward_dir)
+    assert_matches_sql(
+        named, roadworks_sql.WORKS_WITH_NAMED_CITY.replace("2020", "2019"), awkward_dir
+    )
     assert {"distance_km", "period_days"} < set(placed.columns)
     assert_matches_sql(
-        placed.drop("distance_km", "period_days"), roadworks_sql.WORKS_WITH_NEAREST_CITY, awkward_dir
+        placed.drop("distance_km", "period_days"),
+        roadworks_sql.WORKS_WITH_NEAREST_CITY,
+        awkward_dir,
     )
 
 
@@ -173,7 +179,9 @@ def test_birth_dates_and_statistics_from_json_files(spark, awkward_dir, json_fol
     written = people.summarise_people(spark, json_folder, output)
     assert_matches_sql(dates, people_sql.CITY_BIRTH_DATES, awkward_dir)
     assert_matches_sql(written["statistics"], people_sql.BIRTH_MONTH_STATISTICS, awkward_dir)
-    lengths = [row.name_length for row in written["by_name_length"].orderBy("list_position").collect()]
+    lengths = [
+        row.name_length for row in written["by_name_length"].orderBy("list_position").collect()
+    ]
     assert lengths == sorted(lengths, key=lambda length: 1 if length is None else -length)
 
 
@@ -208,18 +216,22 @@ def test_every_job_has_help(job, capsys):
 
 
 def test_command_line_invents_and_summarises_people(spark, tmp_path, capsys):
-    invented, summary = str(tmp_path / "invented"), str(tmp_path / "summary")
+    invented, stats = str(tmp_path / "invented"), str(tmp_path / "stats")
     main(["invent-people", "--count", "12", "--records-per-file", "1", "--output", invented])
-    main(["summarise-people", "--source", invented, "--json-lines", "--output", summary, "--show", "3"])
+    main(["summarise-people", "--source", invented, "--json-lines", "--output", stats, "--show=3"])
 
     records = [json.loads(file.read_text()) for file in tmp_path.glob("invented/*.json")]
     assert sorted(record["person_id"] for record in records) == list(range(12))
     assert set(records[0]) == {"person_id", "imie", "adres", "data", "nr_telefonu", "miasto"}
-    assert spark.read.parquet(f"{summary}/by_name_length").select("person_id").distinct().count() == 12
+    listed = spark.read.parquet(f"{stats}/by_name_length").collect()
+    assert sorted(row.person_id for row in listed) == list(range(12))
     assert "mean_name_length" in capsys.readouterr().out
 
 
 def test_command_line_runs_a_stream_to_its_end(spark, awkward_dir, tmp_path, output):
     write_csv_export(tmp_path / "in" / "a.csv", TRANSACTIONS, read_rows(awkward_dir, TRANSACTIONS))
-    main(["track-state-years", "--location", str(tmp_path / "in"), "--file-format", "csv", "--output", output])
-    assert_matches_sql(state_year_table(spark, output).read(), payments_sql.STATE_YEAR_AMOUNTS, awkward_dir)
+    feed = ["--location", str(tmp_path / "in"), "--file-format", "csv"]
+    main(["track-state-years", *feed, "--output", output])
+    assert_matches_sql(
+        state_year_table(spark, output).read(), payments_sql.STATE_YEAR_AMOUNTS, awkward_dir
+    )

@@ -25,6 +25,7 @@ STATED_RESULTS = {
     demographics.state_population_chart_job: demographics_sql.STATE_POPULATION_SERIES,
     demographics.national_group_totals_job: demographics_sql.NATIONAL_GROUP_SERIES,
     identities.identity_validation_job: identities_sql.FLAGGED_IDENTITIES,
+    payments.transaction_csv_export: payments_sql.EXPORTED_PAYMENTS,
     payments.transaction_report_job: payments_sql.PAYMENT_REPORTS,
     payments.yearly_transaction_job: payments_sql.STATE_YEAR_AMOUNTS,
     people.city_birth_dates_job: people_sql.CITY_BIRTH_DATES,

@@ -45,17 +45,21 @@ def test_both_solvers_fit_a_table_in_unconnected_parts(spark, max_direct_columns
 
 def test_centres_follow_ten_steps_of_k_means(spark, data_dir):
     cities = [row for row in read_rows(data_dir, CITIES) if is_located(row["lat"], row["lng"])]
-    cities.sort(key=lambda row: (row["population"] is None, -(row["population"] or 0), row["city_id"]))
+    cities.sort(
+        key=lambda row: (row["population"] is None, -(row["population"] or 0), row["city_id"])
+    )
     spots = [(row["lat"], row["lng"]) for row in cities[:10]]
     starts = [(row["start_lat"], row["start_lng"]) for row in read_rows(data_dir, ROADWORKS)]
     points = np.array([start for start in starts if is_located(*start)]).reshape(-1, 2)
     north, east = np.radians(points).T
-    vectors = np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+    vectors = np.column_stack(
+        [np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]
+    )
     for _ in range(10 if spots else 0):
         owner = haversine_km(points, spots).round(9).argmin(axis=1)
         for centre in set(owner):
             x, y, z = vectors[owner == centre].sum(axis=0)
-            spots[centre] = math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))
+            spots[centre] = np.degrees([math.atan2(z, math.hypot(x, y)), math.atan2(y, x)]).tolist()
 
     expected = [(n + 1, *spot, int((owner == n).sum())) for n, spot in enumerate(spots)]
     assert_same_rows(centres.roadwork_centres(spark, data_dir).collect(), expected)
@@ -72,15 +76,21 @@ def assert_good_segments(result, rows, k):
     counts = defaultdict(Counter)
     for key, category in rows:
         counts[key][category] += 1
-    assert sorted(row[:2] for row in result) == sorted((key, c.total()) for key, c in counts.items())
+    assert sorted(row[:2] for row in result) == sorted(
+        (key, c.total()) for key, c in counts.items()
+    )
     categories = sorted({category for _, category in rows})
-    mixes = np.array([[counts[key][name] / total for name in categories] for key, total, _ in result])
+    mixes = np.array(
+        [[counts[key][name] / total for name in categories] for key, total, _ in result]
+    )
     segment = np.array([row.segment for row in result])
     different = len(set(map(tuple, mixes)))
     assert set(segment) == set(range(min(k, different)))
     assert len(set(zip(map(tuple, mixes), segment))) == different
     if different > 1:
-        means = np.array([mixes[segment == number].mean(axis=0) for number in range(min(k, different))])
+        means = np.array(
+            [mixes[segment == number].mean(axis=0) for number in range(min(k, different))]
+        )
         distances = ((mixes[:, None] - means) ** 2).sum(axis=2)
         own = distances[np.arange(len(mixes)), segment]
         assert (own <= distances.min(axis=1) + 1e-12).mean() >= 0.95
@@ -99,13 +109,15 @@ def test_rare_mixes_get_segments_beside_a_dominant_one(spark, mixes):
     for rare in range(1, mixes):
         rows += [(f"rare {rare}", "a")] * 100 * rare + [(f"rare {rare}", "b")]
     df = literal_table(spark, rows, "key string, category string")
-    assert_good_segments(segments.segment_by_mix(df, "key", "category", 5, seed=1).collect(), rows, 5)
+    assert_good_segments(
+        segments.segment_by_mix(df, "key", "category", 5, seed=1).collect(), rows, 5
+    )
 
 
 def test_too_many_categories_are_hashed_and_all_still_count(spark):
     rows = [(f"key {n}", f"kind {n % 2} {c}") for n in range(20) for c in [0] * 9 + [n + 1]]
     df = literal_table(spark, rows, "key string, category string")
-    result = segments.segment_by_mix(df, "key", "category", 2, seed=1, max_coordinates=16)
+    result = segments.segment_by_mix(df, "key", "category", 2, seed=1, max_width=16)
     assert_good_segments(result.collect(), rows, 2)
 
 
@@ -117,12 +129,16 @@ def test_fraud_scores_rank_held_out_frauds_first(spark, larger_dir, tmp_path):
     honest = np.array([row.fraud_score for row in scores if row.is_fraud is False])
     area = (frauds > honest).mean() + (frauds == honest).mean() / 2
     assert area >= 0.85
-    assert_same_rows(written["quality"].collect(), [(len(frauds) + len(honest), len(frauds), float(area))])
+    assert_same_rows(
+        written["quality"].collect(), [(len(frauds) + len(honest), len(frauds), float(area))]
+    )
 
 
 def test_every_later_payment_gets_one_score(spark, data_dir):
     rows = read_rows(data_dir, TRANSACTIONS)
-    later = {(row["txn_id"], row["is_fraud"]) for row in rows if row["ts"] and row["ts"].year >= 2020}
+    later = {
+        (row["txn_id"], row["is_fraud"]) for row in rows if row["ts"] and row["ts"].year >= 2020
+    }
     scores = fraud.fraud_score_model(spark, data_dir).collect()
     assert_same_rows([row[:2] for row in scores], later)
     assert all(0 <= row.fraud_score <= 1 for row in scores)
@@ -171,7 +187,9 @@ def test_durations_beat_the_median_on_held_out_works(spark, larger_dir, tmp_path
 def test_every_later_work_gets_one_prediction(spark, data_dir):
     _, later = split_works(data_dir)
     predictions = duration.roadwork_duration_model(spark, data_dir).collect()
-    assert_same_rows([row[:2] for row in predictions], [(w["work_id"], period_days(w)) for w in later])
+    assert_same_rows(
+        [row[:2] for row in predictions], [(w["work_id"], period_days(w)) for w in later]
+    )
     assert all(0 <= row.predicted_days < math.inf for row in predictions)
 
 
@@ -188,6 +206,9 @@ def test_predictions_ignore_the_predicted_end_times(spark, sample_dir):
 @pytest.mark.parametrize("days", [0, 4])
 def test_one_bare_work_is_enough_to_learn_from(spark, sample_dir, days):
     row = (1, datetime(2020, 1, 1), datetime(2020, 1, 1 + days), None, None)
-    schema = "work_id long, start_time timestamp_ntz, end_time timestamp_ntz, distance_mi double, description string"
-    predictions = duration.predict_days(literal_table(spark, [row], schema), ROADWORKS.read(spark, sample_dir))
+    schema = """work_id long, start_time timestamp_ntz, end_time timestamp_ntz,
+                distance_mi double, description string"""
+    predictions = duration.predict_days(
+        literal_table(spark, [row], schema), ROADWORKS.read(spark, sample_dir)
+    )
     assert all(row.predicted_days == pytest.approx(days) for row in predictions.collect())

@@ -31,19 +31,27 @@ def test_null_keys_are_unmatched_on_both_sides(spark):
 
 
 def test_rankings_can_be_cut(spark):
-    df = literal_table(spark, list(enumerate(["bb", "a", None, "bb", "a", None, "ccc"])), "id int, word string")
+    df = literal_table(
+        spark, list(enumerate(["bb", "a", None, "bb", "a", None, "ccc"])), "id int, word string"
+    )
     assert ranking.rank_by_count(df, ["word"], limit=2).collect() == [("a", 2, 1), ("bb", 2, 2)]
     longest = ranking.longest_values(df, "word", limit=2, tiebreak=["id"])
     assert longest.collect() == [(6, "ccc", 3, 1), (0, "bb", 2, 2)]
 
 
 def test_trend_of_one_series(spark):
-    df = literal_table(spark, [("k", *row) for row in enumerate([5, 7, None, 7, 3, 9])], "key string, at int, v int")
+    df = literal_table(
+        spark,
+        [("k", *row) for row in enumerate([5, 7, None, 7, 3, 9])],
+        "key string, at int, v int",
+    )
     assert trend_counts(df, ["key"], ["at"], "v").collect() == [("k", 5, 2, 1, 1, "rising")]
 
 
 def test_profile_gives_chosen_statistics_of_decimals(spark):
-    df = literal_table(spark, [(Decimal(text),) for text in ("1.10", "2.20", "4.40", "8.80")], "v decimal(5,2)")
+    df = literal_table(
+        spark, [(Decimal(text),) for text in ("1.10", "2.20", "4.40", "8.80")], "v decimal(5,2)"
+    )
     summary = profile(df, ["v"], ["value_count", "mean_value", "p50"], exact=True)
     assert_same_rows(summary.collect(), [("v", 4, 4.125, 3.3)])
 
@@ -56,7 +64,9 @@ def test_equal_values_have_no_variance_and_no_outliers(spark):
 
 def test_variance_is_accurate_far_from_zero(spark):
     df = literal_table(spark, [(n // 2, 1e9 + n) for n in range(4)], "team int, v double")
-    assert_same_rows(aggregates.variance_split(df, ["team"], "v").collect(), [(4, 2, 4.0, 1.0, 0.8, 8.0)])
+    assert_same_rows(
+        aggregates.variance_split(df, ["team"], "v").collect(), [(4, 2, 4.0, 1.0, 0.8, 8.0)]
+    )
 
 
 def test_under_age_in_completed_years(spark):
@@ -67,14 +77,17 @@ def test_under_age_in_completed_years(spark):
 
 def test_time_span_per_group(spark):
     early, late = datetime(2020, 1, 15), datetime(2020, 4, 15)
-    df = literal_table(spark, [("a", late), ("a", early), ("b", None)], "key string, ts timestamp_ntz")
+    df = literal_table(
+        spark, [("a", late), ("a", early), ("b", None)], "key string, ts timestamp_ntz"
+    )
     spans = temporal.time_span(df, "ts", ["key"]).collect()
     assert sorted(spans) == [("a", 2, early, late, 3.0), ("b", 0, None, None, None)]
 
 
 def test_casts_give_null_for_what_does_not_fit(spark):
     df = literal_table(spark, [("12", 7), ("twelve", None)], "text string, number int")
-    assert cast_columns(df, {"text": "int", "number": "string"}).collect() == [(12, "7"), (None, None)]
+    cast = cast_columns(df, {"text": "int", "number": "string"})
+    assert cast.collect() == [(12, "7"), (None, None)]
 
 
 def test_a_late_event_joins_two_runs_only_within_the_gap(spark):
@@ -82,7 +95,9 @@ def test_a_late_event_joins_two_runs_only_within_the_gap(spark):
 
     def events(*times):
         rows = [("k", time, time, 1) for time in times]
-        return literal_table(spark, rows, "key string, first_ts timestamp_ntz, last_ts timestamp_ntz, n long")
+        return literal_table(
+            spark, rows, "key string, first_ts timestamp_ntz, last_ts timestamp_ntz, n long"
+        )
 
     def sizes(spans):
         return [row.n for row in sorted(merge_runs(spans, ["key"], gap, {"n": F.sum}).collect())]

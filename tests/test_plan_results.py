@@ -57,6 +57,7 @@ STATED_RESULTS = {
     people.json_field_discovery: people_sql.JSON_FIELD_DISCOVERY,
     roadworks.roadwork_km_and_days: roadworks_sql.ROADWORK_KM_AND_DAYS,
     roadworks.roadwork_whole_numbers: roadworks_sql.ROADWORK_WHOLE_NUMBERS,
+    roadworks.roadwork_length_check: roadworks_sql.ROADWORK_LENGTH_CHECK,
     roadworks.roadwork_state_year_stats: roadworks_sql.ROADWORK_STATE_YEAR_STATS,
     roadworks.longest_roadworks_by_state: roadworks_sql.LONGEST_ROADWORKS_BY_STATE,
     roadworks.open_roadworks_per_day: roadworks_sql.OPEN_ROADWORKS_PER_DAY,

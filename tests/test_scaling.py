@@ -22,7 +22,9 @@ def skewed(spark, rows=24_000):
 
 
 @pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
-def test_results_hold_without_broadcasts_and_need_no_cross_join(spark, awkward_dir, as_if_large, query):
+def test_results_hold_without_broadcasts_and_need_no_cross_join(
+    spark, awkward_dir, as_if_large, query
+):
     result = query(spark, awkward_dir)
     assert_matches_sql(result, STATED_RESULTS[query], awkward_dir)
     plan = plan_of(result)
@@ -52,7 +54,8 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, as_if_large):
     facts = skewed(spark)
     table = facts.where("id < 500").select("key").distinct().withColumn("found", F.lit(True))
 
-    joined = salted_join(facts, table, ["key"], "left").withColumn("task", F.spark_partition_id()).collect()
+    joined = salted_join(facts, table, ["key"], "left")
+    joined = joined.withColumn("task", F.spark_partition_id()).collect()
 
     expected = [(row.id, row.key, (row.key or 0) < 500 or None) for row in facts.collect()]
     assert_same_rows([row[:3] for row in joined], expected)
@@ -80,7 +83,9 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
 
 
 def test_works_reach_their_nearest_city_without_a_shuffle_or_python(spark, sample_dir):
-    placed = roadworks.with_nearest_city(ROADWORKS.read(spark, sample_dir), CITIES.read(spark, sample_dir))
+    placed = roadworks.with_nearest_city(
+        ROADWORKS.read(spark, sample_dir), CITIES.read(spark, sample_dir)
+    )
     plan = plan_of(placed)
     assert "BroadcastHashJoin" in plan
     assert "ShuffleQueryStage" not in plan and "Arrow" not in plan

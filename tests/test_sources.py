@@ -79,7 +79,7 @@ def test_outputs_are_never_overwritten(spark, tmp_path):
 
 def test_random_text_survives_csv_folders(spark, tmp_path):
     rng = random.Random(5)
-    alphabet = "\"',\\ \t\r\n#%=/:~{}[]*?.+_-\0﻿ aZ0é\U00020bb7"
+    alphabet = "\"',\\ \t\r\n#%=/:~{}[]*?.+_-\0\ufeff\u2028aZ0é\U00020bb7"
 
     def text():
         return "".join(rng.choices(alphabet, k=rng.randrange(1, 6)))
@@ -88,12 +88,16 @@ def test_random_text_survives_csv_folders(spark, tmp_path):
     rows = [(text(), text(), rng.choice(towns)) for _ in range(3000)]
     df = literal_table(spark, rows, "first string, second string, town string")
     folders.write_partitioned(df, str(tmp_path / "t"), "town")
-    assert_same_rows(folders.read_partitioned(spark, str(tmp_path / "t"), df.schema, "town").collect(), rows)
+    assert_same_rows(
+        folders.read_partitioned(spark, str(tmp_path / "t"), df.schema, "town").collect(), rows
+    )
 
 
 def test_folders_are_replaced_only_on_request(spark, tmp_path):
     path = str(tmp_path / "t")
-    old, new = (literal_table(spark, [row], TOWN_ROWS) for row in [(1, "old", "A"), (2, "new", "B")])
+    old, new = (
+        literal_table(spark, [row], TOWN_ROWS) for row in [(1, "old", "A"), (2, "new", "B")]
+    )
     folders.write_partitioned(old, path, "town")
     with pytest.raises(FileExistsError):
         folders.write_partitioned(new, path, "town")
@@ -112,7 +116,9 @@ def test_one_value_is_listed_from_its_own_folder(spark, tmp_path):
     next(tmp_path.glob("t/*/town=B/*.csv")).write_text("damaged on purpose")
 
     def notes(town):
-        return sorted(folders.partition_values(spark, str(tmp_path / "t"), df.schema, "town", town, "note").collect())
+        path = str(tmp_path / "t")
+        listed = folders.partition_values(spark, path, df.schema, "town", town, "note")
+        return sorted(listed.collect())
 
     assert notes("A/1") == [(1, "a"), (2, "b"), (3, None)]
     assert notes(long_name) == [(1, "y")]
@@ -121,10 +127,14 @@ def test_one_value_is_listed_from_its_own_folder(spark, tmp_path):
 
 def test_folder_upsert_rewrites_only_what_changes(spark, tmp_path):
     path = str(tmp_path / "t")
-    stored = literal_table(spark, [(1, "x", "Left"), (2, "x", "Joined"), (3, "x", "Quiet")], TOWN_ROWS)
+    stored = literal_table(
+        spark, [(1, "x", "Left"), (2, "x", "Joined"), (3, "x", "Quiet")], TOWN_ROWS
+    )
     folders.write_partitioned(stored, path, "town")
 
-    folders.upsert_partitioned(literal_table(spark, [(1, "y", "Joined")], TOWN_ROWS), path, "town", "id")
+    folders.upsert_partitioned(
+        literal_table(spark, [(1, "y", "Joined")], TOWN_ROWS), path, "town", "id"
+    )
 
     rows = folders.read_partitioned(spark, path, stored.schema, "town").collect()
     assert sorted(rows) == [(1, "y", "Joined"), (2, "x", "Joined"), (3, "x", "Quiet")]

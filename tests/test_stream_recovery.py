@@ -53,7 +53,9 @@ def run_with_stops(awkward_dir, tmp_path, monkeypatch):
         for number in (1, 2, 3):
             write_rows(tmp_path / "in" / f"{number}.parquet", dataset, parts[number])
         for fault in (die_before, die_after):
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            with monkeypatch.context() as patch, pytest.raises(
+                StreamingQueryException, match="stopped"
+            ):
                 patch.setattr(Manifests, "publish", fault)
                 start(feed, output).awaitTermination()
         query = start(feed, output)
@@ -91,7 +93,9 @@ def test_screening_resumes_over_csv_files(spark, awkward_dir, tmp_path):
         await_all(identities.screen_identities(spark, feed, output))
     await_all(identities.screen_identities(spark, feed, output))
 
-    accepted, set_aside = (spark.read.parquet(f"{output}/{name}") for name in ("accepted", "quarantine"))
+    accepted, set_aside = (
+        spark.read.parquet(f"{output}/{name}") for name in ("accepted", "quarantine")
+    )
     assert {row.outcome for row in accepted.collect()} == {"accepted"}
     assert "accepted" not in {row.outcome for row in set_aside.collect()}
     outcomes = accepted.union(set_aside).select("identity_id", "outcome")

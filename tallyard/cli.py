@@ -6,10 +6,10 @@ A job's options are the parameters of its function, so the two cannot drift apar
 import argparse
 import inspect
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.jobs.deliveries import apply_deliveries, load_deliveries
 from tallyard.jobs.demographics import (
@@ -29,8 +29,18 @@ from tallyard.jobs.people import (
     summarise_people,
 )
 from tallyard.jobs.roadworks import match_named_cities, match_nearest_cities
+from tallyard.models import additive, centres, segments
 from tallyard.models.duration import predict_durations
 from tallyard.models.fraud import score_fraud
+from tallyard.plans import (
+    crosschecks,
+    deliveries,
+    demographics,
+    identities,
+    payments,
+    people,
+    roadworks,
+)
 from tallyard.session import build_session
 from tallyard.streaming.cards import track_card_runs, track_card_trends
 from tallyard.streaming.feed import Feed, await_all
@@ -76,6 +86,19 @@ JOBS = (
     file_people_by_city,
 )
 
+ANALYSIS_MODULES = (
+    payments,
+    deliveries,
+    demographics,
+    roadworks,
+    identities,
+    people,
+    crosschecks,
+    additive,
+    centres,
+    segments,
+)
+
 _PARSERS = {int: int, float: float, date: date.fromisoformat}
 
 
@@ -88,48 +111,72 @@ def _options(job: Callable) -> Iterator[inspect.Parameter]:
             yield parameter
 
 
+def analyses() -> list[Callable]:
+    """The public functions of ``(spark, data_dir)`` in the ``ANALYSIS_MODULES``."""
+    return [
+        function
+        for module in ANALYSIS_MODULES
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    ]
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand for each of ``JOBS``."""
-    parser = argparse.ArgumentParser(prog="tallyard", description="Run a batch or streaming job.")
+    """A parser with a subcommand for each of ``JOBS``, and under ``analyse`` for each analysis."""
+    parser = argparse.ArgumentParser(prog="tallyard", description="Run a job or an analysis.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
-        about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about
-        )
-        command.set_defaults(job=job)
-        for option in _options(job):
-            flag, parse = "--" + option.name.replace("_", "-"), _PARSERS.get(option.annotation, str)
-            if option.annotation is bool:
-                command.add_argument(flag, action="store_true")
-            elif option.default is option.empty:
-                command.add_argument(flag, type=parse, required=True)
-            else:
-                command.add_argument(
-                    flag, type=parse, default=option.default, help="default: %(default)s"
-                )
-        command.add_argument(
-            "--show", type=int, default=0, metavar="ROWS", help="print a batch job's first rows"
-        )
+        _add_command(commands, job)
+
+    analyse = commands.add_parser("analyse", help="Run an analysis on a folder of Parquet tables.")
+    choices = analyse.add_subparsers(required=True, metavar="analysis")
+    for analysis in analyses():
+        _add_command(choices, analysis).add_argument("--save", help="write the result as Parquet")
     return parser
 
 
+def _add_command(commands, job: Callable) -> argparse.ArgumentParser:
+    about = inspect.getdoc(job).replace("``", "")
+    summary = about.splitlines()[0].replace("%", "%%")
+    command = commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=about)
+    command.set_defaults(job=job)
+    for option in _options(job):
+        flag, parse = "--" + option.name.replace("_", "-"), _PARSERS.get(option.annotation, str)
+        if option.annotation is bool:
+            command.add_argument(flag, action="store_true")
+        elif option.default is option.empty:
+            command.add_argument(flag, type=parse, required=True)
+        else:
+            hint = "optional" if option.default is None else "default: %(default)s"
+            command.add_argument(flag, type=parse, default=option.default, help=hint)
+    if not _takes_feed(job):
+        command.add_argument("--show", type=int, metavar="ROWS", help="print the first rows")
+    return command
+
+
+def _takes_feed(job: Callable) -> bool:
+    return "feed" in inspect.signature(job).parameters
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that ``argv`` names, and wait for it if it is a stream."""
-    options = vars(build_parser().parse_args(argv))
-    job, rows_to_show = options.pop("job"), options.pop("show")
-    if "feed" in inspect.signature(job).parameters:
-        options["feed"] = Feed(
-            **{name: options.pop(name) for name in inspect.signature(Feed).parameters}
-        )
+    """Run what ``argv`` names, and wait for it if it is a stream."""
+    parser = build_parser()
+    options = vars(parser.parse_args(argv))
+    job, rows_to_show, save_to = (options.pop(name, None) for name in ("job", "show", "save"))
+    if job not in JOBS and not (rows_to_show or save_to):
+        parser.error("an analysis needs --show or --save")
+    if _takes_feed(job):
+        options["feed"] = Feed(**{field.name: options.pop(field.name) for field in fields(Feed)})
 
     result = job(build_session(f"tallyard {job.__name__}"), **options)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif isinstance(result, list):
-        await_all(result)
-    elif rows_to_show:
-        tables = {"result": result} if isinstance(result, DataFrame) else result
+    if _takes_feed(job):
+        await_all(result if isinstance(result, list) else [result])
+    if save_to:
+        result.write.parquet(save_to)
+    if rows_to_show:
+        tables = {job.__name__: result} if isinstance(result, DataFrame) else result
         for name, table in tables.items():
             print(name)
             table.show(rows_to_show, truncate=False)

@@ -1,4 +1,7 @@
-"""Accepting either a column or its name, as Spark's own functions do."""
+"""Small helpers for columns and their nulls."""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,10 +10,15 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
-    """Return ``value`` as a Column."""
+    """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
 
 
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches a file scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def empty_to_null(text: ColumnOrName) -> Column:
     """Turn empty text into null, leaving white space alone."""
     return F.nullif(as_column(text), F.lit(""))

@@ -1,9 +1,8 @@
 """Checks and decoding for PESEL national IDs and payment card numbers (ISO/IEC 7812).
 
-Numbers are text and are judged as written: nothing is trimmed or padded. The checks read a number
-once and work on it as an integer, which is several times faster than cutting out each digit. Spark
-shares that one reading within a projection but not within a filter, so to filter on a check, add
-it with ``operators.columns.computed_once`` first.
+Numbers are text and are judged as written: nothing is trimmed or padded. A number is read into an
+integer, since arithmetic on that is several times faster than cutting out each digit. The steps in
+``operators.identifiers`` make sure that this happens once per row.
 """
 
 from functools import reduce
@@ -45,31 +44,45 @@ def _drop_digits(value: Column, count: int) -> Column:
     return F.call_function("div", value, F.lit(10**count))
 
 
-def _pesel_value(number: ColumnOrName) -> Column:
+def pesel_value(number: ColumnOrName) -> Column:
+    """The text as an integer if it is exactly 11 ASCII digits, else null."""
     return F.when(matches(number, PESEL_SHAPE), as_column(number).cast("bigint"))
 
 
-def is_valid_pesel(number: ColumnOrName) -> Column:
-    """Whether the text is 11 ASCII digits with a right checksum. Never null."""
-    value = _pesel_value(number)
+def pesel_checksum_holds(value: Column) -> Column:
+    """Whether a ``pesel_value`` has a right checksum. Never null."""
     terms = (_drop_digits(value, at) * weight for at, weight in enumerate(reversed(PESEL_WEIGHTS)))
     return (reduce(add, terms) % 10).eqNullSafe(0)
 
 
-def is_valid_card(number: ColumnOrName) -> Column:
-    """Whether the text is 12 to 19 ASCII digits that pass the Luhn check. Never null."""
+def is_valid_pesel(number: ColumnOrName) -> Column:
+    """Whether the text is 11 ASCII digits with a right checksum. Never null."""
+    return pesel_checksum_holds(pesel_value(number))
+
+
+def card_value(number: ColumnOrName) -> tuple[Column, Column]:
+    """The text as two integers, head and tail, if it is 12 to 19 ASCII digits; else two nulls."""
     digits = F.when(matches(number, CARD_SHAPE), as_column(number))
     head = F.substring(digits, 1, F.length(digits) - _CARD_TAIL).cast("bigint")
-    tail = F.substring(digits, -_CARD_TAIL, _CARD_TAIL).cast("bigint")
+    return head, F.substring(digits, -_CARD_TAIL, _CARD_TAIL).cast("bigint")
+
+
+def luhn_holds(head: Column, tail: Column) -> Column:
+    """Whether a ``card_value`` passes the Luhn check. Never null."""
     terms = []
     for part in (head, tail):
         for at in range(0, _CARD_TAIL, 2):
-            # Doubling a digit from 5 up also takes off 9, which modulo 10 is adding 1.
+            # A doubled digit counts as the sum of its own digits: modulo 10, itself plus its tens.
             doubled = _drop_digits(part, at + 1) % 10 * 2
             terms += [_drop_digits(part, at), doubled, _drop_digits(doubled, 1)]
     return (reduce(add, terms) % 10).eqNullSafe(0)
 
 
+def is_valid_card(number: ColumnOrName) -> Column:
+    """Whether the text is 12 to 19 ASCII digits that pass the Luhn check. Never null."""
+    return luhn_holds(*card_value(number))
+
+
 def pesel_verdict(number: ColumnOrName) -> Column:
     """'valid', or why not: 'missing', 'not_digits', 'wrong_length' or 'bad_checksum'."""
     return _verdict(as_column(number), PESEL_SHAPE, is_valid_pesel(number))
@@ -90,18 +103,17 @@ def _verdict(number: Column, shape: str, valid: Column) -> Column:
     )
 
 
-def pesel_birth_date(number: ColumnOrName) -> Column:
-    """The date in a PESEL's first six digits, null if there is none. The checksum is not tested."""
-    value = _pesel_value(number)
+def pesel_birth_date(value: Column) -> Column:
+    """The date in the first six digits of a ``pesel_value``, null if there is no such date."""
     year, coded_month, day = (_drop_digits(value, count) % 100 for count in (9, 7, 5))
     century = F.get(F.lit(list(PESEL_CENTURIES)), (coded_month / 20).cast("int"))
     dash = F.lit("-")
     return F.concat(century + year, dash, coded_month % 20, dash, day).try_cast("date")
 
 
-def pesel_sex(number: ColumnOrName) -> Column:
-    """'M' if a PESEL's tenth digit is odd, else 'F'. The checksum is not tested."""
-    return F.when(F.substring(number, 10, 1).isin(*"13579"), "M").otherwise("F")
+def pesel_sex(value: Column) -> Column:
+    """'M' if the tenth digit of a ``pesel_value`` is odd, else 'F'."""
+    return F.when(_drop_digits(value, 1) % 2 == 1, "M").otherwise("F")
 
 
 def card_network(number: ColumnOrName) -> Column:

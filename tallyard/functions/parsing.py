@@ -66,11 +66,11 @@ def json_object(text: ColumnOrName, value_type: str = "string") -> Column:
     """
     text = as_column(text)
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":0}]'))
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
     parsed = F.from_json(sealed, f"array<map<string,{value_type}>>", _STANDARD_JSON)
 
     def unseal(items: Column) -> Column:
-        return F.when(F.map_contains_key(F.get(items, 1), seal), F.get(items, 0))
+        return F.when(F.get(items, 1)["seal"].try_cast("string") == seal, F.get(items, 0))
 
     return F.transform(F.array(parsed), unseal)[0]
 

@@ -1,10 +1,11 @@
 """Reports on the card-payment export."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import ColumnOrName, as_column
+from tallyard.functions.columns import present
 from tallyard.functions.dates import age_years
+from tallyard.operators.aggregates import group_stats
 from tallyard.operators.skew import spread
 from tallyard.plans.payments import (
     ADULT_AGE,
@@ -21,43 +22,37 @@ from tallyard.workspace import scratch_path
 
 def payment_reports(payments: DataFrame) -> DataFrame:
     """Count, mean and extremes per ``report`` and ``label``, for eight reports in one scan."""
-
-    def entry(report: str, label: ColumnOrName, measure: ColumnOrName) -> Column:
-        return F.struct(
-            F.lit(report).alias("report"),
-            as_column(label).alias("label"),
-            as_column(measure).cast("double").alias("measure"),
-            F.lit(1).alias("payments"),
-        )
-
-    age, everyone = age_years("ts", "dob"), F.lit("all")
-    entries = F.array(
-        entry("city_pop_by_gender", "gender", "city_pop"),
-        entry("amount_by_gender", "gender", "amt"),
-        entry("amount_by_category", "category", "amt"),
-        entry("amount_by_job", "job", "amt"),
-        F.when(F.col("gender") == "F", entry("female_cities", "city", "amt")),
-        F.when(F.col("gender") == "M", entry("male_states", "state", "amt")),
-        entry("amount_overall", everyone, "amt"),
-        F.when(age < ADULT_AGE, entry("under_21", everyone, age)),
+    gender, amt, age = F.col("gender"), F.col("amt"), age_years("ts", "dob")
+    every_row, everyone = F.lit(True), F.lit("all")
+    # Each report's rows, label and measure.
+    reports = {
+        "city_pop_by_gender": (every_row, gender, F.col("city_pop")),
+        "amount_by_gender": (every_row, gender, amt),
+        "amount_by_category": (every_row, F.col("category"), amt),
+        "amount_by_job": (every_row, F.col("job"), amt),
+        "female_cities": (gender == "F", F.col("city"), amt),
+        "male_states": (gender == "M", F.col("state"), amt),
+        "amount_overall": (every_row, everyone, amt),
+        "under_21": (age < ADULT_AGE, everyone, age),
+    }
+    cells = []
+    for name, (rows, label, measure) in reports.items():
+        cells += [F.when(rows, name), label, measure.cast("double")]
+    entries = payments.select(
+        F.stack(F.lit(len(reports)), *cells).alias("report", "label", "value")
     )
+    stats = group_stats(entries.where(present("report")), ["report", "label"], "value")
+
     # These two reports show a count of 0 rather than vanish when no payment qualifies.
     always_shown = literal_table(
         payments.sparkSession,
-        [("amount_overall", "all", 0), ("under_21", "all", 0)],
-        "report string, label string, payments int",
+        [("amount_overall", "all"), ("under_21", "all")],
+        "report string, label string",
     )
     return (
-        payments.select(F.inline(entries))
-        .dropna(subset=["report"])
-        .unionByName(always_shown, allowMissingColumns=True)
-        .groupBy("report", "label")
-        .agg(
-            F.sum("payments").alias("txn_count"),
-            F.avg("measure").alias("mean_value"),
-            F.min("measure").alias("min_value"),
-            F.max("measure").alias("max_value"),
-        )
+        stats.join(always_shown, ["report", "label"], "full")
+        .fillna({"row_count": 0})
+        .withColumnRenamed("row_count", "txn_count")
     )
 
 

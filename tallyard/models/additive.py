@@ -11,6 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import present
 from tallyard.operators.skew import Lookup
 from tallyard.sources.datasets import TRANSACTIONS
 from tallyard.workspace import checkpointed, staged
@@ -31,7 +32,7 @@ def fit_additive(
     ``column``; the result is the same either way.
     """
     cells = checkpointed(
-        df.dropna(subset=[row, column, value])
+        df.where(present(row, column, value))
         .groupBy(F.col(row).alias("row"), F.col(column).alias("column"))
         .agg(F.count("*").alias("weight"), F.avg(value).alias("mean"))
     )

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import present
+
 MAX_WIDTH = 256
 
 
@@ -13,7 +15,7 @@ def category_places(counts: DataFrame, category: str, most: int = MAX_WIDTH) ->
     each, and null or an unseen one gets none. With more, the commonest keep half of the places
     and all others are hashed onto the rest.
     """
-    totals = counts.dropna(subset=[category]).groupBy(category).agg(F.sum("count").alias("rows"))
+    totals = counts.where(present(category)).groupBy(category).agg(F.sum("count").alias("rows"))
     names = [name for name, _ in totals.orderBy(F.desc("rows"), category).take(most + 1)]
     own = names if len(names) <= most else names[: most // 2]
     place = F.nullifzero(F.array_position(F.lit(own).cast("array<string>"), F.col(category))) - 1

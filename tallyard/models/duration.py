@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import present
 from tallyard.functions.dates import forward_days
 from tallyard.operators.skew import spread
 from tallyard.sources.datasets import ROADWORKS
@@ -42,7 +43,7 @@ def predict_days(history: DataFrame, works: DataFrame) -> DataFrame:
 
     ``median_days`` is the history's median, the guess to beat. Without any history both are 0.
     """
-    timed = _with_features(spread(history)).dropna(subset=["period_days"])
+    timed = _with_features(history).where(present("period_days"))
     predicted, days = _with_features(works), F.lit(0.0)
     with cached(timed.withColumn("label", F.log1p("period_days"))) as examples:
         # The median keeps a count per distinct number of days, which the calendar bounds.
@@ -93,7 +94,7 @@ def predict_durations(
     """
     works = read_export(spark, source, ROADWORKS)
     is_later = F.col("start_time") >= F.lit(predict_from).cast("timestamp_ntz")
-    predictions = predict_days(works.where(~is_later), works.where(is_later))
+    predictions = predict_days(spread(works.where(~is_later)), works.where(is_later))
     written = write_outputs(output, {"predictions": predictions})
     return written | write_outputs(output, {"quality": prediction_quality(written["predictions"])})
 

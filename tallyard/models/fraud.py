@@ -15,6 +15,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import present
 from tallyard.models.categories import category_places
 from tallyard.operators.merge import without_copies
 from tallyard.sources.datasets import TRANSACTIONS
@@ -40,7 +41,7 @@ def _with_features(payments: DataFrame) -> DataFrame:
 def _fit_score(history: DataFrame) -> Column:
     """Learn from the labelled rows of ``history``, and return the score as a column expression."""
     examples = checkpointed(
-        _with_features(history.dropna(subset=["is_fraud"]))
+        _with_features(history.where(present("is_fraud")))
         .groupBy("category", "hour", "log_amt", F.col("is_fraud").cast("double").alias("label"))
         .count()
     )
@@ -88,7 +89,7 @@ def score_payments(history: DataFrame, payments: DataFrame) -> DataFrame:
 def score_quality(scores: DataFrame) -> DataFrame:
     """One row: ``labelled_count``, ``fraud_count`` and ``roc_area``, null with only one class."""
     label = F.col("is_fraud").cast("double").alias("label")
-    tallies = checkpointed(scores.dropna(subset=["is_fraud"]).groupBy("fraud_score", label).count())
+    tallies = checkpointed(scores.where(present("is_fraud")).groupBy("fraud_score", label).count())
     by_label = Counter(dict(tallies.groupBy("label").sum("count").collect()))
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="fraud_score", weightCol="count", numBins=0

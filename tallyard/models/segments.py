@@ -5,9 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import present
 from tallyard.models.categories import MAX_WIDTH, category_places
 from tallyard.sources.datasets import TRANSACTIONS
-from tallyard.workspace import cached, checkpointed
+from tallyard.workspace import checkpointed
 
 _ATTEMPTS = 20
 
@@ -20,7 +21,7 @@ def segment_by_mix(
     A key's mix is the fraction of its rows in each category. Equal mixes share a segment, and all
     ``k`` segments are used if there are that many different mixes.
     """
-    counts = checkpointed(df.dropna(subset=[key, category]).groupBy(key, category).count())
+    counts = checkpointed(df.where(present(key, category)).groupBy(key, category).count())
     place, width = category_places(counts, category, max_width)
     tallies = F.array(*(F.zeroifnull(str(number)) for number in range(width))).cast("array<bigint>")
     keyed = checkpointed(
@@ -37,11 +38,11 @@ def segment_by_mix(
         )
     )
     features = array_to_vector("mix")
-    with cached(keyed.groupBy("mix").count().select(features.alias("features"), "count")) as mixes:
-        segments = min(k, mixes.count())
-        if segments < 2:
-            return keyed.select(key, "row_count", F.lit(0).alias("segment"))
-        model = _fit(mixes, segments, seed)
+    mixes = checkpointed(keyed.groupBy("mix").count().select(features.alias("features"), "count"))
+    segments = min(k, mixes.count())
+    if segments < 2:
+        return keyed.select(key, "row_count", F.lit(0).alias("segment"))
+    model = _fit(mixes, segments, seed)
     assigned = model.transform(keyed.withColumn("features", features))
     return assigned.select(key, "row_count", "segment")
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import ColumnOrName
+from tallyard.functions.columns import ColumnOrName, present
 from tallyard.operators.skew import Lookup
 from tallyard.workspace import checkpointed
 
@@ -83,7 +83,7 @@ def variance_split(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     Gives ``value_count``, ``group_count``, ``ss_between``, ``ss_within``, ``explained_share`` and
     ``f_statistic``. The last two are null where they would divide by zero.
     """
-    groups = checkpointed(_group_moments(df.dropna(subset=[value]), by, value))
+    groups = checkpointed(_group_moments(df.where(present(value)), by, value))
     count, mean = F.col("value_count"), F.col("group_mean")
     weighted_mean = F.sum(count * mean) / F.sum(count)
     overall = groups.agg(_unless_constant("group_mean", weighted_mean)).scalar()

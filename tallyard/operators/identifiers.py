@@ -5,30 +5,37 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.identifiers import (
     card_network,
-    is_valid_card,
-    is_valid_pesel,
+    card_value,
+    luhn_holds,
     pesel_birth_date,
+    pesel_checksum_holds,
     pesel_sex,
+    pesel_value,
 )
 from tallyard.operators.columns import computed_once
 
 
 def validate_pesel(df: DataFrame, col: str, out: str = "valid_pesel") -> DataFrame:
     """Flag the rows whose national ID has a right shape and checksum. Its date is not tested."""
-    return computed_once(df, out, is_valid_pesel(col))
+    read = computed_once(df, "_value", pesel_value(col))
+    return read.withColumn(out, pesel_checksum_holds(F.col("_value"))).drop("_value")
 
 
 def validate_cards(df: DataFrame, col: str, out: str = "valid_cc") -> DataFrame:
     """Flag the rows whose card number has a right shape and passes the Luhn check."""
-    return computed_once(df, out, is_valid_card(col))
+    read = computed_once(df, "_value", F.array(*card_value(col)))
+    return read.withColumn(out, luhn_holds(F.get("_value", 0), F.get("_value", 1))).drop("_value")
 
 
 def decode_pesel(df: DataFrame, col: str) -> DataFrame:
     """Add ``valid_pesel``, and ``birth_date`` and ``sex`` where it holds and the date exists."""
+    value = F.col("_value")
     return (
-        validate_pesel(df, col)
-        .withColumn("birth_date", pesel_birth_date(F.when(F.col("valid_pesel"), F.col(col))))
-        .withColumn("sex", F.when(F.col("birth_date").isNotNull(), pesel_sex(col)))
+        computed_once(df, "_value", pesel_value(col))
+        .withColumn("valid_pesel", pesel_checksum_holds(value))
+        .withColumn("birth_date", F.when(F.col("valid_pesel"), pesel_birth_date(value)))
+        .withColumn("sex", F.when(F.col("birth_date").isNotNull(), pesel_sex(value)))
+        .drop("_value")
     )
 
 

@@ -1,12 +1,12 @@
 """Equi-joins and the coverage checks built on them. Text is always compared exactly."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import present
+
 
 def enrich(
     left: DataFrame, right: DataFrame, on: Mapping[str, str], how: str = "inner", suffix: str = "_r"
@@ -80,10 +80,10 @@ def check_claims(
     def total(count: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(count)).otherwise(0))
 
-    complete = reduce(and_, (F.col(fact).isNotNull() for fact in facts))
+    complete = present(*facts)
     return (
         tagged(claims, True)
-        .unionByName(tagged(register.dropna(subset=list(keys)), False))
+        .unionByName(tagged(register.where(present(*keys)), False))
         .groupBy(*keys, *facts)
         .agg(
             F.count_if("_is_claim").alias("_claims"),

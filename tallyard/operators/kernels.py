@@ -13,6 +13,10 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Sites in a dense line stay candidates together along a band around the whole globe. Cutting stops
+# when the open cubes list this many: points there compare more sites, and the result is the same.
+MAX_OPEN_CANDIDATES = 1_000_000
+
 
 def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn a partition's ``(src, dst)`` edges into ``(node, component)``."""
@@ -44,7 +48,8 @@ def cut_to_leaves(
             # ``members`` lists each cube's sites in turn, and ``sizes`` says how many each has.
             members, sizes = np.arange(len(sites)), np.array([len(sites)])
             while True:
-                final = (sizes <= leaf_sites) | (depth == max_depth)
+                last_cut = depth == max_depth or len(members) > MAX_OPEN_CANDIDATES
+                final = (sizes <= leaf_sites) | last_cut
                 yield _leaf_batch(
                     depth, sites.field("id"), spots, *_pick(final, centres, members, sizes)
                 )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import ColumnOrName
+from tallyard.functions.columns import ColumnOrName, present
 from tallyard.operators.aggregates import group_counts
 from tallyard.operators.ordering import with_position
 from tallyard.operators.skew import Lookup
@@ -92,7 +92,7 @@ def frequent_values(df: DataFrame, col: str, support: float) -> DataFrame:
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / support)))
     return (
-        df.dropna(subset=[col])
+        df.where(present(col))
         .withColumn("_branch", F.spark_partition_id() % _MERGE_BRANCHES)
         .groupBy("_branch")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))

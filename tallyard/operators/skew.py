@@ -79,11 +79,13 @@ def salted_join(
     return joined.drop("_salt")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Share the rows of a few unsplittable files among all cores, ahead of costly per-row work.
 
-    Input that has a file for every core is left alone, so large scans pay no shuffle.
+    A scan that already keeps every core busy is left alone, so large inputs pay no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    # Counted in the JVM: ``df.inputFiles()`` would fetch the names one call at a time.
-    return df.repartition(cores) if 0 < len(df._jdf.inputFiles()) < cores else df
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    # Spark also cuts a single Parquet row group into partitions, all but one of them empty.
+    if scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores:
+        return scan.repartition(cores)
+    return scan

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import ColumnOrName
+from tallyard.functions.columns import ColumnOrName, present
 from tallyard.functions.dates import age_years, elapsed_months
 from tallyard.operators.aggregates import group_counts
 from tallyard.operators.ordering import running_total
@@ -120,7 +120,7 @@ def count_open_intervals(
         )
 
     edges = (
-        intervals.dropna(subset=list(keys))
+        intervals.where(present(*keys))
         .where(F.col(end) >= F.col(start))
         .select(*keys, F.inline(F.array(edge(start, opens, 1), edge(end, closes, -1))))
     )

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import present
 from tallyard.functions.numbers import direction
 from tallyard.operators.ordering import BLOCK, block_per_task, in_blocks
 
@@ -25,7 +26,7 @@ def summarise_stretches(
     df: DataFrame, key: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
     """Per key: ``row_count``, ``rising``, ``falling``, ``first_value`` and ``last_value``."""
-    blocks = in_blocks(df.dropna(subset=[value]).select(*key, *order, value), [*key, *order])
+    blocks = in_blocks(df.where(present(value)).select(*key, *order, value), [*key, *order])
     along = Window.partitionBy(*key, BLOCK).orderBy(*order)
     current, before = F.col(value), F.col("_before")
     pieces = (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import present
 from tallyard.functions.numbers import money_total
 from tallyard.operators.aggregates import group_totals
 from tallyard.operators.identifiers import decode_cards, decode_pesel
@@ -66,7 +67,7 @@ def cardholder_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     A card is 'unknown' without a decodable ID. Otherwise it is 'confirmed', 'partial' or
     'mismatch' as all, some or none of its payments agree with one of them.
     """
-    payments = TRANSACTIONS.read(spark, data_dir).dropna(subset=["cc_number"])
+    payments = TRANSACTIONS.read(spark, data_dir).where(present("cc_number"))
     on_file = decode_pesel(IDENTITIES.read(spark, data_dir), "national_id").withColumnsRenamed(
         {"birth_date": "dob", "sex": "gender"}
     )
@@ -111,7 +112,7 @@ def card_network_spending(spark: SparkSession, data_dir: str) -> DataFrame:
 def spending_during_roadworks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each city's payments made while road works were open there with its others."""
     place = ["state", "city"]
-    payments = TRANSACTIONS.read(spark, data_dir).dropna(subset=[*place, "ts"])
+    payments = TRANSACTIONS.read(spark, data_dir).where(present(*place, "ts"))
     timed = count_open_intervals(
         payments.select(*place, "ts", "amt"),
         ROADWORKS.read(spark, data_dir),

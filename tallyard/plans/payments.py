@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import present
 from tallyard.functions.dates import age_years, month_start
 from tallyard.functions.numbers import direction, money_total
 from tallyard.operators.aggregates import (
@@ -35,7 +36,7 @@ def state_year_amounts(payments: DataFrame) -> DataFrame:
 
 def largest_by_category(payments: DataFrame, k: int = 3) -> DataFrame:
     """Each category's ``k`` largest payments with their ``amt_rank``; ties go to the lower id."""
-    priced = payments.dropna(subset=["amt"])
+    priced = payments.where(present("amt"))
     return top_k_per_group(priced, ["category"], "amt", k, tiebreak=["txn_id"], out="amt_rank")
 
 
@@ -48,7 +49,7 @@ def largest_frauds(payments: DataFrame, k: int = 3) -> DataFrame:
 
 def card_trends(payments: DataFrame) -> DataFrame:
     """Per card, how often one payment is above, below or equal to the one before, and a verdict."""
-    usable = payments.dropna(subset=["cc_number", "ts"])
+    usable = payments.where(present("cc_number", "ts"))
     trends = trend_counts(usable, ["cc_number"], ["ts", "txn_id"], "amt")
     return trends.withColumnRenamed("row_count", "txn_count")
 
@@ -112,7 +113,7 @@ def job_amount_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_effect_on_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether occupation affects the amount, by the variance between and within jobs."""
-    employed = TRANSACTIONS.read(spark, data_dir).dropna(subset=["job"])
+    employed = TRANSACTIONS.read(spark, data_dir).where(present("job"))
     return variance_split(employed, ["job"], "amt").withColumnsRenamed(
         {"value_count": "txn_count", "group_count": "job_count"}
     )
@@ -120,7 +121,7 @@ def job_effect_on_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, once each, the payments over three deviations from their occupation's mean amount."""
-    employed = TRANSACTIONS.read(spark, data_dir).dropna(subset=["job"])
+    employed = TRANSACTIONS.read(spark, data_dir).where(present("job"))
     return (
         group_outliers(employed, ["job"], "amt")
         .select(
@@ -150,7 +151,7 @@ def under_21_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_last_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the earliest and the latest payment by time, not by order of arrival."""
-    dated = TRANSACTIONS.read(spark, data_dir).dropna(subset=["ts"])
+    dated = TRANSACTIONS.read(spark, data_dir).where(present("ts"))
     return first_last(
         dated.select("txn_id", "ts", "cc_number", "amt", "category"), ["ts", "txn_id"]
     )
@@ -181,7 +182,7 @@ def card_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each card: payments, frauds, total spent, and its span from first to last use."""
     return (
         TRANSACTIONS.read(spark, data_dir)
-        .dropna(subset=["cc_number"])
+        .where(present("cc_number"))
         .groupBy("cc_number")
         .agg(
             F.count("*").alias("txn_count"),
@@ -211,7 +212,7 @@ def state_monthly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     follows = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
     return (
         TRANSACTIONS.read(spark, data_dir)
-        .dropna(subset=["ts", "amt"])
+        .where(present("ts", "amt"))
         .groupBy("state", month_start("ts").alias("month_start"))
         .agg(money_total("amt").alias("total_amt"))
         .withColumn("previous_amt", F.when(follows, F.lag("total_amt").over(by_month)))
@@ -237,7 +238,7 @@ def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, typically to 2%, how many different cards each category sees each month."""
     return (
         TRANSACTIONS.read(spark, data_dir)
-        .dropna(subset=["ts", "cc_number"])
+        .where(present("ts", "cc_number"))
         .groupBy("category", month_start("ts").alias("month_start"))
         .agg(
             F.count("*").alias("txn_count"),

@@ -82,7 +82,14 @@ CITIES = Dataset(
 STATE_SHARES = Dataset(
     "state_shares",
     _schema(state=StringType(), **dict.fromkeys(GROUPS, DoubleType())),
-    headers={f"{group.title()}TotalPerc": group for group in GROUPS},
+    headers={
+        "WhiteTotalPerc": "white",
+        "BlackTotalPerc": "black",
+        "IndianTotalPerc": "indian",
+        "AsianTotalPerc": "asian",
+        "HawaiianTotalPerc": "hawaiian",
+        "OtherTotalPerc": "other",
+    },
 )
 
 ROADWORKS = Dataset(

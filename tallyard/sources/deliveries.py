@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -88,15 +88,27 @@ def infer_field_types(
         )
         .where(F.size("fields") == field_count)
         .select("file_name", F.posexplode("fields").alias("index", "value"))
-        .withColumns({"field_number": F.col("index") + 1, "value": empty_to_null(value)})
+        .withColumn("field_number", F.col("index") + 1)
     )
-    typed = ~F.col("field_number").isin(*text_fields)
-
-    def fits_all(kind: str) -> Column:
-        return F.count(F.when(typed, parse_as(value, kind))) == F.nullifzero(F.count(value))
-
-    narrowest = (F.when(fits_all(kind), name) for name, kind in INFERRED_TYPES.items())
-    return values.groupBy("file_name", "field_number").agg(
-        F.count(value).alias("value_count"),
-        F.coalesce(*narrowest, F.lit("string")).alias("inferred_type"),
+    names = [*INFERRED_TYPES, "string"]
+    # Most text is ruled out by its first character, before any pattern is tried.
+    may_be_typed = ~F.col("field_number").isin(*text_fields) & (
+        F.substring(value, 1, 1).between("-", "9") | value.isin("true", "false")
+    )
+    fits = (
+        F.when(parse_as(value, kind).isNotNull(), place)
+        for place, kind in enumerate(INFERRED_TYPES.values())
+    )
+    narrowest = F.coalesce(F.when(may_be_typed, F.coalesce(*fits)), F.lit(names.index("string")))
+
+    # Numbers of different types all fit the widest of them. Any other mix is text.
+    widest = F.max("place")
+    one_fits_all = (widest <= names.index("double")) | (F.min("place") == widest)
+    return (
+        values.withColumn("place", F.when(value != "", narrowest))
+        .groupBy("file_name", "field_number")
+        .agg(
+            F.count("place").alias("value_count"),
+            F.when(one_fits_all, F.lit(names)[widest]).otherwise("string").alias("inferred_type"),
+        )
     )

@@ -82,6 +82,10 @@ class Manifests:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(f"{folder}/{e.getPath().getName()}" for e in entries if e.isDirectory())
 
+    def size_of(self, folder: str) -> int:
+        """The bytes that a folder's files take up."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def locate(self, relative: str) -> str:
         """The full location of a path below the root."""
         return f"{self.root}/{relative}"

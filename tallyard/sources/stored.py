@@ -1,6 +1,6 @@
 """Parquet tables that take appends and upserts, and are safe to write to again after a stop."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,30 +11,44 @@ from tallyard.operators.merge import latest_per_key
 from tallyard.operators.skew import Lookup
 from tallyard.sources.manifest import WRITE_COLUMN, Manifests, Version
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+MAX_FOLDERS = 24
+
 _REMOVED = "_removed"
 
 
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class StoredTable:
     """A table that changes atomically.
 
     A write that names a stream ``batch_id`` is skipped if the table already includes that batch,
-    which makes ``foreachBatch`` exactly-once.
+    which makes ``foreachBatch`` exactly-once. Each write adds a folder. Beyond ``max_folders`` the
+    recent ones are merged, while an old folder that outweighs all later ones is left as it is.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, max_folders: int = MAX_FOLDERS):
         self._spark = spark
         self._manifests = Manifests(spark, root)
+        self._max_folders = max_folders
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
         return self._manifests.latest() is not None
 
-    def read(self) -> DataFrame:
-        """The table as it is now. The result stays the same when the table changes later."""
+    def read(self, narrow: Narrowing = _all_rows) -> DataFrame:
+        """The table as it is now. The result stays the same when the table changes later.
+
+        ``narrow`` drops rows right at the scan, before a record's versions are compared. If it
+        keeps one version of a record, it must keep the later ones.
+        """
         version = self._manifests.latest()
         if version is None:
             raise FileNotFoundError(f"nothing is stored at {self._manifests.root} yet")
-        return self._rows(version.schema, version.folders)
+        return self._rows(version.schema, version.folders, narrow)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The table, or before its first write no rows with the columns of ``like``."""
@@ -42,17 +56,14 @@ class StoredTable:
 
     def read_matching(self, keys: DataFrame, where: Column | str = "true") -> DataFrame:
         """The rows that agree with a row of ``keys``. ``where`` lets the scan skip whole files."""
-        return Lookup(keys.distinct(), keys.columns).attach(self.read().where(where))
+        wanted = Lookup(keys.distinct(), keys.columns)
+        return self.read(lambda rows: wanted.attach(rows.where(where)))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         parent = self._manifests.latest()
         if not _includes(parent, batch_id):
-            self._manifests.publish(parent, rows.schema, [self._write(parent, rows)], batch_id)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder of well-sized files."""
-        self.replace(self.read().hint("rebalance"))
+            self._publish(parent, [], rows, rows.schema, batch_id)
 
     def _add(self, rows: DataFrame, schema: StructType, batch_id: int | None) -> None:
         parent = self._manifests.latest()
@@ -61,21 +72,44 @@ class StoredTable:
                 f"{self._manifests.root} holds {parent.schema.simpleString()}, "
                 f"not {schema.simpleString()}"
             )
-        if not _includes(parent, batch_id):
-            folders = [*(parent.folders if parent else []), self._write(parent, rows)]
-            self._manifests.publish(parent, schema, folders, batch_id)
-
-    def _write(self, parent: Version | None, rows: DataFrame) -> str:
+        if _includes(parent, batch_id):
+            return
+        earlier = parent.folders if parent else []
+        self._publish(parent, earlier, rows, schema, batch_id)
+        if len(earlier) >= self._max_folders:
+            self._merge_recent_folders()
+
+    def _merge_recent_folders(self) -> None:
+        version = self._manifests.latest()
+        sizes = [self._manifests.size_of(folder) for folder in version.folders]
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        merged = self._changes(version.schema, version.folders[kept:]) if kept else self.read()
+        self._publish(version, version.folders[:kept], merged, version.schema, version.batch_id)
+
+    def _publish(
+        self,
+        parent: Version | None,
+        kept: list[str],
+        rows: DataFrame,
+        schema: StructType,
+        batch_id: int | None,
+    ) -> None:
         folder = self._manifests.new_folder(parent)
         rows.write.parquet(self._manifests.locate(folder))
-        return folder
+        self._manifests.publish(parent, schema, [*kept, folder], batch_id)
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(StructType([*schema]).add(WRITE_COLUMN, StringType()))
         paths = map(self._manifests.locate, folders)
         return reader.option("basePath", self._manifests.root).parquet(*paths)
 
-    def _rows(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    def _rows(self, schema: StructType, folders: Sequence[str], narrow: Narrowing) -> DataFrame:
+        return narrow(self._scan(schema, folders)).select(*schema.names)
+
+    def _changes(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        """What one folder must hold to stand for ``folders``, which are not the first."""
         return self._scan(schema, folders).drop(WRITE_COLUMN)
 
 
@@ -90,38 +124,41 @@ class AppendTable(StoredTable):
 class KeyedTable(StoredTable):
     """A table with one row per key, where null is a key value like any other.
 
-    An upsert writes only its changes. Reading lays them over the last full copy, and after
-    ``max_changes`` upserts they are folded into a new one.
+    An upsert writes only its changes. Reading lays them over the full copy in the first folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_changes: int = 24):
-        super().__init__(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], max_folders: int = MAX_FOLDERS
+    ):
+        super().__init__(spark, root, max_folders)
         self.keys = list(keys)
-        self._max_changes = max_changes
 
     def upsert(
         self, rows: DataFrame, batch_id: int | None = None, removed: DataFrame | None = None
     ) -> None:
-        """Drop the keys in ``removed``, then insert or replace ``rows``, whose keys are unique."""
-        parent = self._manifests.latest()
+        """Drop the ``removed`` rows, then insert or replace ``rows``, whose keys are unique."""
         changes = rows
-        if parent and removed is not None:
-            gone = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
+        if removed is not None and self.exists():
+            gone = removed.withColumn(_REMOVED, F.lit(True))
             changes = rows.unionByName(gone, allowMissingColumns=True)
         self._add(changes, rows.schema, batch_id)
-        if parent and len(parent.folders) >= self._max_changes:
-            self.compact()
 
-    def _rows(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        full_copy = super()._rows(schema, folders[:1])
+    def _rows(self, schema: StructType, folders: Sequence[str], narrow: Narrowing) -> DataFrame:
+        full_copy = super()._rows(schema, folders[:1], narrow)
         if len(folders) == 1:
             return full_copy
-        changes = self._scan(StructType([*schema]).add(_REMOVED, BooleanType()), folders[1:])
-        stays = F.col(_REMOVED).isNull()
-        changed = latest_per_key(changes, self.keys, [WRITE_COLUMN, stays]).where(stays)
-        untouched = join_null_safe(full_copy, changes.select(*self.keys), self.keys, "left_anti")
+        changed_keys = super()._rows(schema, folders[1:], narrow).select(*self.keys)
+        changed = self._changes(schema, folders[1:], narrow).where(F.isnull(_REMOVED))
+        untouched = join_null_safe(full_copy, changed_keys, self.keys, "left_anti")
         return untouched.unionByName(changed.select(*schema.names))
 
+    def _changes(
+        self, schema: StructType, folders: Sequence[str], narrow: Narrowing = _all_rows
+    ) -> DataFrame:
+        versions = narrow(self._scan(StructType([*schema]).add(_REMOVED, BooleanType()), folders))
+        latest = latest_per_key(versions, self.keys, [WRITE_COLUMN, F.isnull(_REMOVED)])
+        return latest.drop(WRITE_COLUMN)
+
 
 def _includes(version: Version | None, batch_id: int | None) -> bool:
     return version is not None and batch_id is not None and batch_id <= version.batch_id

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyard.functions.columns import present
 from tallyard.functions.dates import month_start
 from tallyard.operators.merge import without_copies
 from tallyard.operators.runs import merge_runs
@@ -38,8 +39,8 @@ def track_card_trends(spark: SparkSession, feed: Feed, output: str) -> Streaming
     """
     payments = (
         feed.read(spark, TRANSACTIONS)
+        .where(present("cc_number", "ts", "amt"))
         .select("cc_number", month_start("ts").alias("month"), "ts", "txn_id", "amt")
-        .dropna()
     )
 
     def revise(batch: DataFrame, batch_id: int) -> None:
@@ -89,7 +90,7 @@ def track_card_runs(
     gap = timedelta(minutes=gap_minutes)
     spans = (
         feed.read(spark, TRANSACTIONS)
-        .dropna(subset=["cc_number", "ts"])
+        .where(present("cc_number", "ts"))
         .select(
             "cc_number",
             F.col("ts").alias("first_ts"),
@@ -102,23 +103,24 @@ def track_card_runs(
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         runs = _run_table(batch.sparkSession, output)
-        reached = _runs_in_reach(runs.read(), batch, gap) if runs.exists() else batch.limit(0)
+        reached = _runs_in_reach(runs, batch, gap) if runs.exists() else batch.limit(0)
         merged = merge_runs(batch.unionByName(reached), _CARD, gap, _RUN_MEASURES)
         runs.upsert(merged, batch_id, removed=reached)
 
     return feed.for_each_batch(spans, output, revise)
 
 
-def _runs_in_reach(runs: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
+def _runs_in_reach(runs: KeyedTable, spans: DataFrame, gap: timedelta) -> DataFrame:
     reach = spans.groupBy(*_CARD).agg(
         (F.min("first_ts") - F.lit(gap)).alias("since"),
         (F.max("last_ts") + F.lit(gap)).alias("until"),
     )
     cards = Lookup(reach, _CARD)
     earliest_day = cards.table.agg(F.min("since").cast("date")).first()[0]
-    recent = runs.where(F.col("last_ts") >= F.lit(earliest_day).cast("timestamp_ntz"))
+    recent = F.col("last_ts") >= F.lit(earliest_day).cast("timestamp_ntz")
+    # A run that keeps its start can only end later, so once in reach it stays in reach.
     overlaps = (F.col("last_ts") >= F.col("since")) & (F.col("first_ts") <= F.col("until"))
-    return checkpointed(cards.attach(recent).where(overlaps).select(*runs.columns))
+    return checkpointed(runs.read(lambda rows: cards.attach(rows.where(recent)).where(overlaps)))
 
 
 def stream_card_trends(spark: SparkSession, data_dir: str) -> DataFrame:

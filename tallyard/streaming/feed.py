@@ -19,7 +19,7 @@ _FORMAT_OPTIONS = {
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder that files arrive in.
+    """A folder in which 'parquet', 'csv' or 'json' files arrive.
 
     With ``every``, such as '1 minute', a job keeps looking for new files. Without it, the job
     takes what is there and stops. A backlog is worked off in batches of ``batch_bytes``, or
@@ -42,7 +42,7 @@ class Feed:
         return spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
 
     def read(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
-        """The files' rows as a stream, under the dataset's schema."""
+        """The files' rows as a stream, under the dataset's schema. CSV follows its column order."""
         options = _FORMAT_OPTIONS[self.file_format]
         return self.reader(spark).load(self.location, self.file_format, dataset.schema, **options)
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.numbers import total_km
-from tallyard.operators.joins import join_null_safe
 from tallyard.operators.nearest import SiteIndex
 from tallyard.plans.roadworks import CITY_POINT, WORK_POINT
 from tallyard.sources.datasets import CITIES, ROADWORKS
@@ -40,7 +39,7 @@ def track_city_totals(spark: SparkSession, feed: Feed, cities: str, output: str)
         )
         if table.exists():
             gains = checkpointed(gains)
-            so_far = join_null_safe(table.read(), gains, table.keys, "left_semi")
+            so_far = table.read_matching(gains.select(*table.keys))
             gains = (
                 gains.unionByName(so_far)
                 .groupBy(*table.keys)

@@ -55,7 +55,8 @@ def test_pesel_dates_in_every_century(spark):
         "90200100000": None,
         "unknown": None,
     }
-    assert_cases(spark, identifiers.pesel_birth_date("n"), "n string", cases)
+    born = identifiers.pesel_birth_date(identifiers.pesel_value("n"))
+    assert_cases(spark, born, "n string", cases)
 
 
 def test_checksums_agree_with_digit_by_digit_arithmetic(spark):

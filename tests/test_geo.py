@@ -56,6 +56,11 @@ def test_nearest_inside_a_ring_that_no_cube_can_thin_out(spark):
     assert_nearest(spark, [(90.0, 0.0), (89.9999, 41.0), (89.5, -72.0), (-30.0, 8.0)], ring)
 
 
+def test_nearest_along_a_dense_line_of_sites(spark):
+    line = [(0.0, step / 2000) for step in range(4000)]
+    assert_nearest(spark, np.random.default_rng(9).uniform((-80, -1), (80, 3), (200, 2)), line)
+
+
 def test_ties_go_to_the_lowest_id(spark):
     sites = [(10.0, 21.0), (10.0, 19.0), (10.0, 21.0), (0.0, -180.0), (0.0, 180.0)]
     assert_nearest(spark, [(10.0, 20.0), (10.0, 21.0), (1.0, 179.0), (1.0, -179.0)], sites)

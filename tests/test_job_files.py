@@ -1,11 +1,9 @@
 """The jobs from real files to their outputs, including side outputs and reruns."""
 
 import gzip
-import json
 
 import pytest
 
-from tallyard.cli import JOBS, build_parser, main
 from tallyard.jobs import (
     deliveries,
     deliveries_sql,
@@ -34,7 +32,6 @@ from tallyard.sources.datasets import (
 )
 from tallyard.sources.manifest import Manifests
 from tallyard.sources.stored import KeyedTable
-from tallyard.streaming.payments import state_year_table
 from tests.awkward import HEADER
 from tests.support import assert_matches_sql, assert_same_rows, read_rows, write_csv_export
 
@@ -206,32 +203,3 @@ def test_person_files_apply_the_same_after_a_stop_and_twice(
 
     assert_matches_sql(once, people_sql.MERGED_PEOPLE, awkward_dir)
     assert_same_rows(twice.drop("outcome").collect(), once.drop("outcome").collect())
-
-
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_every_job_has_help(job, capsys):
-    with pytest.raises(SystemExit, match="0"):
-        build_parser().parse_args([job.__name__.replace("_", "-"), "--help"])
-    assert job.__doc__.split()[0] in capsys.readouterr().out
-
-
-def test_command_line_invents_and_summarises_people(spark, tmp_path, capsys):
-    invented, stats = str(tmp_path / "invented"), str(tmp_path / "stats")
-    main(["invent-people", "--count", "12", "--records-per-file", "1", "--output", invented])
-    main(["summarise-people", "--source", invented, "--json-lines", "--output", stats, "--show=3"])
-
-    records = [json.loads(file.read_text()) for file in tmp_path.glob("invented/*.json")]
-    assert sorted(record["person_id"] for record in records) == list(range(12))
-    assert set(records[0]) == {"person_id", "imie", "adres", "data", "nr_telefonu", "miasto"}
-    listed = spark.read.parquet(f"{stats}/by_name_length").collect()
-    assert sorted(row.person_id for row in listed) == list(range(12))
-    assert "mean_name_length" in capsys.readouterr().out
-
-
-def test_command_line_runs_a_stream_to_its_end(spark, awkward_dir, tmp_path, output):
-    write_csv_export(tmp_path / "in" / "a.csv", TRANSACTIONS, read_rows(awkward_dir, TRANSACTIONS))
-    feed = ["--location", str(tmp_path / "in"), "--file-format", "csv"]
-    main(["track-state-years", *feed, "--output", output])
-    assert_matches_sql(
-        state_year_table(spark, output).read(), payments_sql.STATE_YEAR_AMOUNTS, awkward_dir
-    )

@@ -7,12 +7,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
+from tallyard.operators.columns import null_empty_text
 from tallyard.sources import files, folders
 from tallyard.sources.datasets import IDENTITIES, PEOPLE, ROADWORKS
 from tallyard.sources.files import literal_table
 from tallyard.sources.manifest import Manifests
 from tallyard.sources.stored import AppendTable, KeyedTable
-from tallyard.operators.columns import null_empty_text
 from tallyard.workspace import scratch_path, shared_folder
 from tests.support import assert_same_rows
 
@@ -142,27 +142,34 @@ def test_folder_upsert_rewrites_only_what_changes(spark, tmp_path):
     assert len(Manifests(spark, path).latest().folders) == 2
 
 
-def test_keyed_table_follows_a_dict_through_upserts_and_compaction(spark, tmp_path):
+@pytest.mark.parametrize("first_rows", [0, 20_000], ids=["small start", "large start"])
+def test_keyed_table_follows_a_dict_through_upserts_and_merges(spark, tmp_path, first_rows):
     rng = random.Random(2)
-    keys = [None, *range(7)]
-    table, model = KeyedTable(spark, str(tmp_path), ["key"], max_changes=3), {}
+    keys, columns = [None, *range(7)], "key int, value int"
+    table, manifests = KeyedTable(spark, str(tmp_path), ["key"], 3), Manifests(spark, str(tmp_path))
+    model = {key: -key for key in range(first_rows)}
+    table.replace(literal_table(spark, list(model.items()), columns))
+    full_copy = manifests.latest().folders[0]
+
     for batch_id in range(9):
         removed, rows = rng.sample(keys, 3), [(key, batch_id) for key in rng.sample(keys, 3)]
         gone = literal_table(spark, [(key,) for key in removed], "key int")
-        table.upsert(literal_table(spark, rows, "key int, value int"), batch_id, gone)
+        table.upsert(literal_table(spark, rows, columns), batch_id, gone)
         model = {key: value for key, value in model.items() if key not in removed} | dict(rows)
         assert_same_rows(table.read().collect(), model.items())
-        assert len(Manifests(spark, str(tmp_path)).latest().folders) <= 4
+        assert len(manifests.latest().folders) <= 3
 
+    assert (manifests.latest().folders[0] == full_copy) == bool(first_rows)
 
-def test_a_repeated_batch_is_skipped_even_after_compaction(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path))
-    table.append(spark.range(2), batch_id=0)
+
+def test_a_repeated_batch_is_skipped_even_after_a_merge(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), max_folders=2)
+    table.append(spark.range(50_000), batch_id=0)
     snapshot = table.read()
-    table.append(spark.range(2, 5), batch_id=1)
-    table.compact()
-    table.append(spark.range(2, 5), batch_id=1)
-    assert (snapshot.count(), table.read().count()) == (2, 5)
+    for batch_id in (1, 2, 2, 1):
+        table.append(spark.range(3), batch_id)
+    assert (snapshot.count(), table.read().count()) == (50_000, 50_006)
+    assert len(Manifests(spark, str(tmp_path)).latest().folders) == 2
 
 
 def test_stored_table_refuses_other_columns_and_a_second_writer(spark, tmp_path):

@@ -29,14 +29,19 @@ from tallyard.workspace import checkpointed, scratch_path
 
 
 def list_birth_dates(
-    spark: SparkSession, source: str, folders: str, city: str, json_lines: bool = False
+    spark: SparkSession,
+    source: str,
+    folders: str,
+    city: str,
+    json_lines: bool = False,
+    replace: bool = False,
 ) -> DataFrame:
     """Store the people in JSON files as CSV folders by city, and list one city's birth dates.
 
     The dates are read back from that city's folder alone and are ordered as text.
     """
     people = readable_people(read_person_files(spark, source, json_lines))
-    write_partitioned(people.select(*BIRTHS_BY_CITY.names), folders, "city")
+    write_partitioned(people.select(*BIRTHS_BY_CITY.names), folders, "city", replace)
     return partition_values(spark, folders, BIRTHS_BY_CITY, "city", city, "birth_date")
 
 

@@ -26,6 +26,8 @@ def move_centres(
     of the last step. Ties go to the lower number. A centre stays put if it has no points or they
     cancel out. Each step is one aggregation that returns a row per centre.
     """
+    if steps < 1:
+        raise ValueError("at least one step is needed")
     spark = points.sparkSession
     centres = list(seeds)
     if not centres:

@@ -8,7 +8,7 @@ the sites alone, so they are built once for any number of points.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tallyard.functions.geo import AXES, chord_to_km, dot, is_located, unit_vector, vector
 from tallyard.operators.columns import computed_once
 from tallyard.operators.kernels import cut_to_leaves
-from tallyard.operators.skew import Lookup
+from tallyard.operators.skew import Lookup, spread
+from tallyard.session import shuffle_partitions
 from tallyard.workspace import staged
 
 # Cubes at this depth are 50 m wide and are not cut further, however many sites they keep.
@@ -77,7 +78,9 @@ class SiteIndex:
             )
         )
         if sites.count() > max_task_sites:
-            candidates = _thin_crowded_cubes(candidates, max_task_sites)
+            thinned = _thin_crowded_cubes(candidates, max_task_sites)
+            # Spark would merge these tasks for their size, but each cube is a lot of work.
+            candidates = thinned.repartition(shuffle_partitions(sites.sparkSession), "centre")
         cubes = candidates.groupBy("depth", "centre").agg(
             F.sort_array(F.collect_list("site")).alias("sites")
         )
@@ -152,28 +155,29 @@ def _mask(depth: int) -> int:
 
 def _thin_crowded_cubes(candidates: DataFrame, max_sites: int) -> DataFrame:
     """Cut cubes, held as a row per candidate site, until each keeps at most ``max_sites``."""
-    cube = ["depth", "centre"]
-    site, centre, anchor, move = map(F.col, ("site", "centre", "anchor", "move"))
-    half_edge = F.pow(F.lit(0.5), "depth")
-
-    eighths = F.array(*(vector(*map(F.lit, signs)) for signs in product((-1, 1), repeat=3)))
-    moved = vector(*(centre[axis] + F.zeroifnull(move[axis]) * half_edge / 2 for axis in AXES))
-    on_globe = F.abs(F.sqrt(dot(centre, centre)) - 1) <= half_edge * math.sqrt(3) + _SLACK
+    site, centre, anchor, side = map(F.col, ("site", "centre", "anchor", "side"))
+    sides = F.array(*(vector(*map(F.lit, signs)) for signs in product((-1, 1), repeat=3)))
+    nearest_to_centre = vector(*(F.max_by(site[axis], dot(site, centre)) for axis in AXES))
     lag = dot(anchor, centre) - dot(site, centre)
-    gain = half_edge * sum(F.abs(site[axis] - anchor[axis]) for axis in AXES)
+    apart = sum(F.abs(site[axis] - anchor[axis]) for axis in AXES)
 
-    for _ in range(MAX_DEPTH):
-        crowded = Lookup(candidates.groupBy(*cube).count().where(F.col("count") > max_sites), cube)
+    level, settled = candidates.withColumn("cube", _address(centre)), []
+    for depth in range(1, MAX_DEPTH + 1):
+        level = staged(level.select("cube", *candidates.columns))
+        crowded = Lookup(level.groupBy("cube").count().where(F.col("count") > max_sites), ["cube"])
         if crowded.table.isEmpty():
             break
+        settled.append(crowded.attach(level, "left_anti"))
+
+        half_edge = 0.5**depth
         children = (
-            crowded.attach(candidates, "left")
-            .withColumn("move", F.explode_outer(F.when(F.col("count").isNotNull(), eighths)))
-            .withColumns({"centre": moved, "depth": F.col("depth") + move.isNotNull().cast("int")})
-            .where(on_globe)
-        )
-        anchors = children.groupBy(*cube).agg(F.max_by(site, dot(site, centre)).alias("anchor"))
-        candidates = staged(
-            Lookup(anchors, cube).attach(children).where(lag <= gain + _SLACK).select(*cube, "site")
+            crowded.attach(spread(level))
+            .withColumns({"depth": F.lit(depth), "side": F.explode(sides)})
+            .withColumn("centre", vector(*(centre[axis] + side[axis] * half_edge for axis in AXES)))
+            .where(F.abs(F.sqrt(dot(centre, centre)) - 1) <= half_edge * math.sqrt(3) + _SLACK)
+            .withColumn("cube", _address(centre))
         )
-    return candidates
+        anchors = Lookup(children.groupBy("cube").agg(nearest_to_centre.alias("anchor")), ["cube"])
+        level = anchors.attach(children).where(lag <= apart * half_edge + _SLACK)
+    parts = (part.select(*candidates.columns) for part in (*settled, level))
+    return reduce(DataFrame.union, parts)

@@ -61,9 +61,8 @@ def running_total(
     Rows that tie in ``order`` are added one by one, in no set order. Null adds nothing.
     """
     blocks = checkpointed(in_blocks(df, [*by, *order]))
-    earlier_blocks = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    by_block = Window.partitionBy(*by).orderBy(BLOCK)
+    earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
     # Only a block's first group can continue from an earlier block: at most one row per block.
     carried = (
         blocks.groupBy(*by, BLOCK)
@@ -71,9 +70,8 @@ def running_total(
         .select(*by, BLOCK, F.sum("_total").over(earlier_blocks).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    so_far = Window.partitionBy(*by, BLOCK).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
+    in_block = Window.partitionBy(*by, BLOCK).orderBy(*order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = block_per_task(blocks).withColumn(out, F.sum(value).over(so_far))
     return (
         join_null_safe(inside, F.broadcast(carried), [*by, BLOCK], "left")

@@ -57,7 +57,7 @@ def _bytes(value: Column, kind: DataType) -> Column:
 def salted_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left shuffle join in which no key of ``facts`` can overload a task.
+    """An inner, left or anti shuffle join in which no key of ``facts`` can overload a task.
 
     A key that fills ``n`` shuffle partitions is split ``n`` ways, and only its rows of ``table``
     are copied. Null equals null.

@@ -13,7 +13,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "tallyard-tests",
         {
-            "spark.master": "local[*]",
+            # A task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             # Tests run thousands of tiny plans once each, so the JVM's quick compiler serves best.

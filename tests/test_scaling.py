@@ -4,10 +4,13 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyard.operators.ordering import BLOCK, in_blocks, running_total, with_position
+from tallyard.operators.ranking import top_k_contenders, top_k_per_group
 from tallyard.operators.skew import BROADCAST_LIMIT_SETTING, Lookup, salted_join
+from tallyard.operators.trends import trend_counts
 from tallyard.plans import payments, roadworks
 from tallyard.session import setting
 from tallyard.sources.datasets import CITIES, ROADWORKS
@@ -50,6 +53,32 @@ def test_running_totals_carry_across_blocks(spark, as_if_large):
         assert [row.total for row in rows] == list(accumulate(row.id for row in rows))
 
 
+def test_results_survive_tasks_that_die_halfway(spark, as_if_large):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 5 == 0:
+                raise OSError("made to fail by the test")
+
+    steady = skewed(spark).withColumn("value", F.hash("id") % 7)
+    flaky = steady.mapInArrow(die_on_first_attempt, steady.schema)
+    for step in (
+        lambda df: with_position(df, ["key", "id"]),
+        lambda df: trend_counts(df, ["key"], ["id"], "value"),
+    ):
+        assert_same_rows(step(flaky).collect(), step(steady).collect())
+
+
+def test_contenders_are_few_and_hold_every_winner(spark):
+    df = skewed(spark).withColumn("value", F.when(F.col("key") == 1, 5).otherwise(F.hash("id")))
+    contenders = top_k_contenders(df, ["key"], "value")
+    winners = [
+        top_k_per_group(rows, ["key"], "value", tiebreak=["id"]) for rows in (contenders, df)
+    ]
+    assert_same_rows(*(rows.collect() for rows in winners))
+    assert contenders.where("key IS NULL").count() < 10
+
+
 def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, as_if_large):
     facts = skewed(spark)
     table = facts.where("id < 500").select("key").distinct().withColumn("found", F.lit(True))

@@ -1,6 +1,6 @@
 """Checks and decoding for PESEL national IDs and payment card numbers (ISO/IEC 7812).
 
-Numbers are text and are judged as written: nothing is trimmed or padded. A number is read into an
+Numbers are text and are taken as written: nothing is trimmed or padded. A number is read into an
 integer, since arithmetic on that is several times faster than cutting out each digit. The steps in
 ``operators.identifiers`` make sure that this happens once per row.
 """

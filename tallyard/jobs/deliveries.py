@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators.merge import latest_per_key, with_outcome, without_copies
-from tallyard.plans.deliveries import judge_payment_lines
+from tallyard.plans.deliveries import check_payment_lines
 from tallyard.sources.datasets import TRANSACTION_LINES, TRANSACTIONS
 from tallyard.sources.deliveries import read_lines
 from tallyard.sources.files import read_export, write_outputs
@@ -13,9 +13,12 @@ from tallyard.workspace import checkpointed, scratch_path
 
 
 def _good_and_bad(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    judged = checkpointed(judge_payment_lines(read_lines(spark, source)))
-    good = judged.where(F.col("verdict") == "good").select("line_id", "record.*")
-    bad = judged.where(~F.col("verdict").isin("good", "header")).drop("record")
+    """Parse the lines once into typed payments and bad lines, of which the text is kept."""
+    is_good = F.col("verdict") == "good"
+    checked = check_payment_lines(read_lines(spark, source))
+    checked = checkpointed(checked.withColumn("line", F.when(~is_good, F.col("line"))))
+    good = checked.where(is_good).select("line_id", "record.*")
+    bad = checked.where(~is_good & (F.col("verdict") != "header")).drop("record")
     return good, bad
 
 

@@ -1,11 +1,11 @@
 """The results of ``jobs.deliveries``, stated in DuckDB SQL."""
 
-from tallyard.plans.shared_sql import JUDGED_LINES
+from tallyard.plans.shared_sql import CHECKED_LINES
 
 LOADED_PAYMENTS = f"""
 SELECT line_id, txn_id, ts, cc_number, amt, category, gender, city, state, city_pop, job, dob,
        is_fraud
-FROM {JUDGED_LINES} WHERE verdict = 'good'
+FROM {CHECKED_LINES} WHERE verdict = 'good'
 """
 
 MERGED_PAYMENTS = f"""

@@ -26,7 +26,7 @@ def check_known_numbers(spark: SparkSession) -> None:
     )
     wrong = with_validity(known).where("valid_pesel != good OR valid_cc != good").collect()
     if wrong:
-        raise RuntimeError(f"the identifier checks misjudge known numbers: {wrong}")
+        raise RuntimeError(f"the identifier checks mislabel known numbers: {wrong}")
 
 
 def validate_identities(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:

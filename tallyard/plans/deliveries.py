@@ -4,23 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.sources.datasets import TRANSACTION_LINES, TRANSACTIONS
-from tallyard.sources.deliveries import VERDICTS, infer_field_types, judge_lines, read_lines
+from tallyard.sources.deliveries import VERDICTS, check_lines, infer_field_types, read_lines
 
 # How a delivery's header line begins: the record number's column has no name.
 HEADER_START = ",trans_date_trans_time,"
 
 
-def judge_payment_lines(lines: DataFrame) -> DataFrame:
+def check_payment_lines(lines: DataFrame) -> DataFrame:
     """Add to each delivered line its payment ``record`` and its ``verdict``."""
-    return judge_lines(lines, TRANSACTIONS.schema, "txn_id", HEADER_START)
+    return check_lines(lines, TRANSACTIONS.schema, "txn_id", HEADER_START)
 
 
 def transaction_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for each delivered file how many lines load and why the others do not."""
-    judged = judge_payment_lines(read_lines(spark, TRANSACTION_LINES.path(data_dir)))
+    checked = check_payment_lines(read_lines(spark, TRANSACTION_LINES.path(data_dir)))
     counts = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS)
     return (
-        judged.groupBy("file_name")
+        checked.groupBy("file_name")
         .agg(F.count("*").alias("line_count"), *counts)
         .withColumnRenamed("header", "headers")
     )

@@ -1,8 +1,8 @@
 """The results of ``plans.deliveries``, stated in DuckDB SQL."""
 
 from tallyard.plans.shared_sql import (
+    CHECKED_LINES,
     DELIVERED_FIELDS,
-    JUDGED_LINES,
     plain_decimal,
     real_date,
     real_timestamp,
@@ -15,7 +15,7 @@ SELECT file_name, count(*) AS line_count, count(*) FILTER (verdict = 'header') A
        count(*) FILTER (verdict = 'missing_id') AS missing_id,
        count(*) FILTER (verdict = 'bad_value') AS bad_value,
        count(*) FILTER (verdict = 'good') AS good
-FROM {JUDGED_LINES} GROUP BY file_name
+FROM {CHECKED_LINES} GROUP BY file_name
 """
 
 CSV_TYPE_INFERENCE = f"""

@@ -39,9 +39,9 @@ def identifier_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
         pesel_verdict("national_id").alias("national_id"),
         card_verdict("cc_number").alias("cc_number"),
     )
-    judged = verdicts.unpivot([], verdicts.columns, "identifier", "verdict")
+    checked = verdicts.unpivot([], verdicts.columns, "identifier", "verdict")
     records = F.sum("record_count").over(Window.partitionBy("identifier"))
-    return group_counts(judged, ["identifier", "verdict"], "record_count").withColumn(
+    return group_counts(checked, ["identifier", "verdict"], "record_count").withColumn(
         "record_share", F.col("record_count") / records
     )
 

@@ -113,7 +113,7 @@ def real_timestamp(text: str) -> str:
         THEN {text}::TIMESTAMP END"""
 
 
-JUDGED_LINES = f"""(
+CHECKED_LINES = f"""(
     SELECT *, CASE
         WHEN is_header THEN 'header'
         WHEN f IS NULL THEN 'bad_shape'

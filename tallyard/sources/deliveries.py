@@ -1,4 +1,4 @@
-"""Raw CSV deliveries, judged line by line so that no damaged line stops a load or slips through."""
+"""Raw CSV deliveries, checked line by line so that no bad line stops a load or slips through."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -49,7 +49,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     return numbered.select(*TRANSACTION_LINES.schema.names)
 
 
-def judge_lines(lines: DataFrame, schema: StructType, key: str, header_start: str) -> DataFrame:
+def check_lines(lines: DataFrame, schema: StructType, key: str, header_start: str) -> DataFrame:
     """Add each ``line``'s typed ``record`` and its ``verdict``, one of ``VERDICTS``.
 
     A line has a bad shape if its quoting is broken or its number of fields is wrong, and a bad
@@ -82,10 +82,9 @@ def infer_field_types(
     Only well-shaped lines count. ``text_fields``, numbered from 1, hold identifiers and stay text.
     """
     value = F.col("value")
+    records = lines.where(~F.col("line").startswith(header_start))
     values = (
-        computed_once(
-            lines.where(~F.col("line").startswith(header_start)), "fields", csv_fields("line")
-        )
+        computed_once(records, "fields", csv_fields("line"))
         .where(F.size("fields") == field_count)
         .select("file_name", F.posexplode("fields").alias("index", "value"))
         .withColumn("field_number", F.col("index") + 1)

@@ -1,11 +1,12 @@
 """Tables kept as headerless CSV in one ``column=value`` folder per value of a text column.
 
-The folder holds the value, so the lines do not. The exception is a value that cannot be a folder
-name, such as a very long one: its folder is named by a digest, and the value goes into a last
-field that is otherwise empty. As always with CSV, empty text reads back as null.
+The folder holds the value, so the lines do not. A value that is not plain ASCII is escaped, since a
+JVM outside a UTF-8 locale cannot make such a folder. Only a value too long for any folder name
+gets a digest instead, and goes into a last field that is otherwise empty. As always with CSV,
+empty text reads back as null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
@@ -15,16 +16,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructType
 
 from tallyard.functions.columns import empty_to_null
+from tallyard.functions.parsing import matches
 from tallyard.operators.ordering import with_position
 from tallyard.session import setting
-from tallyard.sources.files import CSV_DIALECT
+from tallyard.sources.files import CSV_DIALECT, literal_table
 from tallyard.sources.manifest import Manifests, Version
 
 # Quoting every field and fixing the line end keep carriage returns and byte order marks intact.
 _FOLDER_CSV = {**CSV_DIALECT, "quoteAll": "true", "lineSep": "\n", "multiLine": "true"}
 
 _OVERFLOW = "_overflow"
-_DIGEST_MARK = "~"
+# Starts every name that is not the value itself, and stands for the percent sign in escapes.
+_MARK = "~"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Escaping can triple a name, and file systems allow 255 bytes.
 _LONGEST_NAME_BYTES = 72
@@ -48,17 +51,21 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, by: str
 
     This also reads a bare tree of ``column=value`` folders, such as a stream's file sink writes.
     """
-    return _read_where(spark, path, schema, by, lambda name: True)
+    manifests = Manifests(spark, path)
+    version = manifests.latest()
+    return _read_folders(spark, manifests, version.folders if version else [""], schema, by)
 
 
 def partition_values(
     spark: SparkSession, path: str, schema: StructType, by: str, value: str, col: str
 ) -> DataFrame:
     """List ``col`` in order, null last, where ``by`` is ``value``, reading only those files."""
-    rows = _read_where(
-        spark, path, schema, by, lambda name: name == value or name.startswith(_DIGEST_MARK)
-    )
-    chosen = rows.where(F.col(by) == value).select(col)
+    (name,) = literal_table(spark, [(value,)], "value string").select(_folder_name("value")).first()
+    manifests = Manifests(spark, path)
+    version = manifests.latest()
+    everywhere = version.folders if version else manifests.subfolders(".")
+    folders = [folder for folder in everywhere if _name_of(folder) == name]
+    chosen = _read_folders(spark, manifests, folders, schema, by).select(col)
     return with_position(chosen, [F.asc_nulls_last(col)]).select("list_position", col)
 
 
@@ -75,6 +82,10 @@ def upsert_partitioned(changes: DataFrame, path: str, by: str, key: str) -> None
         raise FileNotFoundError(f"nothing is stored at {path} yet")
     changes = changes.select(*parent.schema.names)
     changed_keys = changes.select(key)
+    uses = changed_keys.groupBy(key).count()
+    ambiguous = uses.where(F.isnull(key) | (F.col("count") > 1)).first()
+    if ambiguous:
+        raise ValueError(f"each change needs a {key} of its own, unlike {ambiguous}")
 
     stored = _read_folders(spark, manifests, parent.folders, parent.schema, by)
     places = stored.join(changed_keys, key, "left_semi").select(by).union(changes.select(by))
@@ -103,20 +114,29 @@ def all_cores_writing(spark: SparkSession) -> AbstractContextManager:
 
 def _folder_rows(df: DataFrame, by: str) -> DataFrame:
     """Name each row's folder. Rebalancing keeps a folder's files few, yet splits a huge folder."""
-    name = _folder_name(by)
-    named = df.withColumns({_OVERFLOW: F.when(name != F.col(by), F.col(by)), by: name})
+    named = df.withColumns({_OVERFLOW: F.when(_too_long(by), F.col(by)), by: _folder_name(by)})
     return named.hint("rebalance", by)
 
 
+def _too_long(by: str) -> Column:
+    return F.octet_length(by) > _LONGEST_NAME_BYTES
+
+
 def _folder_name(by: str) -> Column:
     value = empty_to_null(by)
-    unfit = (
-        (F.octet_length(value) > _LONGEST_NAME_BYTES)
-        | (value == _NULL_FOLDER)
-        | value.startswith(_DIGEST_MARK)
-        | value.rlike(r"[\p{Cntrl}}]")
+    escaped = F.replace(F.url_encode(value), F.lit("%"), F.lit(_MARK))
+    return (
+        F.when(_too_long(by), F.concat(F.lit(_MARK), F.sha2(value, 256)))
+        .when(matches(value, "[ -z]+") & (value != _NULL_FOLDER), value)
+        .otherwise(F.concat(F.lit(_MARK), escaped))
     )
-    return F.when(unfit, F.concat(F.lit(_DIGEST_MARK), F.sha2(value, 256))).otherwise(value)
+
+
+def _value_of(by: str) -> Column:
+    """Undo ``_folder_name``."""
+    name = F.col(by)
+    escaped = F.replace(F.substr(name, F.lit(2)), F.lit(_MARK), F.lit("%"))
+    return F.coalesce(_OVERFLOW, F.when(name.startswith(_MARK), F.try_url_decode(escaped)), name)
 
 
 def _name_of(folder: str) -> str:
@@ -133,15 +153,6 @@ def _write_folders(
     return manifests.subfolders(folder)
 
 
-def _read_where(
-    spark: SparkSession, path: str, schema: StructType, by: str, wanted: Callable[[str], bool]
-) -> DataFrame:
-    manifests = Manifests(spark, path)
-    version = manifests.latest()
-    folders = [f for f in version.folders if wanted(_name_of(f))] if version else [""]
-    return _read_folders(spark, manifests, folders, schema, by)
-
-
 def _read_folders(
     spark: SparkSession, manifests: Manifests, folders: Sequence[str], schema: StructType, by: str
 ) -> DataFrame:
@@ -153,4 +164,4 @@ def _read_folders(
         rows = reader.options(basePath=manifests.root, **_FOLDER_CSV).csv(
             [manifests.locate(folder) for folder in folders]
         )
-    return rows.withColumn(by, F.coalesce(_OVERFLOW, by)).select(*schema.names)
+    return rows.withColumn(by, _value_of(by)).select(*schema.names)

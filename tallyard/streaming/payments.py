@@ -1,6 +1,9 @@
 """Landing arriving payments, and keeping statistics and fraud lists current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,14 +32,26 @@ def land_payments(spark: SparkSession, feed: Feed, output: str) -> StreamingQuer
         new = without_copies(batch, "txn_id")
         if table.exists():
             new = checkpointed(new)
-            id_range = F.col("txn_id").between(*new.agg(F.min("txn_id"), F.max("txn_id")).first())
-            seen = table.read_matching(new.select("txn_id"), id_range)
+            seen = table.read_matching(new.select("txn_id"), _id_ranges(new))
             new = new.join(seen.select("txn_id"), "txn_id", "left_anti")
         table.append(new, batch_id)
 
     return feed.for_each_batch(feed.read(spark, TRANSACTIONS), output, land)
 
 
+def _id_ranges(payments: DataFrame) -> Column:
+    """A filter of at most 65 ranges that covers the payments' ids.
+
+    Ids follow arrival, so most lie just below the newest. Grouping them by their distance from it,
+    in powers of two, keeps one old payment sent again from widening the scan to the whole table.
+    """
+    txn_id = F.col("txn_id")
+    behind = payments.agg(F.max(txn_id).cast("double")).scalar() - txn_id
+    bands = payments.withColumn("band", F.floor(F.log2(behind + 1))).groupBy("band")
+    ranges = bands.agg(F.min(txn_id), F.max(txn_id)).collect()
+    return reduce(or_, (txn_id.between(low, high) for _, low, high in ranges), F.lit(False))
+
+
 def state_year_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``track_state_years`` keeps."""
     return KeyedTable(spark, f"{output}/state_years", ["state", "txn_year"])
@@ -61,13 +76,12 @@ def track_fraud_rates(
     The state is three counts per category and day, small enough to keep every window open for
     late payments.
     """
-    windows = (
+    rates = (
         feed.read(spark, TRANSACTIONS)
         .groupBy("category", F.window("ts", f"{days} days", "1 day"))
         .agg(*fraud_tallies())
-    )
-    rates = windows.withColumn("window", F.col("window.start").cast("date")).withColumnRenamed(
-        "window", "window_start"
+        .withColumn("window", F.col("window.start").cast("date"))
+        .withColumnRenamed("window", "window_start")
     )
     return feed.upsert_into(rates, output, fraud_rate_table(spark, output))
 

@@ -130,9 +130,9 @@ def test_identities_from_csv_keep_zeros_and_line_breaks(spark, awkward_dir, expo
     assert_matches_sql(written["flagged"], identities_sql.FLAGGED_IDENTITIES, awkward_dir)
 
 
-def test_validation_stops_if_a_known_number_is_misjudged(spark, monkeypatch):
+def test_validation_stops_if_a_known_number_is_mislabelled(spark, monkeypatch):
     monkeypatch.setattr(identities, "KNOWN_NUMBERS", [("not a number", "not a number", True)])
-    with pytest.raises(RuntimeError, match="misjudge"):
+    with pytest.raises(RuntimeError, match="mislabel"):
         identities.check_known_numbers(spark)
 
 

@@ -14,6 +14,7 @@ from tallyard.operators.trends import trend_counts
 from tallyard.plans import payments, roadworks
 from tallyard.session import setting
 from tallyard.sources.datasets import CITIES, ROADWORKS
+from tallyard.sources.folders import write_partitioned
 from tests.support import assert_matches_sql, assert_same_rows, plan_of
 from tests.test_plan_results import STATED_RESULTS
 
@@ -91,6 +92,14 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, as_if_large):
     assert len({row.task for row in joined if row.key is None}) >= 3
 
 
+def test_a_huge_folder_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
+    town = F.when(F.col("id") % 1000 == 0, "Small").otherwise("Huge")
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k"):
+        write_partitioned(skewed(spark).withColumn("town", town), str(tmp_path / "t"), "town")
+    assert len(list(tmp_path.glob("t/*/town=Huge/*.csv"))) >= 4
+    assert len(list(tmp_path.glob("t/*/town=Small/*.csv"))) == 1
+
+
 def test_lookup_is_measured_in_bytes_not_rows(spark):
     narrow = spark.range(10)
     wide = narrow.withColumn("notes", F.array(F.struct(F.repeat(F.lit("x"), 1000).alias("text"))))

@@ -88,6 +88,7 @@ def test_random_text_survives_csv_folders(spark, tmp_path):
     rows = [(text(), text(), rng.choice(towns)) for _ in range(3000)]
     df = literal_table(spark, rows, "first string, second string, town string")
     folders.write_partitioned(df, str(tmp_path / "t"), "town")
+    assert all(folder.name.isascii() for folder in tmp_path.glob("t/*/town=*"))
     assert_same_rows(
         folders.read_partitioned(spark, str(tmp_path / "t"), df.schema, "town").collect(), rows
     )
@@ -125,6 +126,17 @@ def test_one_value_is_listed_from_its_own_folder(spark, tmp_path):
     assert notes("Absent") == []
 
 
+def test_folders_written_by_plain_spark_can_be_read(spark, tmp_path):
+    path = str(tmp_path / "t")
+    df = literal_table(spark, [(1, "b", "007"), (2, "a", "7")], TOWN_ROWS)
+    df.write.partitionBy("town").csv(path)
+    assert_same_rows(
+        folders.read_partitioned(spark, path, df.schema, "town").collect(), df.collect()
+    )
+    listed = folders.partition_values(spark, path, df.schema, "town", "007", "note")
+    assert listed.collect() == [(1, "b")]
+
+
 def test_folder_upsert_rewrites_only_what_changes(spark, tmp_path):
     path = str(tmp_path / "t")
     stored = literal_table(
@@ -142,6 +154,14 @@ def test_folder_upsert_rewrites_only_what_changes(spark, tmp_path):
     assert len(Manifests(spark, path).latest().folders) == 2
 
 
+@pytest.mark.parametrize("ids", [(1, 1), (2, None)], ids=["repeated", "missing"])
+def test_folder_upsert_refuses_ambiguous_keys(spark, tmp_path, ids):
+    rows = literal_table(spark, [(row_id, "x", "A") for row_id in ids], TOWN_ROWS)
+    folders.write_partitioned(rows.limit(1), str(tmp_path / "t"), "town")
+    with pytest.raises(ValueError, match="id of its own"):
+        folders.upsert_partitioned(rows, str(tmp_path / "t"), "town", "id")
+
+
 @pytest.mark.parametrize("first_rows", [0, 20_000], ids=["small start", "large start"])
 def test_keyed_table_follows_a_dict_through_upserts_and_merges(spark, tmp_path, first_rows):
     rng = random.Random(2)

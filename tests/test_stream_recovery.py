@@ -1,6 +1,7 @@
 """Streams give the same result when input is shuffled, split into batches and interrupted."""
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -73,6 +74,26 @@ def test_payment_stream_recovers(spark, awkward_dir, run_with_stops, job):
     assert_matches_sql(table(spark, output).read(), sql, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "job", [*PAYMENT_STREAMS, cards.track_card_runs], ids=lambda job: job.__name__
+)
+def test_a_later_file_without_rows_changes_nothing(spark, tmp_path, job):
+    def result():
+        if job in PAYMENT_STREAMS:
+            return PAYMENT_STREAMS[job][0](spark, output).read().collect()
+        return cards.read_bursts(spark, output, min_payments=1).collect()
+
+    payment = {
+        "txn_id": 1, "ts": datetime(2020, 1, 1), "cc_number": "c", "amt": 5.0, "is_fraud": True
+    }
+    output, results = str(tmp_path / "out"), []
+    for number, rows in enumerate([[payment], []]):
+        write_rows(tmp_path / "in" / f"{number}.parquet", TRANSACTIONS, rows)
+        job(spark, Feed(str(tmp_path / "in")), output).awaitTermination()
+        results.append(sorted(result()))
+    assert results[0] == results[1] != []
+
+
 def test_card_runs_recover(spark, awkward_dir, run_with_stops):
     output = run_with_stops(TRANSACTIONS, lambda feed, out: cards.track_card_runs(spark, feed, out))
     assert_matches_sql(cards.read_bursts(spark, output), results_sql.CARD_BURSTS, awkward_dir)

@@ -1,9 +1,11 @@
 """Connected components of a graph with numeric node ids.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020): every node merges into the neighbour with the lowest hash. Each pass
-removes a constant share of the nodes, so even a long chain takes a logarithmic number of passes,
-and no pass gathers a node's neighbours in one place.
+component analysis", 2020): every node chooses the neighbour with the lowest hash, and merges into
+that neighbour's own choice. Each pass removes a constant share of the nodes, so even a long chain
+takes a logarithmic number of passes. No pass gathers a node's neighbours in one place: choices are
+combined before the shuffle, and adaptive execution splits a hub's side of each join. Every pass is
+written to shared storage, so a lost executor costs one pass at most.
 """
 
 from collections.abc import Sequence
@@ -11,31 +13,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.kernels import label_components
 from tallyard.operators.skew import Lookup
 from tallyard.workspace import checkpointed, staged
 
-# What is left of the graph is finished in one task once it has shrunk to this: 16 MB of edges.
-MAX_TASK_EDGES = 1_000_000
 
-
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Turn ``(src, dst)`` edges into ``(node, component)`` for every node linked to another.
 
     ``component`` is the id of one of the component's nodes, not necessarily the lowest.
     """
     ends = (F.col(end).cast("bigint") for end in ("src", "dst"))
-    edges = checkpointed(edges.select(*ends).where(F.col("src") != F.col("dst")))
+    edges = staged(edges.select(*ends).where(F.col("src") != F.col("dst")))
     passes = []
-    while edges.count() > max_task_edges:
-        leaders = Lookup(_choose_leaders(edges, seed=len(passes)), ["node"])
-        edges = staged(_contract(edges, leaders))
-        passes.append(leaders.table)
+    while not edges.isEmpty():
+        passes.append(staged(_choose_leaders(edges, seed=len(passes))))
+        edges = staged(_contract(edges, passes[-1]))
 
-    labels = edges.coalesce(1).mapInArrow(label_components, "node bigint, component bigint")
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
-        leader_labels = Lookup(labels.withColumnRenamed("node", "leader"), ["leader"])
-        labels = leader_labels.attach(leaders, "left").select(
+        labels = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return labels
@@ -70,20 +66,21 @@ def link_groups(df: DataFrame, row_id: str, links: Sequence[str]) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     src_leads = F.xxhash64(F.lit(seed), "src") < F.xxhash64(F.lit(seed), "dst")
-    return (
+    chosen = (
         edges.select(
             F.explode(F.array("src", "dst")).alias("node"),
-            F.when(src_leads, F.col("src")).otherwise(F.col("dst")).alias("leader"),
+            F.when(src_leads, F.col("src")).otherwise(F.col("dst")).alias("choice"),
         )
         .groupBy("node")
-        .agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
+        .agg(F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("choice"))
     )
+    return chosen.join(chosen.toDF("choice", "leader"), "choice").select("node", "leader")
 
 
-def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
-        edges = leaders.attach(edges.withColumnRenamed(end, "node"))
-        edges = edges.drop("node").withColumnRenamed("leader", end)
+        edges = edges.join(leaders.withColumnRenamed("node", end), end)
+        edges = edges.drop(end).withColumnRenamed("leader", end)
     return (
         edges.where(F.col("src") != F.col("dst"))
         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))

@@ -1,4 +1,4 @@
-"""The two NumPy steps that run inside tasks, each on a piece whose size Spark has already bounded.
+"""The NumPy step of the nearest-site index, run on pieces whose size Spark has already bounded.
 
 The module is sent to executors with the task, so they need NumPy and Arrow but not this package.
 """
@@ -18,21 +18,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_OPEN_CANDIDATES = 1_000_000
 
 
-def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a partition's ``(src, dst)`` edges into ``(node, component)``."""
-    pairs = [np.stack([batch["src"], batch["dst"]]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-
 def cut_to_leaves(
     batches: Iterable[pa.RecordBatch], leaf_sites: int, max_depth: int, slack: float
 ) -> Iterator[pa.RecordBatch]:

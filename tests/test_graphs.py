@@ -6,8 +6,6 @@ import re
 from collections import defaultdict
 from itertools import product
 
-import pytest
-
 from tallyard.operators.components import connected_components
 from tallyard.plans.identities import identity_link_groups
 from tallyard.plans.roadworks import roadwork_zones
@@ -31,26 +29,25 @@ def search_components(nodes, edges):
         yield frozenset(component)
 
 
-def assert_components_match(spark, edges, max_task_edges):
+def assert_components_match(spark, edges):
     found = defaultdict(list)
     table = literal_table(spark, edges, "src bigint, dst bigint")
-    for node, component in connected_components(table, max_task_edges).collect():
+    for node, component in connected_components(table).collect():
         found[component].append(node)
     expected = search_components({node for a, b in edges if a != b for node in (a, b)}, edges)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
-@pytest.mark.parametrize("max_task_edges", [100_000, 40])
-def test_chain_star_and_scattered_edges(spark, max_task_edges):
+def test_chain_star_and_scattered_edges(spark):
     rng = random.Random(3)
     chain = rng.sample(range(-500, 500), 1000)
     edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(2001, 2600))]
     edges += [(rng.randrange(3000, 3300), rng.randrange(3000, 3300)) for _ in range(150)]
-    assert_components_match(spark, [*edges, *edges[:10], (9000, 9000)], max_task_edges)
+    assert_components_match(spark, [*edges, *edges[:10], (9000, 9000)])
 
 
 def test_contraction_alone_finishes_without_broadcasts(spark, as_if_large):
-    assert_components_match(spark, [(1, 2), (2, 3), (3, 1), (3, 4), (8, 9)], max_task_edges=0)
+    assert_components_match(spark, [(1, 2), (2, 3), (3, 1), (3, 4), (8, 9)])
 
 
 def test_identity_groups_follow_shared_numbers(spark, data_dir):

@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm import arrays
-from tallyard.llm.frames import KEY, boxed, document_key, per_text, send_to_workers, unboxed, utf8
+from tallyard.llm.frames import (
+    KEY,
+    boxed,
+    document_key,
+    fields_of,
+    per_text,
+    send_to_workers,
+    unboxed,
+    utf8,
+)
 from tallyard.llm.words import ALPHANUMERIC, Words
 from tallyard.llm.wu_manber import WindowMatcher
 from tallyard.workspace import staged
@@ -40,10 +49,27 @@ def find_contamination(
     ``n_words``, ``n_hit``, the ``hits`` as half-open word ranges, the distinct ``item_ids`` that
     were found, sorted as strings, and ``contaminated``.
 
-    Null texts have no words, so they neither hit nor are hit. An item without an id hits, but is not
-    listed. Repeated items count once, and repeated documents are judged one by one. Columns named
-    like the results are replaced. ``share_bytes`` does not affect the result.
+    Null texts have no words, so they neither hit nor are hit. An item without an id hits, but is
+    not listed. Repeated items count once, and repeated documents are judged one by one. Columns
+    named like the results are replaced. ``share_bytes`` does not affect the result.
     """
+    return unboxed(*_searched(documents, benchmark, window_words, id_col, text_col, share_bytes))
+
+
+def drop_contaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows in which ``find_contamination`` finds nothing, with their own columns unchanged."""
+    rows, results = _searched(documents, benchmark, window_words, id_col, text_col, SHARE_BYTES)
+    return rows.where(~results["contaminated"]).select("row.*")
+
+
+def _searched(documents, benchmark, window_words, id_col, text_col, share_bytes):
+    """The boxed documents, and the column that searches them for the last share."""
     spark = documents.sparkSession
     rows = boxed(documents, text_col, *document_key(id_col, text_col))
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
@@ -58,14 +84,14 @@ def find_contamination(
 
     earlier = F.array().cast("array<int>")
     found = [
-        staged(rows.select(*KEY, F.inline(F.array(search(share, earlier)))).where("contaminated"))
+        staged(rows.select(*KEY, fields_of(search(share, earlier))).where("contaminated"))
         for share in range(1, shares)
     ]
     if found:
         gathered = F.collect_set(F.struct("hits", "item_ids")).alias("earlier")
         by_document = reduce(DataFrame.union, found).groupBy(*KEY).agg(gathered)
         rows, earlier = rows.join(by_document, list(KEY), "left"), F.col("earlier")
-    return unboxed(rows, search(0, earlier))
+    return rows, search(0, earlier)
 
 
 def _search(index, texts, earlier):

@@ -41,6 +41,7 @@ CROWDED = 4
 # A census is one bit per bucket, so this keeps what tasks are sent of it to 16 MB.
 MAX_BUCKETS = 1 << 27
 
+_DROP_SPENT_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _EXPANSION = 3
 _OUTBOX_BYTES = 24 << 20
 _PLACES = "id_hash bigint, text_hash bigint, origin int, fragment binary, bucket int, size int"
@@ -86,7 +87,7 @@ def examine_windows(
             yield pa.RecordBatch.from_pydict(found, arrow_schema)
 
     parcels = texts.select("text").mapInArrow(partial(_post, cutter), _PARCELS)
-    with setting(texts.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+    with setting(texts.sparkSession, _DROP_SPENT_SHUFFLES, True):
         findings = staged(parcels.groupBy("bucket").applyInArrow(examine_bucket, schema))
     start, end = ((F.col("origin") + F.col(edge)).alias(edge) for edge in ("start", "end"))
     placed = _places(texts, cutter).join(findings, "fragment")
@@ -129,7 +130,7 @@ class _Fragments(NamedTuple):
 
 @dataclass(frozen=True)
 class _Cutter:
-    """Cuts texts into fragments. ``crowded`` has a bitmap of buckets for each gram length used up."""
+    """Cuts texts into fragments. ``crowded`` has a bitmap of buckets for each census taken."""
 
     read: Reader
     width: int

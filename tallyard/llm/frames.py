@@ -35,10 +35,14 @@ def boxed(documents: DataFrame, text_col: str, *more: Column) -> DataFrame:
     return documents.select(F.struct("*").alias("row"), utf8(text_col).alias("text"), *more)
 
 
+def fields_of(struct: Column) -> Column:
+    """A struct's fields as columns. It is computed once, even if a later filter reads them."""
+    return F.inline(F.array(struct))
+
+
 def unboxed(df: DataFrame, results: Column) -> DataFrame:
     """The columns in ``row``, then the fields of ``results``, which replace their namesakes."""
-    # As a generator, ``results`` is computed once even if a later filter reads its fields.
-    both = df.select("row", F.inline(F.array(results)))
+    both = df.select("row", fields_of(results))
     added = both.columns[1:]
     taken = {name.lower() for name in added}
     kept = [name for name in df.schema["row"].dataType.names if name.lower() not in taken]

@@ -39,8 +39,8 @@ class _SumIndex:
     """Hash tables from a sum to the one, two or three lengths in stock that make it.
 
     A sum's entry is built when it is first asked for, and combinations leave it as their lengths
-    run out. Even combinations come first, which saves the short pieces for the narrow gaps. A triple
-    is stored as its longest length; the pair table has the other two.
+    run out. Even combinations come first, which saves the short pieces for the narrow gaps. A
+    triple is stored as its longest length; the pair table has the other two.
     """
 
     def __init__(self, stock):
@@ -75,7 +75,7 @@ class _SumIndex:
             self.triples[total] = range(-(-total // 3), total - 1)
         self.triples[total] = [n for n in self.triples[total] if self.singles[n]]
         for longest in self.triples[total]:
-            if self._in_stock(*taken, longest) and (pair := self._pair(total - longest, *taken, longest)):
+            if pair := self._pair(total - longest, *taken, longest):
                 return (longest, *pair)
         return None
 

@@ -22,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm import arrays
 from tallyard.operators.skew import Lookup
 from tallyard.workspace import staged
 
@@ -153,8 +152,8 @@ def _close_pairs(entries, max_distance):
     bucket_end = np.repeat(bounds[1:], np.diff(bounds))
     active, gap = np.arange(len(ring)), 1
     while (active := active[active + gap < bucket_end[active]]).size:
-        left, differences = active, (fingerprint[active] ^ fingerprint[active + gap]).view(np.uint64)
-        spent = np.zeros(len(left), np.uint8)
+        differences = (fingerprint[active] ^ fingerprint[active + gap]).view(np.uint64)
+        left, spent = active, np.zeros(len(active), np.uint8)
         for step, budget in enumerate(chain_budgets(max_distance)):
             segment = segments[ring_number[left], (first[left] + step) % segments.shape[1]]
             spent += np.bitwise_count(differences & segment)

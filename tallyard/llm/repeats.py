@@ -30,7 +30,8 @@ from tallyard.llm.words import slices
 from tallyard.workspace import staged
 
 _RESULTS = """
-    n_bytes bigint, n_removed bigint, removed array<struct<start: int, end: int>>, kept_bytes binary"""
+    n_bytes bigint, n_removed bigint, removed array<struct<start: int, end: int>>,
+    kept_bytes binary"""
 
 
 def remove_repeats(
@@ -46,9 +47,9 @@ def remove_repeats(
     ``n_bytes``, ``n_removed``, the ``removed`` runs as half-open byte ranges, and ``kept_bytes``,
     which is binary because a run may end inside a character.
 
-    A null text is empty, and one shorter than ``min_length`` loses nothing. Repeated rows are copies
-    of each other, whatever their ids. Columns named like the results are replaced. ``bucket_bytes``
-    sizes the work that a task holds in memory, and does not affect the result.
+    A null text is empty, and one shorter than ``min_length`` loses nothing. Repeated rows are
+    copies of each other, whatever their ids. Columns named like the results are replaced.
+    ``bucket_bytes`` sizes the work that a task holds in memory, and does not affect the result.
     """
     rows = boxed(documents, text_col, *document_key(id_col, text_col))
     examine = partial(_covered_spans, min_length=min_length)
@@ -65,10 +66,10 @@ def repeat_groups(
 ) -> DataFrame:
     """List what ``remove_repeats`` removes: ``(group_id, length, n_occurrences, id, start)``.
 
-    A group is one byte string with a row for each occurrence. Overlapping sections that occur in the
-    same places are joined, so a passage that several texts share is one group at its full length.
-    Where a part of it also occurs elsewhere, that part is a group of its own, and the passage may
-    come as the pieces before and after it. Periodic text comes in pieces too.
+    A group is one byte string with a row for each occurrence. Overlapping sections that occur in
+    the same places are joined, so a passage that several texts share is one group at its full
+    length. Where a part of it also occurs elsewhere, that part is a group of its own, and the
+    passage may come as the pieces before and after it. Periodic text comes in pieces too.
 
     Odd input is treated as by ``remove_repeats``. A repeated row counts each time in
     ``n_occurrences`` but is listed once.

@@ -55,9 +55,19 @@ def measure_repetition(
     A null or blank text measures zero throughout, so it fails for having too few words. Rows are
     judged one by one, repeated or not. Columns named like the results are replaced.
     """
+    return unboxed(boxed(documents, text_col), _measures(limits))
+
+
+def drop_repetitive(
+    documents: DataFrame, limits: RepetitionLimits = RepetitionLimits(), text_col: str = "text"
+) -> DataFrame:
+    """The rows that ``measure_repetition`` keeps, with their own columns unchanged."""
+    return boxed(documents, text_col).where(_measures(limits)["kept"]).select("row.*")
+
+
+def _measures(limits):
     coverages = "".join(f", dup_{n}gram_coverage double" for n, _ in limits.ngram_coverage)
-    measure = per_text(partial(_measure, limits=limits), _MEASURES + coverages)
-    return unboxed(boxed(documents, text_col), measure("text"))
+    return per_text(partial(_measure, limits=limits), _MEASURES + coverages)("text")
 
 
 def _measure(texts, limits):

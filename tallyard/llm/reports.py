@@ -7,18 +7,22 @@ of Parquet tables.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.llm.cotraining import classify_quality
 from tallyard.llm.decontamination import find_contamination
+from tallyard.llm.extraction import extract_main_text
 from tallyard.llm.packing import pack_pieces
+from tallyard.llm.pii import redact_personal_data
+from tallyard.llm.pii_spans import BASE_KINDS
 from tallyard.llm.repeats import remove_repeats
 from tallyard.llm.repetition import measure_repetition
 from tallyard.llm.simhash import near_duplicates
 from tallyard.llm.substrings import remove_repeated_windows
-from tallyard.llm.tables import read_documents, read_table
+from tallyard.llm.tables import read_documents, read_pages, read_table
 from tallyard.llm.tokens import token_pieces
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash fingerprint, in hex, and the lowest id of its near-duplicate group."""
+    """Each document's SimHash fingerprint, in hex, and the lowest id of its group."""
     groups = near_duplicates(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
@@ -69,6 +73,41 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def main_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, and its length in code points."""
+    articles = extract_main_text(read_pages(spark, data_dir))
+    return articles.select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
+
+
+def quality_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's co-trained quality and toxicity scores, and whether it is worth keeping."""
+    labels = read_table(spark, data_dir, "labels")
+    scored = classify_quality(read_documents(spark, data_dir), labels)
+    scores = scored.colRegex("`(quality|toxic)(_content|_page)?_score`")
+    return scored.select("doc_id", "kept", scores)
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of the certain ones."""
+    base = F.filter("spans", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return _count(F.filter(base, lambda span: span["kind"] == kind)).alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return redact_personal_data(_texts(spark, data_dir)).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def _texts(spark, data_dir):
     return read_documents(spark, data_dir).select("doc_id", "text")
 

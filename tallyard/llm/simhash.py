@@ -33,8 +33,8 @@ def near_duplicates(
     """Per row: its id, its ``fingerprint`` (64 bits in a bigint) and its ``component_id``.
 
     Words are split at ASCII white space, with A-Z in lower case. A fingerprint bit is set if it is
-    set in the XXH64 of more than half the shingles, so a tie gives 0. A text of too few words is one
-    shingle. Null and blank texts have fingerprint zero, and are linked like any other.
+    set in the XXH64 of more than half the shingles, so a tie gives 0. A text of too few words is
+    one shingle. Null and blank texts have fingerprint zero, and are linked like any other.
 
     Fingerprints at most ``max_distance`` bits apart are linked, and ``component_id`` is the lowest
     id that links lead to. It is null only if all those ids are. Repeated rows each get a result,
@@ -70,7 +70,9 @@ def _grouped(documents, shingle_words, max_distance, id_col, text_col):
     """``(fingerprint, member, leader)`` per row, where the leader is the group's least member."""
     simhash = per_text(partial(_fingerprints, width=shingle_words), "fingerprint bigint")
     member = F.struct(
-        F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("id"), *document_key(id_col, text_col)
+        F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("id"), *document_key(
+            id_col, text_col
+        )
     )
     fingerprint = simhash(utf8(text_col))["fingerprint"]
     rows = staged(documents.select(fingerprint.alias("fingerprint"), member.alias("member")))
@@ -98,6 +100,8 @@ def _fingerprints(texts, width):
     shingles = words.phrases(starts, starts + np.repeat(np.minimum(n_words, width), n_shingles))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), np.uint64)
     bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS)
-    votes = [bits[a:b].sum(axis=0, dtype=np.uint32) for a, b in pairwise(arrays.bounds_of(n_shingles))]
+    votes = [
+        bits[a:b].sum(axis=0, dtype=np.uint32) for a, b in pairwise(arrays.bounds_of(n_shingles))
+    ]
     majority = 2 * np.reshape(votes, (-1, BITS)) > n_shingles[:, None]
     return {"fingerprint": np.packbits(majority).view(np.int64)}

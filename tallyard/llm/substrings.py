@@ -22,7 +22,8 @@ from tallyard.llm.frames import boxed, document_key, per_text, unboxed
 from tallyard.llm.words import Words
 
 _RESULTS = """
-    n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>, kept_text string"""
+    n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>,
+    kept_text string"""
 
 
 def remove_repeated_windows(

@@ -19,8 +19,8 @@ class EnhancedSuffixArray:
     """Sorted suffixes of ``strings``, of which the corpus has ``copies`` each.
 
     Suffix ``i`` starts at ``starts[i]`` of the joined strings and ends with string ``owner[i]``. It
-    shares ``lcp[i]`` bytes with the suffix before it and follows the byte ``left[i]``. Only suffixes
-    that can begin a maximal repeat of ``min_length`` bytes are held.
+    shares ``lcp[i]`` bytes with the suffix before it and follows the byte ``left[i]``. Only
+    suffixes that can begin a maximal repeat of ``min_length`` bytes are held.
     """
 
     def __init__(self, strings: Sequence[bytes], copies: np.ndarray, min_length: int):

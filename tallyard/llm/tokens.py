@@ -39,8 +39,8 @@ def token_pieces(
     """Tokenise each row, add ``end_id``, and give ``(id, piece, start, length, ids)`` per piece.
 
     Only a document of more than ``capacity`` tokens is cut. Its first piece takes the remainder and
-    the others are full. ``ids`` holds little-endian unsigned 32-bit numbers. ``tokenizer_file`` is a
-    ``tokenizers`` JSON file that only the submitting machine needs; the default is in the folder
+    the others are full. ``ids`` holds little-endian unsigned 32-bit numbers. ``tokenizer_file`` is
+    a ``tokenizers`` JSON file that only the submitting machine needs; the default is in the folder
     that ``TOKENIZER_DIR`` names.
 
     A null or empty text is one piece holding ``end_id``. Rows with null or repeated ids are

@@ -22,6 +22,10 @@ ODD_ROWS = [
     (None, None),
 ]
 
+CLASHING_NAMES = """row id key id_hash text_hash edges start end length offset salt number n_words
+    Kept spans fingerprint member leader earlier host wrapper categories ids piece contaminated
+    redacted_text quality_score removed a.b""".split()
+
 
 def prose(seed, words):
     rng = random.Random(seed)

@@ -42,7 +42,9 @@ def expected_hits(text, items):
 
 
 # The last two words differ only beyond the eight bytes that are hashed.
-PHRASES = st.lists(st.sampled_from(["a", "b", "longwordx", "longwordy"]), max_size=300).map(" ".join)
+PHRASES = st.lists(
+    st.sampled_from(["a", "b", "longwordx", "longwordy"]), max_size=300
+).map(" ".join)
 
 
 @given(PHRASES, st.lists(PHRASES, max_size=3), st.integers(1, 7))
@@ -69,7 +71,9 @@ def test_hits_equal_brute_force(spark, share_bytes):
         *ODD_ROWS,
     ]
     benchmark = literal_table(spark, items, "item_id bigint, text string")
-    found = find_contamination(documents(spark, rows, 1), benchmark, share_bytes=share_bytes).collect()
+    found = find_contamination(
+        documents(spark, rows, 1), benchmark, share_bytes=share_bytes
+    ).collect()
     assert Counter(row[:2] for row in found) == Counter(rows)
     for row in found:
         hit, item_ids = expected_hits(row.text, items)

@@ -46,7 +46,9 @@ def expected_words(rows, width):
 
 
 def results(df):
-    return Counter((a, b, c, tuple(map(tuple, runs)), kept) for a, _, b, c, runs, kept in df.collect())
+    return Counter(
+        (a, b, c, tuple(map(tuple, runs)), kept) for a, _, b, c, runs, kept in df.collect()
+    )
 
 
 def sha256(data):

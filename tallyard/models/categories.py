@@ -1,24 +1,40 @@
-"""Giving the values of a text column places in a vector of bounded width."""
+"""Sparse feature vectors in which every category has a place of its own."""
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import present
+from tallyard.operators.ordering import with_position
+from tallyard.operators.skew import Lookup
+from tallyard.workspace import scratch_path
 
-MAX_WIDTH = 256
 
+def category_places(df: DataFrame, category: str) -> tuple[Lookup, int]:
+    """A table that gives each non-null ``category`` a ``place`` from 0, and their number."""
+    numbered = with_position(df.where(present(category)).select(category).distinct(), [category])
+    places = Lookup(
+        numbered.select(category, (F.col("list_position") - 1).alias("place")), [category]
+    )
+    return places, places.table.count()
 
-def category_places(counts: DataFrame, category: str, most: int = MAX_WIDTH) -> tuple[Column, int]:
-    """Return an expression for each category's place, counted from 0, and the number of places.
 
-    ``counts`` has a ``count`` of rows beside ``category``. Up to ``most`` categories get a place
-    each, and null or an unseen one gets none. With more, the commonest keep half of the places
-    and all others are hashed onto the rest.
+def entry(place: Column, value: Column) -> Column:
+    """One entry of a sparse vector."""
+    return F.struct(place.cast("int").alias("place"), value.cast("double").alias("value"))
+
+
+def with_sparse_features(df: DataFrame, entries: Column, width: int) -> DataFrame:
+    """Compute ``df`` once, adding ``features``: a vector of ``entries``, which are in place order.
+
+    Spark SQL cannot build a vector, but it reads one from Parquet that has a vector's fields.
     """
-    totals = counts.where(present(category)).groupBy(category).agg(F.sum("count").alias("rows"))
-    names = [name for name, _ in totals.orderBy(F.desc("rows"), category).take(most + 1)]
-    own = names if len(names) <= most else names[: most // 2]
-    place = F.nullifzero(F.array_position(F.lit(own).cast("array<string>"), F.col(category))) - 1
-    if len(names) > most:
-        place = F.coalesce(place, F.pmod(F.hash(category), F.lit(most - len(own))) + len(own))
-    return place.cast("int"), min(len(names), most)
+    fields = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(width).alias("size"),
+        entries["place"].alias("indices"),
+        entries["value"].alias("values"),
+    )
+    path = scratch_path(df.sparkSession, "vectors")
+    df.withColumn("features", fields).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema[:].add("features", VectorUDT())).parquet(path)

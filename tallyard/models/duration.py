@@ -1,7 +1,7 @@
 """Predicting how long a newly reported road work will last.
 
 A ridge regression fits ln(1 + days) to the words of the description, which name the kind of work,
-and to the length of the stretch.
+and to the length of the stretch. Every word is a sparse feature of its own.
 """
 
 from datetime import date
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.columns import present
 from tallyard.functions.dates import forward_days
+from tallyard.models.fitting import fit_to_convergence
 from tallyard.operators.skew import spread
 from tallyard.sources.datasets import ROADWORKS
 from tallyard.sources.files import read_export, write_outputs
@@ -21,9 +22,9 @@ from tallyard.workspace import cached, scratch_path
 
 PREDICT_FROM = date(2021, 1, 1)
 
-# Words in fewer descriptions than this share, such as street names, say nothing about duration.
-_MIN_WORD_SHARE = 0.005
-_MAX_WORDS = 1000
+# Each word's weight is pulled towards zero as if by this many works, so a word seen once or twice
+# says little, while a rare kind of work is learnt as soon as it has a few dozen reports.
+_RIDGE = 5.0
 
 
 def _with_features(works: DataFrame) -> DataFrame:
@@ -47,22 +48,22 @@ def predict_days(history: DataFrame, works: DataFrame) -> DataFrame:
     predicted, days = _with_features(works), F.lit(0.0)
     with cached(timed.withColumn("label", F.log1p("period_days"))) as examples:
         # The median keeps a count per distinct number of days, which the calendar bounds.
-        median, longest = examples.agg(F.median("period_days"), F.max("label")).first()
-        if median is not None:
-            stages = [
-                CountVectorizer(
-                    inputCol="words",
-                    outputCol="word_flags",
-                    binary=True,
-                    minDF=_MIN_WORD_SHARE,
-                    vocabSize=_MAX_WORDS,
-                ),
-                VectorAssembler(
-                    inputCols=["word_flags", "log_miles", "unmeasured"], outputCol="features"
-                ),
-                LinearRegression(regParam=0.01, solver="normal"),
-            ]
-            predicted = Pipeline(stages=stages).fit(examples).transform(predicted)
+        count, median, longest = examples.agg(
+            F.count("*"), F.median("period_days"), F.max("label")
+        ).first()
+        if count:
+            every_word = CountVectorizer(
+                inputCol="words", outputCol="word_flags", binary=True, vocabSize=2**31 - 1
+            )
+            assembler = VectorAssembler(
+                inputCols=["word_flags", "log_miles", "unmeasured"], outputCol="features"
+            )
+            encoder = Pipeline(stages=[every_word, assembler]).fit(examples)
+            regression = LinearRegression(
+                solver="l-bfgs", regParam=_RIDGE / count, standardization=False, tol=1e-4
+            )
+            model = fit_to_convergence(regression, encoder.transform(examples))
+            predicted = model.transform(encoder.transform(predicted))
             days = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(longest)))
     return predicted.select(
         "work_id",

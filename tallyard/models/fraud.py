@@ -9,24 +9,27 @@ from collections import Counter
 from datetime import date
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import present
-from tallyard.models.categories import category_places
+from tallyard.models.categories import category_places, entry, with_sparse_features
+from tallyard.models.fitting import fit_to_convergence
 from tallyard.operators.merge import without_copies
+from tallyard.operators.skew import Lookup
 from tallyard.sources.datasets import TRANSACTIONS
 from tallyard.sources.files import literal_table, read_export, write_outputs
-from tallyard.workspace import cached, checkpointed, scratch_path
+from tallyard.workspace import checkpointed, scratch_path
 
 SCORE_FROM = date(2020, 1, 1)
 
 # Amounts are coarsened to this many steps per unit of their logarithm, about 13% apart.
 _STEPS_PER_LOG = 8
 _HOURS = 24
+# The penalty on the summed loss. Its pull fades as a category gathers payments.
+_RIDGE = 1.0
 
 
 def _with_features(payments: DataFrame) -> DataFrame:
@@ -38,43 +41,41 @@ def _with_features(payments: DataFrame) -> DataFrame:
     return without_copies(features, "txn_id")
 
 
-def _fit_score(history: DataFrame) -> Column:
-    """Learn from the labelled rows of ``history``, and return the score as a column expression."""
-    examples = checkpointed(
-        _with_features(history.where(present("is_fraud")))
-        .groupBy("category", "hour", "log_amt", F.col("is_fraud").cast("double").alias("label"))
-        .count()
-    )
-    if not examples.agg(F.min("label") < F.max("label")).first()[0]:
-        return F.lit(0.5)
+def _with_log_odds(payments: DataFrame, examples: DataFrame) -> DataFrame:
+    """Fit on the weighted ``examples``, and add each payment's ``log_odds``.
 
-    place, width = category_places(examples, "category")
+    A null or unseen category has no weight, and neither has a null hour.
+    """
+    places, categories = category_places(examples, "category")
     amount = [F.zeroifnull("log_amt"), F.isnull("log_amt").cast("double")]
-    features = F.concat(_one_hot(F.col("hour"), _HOURS), _one_hot(place, width), F.array(*amount))
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=1e-3, maxIter=10, tol=1e-2
+    first_hour, first_category = len(amount), len(amount) + _HOURS
+    entries = F.array(
+        *(entry(F.lit(place), value) for place, value in enumerate(amount)),
+        entry(F.col("hour") + first_hour, F.lit(1)),
+        entry(F.col("place") + first_category, F.lit(1)),
+    )
+    rows = with_sparse_features(
+        places.attach(examples, "left"),
+        F.filter(entries, lambda own: own["place"].isNotNull()),
+        first_category + categories,
+    )
+    penalty = _RIDGE / examples.agg(F.sum("count")).first()[0]
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False)
+    model = fit_to_convergence(regression, rows)
+
+    weights = model.coefficients.toArray()
+    by_amount, by_hour, by_category = np.split(weights, [first_hour, first_category])
+    by_place = literal_table(
+        rows.sparkSession, list(enumerate(by_category.tolist())), "place bigint, weight double"
     )
-    rows = examples.select(array_to_vector(features).alias("features"), "label", "count")
-    with cached(rows):
-        model = regression.fit(rows)
-
-    by_hour, by_place, by_amount = np.split(model.coefficients.toArray(), [_HOURS, _HOURS + width])
     log_odds = (
         F.zeroifnull(F.get(F.lit(by_hour), "hour"))
-        + F.zeroifnull(F.get(F.lit(by_place), place))
+        + F.zeroifnull("weight")
         + sum(value * weight for value, weight in zip(amount, by_amount.tolist()))
         + model.intercept
     )
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def _one_hot(place: Column, width: int) -> Column:
-    """``width`` zeros with a one at ``place``, unless that is null."""
-    zero = F.lit(0.0)
-    marked = F.concat(
-        F.array_repeat(zero, place), F.lit([1.0]), F.array_repeat(zero, width - 1 - place)
-    )
-    return F.coalesce(marked, F.array_repeat(zero, width))
+    weighted = Lookup(places.table.join(by_place, "place"), ["category"]).attach(payments, "left")
+    return weighted.withColumn("log_odds", log_odds)
 
 
 def score_payments(history: DataFrame, payments: DataFrame) -> DataFrame:
@@ -82,8 +83,17 @@ def score_payments(history: DataFrame, payments: DataFrame) -> DataFrame:
 
     If the history lacks frauds or honest payments there is nothing to learn, and all score 0.5.
     """
-    score = _fit_score(history)
-    return _with_features(payments).select("txn_id", "is_fraud", score.alias("fraud_score"))
+    examples = checkpointed(
+        _with_features(history.where(present("is_fraud")))
+        .groupBy("category", "hour", "log_amt", F.col("is_fraud").cast("double").alias("label"))
+        .count()
+    )
+    if examples.agg(F.min("label") < F.max("label")).first()[0]:
+        judged = _with_log_odds(_with_features(payments), examples)
+    else:
+        judged = _with_features(payments).withColumn("log_odds", F.lit(0.0))
+    score = 1 / (1 + F.exp(-F.col("log_odds")))
+    return judged.select("txn_id", "is_fraud", score.alias("fraud_score"))
 
 
 def score_quality(scores: DataFrame) -> DataFrame:

@@ -1,50 +1,39 @@
 """Segments of cards that buy similar things, by k-means on each card's mix of categories."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import present
-from tallyard.models.categories import MAX_WIDTH, category_places
+from tallyard.models.categories import category_places, entry, with_sparse_features
 from tallyard.sources.datasets import TRANSACTIONS
 from tallyard.workspace import checkpointed
 
 _ATTEMPTS = 20
 
 
-def segment_by_mix(
-    df: DataFrame, key: str, category: str, k: int, seed: int, max_width: int = MAX_WIDTH
-) -> DataFrame:
+def segment_by_mix(df: DataFrame, key: str, category: str, k: int, seed: int) -> DataFrame:
     """Per ``key``: its ``row_count`` and a ``segment`` from 0 to ``k`` - 1.
 
-    A key's mix is the fraction of its rows in each category. Equal mixes share a segment, and all
-    ``k`` segments are used if there are that many different mixes.
+    A key's mix is the fraction of its rows in each category, however many there are. Equal mixes
+    share a segment, and all ``k`` segments are used if there are that many different mixes.
     """
     counts = checkpointed(df.where(present(key, category)).groupBy(key, category).count())
-    place, width = category_places(counts, category, max_width)
-    tallies = F.array(*(F.zeroifnull(str(number)) for number in range(width))).cast("array<bigint>")
-    keyed = checkpointed(
-        counts.withColumn("place", place)
+    places, width = category_places(counts, category)
+    tallies = F.array_sort(F.collect_list(F.struct("place", "count")))
+    mix = F.transform("tallies", lambda n: entry(n["place"], n["count"] / F.col("row_count")))
+    keyed = (
+        places.attach(counts)
         .groupBy(key)
-        .pivot("place", list(range(max(width, 1))))
-        .sum("count")
-        .select(key, tallies.alias("tallies"))
-        .withColumn(
-            "row_count", F.aggregate("tallies", F.lit(0).cast("bigint"), lambda a, b: a + b)
-        )
-        .select(
-            key, "row_count", F.transform("tallies", lambda n: n / F.col("row_count")).alias("mix")
-        )
+        .agg(F.sum("count").alias("row_count"), tallies.alias("tallies"))
+        .select(key, "row_count", mix.alias("mix"))
     )
-    features = array_to_vector("mix")
-    mixes = checkpointed(keyed.groupBy("mix").count().select(features.alias("features"), "count"))
+    keyed = with_sparse_features(keyed, F.col("mix"), width)
+    mixes = checkpointed(keyed.groupBy("features").count())
     segments = min(k, mixes.count())
     if segments < 2:
         return keyed.select(key, "row_count", F.lit(0).alias("segment"))
-    model = _fit(mixes, segments, seed)
-    assigned = model.transform(keyed.withColumn("features", features))
-    return assigned.select(key, "row_count", "segment")
+    return _fit(mixes, segments, seed).transform(keyed).select(key, "row_count", "segment")
 
 
 def _fit(mixes: DataFrame, k: int, seed: int) -> KMeansModel:

@@ -2,13 +2,13 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.models import additive, centres, duration, fraud, segments
+from tallyard.models import additive, centres, duration, fitting, fraud, segments
 from tallyard.sources.datasets import CITIES, ROADWORKS, TRANSACTIONS
 from tallyard.sources.files import literal_table
 from tests.support import assert_same_rows, haversine_km, is_located, read_rows
@@ -114,11 +114,34 @@ def test_rare_mixes_get_segments_beside_a_dominant_one(spark, mixes):
     )
 
 
-def test_too_many_categories_are_hashed_and_all_still_count(spark):
-    rows = [(f"key {n}", f"kind {n % 2} {c}") for n in range(20) for c in [0] * 9 + [n + 1]]
+def test_mixes_that_differ_only_in_rare_categories_get_segments_of_their_own(spark):
+    rows = [("broad", f"common {n}") for n in range(600)] * 2
+    rows += [(f"narrow {n}", f"rare {n}") for n in range(4)]
     df = literal_table(spark, rows, "key string, category string")
-    result = segments.segment_by_mix(df, "key", "category", 2, seed=1, max_width=16)
-    assert_good_segments(result.collect(), rows, 2)
+    assert_good_segments(segments.segment_by_mix(df, "key", "category", 5, 1).collect(), rows, 5)
+
+
+def test_every_category_has_its_own_fraud_weight_and_an_unseen_one_has_none(spark):
+    def payments(pairs):
+        rows = [(n, datetime(2019, 1, 1), 10.0, *pair) for n, pair in enumerate(pairs)]
+        schema = "txn_id bigint, ts timestamp_ntz, amt double, category string, is_fraud boolean"
+        return literal_table(spark, rows, schema)
+
+    honest, risky = ([(f"{flag} {n}", flag) for n in range(300)] for flag in (False, True))
+    unknown = [(None, None), *((f"unseen {n}", None) for n in range(50))]
+    scores = defaultdict(set)
+    for row in fraud.score_payments(
+        payments(honest * 8 + risky * 4), payments(honest + risky + unknown)
+    ).collect():
+        scores[row.is_fraud].add(row.fraud_score)
+    (neutral,) = scores[None]
+    assert max(scores[False]) < neutral < min(scores[True])
+
+
+def test_a_fit_that_does_not_converge_fails(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        fraud.fraud_score_model(spark, sample_dir)
 
 
 def test_fraud_scores_rank_held_out_frauds_first(spark, larger_dir, tmp_path):
@@ -212,3 +235,13 @@ def test_one_bare_work_is_enough_to_learn_from(spark, sample_dir, days):
         literal_table(spark, [row], schema), ROADWORKS.read(spark, sample_dir)
     )
     assert all(row.predicted_days == pytest.approx(days) for row in predictions.collect())
+
+
+def test_a_kind_of_work_in_one_of_a_thousand_descriptions_is_learnt(spark):
+    start = datetime(2020, 1, 1)
+    kinds = [("viaduct", 200), *[("pothole", 2), ("paving", 9), ("signs", 1)] * 333] * 40
+    rows = [(n, start, start + timedelta(days), 1.0, kind) for n, (kind, days) in enumerate(kinds)]
+    schema = """work_id long, start_time timestamp_ntz, end_time timestamp_ntz,
+                distance_mi double, description string"""
+    works = literal_table(spark, rows, schema)
+    assert duration.predict_days(works, works.where("work_id = 0")).first().predicted_days > 100

@@ -4,10 +4,10 @@ Rows are range-partitioned into consecutive blocks of similar size. Work happens
 block, and only one small summary per block crosses the block edges.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import ColumnOrName
@@ -19,6 +19,8 @@ BLOCK = "_block"
 
 # monotonically_increasing_id keeps the row's number within its partition in this many low bits.
 _ROW_BITS = 33
+_BLOCKS_PER_TASK = 4
+_SAMPLES_PER_BLOCK = 20
 
 
 def in_blocks(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -78,3 +80,76 @@ def running_total(
         .withColumn(out, F.zeroifnull(out) + F.zeroifnull("_carried"))
         .drop(BLOCK, "_carried")
     )
+
+
+class GroupCuts:
+    """Where to cut the groups that are too large for one task, along ``order``.
+
+    The cuts come from a small sample. They only balance the work: any cuts give the same results.
+    With them a row's ``BLOCK`` follows from its own values, so a window over group and block needs
+    a single shuffle, and different tables can be cut alike.
+    """
+
+    def __init__(self, df: DataFrame, by: Sequence[str], order: Sequence[str]):
+        self._by, self._order = list(by), list(order)
+        self._blocks = _BLOCKS_PER_TASK * shuffle_partitions(df.sparkSession)
+        share = self._blocks * _SAMPLES_PER_BLOCK / (df.agg(F.count("*")).scalar() + 1)
+        places = F.array_sort(F.collect_list("_place"))
+        cuts = F.filter(places, lambda _, n: (n + 1) % _SAMPLES_PER_BLOCK == 0)
+        # All groups together get about ``_blocks`` cuts.
+        self._cuts = checkpointed(
+            df.select(*by, self._place(split_ties=True).alias("_place"), F.rand(0).alias("_draw"))
+            .where(F.col("_draw") < share)
+            .groupBy(*by)
+            .agg(cuts.alias("_cuts"))
+            .where(F.size("_cuts") > 0)
+        )
+
+    def apply(self, df: DataFrame, split_ties: bool = True) -> DataFrame:
+        """Add ``BLOCK``, the number of cuts up to the row. Ties are split by input partition."""
+        rows = join_null_safe(df, F.broadcast(self._cuts), self._by, "left")
+        rows = rows.withColumns({"_place": self._place(split_ties), BLOCK: F.lit(0)})
+        for bit in reversed(range(self._blocks.bit_length())):
+            further = F.col(BLOCK) + (1 << bit)
+            passed = F.get("_cuts", further - 1) <= F.col("_place")
+            rows = rows.withColumn(BLOCK, F.when(passed, further).otherwise(F.col(BLOCK)))
+        return rows.drop("_cuts", "_place")
+
+    def sweep(
+        self,
+        steps: DataFrame,
+        measures: Mapping[str, Callable[[str], Column]],
+        probes: DataFrame | None = None,
+    ) -> DataFrame:
+        """Line up ``steps`` and ``probes``, and turn each measure into its aggregate so far.
+
+        ``measures`` maps columns of the steps to ``F.sum``, ``F.min`` or ``F.max``. No two steps
+        may tie, and the order holds no nulls. What a block starts from follows from the steps
+        alone, so the probes are shuffled only once.
+        """
+        steps, in_block = self.apply(steps, split_ties=False), [*self._by, BLOCK]
+        totals = steps.groupBy(*in_block).agg(
+            *(f(name).alias(name) for name, f in measures.items())
+        )
+
+        def so_far(by: Sequence[str], order: Sequence[str], last: int) -> dict[str, Column]:
+            rows = Window.partitionBy(*by).orderBy(*order).rowsBetween(
+                Window.unboundedPreceding, last
+            )
+            return {name: aggregate(name).over(rows) for name, aggregate in measures.items()}
+
+        every_block = F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias(BLOCK)
+        openings = (
+            self._cuts.select(*self._by, every_block, F.lit(True).alias("_opening"))
+            .transform(join_null_safe, totals, in_block, "left")
+            .withColumns(so_far(self._by, [BLOCK], -1))
+        )
+        line = steps.unionByName(openings, allowMissingColumns=True)
+        if probes is not None:
+            line = self.apply(probes).unionByName(line, allowMissingColumns=True)
+        swept = line.withColumns(so_far(in_block, self._order, Window.currentRow))
+        return swept.where(F.isnull("_opening")).drop("_opening", BLOCK)
+
+    def _place(self, split_ties: bool) -> Column:
+        origin = F.spark_partition_id() if split_ties else F.lit(0)
+        return F.struct(*self._order, origin.alias("_origin"))

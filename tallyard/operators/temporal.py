@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.columns import ColumnOrName, present
 from tallyard.functions.dates import age_years, elapsed_months
 from tallyard.operators.aggregates import group_counts
-from tallyard.operators.ordering import running_total
+from tallyard.operators.ordering import GroupCuts
 
 
 def within_year(df: DataFrame, start: str, end: str, year: int) -> DataFrame:
@@ -110,7 +110,8 @@ def count_open_intervals(
     """Add to each event the number of same-key intervals that hold its ``ts``, ends included.
 
     Events and interval ends are sorted onto one time line and counted off, so no event is ever
-    paired with an interval. Null keys match nothing, and backward intervals are never open.
+    paired with an interval. Events are shuffled once, a busy key's in blocks. Null keys match
+    nothing, and backward intervals are never open.
     """
     opens, happens, closes = range(3)
 
@@ -124,9 +125,8 @@ def count_open_intervals(
         .where(F.col(end) >= F.col(start))
         .select(*keys, F.inline(F.array(edge(start, opens, 1), edge(end, closes, -1))))
     )
-    line = events.withColumn("_phase", F.lit(happens)).unionByName(edges, allowMissingColumns=True)
-    return (
-        running_total(line, keys, [ts, "_phase"], "_step", out)
-        .where(F.col("_phase") == happens)
-        .drop("_phase", "_step")
-    )
+    moments, order = events.withColumn("_phase", F.lit(happens)), [ts, "_phase"]
+    cuts = GroupCuts(moments.unionByName(edges, allowMissingColumns=True), keys, order)
+    steps = edges.groupBy(*keys, *order).agg(F.sum("_step").alias(out))
+    swept = cuts.sweep(steps, {out: F.sum}, probes=moments)
+    return swept.where(F.col("_phase") == happens).drop("_phase").fillna(0, out)

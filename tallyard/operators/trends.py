@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.columns import present
 from tallyard.functions.numbers import direction
-from tallyard.operators.ordering import BLOCK, block_per_task, in_blocks
+from tallyard.operators.ordering import BLOCK, GroupCuts
 
 
 def trend_counts(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -25,12 +25,16 @@ def trend_counts(df: DataFrame, key: Sequence[str], order: Sequence[str], value:
 def summarise_stretches(
     df: DataFrame, key: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
-    """Per key: ``row_count``, ``rising``, ``falling``, ``first_value`` and ``last_value``."""
-    blocks = in_blocks(df.where(present(value)).select(*key, *order, value), [*key, *order])
+    """Per key: ``row_count``, ``rising``, ``falling``, ``first_value`` and ``last_value``.
+
+    ``last_place`` is the greatest ``order[0]``. The rows are shuffled once, a busy key's in blocks.
+    """
+    rows = df.where(present(value)).select(*key, *order, value)
     along = Window.partitionBy(*key, BLOCK).orderBy(*order)
     current, before = F.col(value), F.col("_before")
     pieces = (
-        block_per_task(blocks)
+        GroupCuts(rows, key, order)
+        .apply(rows)
         .withColumns({"_before": F.lag(value).over(along), "_after": F.lead(value).over(along)})
         .groupBy(*key, BLOCK)
         .agg(
@@ -39,6 +43,7 @@ def summarise_stretches(
             F.count_if(current < before).alias("falling"),
             F.max(F.when(before.isNull(), current)).alias("first_value"),
             F.max(F.when(F.isnull("_after"), current)).alias("last_value"),
+            F.max(order[0]).alias("last_place"),
         )
     )
     return chain_stretches(pieces, key, BLOCK)
@@ -58,13 +63,14 @@ def chain_stretches(stretches: DataFrame, key: Sequence[str], order: str) -> Dat
             (F.sum("falling") + F.count_if(first < before)).alias("falling"),
             F.min_by("first_value", order).alias("first_value"),
             F.max_by("last_value", order).alias("last_value"),
+            F.max("last_place").alias("last_place"),
         )
     )
 
 
 def with_verdict(summaries: DataFrame) -> DataFrame:
     """Finish summaries: add the ``flat`` pairs and the ``verdict`` 'rising', 'falling' or 'tie'."""
-    return summaries.drop("first_value", "last_value").withColumns(
+    return summaries.drop("first_value", "last_value", "last_place").withColumns(
         {
             "flat": F.col("row_count") - 1 - F.col("rising") - F.col("falling"),
             "verdict": direction("rising", "falling", level="tie"),

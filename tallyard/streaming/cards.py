@@ -35,7 +35,8 @@ def track_card_trends(spark: SparkSession, feed: Feed, output: str) -> Streaming
     """Keep each card's rising or falling verdict current. A payment sent again counts once.
 
     A late payment changes the pairs around it, so amounts are kept, along with a summary of each
-    card's months. A batch recounts only the card-months it touches and chains the summaries.
+    card's months. Payments that arrive in order extend their month's summary. Only a card-month
+    that gets a late or repeated payment is recounted from its amounts.
     """
     payments = (
         feed.read(spark, TRANSACTIONS)
@@ -49,19 +50,16 @@ def track_card_trends(spark: SparkSession, feed: Feed, output: str) -> Streaming
 
         # Every step starts from all that arrived, not from what is new: if the job stops between
         # two tables, the repeated batch still brings the later ones up to date.
-        new = affected = arrived = checkpointed(without_copies(batch, "txn_id"))
-        has_past = history.exists()
+        new = arrived = checkpointed(without_copies(batch, "txn_id"))
+        has_past = months.exists()
         if has_past:
-            touched = [month for (month,) in arrived.select("month").distinct().collect()]
-            known = checkpointed(
-                history.read_matching(arrived.select(*_CARD_MONTH), F.col("month").isin(touched))
-            )
-            new = checkpointed(arrived.join(known, "txn_id", "left_anti").select(*arrived.columns))
-            affected = known.unionByName(new)
-        history.append(new.sortWithinPartitions("month"), batch_id)
-        months.upsert(summarise_stretches(affected, _CARD_MONTH, ["ts", "txn_id"], "amt"), batch_id)
-
-        stretches = months.read_matching(arrived.select(*_CARD)) if has_past else months.read()
+            new, summaries = _revised_months(arrived, history, months)
+        else:
+            summaries = _summarise(arrived)
+        history.append(new.sortWithinPartitions(*reversed(_CARD_MONTH)), batch_id)
+        months.upsert(summaries, batch_id)
+
+        stretches = _of_keys(months, arrived, _CARD) if has_past else months.read()
         verdicts = with_verdict(chain_stretches(stretches, _CARD, "month"))
         card_trend_table(batch.sparkSession, output).upsert(
             verdicts.withColumnRenamed("row_count", "txn_count"), batch_id
@@ -70,6 +68,34 @@ def track_card_trends(spark: SparkSession, feed: Feed, output: str) -> Streaming
     return feed.for_each_batch(payments, output, revise)
 
 
+def _summarise(payments: DataFrame) -> DataFrame:
+    return summarise_stretches(payments, _CARD_MONTH, ["ts", "txn_id"], "amt")
+
+
+def _revised_months(
+    arrived: DataFrame, history: AppendTable, months: KeyedTable
+) -> tuple[DataFrame, DataFrame]:
+    """The payments not seen before, and the new summary of each card-month that got any."""
+    earliest = arrived.groupBy(*_CARD_MONTH).agg(F.min("ts").alias("earliest"))
+    stored = checkpointed(_of_keys(months, earliest, _CARD_MONTH).join(earliest, _CARD_MONTH))
+    in_order = F.col("earliest") > F.col("last_place")
+    disturbed = stored.where(~in_order).select(*_CARD_MONTH)
+
+    new = counted = arrived
+    if late_months := [month for (month,) in disturbed.select("month").distinct().collect()]:
+        known = checkpointed(history.read_matching(disturbed, F.col("month").isin(late_months)))
+        new = checkpointed(arrived.join(known, "txn_id", "left_anti").select(*arrived.columns))
+        counted = known.unionByName(new)
+    extended = stored.where(in_order).drop("earliest").withColumn("turn", F.lit(0))
+    stretches = extended.unionByName(_summarise(counted).withColumn("turn", F.lit(1)))
+    return new, chain_stretches(stretches, _CARD_MONTH, "turn")
+
+
+def _of_keys(months: KeyedTable, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The summaries that agree with a row of ``wanted``. A card has few, so none is a hot key."""
+    return months.read(lambda rows: rows.join(wanted.select(*keys).distinct(), keys, "left_semi"))
+
+
 def _run_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/runs", [*_CARD, "first_ts"])
 

@@ -1,6 +1,8 @@
 """Landing arriving payments, and keeping statistics and fraud lists current."""
 
 from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +14,10 @@ from tallyard.plans.payments import fraud_tallies, largest_by_category, state_ye
 from tallyard.sources.datasets import TRANSACTIONS
 from tallyard.sources.stored import AppendTable, KeyedTable, StoredTable
 from tallyard.streaming.feed import Feed
-from tallyard.workspace import checkpointed, scratch_path
+from tallyard.workspace import scratch_path
+
+_ID_CELLS = 16_384
+_ID_RANGES = 64
 
 
 def landed_payments(spark: SparkSession, output: str) -> AppendTable:
@@ -24,32 +29,33 @@ def land_payments(spark: SparkSession, feed: Feed, output: str) -> StreamingQuer
     """Append each arriving payment to a stored table once, however much later it is sent again.
 
     The table itself is the memory of what has been seen, so there is no state to outgrow. A batch
-    reads only the ids, and only from the files whose ids overlap its own.
+    reads only the ids. Files are sorted by id, so it skips the files and pages that lie between
+    its own ranges of ids.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
         table = landed_payments(batch.sparkSession, output)
         new = without_copies(batch, "txn_id")
         if table.exists():
-            new = checkpointed(new)
-            seen = table.read_matching(new.select("txn_id"), _id_ranges(new))
-            new = new.join(seen.select("txn_id"), "txn_id", "left_anti")
-        table.append(new, batch_id)
+            seen = table.read().where(_id_ranges(batch)).select("txn_id")
+            new = new.join(seen, "txn_id", "left_anti")
+        table.append(new.sortWithinPartitions("txn_id"), batch_id)
 
     return feed.for_each_batch(feed.read(spark, TRANSACTIONS), output, land)
 
 
 def _id_ranges(payments: DataFrame) -> Column:
-    """A filter of at most 65 ranges that covers the payments' ids.
-
-    Ids follow arrival, so most lie just below the newest. Grouping them by their distance from it,
-    in powers of two, keeps one old payment sent again from widening the scan to the whole table.
-    """
+    """A filter of at most ``_ID_RANGES`` ranges that covers the ids and skips their widest gaps."""
     txn_id = F.col("txn_id")
-    behind = payments.agg(F.max(txn_id).cast("double")).scalar() - txn_id
-    bands = payments.withColumn("band", F.floor(F.log2(behind + 1))).groupBy("band")
-    ranges = bands.agg(F.min(txn_id), F.max(txn_id)).collect()
-    return reduce(or_, (txn_id.between(low, high) for _, low, high in ranges), F.lit(False))
+    span = payments.agg(F.max(txn_id).cast("double") - F.min(txn_id) + 1).scalar()
+    cells = payments.withColumn("cell", F.floor(txn_id / F.greatest(span / _ID_CELLS, F.lit(2))))
+    extents = sorted(cells.groupBy("cell").agg(F.min(txn_id), F.max(txn_id)).drop("cell").collect())
+    if not extents:
+        return F.lit(False)
+    gaps = [(before[1], after[0]) for before, after in pairwise(extents)]
+    widest = nlargest(_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    edges = [extents[0][0], *chain(*sorted(widest)), extents[-1][1]]
+    return reduce(or_, map(txn_id.between, edges[::2], edges[1::2]))
 
 
 def state_year_table(spark: SparkSession, output: str) -> KeyedTable:

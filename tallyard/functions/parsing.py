@@ -4,6 +4,8 @@ Spark's casts and readers forgive a lot (padding, ``2020-1-5``, stray quotes, te
 value), which would let damaged deliveries through unnoticed.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ WRITTEN_FORMS = {
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# From the last match, over strings and punctuation, to the next number that stands as a value.
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?=\s*[,\]}}])'
+_INEXACT_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
@@ -58,7 +65,8 @@ def _unquote(field: Column) -> Column:
 def json_object(text: ColumnOrName, value_type: str = "string") -> Column:
     """The top-level members of a JSON object as a map; null unless ``text`` is exactly one object.
 
-    As strings, values that are not JSON strings keep their compact JSON text.
+    As strings, values that are not JSON strings keep their compact JSON text. Spark would send
+    fractions through a double, so numbers cross the parser as marked strings and keep their digits.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed as the first
     element of an array that ends in a seal, the text's own hash: only a single complete value
@@ -66,11 +74,22 @@ def json_object(text: ColumnOrName, value_type: str = "string") -> Column:
     """
     text = as_column(text)
     seal = F.xxhash64(text).cast("string")
+    opening, closing = F.concat(seal, F.lit("<")), F.concat(F.lit(">"), seal)
+    quoted = F.concat(F.lit('"'), opening), F.concat(closing, F.lit('"'))
+    if value_type == "string":
+        marked = F.concat(F.lit("$1"), quoted[0], F.lit("$2"), quoted[1])
+        protected = F.regexp_replace(text, _UP_TO_NUMBER, marked)
+        text = F.when(text.rlike(_INEXACT_NUMBER), protected).otherwise(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
     parsed = F.from_json(sealed, f"array<map<string,{value_type}>>", _STANDARD_JSON)
 
+    def unmark(_: Column, value: Column) -> Column:
+        bare = reduce(F.replace, (*quoted, opening, closing), value)
+        return F.when(value.contains("<"), bare).otherwise(value)
+
     def unseal(items: Column) -> Column:
-        return F.when(F.get(items, 1)["seal"].try_cast("string") == seal, F.get(items, 0))
+        members = F.when(F.get(items, 1)["seal"].try_cast("string") == seal, F.get(items, 0))
+        return F.transform_values(members, unmark) if value_type == "string" else members
 
     return F.transform(F.array(parsed), unseal)[0]
 

@@ -167,3 +167,21 @@ def test_json_object_takes_whole_objects_only(spark, record, trailer):
     damaged = [body + trailer, *(body[:length] for length in range(len(body)))]
     parsed = evaluate(spark, parsing.json_object("body"), "body string", [body, *damaged])
     assert parsed == [record, *[None] * len(damaged)]
+
+
+def test_json_numbers_keep_their_digits(spark):
+    cases = {
+        '{"a": 48123456789.0, "b":555.0100 , "c":1e400}': {
+            "a": "48123456789.0",
+            "b": "555.0100",
+            "c": "1e400",
+        },
+        '{"a": [1.50, {"b": -0, "c": "2.50"}], "d": 7}': {
+            "a": '[1.50,{"b":-0,"c":"2.50"}]', "d": "7"
+        },
+        r'{"a": "x: 1.0, <\" 2.0}", "b": 1E+2}': {"a": 'x: 1.0, <" 2.0}', "b": "1E+2"},
+        '{"a": 1.0, "b": 01}': None,
+        '{"a": 1.0, 2: 3}': None,
+        '{"a": 1.}': None,
+    }
+    assert_cases(spark, parsing.json_object("body"), "body string", cases)

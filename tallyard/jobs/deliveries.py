@@ -1,23 +1,28 @@
 """Loading raw CSV deliveries of payments, and merging them into the stored table."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.merge import latest_per_key, with_outcome, without_copies
+from tallyard.operators.merge import latest_per_key, without_copies
 from tallyard.plans.deliveries import check_payment_lines
 from tallyard.sources.datasets import TRANSACTION_LINES, TRANSACTIONS
-from tallyard.sources.deliveries import read_lines
+from tallyard.sources.deliveries import read_deliveries, read_lines
 from tallyard.sources.files import read_export, write_outputs
-from tallyard.sources.stored import KeyedTable
+from tallyard.sources.stored import AppendTable, KeyedTable
 from tallyard.workspace import checkpointed, scratch_path
 
+# Stored with each delivered record: its line, and the run that wrote it with what outcome.
+_ORIGIN = "struct<version: struct<delivery: bigint, line_id: bigint>, run: string, outcome: string>"
+
 
-def _good_and_bad(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+def _good_and_bad(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse the lines once into typed payments and bad lines, of which the text is kept."""
     is_good = F.col("verdict") == "good"
-    checked = check_payment_lines(read_lines(spark, source))
+    checked = check_payment_lines(lines)
     checked = checkpointed(checked.withColumn("line", F.when(~is_good, F.col("line"))))
-    good = checked.where(is_good).select("line_id", "record.*")
+    good = checked.where(is_good).select(*lines.drop("file_name", "line").columns, "record.*")
     bad = checked.where(~is_good & (F.col("verdict") != "header")).drop("record")
     return good, bad
 
@@ -28,29 +33,48 @@ def load_deliveries(spark: SparkSession, source: str, output: str) -> dict[str,
     Writes the typed ``payments`` and a ``quarantine`` of bad lines with their file name, text and
     verdict. Header lines go to neither.
     """
-    good, bad = _good_and_bad(spark, source)
+    good, bad = _good_and_bad(read_lines(spark, source))
     return write_outputs(output, {"payments": good, "quarantine": bad})
 
 
+def quarantined_lines(spark: SparkSession, store: str) -> KeyedTable:
+    """The bad lines that ``apply_deliveries`` has set aside, each once."""
+    return KeyedTable(spark, f"{store}/quarantine", ["delivery", "file_name", "line_id"])
+
+
 def apply_deliveries(
     spark: SparkSession, source: str, store: str, initial: str | None = None
 ) -> DataFrame:
     """Merge delivered new and corrected payments into ``store/payments``; the last line wins.
 
     A new store starts from the ``initial`` export, if given. Bad lines go to ``store/quarantine``.
-    Only the delivered rows are written, in one atomic step, so running the job again, after a stop
-    or not, gives the same table. Returns the table with each row's ``outcome``.
+    Each record keeps the delivery and line that it came from, and only a later line replaces it. So
+    applying any delivery again, at once or after others, changes nothing. Returns the table with
+    what this run did to each row as its ``outcome``.
     """
     table = KeyedTable(spark, f"{store}/payments", ["txn_id"])
     if initial is not None and not table.exists():
-        table.replace(without_copies(read_export(spark, initial, TRANSACTIONS), "txn_id"))
-
-    good, bad = _good_and_bad(spark, source)
-    KeyedTable(spark, f"{store}/quarantine", ["file_name", "line_id"]).upsert(bad)
-    changes = latest_per_key(good, ["txn_id"], ["line_id"]).drop("line_id")
-    before = table.read_or_empty(changes)
-    table.upsert(changes)
-    return with_outcome(table.read(), before, good, "txn_id")
+        export = read_export(spark, initial, TRANSACTIONS, single_pass=True)
+        table.replace(
+            without_copies(export, "txn_id").withColumn("origin", F.lit(None).cast(_ORIGIN))
+        )
+
+    lines = read_deliveries(spark, source, AppendTable(spark, f"{store}/deliveries"))
+    good, bad = _good_and_bad(lines)
+    quarantined_lines(spark, store).upsert(bad)
+
+    run, version = uuid.uuid4().hex, F.struct("delivery", "line_id")
+    changes = latest_per_key(good, ["txn_id"], ["delivery", "line_id"])
+    stored = table.read_or_empty(changes.withColumn("origin", F.lit(None).cast(_ORIGIN)))
+    held = stored.select("txn_id", "origin.version", F.lit("updated").alias("outcome"))
+    origin = F.struct(version, F.lit(run), F.coalesce("outcome", F.lit("inserted"))).cast(_ORIGIN)
+    table.upsert(
+        changes.join(held, "txn_id", "left")
+        .where(F.isnull("version") | (version > F.col("version")))
+        .select(*TRANSACTIONS.schema.names, origin.alias("origin"))
+    )
+    outcome = F.when(F.col("origin.run") == run, F.col("origin.outcome")).otherwise("kept")
+    return table.read().select(*TRANSACTIONS.schema.names, outcome.alias("outcome"))
 
 
 def transaction_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def check_known_numbers(spark: SparkSession) -> None:
 def validate_identities(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
     """Check every record's national ID and card number, and write the ``flagged`` records."""
     check_known_numbers(spark)
-    identities = null_empty_text(read_export(spark, source, IDENTITIES))
+    identities = null_empty_text(read_export(spark, source, IDENTITIES, single_pass=True))
     return write_outputs(output, {"flagged": with_validity(identities)})
 
 

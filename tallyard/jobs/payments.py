@@ -16,7 +16,14 @@ from tallyard.plans.payments import (
     young_payment_profile,
 )
 from tallyard.sources.datasets import TRANSACTIONS
-from tallyard.sources.files import literal_table, read_csv, read_export, write_csv, write_outputs
+from tallyard.sources.files import (
+    is_parquet,
+    literal_table,
+    read_csv,
+    read_export,
+    write_csv,
+    write_outputs,
+)
 from tallyard.workspace import scratch_path
 
 
@@ -86,7 +93,8 @@ def review_years(spark: SparkSession, source: str, output: str) -> dict[str, Dat
 
 def export_payments(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Export payments as gzip CSV with a header, and return what those files hold."""
-    write_csv(spread(read_export(spark, source, TRANSACTIONS)), output)
+    payments = read_export(spark, source, TRANSACTIONS, single_pass=True)
+    write_csv(spread(payments) if is_parquet(source) else payments, output)
     return read_csv(spark, output, TRANSACTIONS.schema)
 
 

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.parsing import parse_as
 from tallyard.operators.aggregates import length_stats
-from tallyard.operators.merge import with_outcome
 from tallyard.operators.temporal import month_histogram
 from tallyard.plans.people import by_name_length
 from tallyard.sources.datasets import BIRTHS_BY_CITY, PEOPLE, PERSON_FILES
-from tallyard.sources.files import is_parquet, read_export, write_outputs
+from tallyard.sources.files import read_export, write_outputs
 from tallyard.sources.folders import (
     partition_values,
     read_partitioned,
@@ -17,7 +16,6 @@ from tallyard.sources.folders import (
     write_partitioned,
 )
 from tallyard.sources.person_files import (
-    empty_person_files,
     parse_people,
     read_people_json,
     read_person_files,
@@ -69,9 +67,7 @@ def load_person_files(
     spark: SparkSession, source: str, output: str, json_lines: bool = False
 ) -> dict[str, DataFrame]:
     """Load JSON person files: typed ``people``, and a ``quarantine`` of unreadable files' text."""
-    bodies = read_person_files(spark, source, json_lines)
-    if not (json_lines or is_parquet(source)):
-        bodies = bodies.union(empty_person_files(spark, source))
+    bodies = read_person_files(spark, source, json_lines, with_empty=True)
     typed = {
         "birth_date": parse_as("birth_date", "date"),
         "body": F.when(~F.col("readable"), F.col("body")),
@@ -88,7 +84,8 @@ def export_people(
     spark: SparkSession, source: str, output: str, records_per_file: int = 10_000
 ) -> DataFrame:
     """Export people as JSON files of bounded size, and return what those files hold."""
-    write_people_json(read_export(spark, source, PEOPLE), output, records_per_file)
+    people = read_export(spark, source, PEOPLE, single_pass=True)
+    write_people_json(people, output, records_per_file)
     return read_people_json(spark, output)
 
 
@@ -96,22 +93,24 @@ def store_people(
     spark: SparkSession, source: str, folders: str, replace: bool = False
 ) -> DataFrame:
     """Store people as CSV folders by city, and return what those folders hold."""
-    write_partitioned(read_export(spark, source, PEOPLE), folders, "city", replace)
+    people = read_export(spark, source, PEOPLE, single_pass=True)
+    write_partitioned(people, folders, "city", replace)
     return read_partitioned(spark, folders, PEOPLE.schema, "city")
 
 
-def apply_person_files(spark: SparkSession, source: str, folders: str) -> DataFrame:
-    """Merge JSON person files into the folders that ``store_people`` made, moving those who moved.
+def apply_person_files(
+    spark: SparkSession, source: str, folders: str, json_lines: bool = False
+) -> DataFrame:
+    """Merge JSON person files into folders by city, moving those who moved.
 
-    A readable file replaces the whole record. All affected folders switch in one atomic step, so
-    running the job again, after a stop or not, gives the same table. Returns the table with each
-    row's ``outcome``.
+    The folders are new, or those that ``store_people`` made. A readable file replaces the whole
+    record. Running the job again, after a stop or not, gives the same table. Returns the table with
+    each row's ``outcome``.
     """
-    changes = checkpointed(readable_people(read_person_files(spark, source)))
-    before = read_partitioned(spark, folders, PEOPLE.schema, "city")
-    upsert_partitioned(changes, folders, "city", "person_id")
-    after = read_partitioned(spark, folders, PEOPLE.schema, "city")
-    return with_outcome(after, before, changes, "person_id")
+    changes = checkpointed(readable_people(read_person_files(spark, source, json_lines)))
+    outcomes = upsert_partitioned(changes, folders, "city", "person_id")
+    stored = read_partitioned(spark, folders, PEOPLE.schema, "city")
+    return stored.join(outcomes, "person_id", "left").fillna("kept", "outcome")
 
 
 def invent_people(

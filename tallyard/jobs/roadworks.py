@@ -15,6 +15,8 @@ from tallyard.sources.datasets import CITIES, ROADWORKS
 from tallyard.sources.files import read_export, write_outputs
 from tallyard.workspace import scratch_path
 
+COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
+
 
 def match_named_cities(
     spark: SparkSession, works: str, cities: str, output: str, year: int = REVIEW_YEAR
@@ -23,7 +25,8 @@ def match_named_cities(
 
     Writes ``matched_works``: a row for each namesake, and none for a work without a match.
     """
-    measured = with_km_and_days(works_of_year(read_export(spark, works, ROADWORKS), year))
+    export = read_export(spark, works, ROADWORKS, single_pass=True)
+    measured = with_km_and_days(works_of_year(export, year))
     matched = enrich(measured, read_export(spark, cities, CITIES), PLACE_TO_CITY).select(
         "work_id",
         "city_id",
@@ -31,6 +34,7 @@ def match_named_cities(
         "city",
         "start_time",
         "end_time",
+        *COORDINATES,
         "distance_km",
         "period_days",
         F.col("lat").alias("city_lat"),
@@ -47,7 +51,8 @@ def match_nearest_cities(
     Writes ``placed_works``: every work with its kilometres, days, nearest city and the distance.
     """
     city_list = read_export(spark, cities, CITIES)
-    placed = with_nearest_city(works_of_year(read_export(spark, works, ROADWORKS), year), city_list)
+    export = read_export(spark, works, ROADWORKS, single_pass=True)
+    placed = with_nearest_city(works_of_year(export, year), city_list)
     named = (
         with_km_and_days(placed)
         .drop("city")
@@ -68,7 +73,8 @@ def match_nearest_cities(
 def roadwork_city_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ``match_named_cities`` on the tables and return the matched works."""
     inputs = ROADWORKS.path(data_dir), CITIES.path(data_dir)
-    return match_named_cities(spark, *inputs, scratch_path(spark, "named-cities"))["matched_works"]
+    written = match_named_cities(spark, *inputs, scratch_path(spark, "named-cities"))
+    return written["matched_works"].drop(*COORDINATES)
 
 
 def roadwork_nearest_city_job(spark: SparkSession, data_dir: str) -> DataFrame:

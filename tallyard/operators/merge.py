@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import ColumnOrName
-from tallyard.operators.skew import Lookup
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -22,19 +21,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
 def without_copies(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key``, where rows with the same key are copies. Cheaper than ``distinct``."""
     return latest_per_key(df, [key], [key])
-
-
-def with_outcome(after: DataFrame, before: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Mark each row of a table ``after`` an upsert as 'inserted', 'updated' or 'kept'.
-
-    ``key`` is unique in both versions of the table. For a delivery of modest size, neither version
-    is shuffled.
-    """
-    changed = Lookup(changes.select(key, F.lit("inserted").alias("outcome")).distinct(), [key])
-    known = changed.attach(before.select(key)).select(key, F.lit("updated").alias("_known"))
-    # ``known`` is a part of the changes, so it fits a broadcast if they do.
-    return (
-        changed.attach(after, "left")
-        .join(F.broadcast(known) if changed.fits_broadcast else known, key, "left")
-        .select(*after.columns, F.coalesce("_known", "outcome", F.lit("kept")).alias("outcome"))
-    )

@@ -30,6 +30,11 @@ class Dataset:
         """Where the table lies in a folder of Parquet tables."""
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
+    def export_header(self) -> list[str]:
+        """The header that CSV exports usually have."""
+        spelled = {column: header for header, column in self.headers.items()}
+        return [spelled.get(name, name) for name in self.schema.names]
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a folder of Parquet tables."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))

@@ -12,9 +12,11 @@ from tallyard.functions.columns import empty_to_null
 from tallyard.functions.parsing import csv_fields, parse_as
 from tallyard.operators.columns import computed_once
 from tallyard.operators.ordering import with_position
-from tallyard.operators.skew import spread
+from tallyard.operators.skew import Lookup, spread
 from tallyard.sources.datasets import TRANSACTION_LINES
 from tallyard.sources.files import is_parquet
+from tallyard.sources.stored import AppendTable
+from tallyard.workspace import checkpointed
 
 # The verdicts on a line, in the order in which they are tried.
 VERDICTS = ("header", "bad_shape", "missing_id", "bad_value", "good")
@@ -29,15 +31,49 @@ INFERRED_TYPES = {
     "boolean": "boolean",
 }
 
+# Numbers in file names are padded to this many digits, so that they sort by value.
+_NAME_DIGITS = 20
+
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read plain or gzip text files as ``(line_id, file_name, line)``.
 
-    Lines are numbered by file path and then by place in the file, so name deliveries in the order
-    of their arrival. A location that ends in ``.parquet`` holds lines already in this form.
+    Lines are numbered by file path, with day9 before day10, and then by place in the file. A
+    location that ends in ``.parquet`` holds lines already in this form.
     """
     if is_parquet(location):
         return spread(spark.read.schema(TRANSACTION_LINES.schema).parquet(location))
+    return _numbered_lines(spark, location).select(*TRANSACTION_LINES.schema.names)
+
+
+def read_deliveries(spark: SparkSession, location: str, ledger: AppendTable) -> DataFrame:
+    """Like ``read_lines``, but ``(delivery, line_id)`` orders the lines alike in every run.
+
+    A file is known by its name and content. The first time it is seen, the ``ledger`` gives it the
+    next ``delivery`` number, and ``line_id`` counts within the file. Lines from a Parquet table
+    bring their own lasting ids, and all belong to delivery 0.
+    """
+    if is_parquet(location):
+        return read_lines(spark, location).select(F.lit(0).cast("bigint").alias("delivery"), "*")
+    lines, identity = _numbered_lines(spark, location), ["file_name", "digest"]
+    starts = lines.groupBy("file_path").agg(F.min("line_id").alias("first_line"))
+    lines = Lookup(starts, ["file_path"]).attach(lines)
+    lines = lines.withColumn("line_id", F.col("line_id") - F.col("first_line") + 1)
+    digest = F.bit_xor(F.xxhash64("line_id", "line")).alias("digest")
+    files = checkpointed(lines.groupBy("file_path", "file_name", "first_line").agg(digest))
+
+    known = ledger.read_or_empty(files.select(*identity, F.col("first_line").alias("delivery")))
+    unseen = files.join(known, identity, "left_anti").groupBy(*identity)
+    unseen = with_position(unseen.agg(F.min("first_line").alias("first_line")), ["first_line"])
+    if not unseen.isEmpty():
+        number = F.col("list_position") + known.count()
+        ledger.append(unseen.select(*identity, number.alias("delivery")))
+    numbers = files.join(ledger.read(), identity).select("file_path", "delivery")
+    delivered = Lookup(numbers, ["file_path"]).attach(lines)
+    return delivered.select("delivery", *TRANSACTION_LINES.schema.names)
+
+
+def _numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     lines = spark.read.text(location).select(
         "_metadata.file_path",
         "_metadata.file_block_start",
@@ -45,8 +81,10 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("value").alias("line"),
     )
-    numbered = with_position(lines, ["file_path", "file_block_start", "read_order"], "line_id")
-    return numbered.select(*TRANSACTION_LINES.schema.names)
+    padded = F.regexp_replace("file_path", "[0-9]+", "0" * _NAME_DIGITS + "$0")
+    natural = F.regexp_replace(padded, f"0*([0-9]{{{_NAME_DIGITS}}})", "$1")
+    order = [natural, "file_path", "file_block_start", "read_order"]
+    return with_position(lines, order, "line_id")
 
 
 def check_lines(lines: DataFrame, schema: StructType, key: str, header_start: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reading and writing CSV, JSON and Parquet at any location that Hadoop can reach."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,10 +8,12 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyard.operators.skew import spread
 from tallyard.sources.datasets import Dataset
+from tallyard.sources.tree import FileTree
 from tallyard.workspace import staged
 
 # RFC 4180, with outer spaces kept. Spark's defaults escape with a backslash and trim on writing.
@@ -42,15 +45,15 @@ def read_csv(
     break: Spark can then split a large uncompressed file among tasks.
     """
     if schema is None:
-        inferred = _csv_reader(spark, multi_line).csv(uri, inferSchema=True).schema
+        inferred = _strict(spark.read, multi_line).csv(uri, inferSchema=True).schema
         schema = StructType(
             [StructField(f.name, StringType()) if f.name in string_cols else f for f in inferred]
         )
-    return _csv_reader(spark, multi_line).csv(uri, schema)
+    return _strict(spark.read, multi_line).csv(uri, schema)
 
 
-def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
-    return spark.read.options(header=True, multiLine=multi_line, mode="FAILFAST", **CSV_DIALECT)
+def _strict(reader: DataFrameReader | DataStreamReader, multi_line: bool):
+    return reader.options(header=True, multiLine=multi_line, mode="FAILFAST", **CSV_DIALECT)
 
 
 def write_csv(df: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -75,49 +78,78 @@ def is_parquet(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def read_export(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
+def read_export(
+    spark: SparkSession, location: str, dataset: Dataset, single_pass: bool = False
+) -> DataFrame:
     """Read a dataset under its schema: from Parquet if ``location`` ends so, else from CSV.
 
     CSV columns are found by header, in any order and case, and others are ignored. An export that
-    lacks the leading record number gets one. The text is parsed once into scratch Parquet, since
-    jobs scan their input more than once and gzip can be neither split nor pruned.
+    lacks the leading record number gets one. Unless the job makes a ``single_pass``, the text is
+    parsed once into scratch Parquet, since gzip can be neither split nor pruned.
     """
     if is_parquet(location):
         return spark.read.schema(dataset.schema).parquet(location)
+    text = bind_csv(spark.read, location, csv_header(spark, location), dataset)
+    typed = with_types(spread(text), dataset)
+    return typed if single_pass else staged(typed)
+
 
+def csv_header(spark: SparkSession, location: str) -> list[str]:
+    """The column names in one of the CSV files at ``location``, or none if it has no rows."""
+    if spark.read.text(location).isEmpty():
+        return []
     first_row = spark.read.options(multiLine=True, **CSV_DIALECT).csv(location).first()
-    headers = [header or "" for header in first_row or ()]
+    return [header or "" for header in first_row or ()]
+
+
+def bind_csv(
+    reader: DataFrameReader | DataStreamReader,
+    location: str,
+    headers: Sequence[str],
+    dataset: Dataset,
+) -> DataFrame:
+    """The dataset's columns as text, found by name. A file with other ``headers`` is refused."""
     as_text = StructType([StructField(header, StringType()) for header in headers])
-    export = _csv_reader(spark, multi_line=True).csv(location, as_text, enforceSchema=False)
+    export = _strict(reader, multi_line=True).csv(location, as_text, enforceSchema=False)
     aliases = {header.lower(): name for header, name in dataset.headers.items()}
     found = {aliases.get(h.lower(), h.lower()): F.col(f"`{h}`") for h in headers}
-    if dataset.schema[0].dataType == LongType():
+    if dataset.schema[0].dataType == LongType() and not export.isStreaming:
         found.setdefault(dataset.schema[0].name, F.monotonically_increasing_id())
     missing = [name for name in dataset.schema.names if name not in found]
     if missing:
         raise ValueError(f"{location} lacks these columns of {dataset.name}: {', '.join(missing)}")
-    text = spread(export.select(*(found[name].alias(name) for name in dataset.schema.names)))
-    return staged(
-        text.select(*(F.col(field.name).cast(field.dataType) for field in dataset.schema))
-    )
+    return export.select(*(found[name].alias(name) for name in dataset.schema.names))
+
+
+def with_types(text: DataFrame, dataset: Dataset) -> DataFrame:
+    """Convert columns of text to the dataset's types, failing on a value that does not fit."""
+    return text.select(*(F.col(field.name).cast(field.dataType) for field in dataset.schema))
 
 
 def write_outputs(folder: str, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Write each result as Parquet to ``folder/<name>``, side by side, and return what was written.
 
-    An output that already exists is refused: give every run a folder of its own.
+    An output that already exists is refused: give every run a folder of its own. None gets its name
+    before all are complete, so a run that fails can be repeated.
     """
     spark = next(iter(outputs.values())).sparkSession
+    tree, draft = FileTree(spark, folder), f"_draft-{uuid.uuid4().hex}-"
+    for name in filter(tree.exists, outputs):
+        raise FileExistsError(f"{tree.locate(name)} already exists")
 
-    def write(name: str) -> DataFrame:
-        outputs[name].write.parquet(f"{folder}/{name}")
-        return spark.read.schema(outputs[name].schema).parquet(f"{folder}/{name}")
+    def write(name: str) -> None:
+        outputs[name].write.parquet(tree.locate(draft + name))
 
     with ThreadPoolExecutor(len(outputs)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(spark)(write), name) for name in outputs
-        }
-    return {name: written.result() for name, written in writes.items()}
+        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in outputs]
+    for written in writes:
+        written.result()
+    for name in outputs:
+        tree.rename(draft + name, name)
+    return {
+        name: spark.read.schema(df.schema).parquet(tree.locate(name))
+        for name, df in outputs.items()
+    }
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -1,18 +1,22 @@
 """Tables kept as headerless CSV in one ``column=value`` folder per value of a text column.
 
-The folder holds the value, so the lines do not. A value that is not plain ASCII is escaped, since a
-JVM outside a UTF-8 locale cannot make such a folder. Only a value too long for any folder name
-gets a digest instead, and goes into a last field that is otherwise empty. As always with CSV,
-empty text reads back as null.
+The path holds the value, so the lines do not. A value that is not plain ASCII is escaped, since a
+JVM outside a UTF-8 locale cannot make such a folder. A value too long for one folder name gets a
+digest there, and is spelled out in the levels below it. As always with CSV, empty text reads back
+as null.
+
+A change is written in full to a hidden draft. One rename makes the draft ``_pending``, and its
+folders are then moved into place; after a stop, the next change finishes that first. Replaced
+folders go to ``_history``, so any reader of the root sees current rows only.
 """
 
+import json
+import uuid
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructType
 
 from tallyard.functions.columns import empty_to_null
@@ -20,148 +24,216 @@ from tallyard.functions.parsing import matches
 from tallyard.operators.ordering import with_position
 from tallyard.session import setting
 from tallyard.sources.files import CSV_DIALECT, literal_table
-from tallyard.sources.manifest import Manifests, Version
+from tallyard.sources.tree import FileTree
+from tallyard.workspace import staged
+
+# Folders are listed and moved one by one, so a change that touches more than this is refused.
+MAX_FOLDERS = 200_000
 
 # Quoting every field and fixing the line end keep carriage returns and byte order marks intact.
 _FOLDER_CSV = {**CSV_DIALECT, "quoteAll": "true", "lineSep": "\n", "multiLine": "true"}
 
-_OVERFLOW = "_overflow"
 # Starts every name that is not the value itself, and stands for the percent sign in escapes.
 _MARK = "~"
+_DIGEST_MARK = "~~~"
+_LEVEL_MARK = "-"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# Escaping can triple a name, and file systems allow 255 bytes.
-_LONGEST_NAME_BYTES = 72
+_NAME_BYTES = 255
+_PENDING, _HISTORY = "_pending", "_history"
 
 
 def write_partitioned(df: DataFrame, path: str, by: str, replace: bool = False) -> None:
-    """Store ``df`` with one folder per value of ``by``.
-
-    An existing ``path`` is refused unless ``replace`` is set. Replacing is atomic: readers switch
-    to the new folders once they are complete, and the old files are left alone.
-    """
-    manifests = Manifests(df.sparkSession, path)
-    if manifests.exists() and not replace:
+    """Store ``df`` with one folder per value of ``by``. A table at ``path`` needs ``replace``."""
+    tree = _settled(df.sparkSession, path)
+    present = tree.names()
+    if (present or tree.exists(_HISTORY)) and not replace:
         raise FileExistsError(f"{path} already exists; pass replace=True to replace its table")
-    parent = manifests.latest()
-    manifests.publish(parent, df.schema, _write_folders(df, by, manifests, parent))
-
+    _change(tree, df, by, retired=[name for name in present if name.startswith(f"{by}=")])
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType, by: str) -> DataFrame:
-    """Read the table back under ``schema``, taking ``by`` from the folder names.
 
-    This also reads a bare tree of ``column=value`` folders, such as a stream's file sink writes.
-    """
-    manifests = Manifests(spark, path)
-    version = manifests.latest()
-    return _read_folders(spark, manifests, version.folders if version else [""], schema, by)
+def append_partitioned(df: DataFrame, path: str, by: str, batch_id: int) -> None:
+    """Add a stream batch's rows to their folders, unless that batch has been added before."""
+    tree, label = _settled(df.sparkSession, path), f"batch-{batch_id}"
+    if not tree.exists(f"{_HISTORY}/{label}"):
+        _change(tree, df, by, label=label)
 
 
-def partition_values(
-    spark: SparkSession, path: str, schema: StructType, by: str, value: str, col: str
-) -> DataFrame:
-    """List ``col`` in order, null last, where ``by`` is ``value``, reading only those files."""
-    (name,) = literal_table(spark, [(value,)], "value string").select(_folder_name("value")).first()
-    manifests = Manifests(spark, path)
-    version = manifests.latest()
-    everywhere = version.folders if version else manifests.subfolders(".")
-    folders = [folder for folder in everywhere if _name_of(folder) == name]
-    chosen = _read_folders(spark, manifests, folders, schema, by).select(col)
-    return with_position(chosen, [F.asc_nulls_last(col)]).select("list_position", col)
-
-
-def upsert_partitioned(changes: DataFrame, path: str, by: str, key: str) -> None:
+def upsert_partitioned(changes: DataFrame, path: str, by: str, key: str) -> DataFrame:
     """Insert or replace rows by their unique ``key``, moving those whose ``by`` has changed.
 
-    Only the folders that lose or gain a row are rewritten, and all of them switch at once, so no
-    reader finds a row in two folders or in none.
+    ``changes`` has the table's columns. Only folders that lose or gain a row are rewritten, and a
+    missing table counts as empty. Returns each change's key and ``outcome``: inserted or updated.
     """
     spark = changes.sparkSession
-    manifests = Manifests(spark, path)
-    parent = manifests.latest()
-    if parent is None:
-        raise FileNotFoundError(f"nothing is stored at {path} yet")
-    changes = changes.select(*parent.schema.names)
-    changed_keys = changes.select(key)
-    uses = changed_keys.groupBy(key).count()
+    tree = _settled(spark, path)
+    uses = changes.groupBy(key).count()
     ambiguous = uses.where(F.isnull(key) | (F.col("count") > 1)).first()
     if ambiguous:
         raise ValueError(f"each change needs a {key} of its own, unlike {ambiguous}")
 
-    stored = _read_folders(spark, manifests, parent.folders, parent.schema, by)
-    places = stored.join(changed_keys, key, "left_semi").select(by).union(changes.select(by))
-    # One row per folder, which is as much as any listing of the table returns.
-    names = places.select(F.coalesce(_folder_name(by), F.lit(_NULL_FOLDER))).distinct().collect()
-    touched = {name for (name,) in names}
-    stale = [folder for folder in parent.folders if _name_of(folder) in touched]
-    intact = [folder for folder in parent.folders if _name_of(folder) not in touched]
-
-    staying = _read_folders(spark, manifests, stale, parent.schema, by).join(
-        changed_keys, key, "left_anti"
-    )
-    rewritten = _write_folders(changes.unionByName(staying), by, manifests, parent)
-    manifests.publish(parent, parent.schema, intact + rewritten)
-
+    present = tree.names()
+    stored = _scan(spark, tree, [""] if present else [], changes.schema, by)
+    former = stored.select(key, F.coalesce(by, F.lit(_NULL_FOLDER)).alias("_former"))
+    moves = staged(changes.select(key, _folder_name(by).alias("_new")).join(former, key, "left"))
+    touched = {name for (name,) in _few(moves.select(F.explode(F.array("_former", "_new"))))}
+    stale = [folder for folder in present if _name_of(folder) in touched]
 
-def stream_partitioned(stream: DataFrame, by: str) -> DataStreamWriter:
-    """A file sink that appends a stream to one folder per value of ``by``."""
-    return _folder_rows(stream, by).writeStream.format("csv").partitionBy(by).options(**_FOLDER_CSV)
+    staying = _read(spark, tree, stale, changes.schema, by).join(moves, key, "left_anti")
+    _change(tree, changes.unionByName(staying), by, retired=stale, new_values=changes)
+    outcome = F.when(F.isnull("_former"), "inserted").otherwise("updated")
+    return moves.select(key, outcome.alias("outcome"))
 
 
-def all_cores_writing(spark: SparkSession) -> AbstractContextManager:
-    """Keep Spark from merging a small write into one task: even tiny folders take time to make."""
-    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, by: str) -> DataFrame:
+    """Read the table back under ``schema``, taking ``by`` from the paths."""
+    return _read(spark, _readable(spark, path), [""], schema, by)
 
 
-def _folder_rows(df: DataFrame, by: str) -> DataFrame:
-    """Name each row's folder. Rebalancing keeps a folder's files few, yet splits a huge folder."""
-    named = df.withColumns({_OVERFLOW: F.when(_too_long(by), F.col(by)), by: _folder_name(by)})
-    return named.hint("rebalance", by)
+def partition_values(
+    spark: SparkSession, path: str, schema: StructType, by: str, value: str, col: str
+) -> DataFrame:
+    """List ``col`` in order, null last, where ``by`` is ``value``, reading only those files."""
+    (name,) = literal_table(spark, [(value,)], f"`{by}` string").select(_folder_name(by)).first()
+    tree = _readable(spark, path)
+    folders = [folder for folder in tree.names() if _name_of(folder) == name]
+    chosen = _read(spark, tree, folders, schema, by).select(col)
+    return with_position(chosen, [F.asc_nulls_last(col)]).select("list_position", col)
 
 
-def _too_long(by: str) -> Column:
-    return F.octet_length(by) > _LONGEST_NAME_BYTES
+def _escaped(by: str) -> Column:
+    return F.replace(F.url_encode(by), F.lit("%"), F.lit(_MARK))
 
 
 def _folder_name(by: str) -> Column:
     value = empty_to_null(by)
-    escaped = F.replace(F.url_encode(value), F.lit("%"), F.lit(_MARK))
+    plain = matches(value, "[ -z]+") & (value != _NULL_FOLDER)
+    name = F.when(plain, value).otherwise(F.concat(F.lit(_MARK), _escaped(by)))
+    # Spark may write any other character as three.
+    on_disk = F.length(name) + 2 * F.regexp_count(name, F.lit("[^A-Za-z0-9 ~+._-]"))
     return (
-        F.when(_too_long(by), F.concat(F.lit(_MARK), F.sha2(value, 256)))
-        .when(matches(value, "[ -z]+") & (value != _NULL_FOLDER), value)
-        .otherwise(F.concat(F.lit(_MARK), escaped))
+        F.when(value.isNull(), _NULL_FOLDER)
+        .when(on_disk <= _NAME_BYTES - len(f"{by}=".encode()), name)
+        .otherwise(F.concat(F.lit(_DIGEST_MARK), F.sha2(value, 256)))
     )
 
 
 def _value_of(by: str) -> Column:
-    """Undo ``_folder_name``."""
+    """The value that a file's path stands for."""
     name = F.col(by)
-    escaped = F.replace(F.substr(name, F.lit(2)), F.lit(_MARK), F.lit("%"))
-    return F.coalesce(_OVERFLOW, F.when(name.startswith(_MARK), F.try_url_decode(escaped)), name)
+    levels = F.regexp_extract("_metadata.file_path", f"((?:/{_LEVEL_MARK}[^/]*)+)/[^/]*$", 1)
+    escaped = F.when(
+        name.startswith(_DIGEST_MARK), F.replace(levels, F.lit(f"/{_LEVEL_MARK}"))
+    ).when(
+        name.startswith(_MARK), F.substr(name, F.lit(2))
+    )
+    return F.coalesce(F.try_url_decode(F.replace(escaped, F.lit(_MARK), F.lit("%"))), name)
 
 
 def _name_of(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
-
-
-def _write_folders(
-    df: DataFrame, by: str, manifests: Manifests, parent: Version | None
-) -> list[str]:
-    folder = manifests.new_folder(parent)
-    with all_cores_writing(df.sparkSession):
-        writer = _folder_rows(df, by).write.partitionBy(by).options(**_FOLDER_CSV)
-        writer.csv(manifests.locate(folder))
-    return manifests.subfolders(folder)
-
-
-def _read_folders(
-    spark: SparkSession, manifests: Manifests, folders: Sequence[str], schema: StructType, by: str
+    return unquote(folder.partition("=")[2])
+
+
+def _few(per_folder: DataFrame) -> list:
+    rows = per_folder.distinct().take(MAX_FOLDERS + 1)
+    if len(rows) > MAX_FOLDERS:
+        raise ValueError(f"a change may touch at most {MAX_FOLDERS} folders")
+    return rows
+
+
+def _change(
+    tree: FileTree,
+    rows: DataFrame,
+    by: str,
+    retired: Sequence[str] = (),
+    label: str | None = None,
+    new_values: DataFrame | None = None,
+) -> None:
+    """Put ``rows`` in place of the ``retired`` folders. ``new_values`` has any values they lack."""
+    spark, draft = rows.sparkSession, f"_draft-{uuid.uuid4().hex}"
+    # Rebalancing keeps a folder's files few, yet splits a huge folder. Even tiny folders take time
+    # to make, so a small write must not be merged into one task.
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+        named = rows.withColumn(by, _folder_name(by)).hint("rebalance", by)
+        named.write.partitionBy(by).options(**_FOLDER_CSV).csv(tree.locate(f"{draft}/new"))
+    written = tree.names(f"{draft}/new")
+    _spell_out(tree, draft, written, rows if new_values is None else new_values, by)
+    plan = {"label": label or draft.lstrip("_"), "retired": list(retired), "written": written}
+    tree.write_text(f"{draft}/plan.json", json.dumps(plan))
+    tree.make_folder(f"{draft}/old")
+    tree.rename(draft, _PENDING)
+    _finish(tree)
+
+
+def _spell_out(
+    tree: FileTree, draft: str, folders: Sequence[str], values: DataFrame, by: str
+) -> None:
+    """Move the files of each digest folder down a path that spells its value."""
+    long = [folder for folder in folders if _name_of(folder).startswith(_DIGEST_MARK)]
+    if not long:
+        return
+    levels = F.regexp_replace(_escaped(by), f"(.{{1,{_NAME_BYTES - 1}}})", f"/{_LEVEL_MARK}$1")
+    named = values.select(_folder_name(by).alias("name"), levels)
+    paths = dict(_few(named.where(F.col("name").startswith(_DIGEST_MARK))))
+    for folder in long:
+        path = paths.get(_name_of(folder), "")
+        if not path:
+            while (below := tree.names(folder + path)[0]).startswith(_LEVEL_MARK):
+                path += f"/{below}"
+        target = f"{draft}/new/{folder}{path}"
+        tree.rename(f"{draft}/new/{folder}", f"{draft}/files")
+        tree.make_folder(target.rpartition("/")[0])
+        tree.rename(f"{draft}/files", target)
+
+
+def _finish(tree: FileTree) -> None:
+    """Carry out the pending change. Every step can be repeated."""
+    plan = json.loads(tree.read_text(f"{_PENDING}/plan.json"))
+    for folder in plan["retired"]:
+        if not tree.exists(f"{_PENDING}/old/{folder}"):
+            tree.rename(folder, f"{_PENDING}/old/{folder}")
+    for folder in plan["written"]:
+        _move_in(tree, folder)
+    tree.make_folder(_HISTORY)
+    tree.rename(_PENDING, f"{_HISTORY}/{plan['label']}")
+
+
+def _move_in(tree: FileTree, path: str) -> None:
+    try:
+        tree.rename(f"{_PENDING}/new/{path}", path)
+    except FileExistsError:
+        for name in tree.names(f"{_PENDING}/new/{path}"):
+            _move_in(tree, f"{path}/{name}")
+
+
+def _settled(spark: SparkSession, path: str) -> FileTree:
+    tree = FileTree(spark, path)
+    if tree.exists(_PENDING):
+        _finish(tree)
+    return tree
+
+
+def _readable(spark: SparkSession, path: str) -> FileTree:
+    tree = FileTree(spark, path)
+    if tree.exists(_PENDING):
+        raise RuntimeError(f"{path} is halfway through a change; wait for its job or run it again")
+    return tree
+
+
+def _scan(
+    spark: SparkSession, tree: FileTree, folders: Sequence[str], schema: StructType, by: str
 ) -> DataFrame:
+    """The rows of ``folders``, with the folder's name in ``by``."""
     in_lines = StructType([field for field in schema if field.name != by])
-    reader = spark.read.schema(in_lines.add(_OVERFLOW, StringType()).add(by, StringType()))
+    reader = spark.read.schema(in_lines.add(by, StringType()))
     cores = spark.sparkContext.defaultParallelism
     # List the folders with a task per core, where Spark would start a task per folder.
     with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-        rows = reader.options(basePath=manifests.root, **_FOLDER_CSV).csv(
-            [manifests.locate(folder) for folder in folders]
-        )
+        base = {"basePath": tree.root} if folders else {}
+        return reader.options(**base, **_FOLDER_CSV).csv(list(map(tree.locate, folders)))
+
+
+def _read(
+    spark: SparkSession, tree: FileTree, folders: Sequence[str], schema: StructType, by: str
+) -> DataFrame:
+    rows = _scan(spark, tree, folders, schema, by)
     return rows.withColumn(by, _value_of(by)).select(*schema.names)

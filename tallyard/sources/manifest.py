@@ -8,11 +8,13 @@ one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tallyard.sources.tree import FileTree
+
 # The partition column that tells one write's folder from another's.
 WRITE_COLUMN = "written_as"
 
@@ -27,24 +29,18 @@ class Version:
     batch_id: int
 
 
-class Manifests:
+class Manifests(FileTree):
     """The published versions of the table at ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.root = root.rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._fs = self._path("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
     def latest(self) -> Version | None:
-        """The newest version, or None before the first."""
-        entries = self._fs.globStatus(self._path("_versions/[0-9]*.json"))
-        if not entries:
+        """The newest version, or None before the first. Versions are searched, not listed."""
+        beyond = 1
+        while self.exists(_manifest(beyond)):
+            beyond *= 2
+        count = bisect_left(range(beyond), True, key=lambda n: not self.exists(_manifest(n)))
+        if not count:
             return None
-        stream = self._fs.open(entries[-1].getPath())
-        try:
-            fields = json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        fields = json.loads(self.read_text(_manifest(count - 1)))
         return Version(**{**fields, "schema": StructType.fromJson(fields["schema"])})
 
     def new_folder(self, parent: Version | None) -> str:
@@ -63,35 +59,16 @@ class Manifests:
             batch_id = parent.batch_id if parent else -1
         number = _next_number(parent)
         fields = dict(number=number, schema=schema.jsonValue(), folders=folders, batch_id=batch_id)
-        draft = self._path(f"_versions/.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_versions/.{uuid.uuid4().hex}"
+        self.write_text(draft, json.dumps(fields))
         try:
-            stream.write(json.dumps(fields).encode())
-        finally:
-            stream.close()
-        name = f"_versions/{number:010d}.json"
-        if self.exists(name) or not self._fs.rename(draft, self._path(name)):
-            raise RuntimeError(f"another writer has published version {number} of {self.root}")
-
-    def exists(self, relative: str = "") -> bool:
-        """Whether the root, or a path below it, exists."""
-        return self._fs.exists(self._path(relative))
-
-    def subfolders(self, folder: str) -> list[str]:
-        """The folders directly inside ``folder``, named from the root."""
-        entries = self._fs.listStatus(self._path(folder))
-        return sorted(f"{folder}/{e.getPath().getName()}" for e in entries if e.isDirectory())
-
-    def size_of(self, folder: str) -> int:
-        """The bytes that a folder's files take up."""
-        return self._fs.getContentSummary(self._path(folder)).getLength()
-
-    def locate(self, relative: str) -> str:
-        """The full location of a path below the root."""
-        return f"{self.root}/{relative}"
-
-    def _path(self, relative: str):
-        return self._jvm.org.apache.hadoop.fs.Path(self.locate(relative))
+            self.rename(draft, _manifest(number))
+        except FileExistsError:
+            raise RuntimeError(f"another writer has changed {self.root}") from None
+
+
+def _manifest(number: int) -> str:
+    return f"_versions/{number:010d}.json"
 
 
 def _next_number(parent: Version | None) -> int:

@@ -7,8 +7,9 @@ from pyspark.sql.types import StructField, StructType
 from tallyard.functions.parsing import json_object, json_type
 from tallyard.operators.columns import computed_once
 from tallyard.operators.skew import spread
+from tallyard.session import shuffle_partitions
 from tallyard.sources.datasets import PEOPLE, PERSON_FILES
-from tallyard.sources.files import is_parquet, literal_table, read_json, write_json
+from tallyard.sources.files import is_parquet, read_json, write_json
 from tallyard.workspace import checkpointed
 
 # The JSON key, in Polish, under which each column is delivered.
@@ -21,35 +22,36 @@ JSON_KEYS = {
 }
 
 
-def read_person_files(spark: SparkSession, location: str, json_lines: bool = False) -> DataFrame:
+def read_person_files(
+    spark: SparkSession, location: str, json_lines: bool = False, with_empty: bool = False
+) -> DataFrame:
     """Read a folder of one-record files as ``(person_id, body)``; the id is in the file's name.
 
-    With ``json_lines`` every line is a record that holds its own ``person_id``, as in an export.
-    A location that ends in ``.parquet`` holds bodies already in this form.
+    Files of no length give a row only ``with_empty``, which is slower. With ``json_lines`` every
+    line is a record that holds its own ``person_id``, as in an export. A location that ends in
+    ``.parquet`` holds bodies already in this form.
     """
     if is_parquet(location):
         return spread(spark.read.schema(PERSON_FILES.schema).parquet(location))
     if json_lines:
-        person_id = F.get_json_object("value", "$.person_id").try_cast("bigint")
-        return spark.read.text(location).select(person_id, "value").toDF(*PERSON_FILES.schema.names)
-    return file_bodies(spark.read.text(location, wholetext=True))
+        return line_bodies(spark.read.text(location))
+    if with_empty:
+        # Every DataFrame reader skips files of no length. Hadoop's reader of whole files does not.
+        whole = spark.sparkContext.wholeTextFiles(location, shuffle_partitions(spark))
+        files = spark.createDataFrame(whole, "file_path string, value string")
+    else:
+        files = spark.read.text(location, wholetext=True).select("_metadata.file_path", "value")
+    return files.select(number_in_name(F.col("file_path")), F.col("value").alias("body"))
 
 
-def file_bodies(texts: DataFrame) -> DataFrame:
-    """Turn a table or stream of whole text files into ``(person_id, body)``."""
-    return texts.select(_number_in_name(F.col("_metadata.file_path")), F.col("value").alias("body"))
+def line_bodies(lines: DataFrame) -> DataFrame:
+    """Turn a table or stream of an export's lines into ``(person_id, body)``."""
+    person_id = F.get_json_object("value", "$.person_id").try_cast("bigint")
+    return lines.select(person_id, "value").toDF(*PERSON_FILES.schema.names)
 
 
-def empty_person_files(spark: SparkSession, location: str) -> DataFrame:
-    """``(person_id, body)`` for the files of no length, which Spark lists but reads no row from."""
-    files = spark.read.format("binaryFile").load(location)
-    listed = literal_table(spark, [(path,) for path in files.inputFiles()], "file_path string")
-    path = F.regexp_replace("file_path", ":/+", ":/").alias("file_path")
-    unread = listed.select(path).subtract(files.select("_metadata.file_path").select(path))
-    return unread.select(_number_in_name(F.col("file_path")), F.lit("").alias("body"))
-
-
-def _number_in_name(url: Column) -> Column:
+def number_in_name(url: Column) -> Column:
+    """The ``person_id`` of a one-record file: the last number in its name."""
     unescaped = F.regexp_replace(url, "%[0-9A-F]{2}", "_")
     last_number = F.regexp_extract(unescaped, r"([0-9]+)[^0-9/]*\z", 1)
     return last_number.try_cast("bigint").alias("person_id")

@@ -4,18 +4,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tallyard.sources.datasets import Dataset
-from tallyard.sources.files import CSV_DIALECT
+from tallyard.sources.files import bind_csv, csv_header, with_types
 from tallyard.sources.stored import KeyedTable
 
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": "true", "multiLine": "true", **CSV_DIALECT},
-}
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -42,9 +37,16 @@ class Feed:
         return spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
 
     def read(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
-        """The files' rows as a stream, under the dataset's schema. CSV follows its column order."""
-        options = _FORMAT_OPTIONS[self.file_format]
-        return self.reader(spark).load(self.location, self.file_format, dataset.schema, **options)
+        """The files' rows as a stream, under the dataset's schema.
+
+        CSV columns are found by header, as in a batch job. The header is that of the files present
+        at the start, or else the dataset's usual one, and a file with another one stops the stream.
+        """
+        reader = self.reader(spark)
+        if self.file_format != "csv":
+            return reader.load(self.location, self.file_format, dataset.schema, mode="FAILFAST")
+        headers = csv_header(spark, self.location) or dataset.export_header()
+        return with_types(bind_csv(reader, self.location, headers, dataset), dataset)
 
     def for_each_batch(
         self, stream: DataFrame, output: str, apply: Callable[[DataFrame, int], None]
@@ -72,6 +74,17 @@ class Feed:
         return writer.option("checkpointLocation", checkpoint).trigger(**pace).start()
 
 
+def files_of_batch(spark: SparkSession, output: str, batch_id: int) -> DataFrame:
+    """The ``path`` of every file in a batch of ``for_each_batch``, from the stream's checkpoint."""
+    checkpoint = f"{output}/checkpoint"
+    offsets = spark.read.json(f"{checkpoint}/offsets/{batch_id}", "logOffset bigint")
+    (entry,) = offsets.dropna().first()
+    log = f"{checkpoint}/sources/0/{{{entry},{entry}.compact}}"
+    files = spark.read.json(log, "path string, batchId bigint").where(F.col("batchId") == entry)
+    # A scan reports a path without a host with one slash, not three.
+    return files.select(F.replace("path", F.lit(":///"), F.lit(":/")).alias("path"))
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for all queries to end. If one fails, stop the others and raise its error."""
     running = list(queries)

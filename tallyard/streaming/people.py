@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.parsing import parse_as
 from tallyard.sources.datasets import BIRTHS_BY_CITY, PERSON_FILES
-from tallyard.sources.folders import all_cores_writing, read_partitioned, stream_partitioned
-from tallyard.sources.person_files import file_bodies, parse_people
-from tallyard.streaming.feed import Feed, await_all
-from tallyard.workspace import scratch_path
+from tallyard.sources.folders import append_partitioned, read_partitioned
+from tallyard.sources.person_files import line_bodies, number_in_name, parse_people
+from tallyard.sources.stored import AppendTable
+from tallyard.streaming.feed import Feed, files_of_batch
+from tallyard.workspace import checkpointed, scratch_path
 
 
 def read_people_by_city(spark: SparkSession, output: str) -> DataFrame:
@@ -17,29 +18,50 @@ def read_people_by_city(spark: SparkSession, output: str) -> DataFrame:
     return read_partitioned(spark, f"{output}/by_city", BIRTHS_BY_CITY, "city")
 
 
-def file_people_by_city(spark: SparkSession, feed: Feed, output: str) -> list[StreamingQuery]:
+def unreadable_files(spark: SparkSession, output: str) -> AppendTable:
+    """The files that ``file_people_by_city`` has set aside, as ``(person_id, body)``."""
+    return AppendTable(spark, f"{output}/quarantine")
+
+
+def file_people_by_city(
+    spark: SparkSession, feed: Feed, output: str, json_lines: bool = False
+) -> StreamingQuery:
     """Append each arriving person's birth date and name to their city's folder in ``by_city``.
 
-    The feed is one-record 'json' files, or 'parquet' that holds such files' text. Unreadable ones
-    are set aside in ``quarantine``, except files of no length, which a Spark stream never sees.
-    Spark's file sink makes both outputs exactly-once.
+    The feed is one-record 'json' files, with ``json_lines`` an export, or 'parquet' that holds such
+    files' text. Unreadable and empty ones are set aside in ``quarantine``. Both outputs take each
+    batch exactly once.
     """
-    if feed.file_format == "json":
-        files = file_bodies(feed.reader(spark).text(feed.location, wholetext=True))
+    whole_files = feed.file_format == "json" and not json_lines
+    if whole_files:
+        path = F.col("_metadata.file_path").alias("path")
+        texts = feed.reader(spark).text(feed.location, wholetext=True)
+        files = texts.select(number_in_name(path), F.col("value").alias("body"), path)
+    elif feed.file_format == "json":
+        files = line_bodies(feed.reader(spark).text(feed.location))
     else:
         files = feed.read(spark, PERSON_FILES)
-    parsed = parse_people(files)
-    people = parsed.where("readable").select(*BIRTHS_BY_CITY.names)
-    unreadable = parsed.where("NOT readable").select(*PERSON_FILES.schema.names)
-    with all_cores_writing(spark):
-        filing = feed.append_to(stream_partitioned(people, "city"), output, "by_city")
-    return [filing, feed.append_to(unreadable.writeStream.format("parquet"), output, "quarantine")]
+
+    def file_batch(batch: DataFrame, batch_id: int) -> None:
+        text_if_needed = F.when(~F.col("readable"), F.col("body"))
+        parsed = checkpointed(parse_people(batch).withColumn("body", text_if_needed))
+        people = parsed.where("readable").select(*BIRTHS_BY_CITY.names)
+        unreadable = parsed.where("NOT readable").select(*PERSON_FILES.schema.names)
+        if whole_files:
+            # Spark takes files of no length into a batch, but reads no row from them.
+            taken = files_of_batch(batch.sparkSession, output, batch_id)
+            empty = taken.join(parsed, "path", "left_anti")
+            unreadable = unreadable.union(empty.select(number_in_name(F.col("path")), F.lit("")))
+        append_partitioned(people, f"{output}/by_city", "city", batch_id)
+        unreadable_files(batch.sparkSession, output).append(unreadable, batch_id)
+
+    return feed.for_each_batch(files, output, file_batch)
 
 
 def stream_people_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ``file_people_by_city`` over the table of person files and summarise each folder."""
     output = scratch_path(spark, "people-by-city")
-    await_all(file_people_by_city(spark, Feed.of_table(PERSON_FILES, data_dir), output))
+    file_people_by_city(spark, Feed.of_table(PERSON_FILES, data_dir), output).awaitTermination()
     born = parse_as("birth_date", "date")
     return (
         read_people_by_city(spark, output)

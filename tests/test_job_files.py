@@ -19,6 +19,7 @@ from tallyard.jobs import (
     roadworks_sql,
 )
 from tallyard.plans.demographics_sql import CITIES_WITH_SHARES, CITIES_WITHOUT_SHARES
+from tallyard.plans.payments import under_21_profile
 from tallyard.plans.payments_sql import CARD_AMOUNT_TRENDS, FRAUD_TIME_SPAN, TOP_FRAUDS_BY_CATEGORY
 from tallyard.sources.datasets import (
     CITIES,
@@ -31,9 +32,16 @@ from tallyard.sources.datasets import (
     TRANSACTIONS,
 )
 from tallyard.sources.manifest import Manifests
-from tallyard.sources.stored import KeyedTable
+from tallyard.sources.tree import FileTree
 from tests.awkward import HEADER
-from tests.support import assert_matches_sql, assert_same_rows, read_rows, write_csv_export
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    read_rows,
+    write_csv_export,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -74,7 +82,8 @@ def stop_at_publish(monkeypatch, table_name):
 def test_payment_report_from_gzip(spark, awkward_dir, export, output):
     written = payments.report_payments(spark, export(TRANSACTIONS, ".csv.gz"), output)
     assert_matches_sql(written["time_spans"], FRAUD_TIME_SPAN, awkward_dir)
-    assert written["under_21_profile"].count() == 3
+    young = under_21_profile(spark, awkward_dir).collect()
+    assert_same_rows(written["under_21_profile"].collect(), young)
     # CSV cannot tell the empty category from the missing one.
     others = "report != 'amount_by_category'"
     sql = f"SELECT * FROM ({payments_sql.PAYMENT_REPORTS}) WHERE {others}"
@@ -114,9 +123,10 @@ def test_road_works_of_a_chosen_year_from_gzip(spark, awkward_dir, export, outpu
     inputs = export(ROADWORKS, ".csv.gz"), export(CITIES)
     named = roadworks.match_named_cities(spark, *inputs, output, year=2019)["matched_works"]
     placed = roadworks.match_nearest_cities(spark, *inputs, output)["placed_works"]
-    assert_matches_sql(
-        named, roadworks_sql.WORKS_WITH_NAMED_CITY.replace("2020", "2019"), awkward_dir
-    )
+    sql = roadworks_sql.WORKS_WITH_NAMED_CITY.replace("2020", "2019")
+    assert_matches_sql(named.drop(*roadworks.COORDINATES), sql, awkward_dir)
+    ends = ("work_id", *roadworks.COORDINATES)
+    assert named.select(*ends).subtract(ROADWORKS.read(spark, awkward_dir).select(*ends)).isEmpty()
     assert {"distance_km", "period_days"} < set(placed.columns)
     assert_matches_sql(
         placed.drop("distance_km", "period_days"),
@@ -158,7 +168,7 @@ def test_deliveries_apply_the_same_after_a_stop_and_twice(spark, awkward_dir, ou
         lines, initial = TRANSACTION_LINES.path(awkward_dir), TRANSACTIONS.path(awkward_dir)
         return deliveries.apply_deliveries(spark, lines, output, initial)
 
-    quarantine = KeyedTable(spark, f"{output}/quarantine", ["file_name", "line_id"])
+    quarantine = deliveries.quarantined_lines(spark, output)
     stop_at_publish(monkeypatch, "payments")
     with pytest.raises(OSError, match="stopped"):
         apply()
@@ -171,6 +181,27 @@ def test_deliveries_apply_the_same_after_a_stop_and_twice(spark, awkward_dir, ou
     assert set_aside and sorted(quarantine.read().collect()) == sorted(set_aside)
 
 
+def test_an_old_delivery_applied_again_undoes_no_correction(spark, tmp_path, output, as_if_large):
+    for line_id, amount in ((1, 5), (2, 9), (1, 5)):
+        line = {"line_id": line_id, "file_name": "a.csv", "line": f"1,,,{amount},,,,,,,,"}
+        write_rows(tmp_path / f"{line_id}.parquet", TRANSACTION_LINES, [line])
+        table = deliveries.apply_deliveries(spark, str(tmp_path / f"{line_id}.parquet"), output)
+    assert table.select("amt", "outcome").collect() == [(9.0, "kept")]
+    assert plan_of(table).count("Join") <= 1
+
+
+def test_adding_a_file_neither_reorders_deliveries_nor_repeats_bad_lines(spark, tmp_path, output):
+    def apply(source="*.csv", **files):
+        for name, amount in files.items():
+            (tmp_path / f"{name}.csv").write_text(f"1,,,{amount},,,,,,,,\ndamaged on purpose\n")
+        return deliveries.apply_deliveries(spark, str(tmp_path / source), output).first().amt
+
+    assert apply(day9=9, day10=10) == 10
+    assert apply(day1=1) == apply("day9.csv") == 1
+    bad = deliveries.quarantined_lines(spark, output).read().select("file_name", "line_id")
+    assert sorted(bad.collect()) == [("day1.csv", 2), ("day10.csv", 2), ("day9.csv", 2)]
+
+
 def test_birth_dates_and_statistics_from_json_files(spark, awkward_dir, json_folder, output):
     dates = people.list_birth_dates(spark, json_folder, f"{output}/folders", "South Pamela")
     written = people.summarise_people(spark, json_folder, output)
@@ -191,15 +222,26 @@ def test_every_json_file_is_loaded_or_quarantined(spark, awkward_dir, json_folde
     assert_matches_sql(written["quarantine"], set_aside, awkward_dir)
 
 
+@pytest.mark.parametrize("renames_before_the_stop", [0, 4])
 def test_person_files_apply_the_same_after_a_stop_and_twice(
-    spark, awkward_dir, json_folder, output, monkeypatch
+    spark, awkward_dir, json_folder, output, monkeypatch, renames_before_the_stop
 ):
     people.store_people(spark, PEOPLE.path(awkward_dir), output)
-    stop_at_publish(monkeypatch, "out")
-    with pytest.raises(OSError, match="stopped"):
-        people.apply_person_files(spark, json_folder, output)
+    rename, allowed = FileTree.rename, iter(range(renames_before_the_stop))
 
-    once, twice = (people.apply_person_files(spark, json_folder, output) for _ in range(2))
+    def rename_or_die(tree, source, target):
+        if "_pending" in source + target and next(allowed, None) is None:
+            raise OSError("stopped")
+        rename(tree, source, target)
 
-    assert_matches_sql(once, people_sql.MERGED_PEOPLE, awkward_dir)
-    assert_same_rows(twice.drop("outcome").collect(), once.drop("outcome").collect())
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(FileTree, "rename", rename_or_die)
+        people.apply_person_files(spark, json_folder, output)
+
+    # Once its change is pending, the stopped run counts as the one that inserted the new people.
+    skipped = ["outcome"] if renames_before_the_stop else []
+    for _ in range(2):
+        table = people.apply_person_files(spark, json_folder, output).drop(*skipped)
+        sql = f"SELECT {', '.join(table.columns)} FROM ({people_sql.MERGED_PEOPLE})"
+        assert_matches_sql(table, sql, awkward_dir)
+        skipped = ["outcome"]

@@ -1,5 +1,6 @@
 """The routes that large or skewed tables take, and the shapes of plans that matter at scale."""
 
+import re
 from collections import Counter
 from itertools import accumulate
 
@@ -7,11 +8,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tallyard.operators.ordering import BLOCK, in_blocks, running_total, with_position
+from tallyard.operators.ordering import BLOCK, GroupCuts, in_blocks, running_total, with_position
 from tallyard.operators.ranking import top_k_contenders, top_k_per_group
 from tallyard.operators.skew import BROADCAST_LIMIT_SETTING, Lookup, salted_join
+from tallyard.operators.temporal import count_open_intervals
 from tallyard.operators.trends import trend_counts
-from tallyard.plans import payments, roadworks
+from tallyard.plans import crosschecks, payments, roadworks
 from tallyard.session import setting
 from tallyard.sources.datasets import CITIES, ROADWORKS
 from tallyard.sources.folders import write_partitioned
@@ -40,6 +42,35 @@ def test_blocks_split_a_run_of_equal_rows(spark, as_if_large):
     assert max(sizes.values()) <= sizes.total() / 4
 
 
+@pytest.mark.parametrize("order", ["id", "same"])
+def test_cuts_split_a_hot_key_and_leave_small_ones_whole(spark, order):
+    rows = skewed(spark).withColumn("same", F.lit(1))
+    sizes = Counter(GroupCuts(rows, ["key"], [order]).apply(rows).select("key", BLOCK).collect())
+    assert max(sizes.values()) <= sizes.total() / 8
+    assert {block for key, block in sizes if key is not None} == {0}
+
+
+def test_open_intervals_carry_across_the_blocks_of_a_hot_key(spark, as_if_large):
+    events = spark.range(0, 5000, numPartitions=8).selectExpr("0 AS key", "id % 1000 AS at")
+    spans = [(0, start, start + length) for start, length in [(0, 999), (5, 0), (5, 0), (300, 450)]]
+    intervals = spark.createDataFrame(spans, "key int, start bigint, end bigint")
+    counted = count_open_intervals(events, intervals, ["key"], "at", "start", "end").collect()
+    assert len(counted) == 5000
+    assert all(n == sum(a <= at <= b for _, a, b in spans) for _, at, n in counted)
+
+
+@pytest.mark.parametrize(
+    "query", [payments.card_amount_trends, crosschecks.spending_during_roadworks]
+)
+def test_payments_go_from_the_scan_to_their_window_in_one_shuffle(spark, sample_dir, query):
+    plan = plan_of(query(spark, sample_dir))
+    up_to_scan = plan[
+        : re.search(r"FileScan parquet \[ts#|FileScan parquet \[txn_id#", plan).start()
+    ]
+    assert up_to_scan.rpartition("Window")[2].count("Exchange hashpartitioning") == 1
+    assert "rangepartitioning" not in plan
+
+
 def test_positions_have_no_gaps_across_blocks(spark, as_if_large):
     numbered = with_position(skewed(spark), [F.desc("key")]).orderBy("list_position").collect()
     assert [row.list_position for row in numbered] == list(range(1, 24_001))
@@ -96,8 +127,8 @@ def test_a_huge_folder_is_written_by_several_tasks_and_a_small_one_by_one(spark,
     town = F.when(F.col("id") % 1000 == 0, "Small").otherwise("Huge")
     with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k"):
         write_partitioned(skewed(spark).withColumn("town", town), str(tmp_path / "t"), "town")
-    assert len(list(tmp_path.glob("t/*/town=Huge/*.csv"))) >= 4
-    assert len(list(tmp_path.glob("t/*/town=Small/*.csv"))) == 1
+    assert len(list(tmp_path.glob("t/town=Huge/*.csv"))) >= 4
+    assert len(list(tmp_path.glob("t/town=Small/*.csv"))) == 1
 
 
 def test_lookup_is_measured_in_bytes_not_rows(spark):

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 
 from tallyard.operators.columns import null_empty_text
 from tallyard.sources import files, folders
@@ -73,10 +73,45 @@ def test_a_damaged_export_stops_the_job(spark, tmp_path, second_file):
 
 def test_outputs_are_never_overwritten(spark, tmp_path):
     files.write_outputs(str(tmp_path), {"numbers": spark.range(3)})
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError):
         files.write_outputs(str(tmp_path), {"numbers": spark.range(5)})
 
 
+def test_a_failed_output_leaves_none_that_blocks_the_rerun(spark, tmp_path):
+    broken = spark.range(3).selectExpr("1 / (id - 1) AS ratio")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        files.write_outputs(str(tmp_path), {"first": spark.range(3), "second": broken})
+    written = files.write_outputs(
+        str(tmp_path), {"first": spark.range(2), "second": spark.range(4)}
+    )
+    assert [table.count() for table in written.values()] == [2, 4]
+
+
+def test_long_values_stay_in_the_path_through_upserts_and_appends(spark, tmp_path):
+    path, towns = str(tmp_path / "t"), ["T" * 73, "T" * 300, "T" * 301, "é*/ " * 90]
+    rows = [(n, "x", town) for n, town in enumerate(towns * 2)]
+    df = literal_table(spark, rows, TOWN_ROWS)
+    folders.write_partitioned(df, path, "town")
+    rows[1] = (1, "moved", towns[3])
+    folders.upsert_partitioned(literal_table(spark, rows[1:2], TOWN_ROWS), path, "town", "id")
+    rows.append((8, "added", towns[1]))
+    for _ in range(2):
+        folders.append_partitioned(literal_table(spark, rows[8:], TOWN_ROWS), path, "town", 0)
+
+    assert sorted(folders.read_partitioned(spark, path, df.schema, "town").collect()) == rows
+    lines = [line for f in tmp_path.glob("t/town=*/**/*.csv") for line in f.read_text().split()]
+    assert sorted(lines) == [f'"{n}","{note}"' for n, note, _ in rows]
+    assert len(list(tmp_path.glob("t/town=*"))) == 4 and (tmp_path / f"t/town={towns[0]}").is_dir()
+    assert spark.read.csv(path).count() == len(rows)
+
+
+def test_too_many_folders_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "MAX_FOLDERS", 2)
+    rows = literal_table(spark, [(n, "x", str(n)) for n in range(3)], TOWN_ROWS)
+    with pytest.raises(ValueError, match="at most 2 folders"):
+        folders.upsert_partitioned(rows, str(tmp_path / "t"), "town", "id")
+
+
 def test_random_text_survives_csv_folders(spark, tmp_path):
     rng = random.Random(5)
     alphabet = "\"',\\ \t\r\n#%=/:~{}[]*?.+_-\0\ufeff\u2028aZ0é\U00020bb7"
@@ -88,7 +123,7 @@ def test_random_text_survives_csv_folders(spark, tmp_path):
     rows = [(text(), text(), rng.choice(towns)) for _ in range(3000)]
     df = literal_table(spark, rows, "first string, second string, town string")
     folders.write_partitioned(df, str(tmp_path / "t"), "town")
-    assert all(folder.name.isascii() for folder in tmp_path.glob("t/*/town=*"))
+    assert all(folder.name.isascii() for folder in tmp_path.glob("t/town=*"))
     assert_same_rows(
         folders.read_partitioned(spark, str(tmp_path / "t"), df.schema, "town").collect(), rows
     )
@@ -105,7 +140,7 @@ def test_folders_are_replaced_only_on_request(spark, tmp_path):
     folders.write_partitioned(new, path, "town", replace=True)
 
     assert folders.read_partitioned(spark, path, new.schema, "town").collect() == [(2, "new", "B")]
-    assert [file.read_text() for file in tmp_path.glob("t/*/town=B/*.csv")] == ['"2","new",""\n']
+    assert [file.read_text() for file in tmp_path.glob("t/town=B/*.csv")] == ['"2","new"\n']
 
 
 def test_one_value_is_listed_from_its_own_folder(spark, tmp_path):
@@ -114,7 +149,7 @@ def test_one_value_is_listed_from_its_own_folder(spark, tmp_path):
     df = literal_table(spark, rows, TOWN_ROWS)
     folders.write_partitioned(df, str(tmp_path / "t"), "town")
     # A scan that touched the other town would now fail on this file's checksum.
-    next(tmp_path.glob("t/*/town=B/*.csv")).write_text("damaged on purpose")
+    next(tmp_path.glob("t/town=B/*.csv")).write_text("damaged on purpose")
 
     def notes(town):
         path = str(tmp_path / "t")
@@ -143,6 +178,7 @@ def test_folder_upsert_rewrites_only_what_changes(spark, tmp_path):
         spark, [(1, "x", "Left"), (2, "x", "Joined"), (3, "x", "Quiet")], TOWN_ROWS
     )
     folders.write_partitioned(stored, path, "town")
+    untouched = list(tmp_path.glob("t/town=Quiet/*"))
 
     folders.upsert_partitioned(
         literal_table(spark, [(1, "y", "Joined")], TOWN_ROWS), path, "town", "id"
@@ -150,8 +186,8 @@ def test_folder_upsert_rewrites_only_what_changes(spark, tmp_path):
 
     rows = folders.read_partitioned(spark, path, stored.schema, "town").collect()
     assert sorted(rows) == [(1, "y", "Joined"), (2, "x", "Joined"), (3, "x", "Quiet")]
-    assert len(list(tmp_path.glob("t/*/town=Quiet"))) == 1
-    assert len(Manifests(spark, path).latest().folders) == 2
+    assert sorted(spark.read.csv(path, TOWN_ROWS).collect()) == sorted(rows)
+    assert list(tmp_path.glob("t/town=Quiet/*")) == untouched
 
 
 @pytest.mark.parametrize("ids", [(1, 1), (2, None)], ids=["repeated", "missing"])

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tallyard.jobs import payments_sql
 from tallyard.sources.datasets import CITIES, IDENTITIES, ROADWORKS, TRANSACTIONS
 from tallyard.sources.manifest import Manifests
+from tallyard.sources.stored import AppendTable
 from tallyard.streaming import cards, identities, payments, people, results_sql, roadworks
 from tallyard.streaming.feed import Feed, await_all
 from tests.support import (
@@ -123,23 +124,50 @@ def test_screening_resumes_over_csv_files(spark, awkward_dir, tmp_path):
     assert_matches_sql(outcomes, results_sql.SCREENING_OUTCOMES, awkward_dir)
 
 
+def test_csv_columns_are_bound_by_header_and_another_header_is_refused(spark, tmp_path):
+    # A made-up national ID and a published test card number.
+    (tmp_path / "in").mkdir()
+    feed, output = Feed(str(tmp_path / "in"), "csv"), str(tmp_path / "out")
+    assert feed.read(spark, IDENTITIES).columns == IDENTITIES.schema.names
+    record = "1,44051401359,x,4111111111111111\n"
+    (tmp_path / "in" / "a.csv").write_text(f"identity_id,NationalID,Remarks,CCNumber\n{record}")
+    await_all(identities.screen_identities(spark, feed, output))
+    accepted = spark.read.parquet(f"{output}/accepted").collect()
+    assert accepted == [(1, "4111111111111111", "44051401359", "accepted")]
+
+    (tmp_path / "in" / "b.csv").write_text(f"identity_id,CCNumber,Note,NationalID\n{record}")
+    with pytest.raises(StreamingQueryException):
+        await_all(identities.screen_identities(spark, feed, output))
+
+
+def test_payments_in_order_extend_a_trend_without_reading_its_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(AppendTable, "read_matching", None)
+    output = str(tmp_path / "out")
+    for day, amt in enumerate((5.0, 7.0, 6.0), 1):
+        payment = {"txn_id": day, "ts": datetime(2020, 1, day), "cc_number": "c", "amt": amt}
+        write_rows(tmp_path / "in" / f"{day}.parquet", TRANSACTIONS, [payment])
+        cards.track_card_trends(spark, Feed(str(tmp_path / "in")), output).awaitTermination()
+    assert cards.card_trend_table(spark, output).read().collect() == [("c", 3, 1, 1, 0, "tie")]
+
+
 def test_json_files_are_filed_once_across_restarts(spark, tmp_path):
     # Made-up people, and a file that is cut off on purpose.
     deliveries = [
         {1: '{"imie": "Ann", "miasto": "007", "data": "1990-05-17"}', 2: '{"imie": "Cut'},
-        {3: '{"imie": "Bo",\n "miasto": "007"}\n', 4: "{}"},
+        {3: '{"imie": "Bo",\n "miasto": "007"}\n', 4: "{}", 5: ""},
     ]
     (tmp_path / "in").mkdir()
     feed, output = Feed(str(tmp_path / "in"), "json"), tmp_path / "out"
     for delivery in deliveries:
         for number, body in delivery.items():
-            (tmp_path / "in" / f"data_{number}.json").write_text(body)
-        await_all(people.file_people_by_city(spark, feed, str(output)))
+            (tmp_path / "in" / f"data {number}.json").write_text(body)
+        people.file_people_by_city(spark, feed, str(output)).awaitTermination()
 
     filed = people.read_people_by_city(spark, str(output)).collect()
     assert_same_rows(filed, [("1990-05-17", "Ann", "007"), (None, "Bo", "007"), (None, None, None)])
     assert len(list(output.glob("by_city/city=007/*.csv"))) == 2
-    assert spark.read.parquet(str(output / "quarantine")).collect() == [(2, '{"imie": "Cut')]
+    set_aside = people.unreadable_files(spark, str(output)).read().collect()
+    assert sorted(set_aside) == [(2, '{"imie": "Cut'), (5, "")]
 
 
 def test_top_frauds_can_be_read_while_the_stream_runs(spark, tmp_path):

@@ -28,7 +28,8 @@ from tallyard.jobs.people import (
     store_people,
     summarise_people,
 )
-from tallyard.jobs.roadworks import match_named_cities, match_nearest_cities
+from tallyard.jobs.rehearsal import generate_and_store_people
+from tallyard.jobs.roadworks import clean_roadworks, match_named_cities, match_nearest_cities
 from tallyard.models import additive, centres, segments
 from tallyard.models.duration import predict_durations
 from tallyard.models.fraud import score_fraud
@@ -36,6 +37,7 @@ from tallyard.plans import (
     crosschecks,
     deliveries,
     demographics,
+    histories,
     identities,
     payments,
     people,
@@ -64,6 +66,7 @@ JOBS = (
     count_state_groups,
     chart_state_population,
     chart_national_groups,
+    clean_roadworks,
     match_named_cities,
     match_nearest_cities,
     predict_durations,
@@ -75,6 +78,7 @@ JOBS = (
     store_people,
     apply_person_files,
     invent_people,
+    generate_and_store_people,
     land_payments,
     track_state_years,
     track_fraud_rates,
@@ -94,12 +98,18 @@ ANALYSIS_MODULES = (
     identities,
     people,
     crosschecks,
+    histories,
     additive,
     centres,
     segments,
 )
 
-_PARSERS = {int: int, float: float, date: date.fromisoformat}
+_PARSERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    Sequence[int]: lambda numbers: [int(number) for number in numbers.split(",")],
+}
 
 
 def _options(job: Callable) -> Iterator[inspect.Parameter]:

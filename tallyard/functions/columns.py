@@ -22,3 +22,8 @@ def present(*names: str) -> Column:
 def empty_to_null(text: ColumnOrName) -> Column:
     """Turn empty text into null, leaving white space alone."""
     return F.nullif(as_column(text), F.lit(""))
+
+
+def folded(text: ColumnOrName) -> Column:
+    """Text in lower case and without outer spaces, for comparing names that people have typed."""
+    return F.lower(F.trim(text))

@@ -38,6 +38,11 @@ def clock_seconds(ts: ColumnOrName) -> Column:
     return F.unix_date(as_column(ts).cast("date")).cast("long") * SECONDS_PER_DAY + _day_seconds(ts)
 
 
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Seconds on the wall clock from ``start`` to ``end``, with fractions."""
+    return (as_column(end) - as_column(start)).cast("decimal(24,6)").cast("double")
+
+
 def elapsed_months(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Months from ``start`` to ``end`` on a 31-day basis, to eight places.
 

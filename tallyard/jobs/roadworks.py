@@ -1,12 +1,18 @@
-"""Placing a year's road works in cities: by the reported name, or by distance."""
+"""Cleaning road-work exports, and placing works in cities by the reported name or by distance."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import empty_to_null, folded, present
+from tallyard.functions.geo import chord, is_located, unit_vector
 from tallyard.operators.joins import enrich
+from tallyard.operators.skew import Lookup
 from tallyard.plans.roadworks import (
+    CITY_POINT,
     PLACE_TO_CITY,
     REVIEW_YEAR,
+    WORK_POINT,
+    repeated_reports,
     with_km_and_days,
     with_nearest_city,
     works_of_year,
@@ -70,6 +76,57 @@ def match_nearest_cities(
     return write_outputs(output, {"placed_works": named})
 
 
+def clean_roadworks(
+    spark: SparkSession, works: str, cities: str, output: str
+) -> dict[str, DataFrame]:
+    """Split an export into ``clean`` works, each held once with its city, and a ``quarantine``.
+
+    A quarantined row's ``outcome`` is the first that applies: 'bad_time' (missing or backward),
+    'bad_point' (a start off the globe or at 0, 0) or 'repeat'. A clean work's ``city_id`` is the
+    nearest listed city of the reported name, whatever its case and outer spaces, or else null.
+    """
+    export = read_export(spark, works, ROADWORKS)
+    timed = F.col("end_time") >= F.col("start_time")
+    placed = is_located(*WORK_POINT) & ((F.col("start_lat") != 0) | (F.col("start_lng") != 0))
+    outcome = (
+        F.when(~timed.eqNullSafe(True), "bad_time")
+        .when(~placed.eqNullSafe(True), "bad_point")
+        .when(present("first_work_id"), "repeat")
+        .otherwise("clean")
+    )
+    repeats = Lookup(repeated_reports(export), ["work_id"], unique_in_facts=True)
+    judged = repeats.attach(export, "left").select(*export.columns, outcome.alias("outcome"))
+    is_clean = F.col("outcome") == "clean"
+    clean = _with_nearest_namesake(judged.where(is_clean), read_export(spark, cities, CITIES))
+    return write_outputs(output, {"clean": clean, "quarantine": judged.where(~is_clean)})
+
+
+def _with_nearest_namesake(works: DataFrame, cities: DataFrame) -> DataFrame:
+    name = [f"_{column}" for column in PLACE_TO_CITY]
+
+    def named(df: DataFrame, columns) -> DataFrame:
+        return df.withColumns({key: folded(empty_to_null(own)) for key, own in zip(name, columns)})
+
+    site = F.struct(unit_vector(*CITY_POINT).alias("point"), "city_id")
+    listed = named(cities, PLACE_TO_CITY.values()).where(present(*name))
+    namesakes = Lookup(listed.groupBy(*name).agg(F.collect_list(site).alias("_sites")), name)
+
+    def ranking(candidate: Column) -> Column:
+        distance = chord(candidate["point"], unit_vector(*WORK_POINT))
+        return F.struct(distance.isNull(), distance, candidate["city_id"].alias("city_id"))
+
+    city_id = F.array_min(F.transform("_sites", ranking))["city_id"].alias("city_id")
+    return namesakes.attach(named(works, PLACE_TO_CITY), "left").select(*works.columns, city_id)
+
+
+def roadwork_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``clean_roadworks`` on the tables and return what became of every report."""
+    inputs = ROADWORKS.path(data_dir), CITIES.path(data_dir)
+    written = clean_roadworks(spark, *inputs, scratch_path(spark, "clean-works"))
+    both = written["clean"].unionByName(written["quarantine"], allowMissingColumns=True)
+    return both.select("work_id", "outcome", "start_time", "end_time", *COORDINATES, "city_id")
+
+
 def roadwork_city_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ``match_named_cities`` on the tables and return the matched works."""
     inputs = ROADWORKS.path(data_dir), CITIES.path(data_dir)

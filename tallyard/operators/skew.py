@@ -21,11 +21,13 @@ class Lookup:
 
     Spark cannot tell the size of a derived table before it has shuffled the facts too. Here the
     table is broadcast if it measures at most ``spark.tallyard.broadcastBytes``, and the facts stay
-    where they are. A larger one is shuffled, with the facts' hot keys salted.
+    where they are. A larger one is shuffled, with the facts' hot keys salted unless the keys
+    are ``unique_in_facts``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], unique_in_facts: bool = False):
         self.table = checkpointed(table)
+        self.unique_in_facts = unique_in_facts
         self.keys = list(keys)
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
         row_bytes = _bytes(F.struct(*table.columns), table.schema)
@@ -35,7 +37,8 @@ class Lookup:
         """Join the table to ``facts`` on the keys, with null equal to null."""
         if self.fits_broadcast:
             return join_null_safe(facts, F.broadcast(self.table), self.keys, how)
-        return salted_join(facts, self.table, self.keys, how)
+        join = join_null_safe if self.unique_in_facts else salted_join
+        return join(facts, self.table, self.keys, how)
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

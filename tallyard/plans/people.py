@@ -1,8 +1,11 @@
 """Analyses of person records and of the JSON files they arrive in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyard.functions.columns import empty_to_null, folded
 from tallyard.operators.ranking import longest_values
+from tallyard.operators.repeats import repeated_records
 from tallyard.sources.datasets import PEOPLE, PERSON_FILES
 from tallyard.sources.person_files import discover_fields, read_person_files
 
@@ -20,3 +23,16 @@ def names_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_field_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which keys the delivered person files use, with which JSON types, and how often."""
     return discover_fields(read_person_files(spark, PERSON_FILES.path(data_dir)))
+
+
+def repeated_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the records of people who are also stored under a lower id.
+
+    All five details must agree, apart from case and outer spaces. A record without name, address
+    and phone identifies nobody.
+    """
+    details = {name: empty_to_null(folded(name)) for name in PEOPLE.schema.names[1:]}
+    identified = F.coalesce(details["name"], details["address"], details["phone"]).isNotNull()
+    people = PEOPLE.read(spark, data_dir).where(identified)
+    repeats = repeated_records(people, "person_id", list(details.values()))
+    return repeats.toDF("person_id", "first_person_id", "record_count")

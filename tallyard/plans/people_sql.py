@@ -17,3 +17,11 @@ SELECT member.key AS field_name, CASE
 FROM {JSON_OBJECTS}, json_each(object) AS member
 GROUP BY 1, 2
 """
+
+REPEATED_PEOPLE = """
+SELECT person_id, min(person_id) OVER alike AS first_person_id, count(*) OVER alike AS record_count
+FROM (SELECT person_id, nullif(lower(trim(COLUMNS(* EXCLUDE person_id), ' ')), '') FROM people)
+WHERE coalesce(name, address, phone) IS NOT NULL
+WINDOW alike AS (PARTITION BY name, address, birth_date, phone, city)
+QUALIFY person_id > first_person_id
+"""

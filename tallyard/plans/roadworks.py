@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tallyard.functions.dates import duration_days, forward_days
 from tallyard.functions.geo import chord, chord_to_km, is_located, unit_vector
 from tallyard.functions.numbers import miles_to_km, total_km
-from tallyard.operators.columns import cast_columns
+from tallyard.operators.columns import cast_columns, null_empty_text
 from tallyard.operators.joins import enrich, unmatched
 from tallyard.operators.nearest import nearest
 from tallyard.operators.proximity import contiguous_zones, totals_within
 from tallyard.operators.ranking import top_k_per_group
+from tallyard.operators.repeats import repeated_records
 from tallyard.operators.sampling import stratified_sample
 from tallyard.operators.temporal import open_per_day, within_year
 from tallyard.sources.datasets import CITIES, ROADWORKS
@@ -45,6 +46,26 @@ def with_nearest_city(works: DataFrame, cities: DataFrame) -> DataFrame:
     return nearest(works, cities, "city_id", WORK_POINT, CITY_POINT, "city_distance_km")
 
 
+def repeated_reports(works: DataFrame) -> DataFrame:
+    """``(work_id, first_work_id, report_count)`` for each report that equals one of a lower id.
+
+    Empty text counts as null, and a report that holds nothing but its id repeats nothing.
+    """
+    # Adding zero turns a negative zero into the plain one that it equals.
+    content = [
+        F.col(name) + 0.0 if kind == "double" else F.col(name)
+        for name, kind in works.drop("work_id").dtypes
+    ]
+    says_something = F.greatest(*(value.isNotNull() for value in content))
+    repeats = repeated_records(null_empty_text(works).where(says_something), "work_id", content)
+    return repeats.toDF("work_id", "first_work_id", "report_count")
+
+
+def repeated_roadwork_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the road works that were reported again under a new id, which totals count twice."""
+    return repeated_reports(ROADWORKS.read(spark, data_dir))
+
+
 def roadwork_km_and_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every road work its length in kilometres and its duration in days."""
     works = with_km_and_days(ROADWORKS.read(spark, data_dir))

@@ -107,3 +107,13 @@ FROM works LEFT JOIN (
 ) USING (work_id)
 GROUP BY work_id
 """
+
+_REPORTED = """start_time, end_time, start_lat, start_lng, end_lat, end_lng, distance_mi,
+    nullif(city, ''), nullif(state, ''), nullif(description, '')"""
+
+REPEATED_ROADWORK_REPORTS = f"""
+SELECT work_id, min(work_id) OVER alike AS first_work_id, count(*) OVER alike AS report_count
+FROM roadworks WHERE concat({_REPORTED}) != ''
+WINDOW alike AS (PARTITION BY {_REPORTED})
+QUALIFY work_id > first_work_id
+"""

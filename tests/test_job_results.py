@@ -1,5 +1,7 @@
 """The main result of every batch job, on sample, awkward and empty tables."""
 
+from collections import Counter
+
 import pytest
 
 from tallyard.jobs import (
@@ -13,10 +15,12 @@ from tallyard.jobs import (
     payments_sql,
     people,
     people_sql,
+    rehearsal,
     roadworks,
     roadworks_sql,
 )
-from tests.support import assert_matches_sql
+from tallyard.sources.synthetic import generate_people
+from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 STATED_RESULTS = {
     deliveries.transaction_csv_load: deliveries_sql.LOADED_PAYMENTS,
@@ -34,6 +38,7 @@ STATED_RESULTS = {
     people.people_json_export: people_sql.EXPORTED_PEOPLE,
     people.people_partitioned_csv: people_sql.STORED_PEOPLE,
     people.people_partition_upsert: people_sql.MERGED_PEOPLE,
+    roadworks.roadwork_cleaning_job: roadworks_sql.CLEANING_OUTCOMES,
     roadworks.roadwork_city_job: roadworks_sql.WORKS_WITH_NAMED_CITY,
     roadworks.roadwork_nearest_city_job: roadworks_sql.WORKS_WITH_NEAREST_CITY,
 }
@@ -42,3 +47,15 @@ STATED_RESULTS = {
 @pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
 def test_result_equals_its_sql(spark, query, data_dir):
     assert_matches_sql(query(spark, data_dir), STATED_RESULTS[query], data_dir)
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_exported_and_invented_people_reach_the_table_and_the_folders(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    rows = rehearsal.people_generate_and_store_job(spark, folder).collect()
+    loaded = run_sql(people_sql.STORED_PEOPLE, folder).fetchall()
+    sources = {"exported": loaded, "invented": generate_people(spark, len(loaded), 42).collect()}
+    expected = [(source, *person) for source, people in sources.items() for person in people]
+    assert_same_rows([row[:-1] for row in rows], expected)
+    neighbours = Counter((row.source, row.city) for row in rows)
+    assert all(row.filed_count == neighbours[row.source, row.city] for row in rows)

@@ -9,6 +9,8 @@ from tallyard.plans import (
     deliveries_sql,
     demographics,
     demographics_sql,
+    histories,
+    histories_sql,
     identities,
     identities_sql,
     payments,
@@ -33,6 +35,9 @@ STATED_RESULTS = {
     demographics.state_coverage_gaps: demographics_sql.STATE_COVERAGE_GAPS,
     demographics.state_share_percentages: demographics_sql.STATE_SHARE_PERCENTAGES,
     demographics.state_stacked_series: demographics_sql.STATE_STACKED_SERIES,
+    histories.card_spending_velocity: histories_sql.CARD_SPENDING_VELOCITY,
+    histories.cardholder_place_history: histories_sql.CARDHOLDER_PLACE_HISTORY,
+    histories.feed_lateness: histories_sql.FEED_LATENESS,
     identities.national_id_details: identities_sql.NATIONAL_ID_DETAILS,
     identities.card_number_details: identities_sql.CARD_NUMBER_DETAILS,
     identities.identifier_failure_reasons: identities_sql.IDENTIFIER_FAILURE_REASONS,
@@ -55,6 +60,8 @@ STATED_RESULTS = {
     payments.state_monthly_changes: payments_sql.STATE_MONTHLY_CHANGES,
     people.names_by_length: people_sql.NAMES_BY_LENGTH,
     people.json_field_discovery: people_sql.JSON_FIELD_DISCOVERY,
+    people.repeated_people: people_sql.REPEATED_PEOPLE,
+    roadworks.repeated_roadwork_reports: roadworks_sql.REPEATED_ROADWORK_REPORTS,
     roadworks.roadwork_km_and_days: roadworks_sql.ROADWORK_KM_AND_DAYS,
     roadworks.roadwork_whole_numbers: roadworks_sql.ROADWORK_WHOLE_NUMBERS,
     roadworks.roadwork_length_check: roadworks_sql.ROADWORK_LENGTH_CHECK,

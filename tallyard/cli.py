@@ -171,12 +171,24 @@ def _takes_feed(job: Callable) -> bool:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run what ``argv`` names, and wait for it if it is a stream."""
-    parser = build_parser()
+    """Run the job or analysis that ``argv`` names, and wait for it if it is a stream."""
+    _run(build_parser(), argv)
+
+
+def run_job(program: str, jobs: Sequence[Callable], argv: Sequence[str] | None = None) -> None:
+    """Offer other functions as a command line in the same way, and run the one ``argv`` names."""
+    parser = argparse.ArgumentParser(prog=program, description="Run a job.")
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for job in jobs:
+        _add_command(commands, job)
+    _run(parser, argv)
+
+
+def _run(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
     options = vars(parser.parse_args(argv))
-    job, rows_to_show, save_to = (options.pop(name, None) for name in ("job", "show", "save"))
-    if job not in JOBS and not (rows_to_show or save_to):
+    if "save" in options and not (options["show"] or options["save"]):
         parser.error("an analysis needs --show or --save")
+    job, rows_to_show, save_to = (options.pop(name, None) for name in ("job", "show", "save"))
     if _takes_feed(job):
         options["feed"] = Feed(**{field.name: options.pop(field.name) for field in fields(Feed)})
 

@@ -116,7 +116,7 @@ def _is_record(part):
     """Whether a tag is one of several with fields of their own, as comments and teasers are."""
     fields = {label.partition(".")[0] for inner in part.parts for label in inner.labels}
     several = sum(len(inner.members) for inner in part.parts) > 1
-    is_box = part.label.partition(".")[0] in ("div", "article")
+    is_box = part.label.partition(".")[0] in ("div", "article") or "div" in fields
     return part.recurs and several and is_box and not fields & {"h1", "h2", "h3"}
 
 

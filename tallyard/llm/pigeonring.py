@@ -30,7 +30,6 @@ BITS = 64
 
 # The bits that the ring is laid over, the chain's first segment, and the bits that members share.
 _BUCKET = ["ring", "first", "mask", "value"]
-_CHAIN_KEYS = "array<struct<first: int, mask: bigint>>"
 _BLOCK_ROWS = 200_000
 
 
@@ -46,7 +45,12 @@ def link_fingerprints(
         raise ValueError("max_distance must be from 0 to 7")
     # Below this size, the members' differing bits might not fill every segment of a new ring.
     max_bucket = max(max_bucket, 1 << _segment_count(max_distance))
-    keys_of = F.udf(partial(chain_keys, max_distance=max_distance), _CHAIN_KEYS, useArrow=True)
+
+    @F.arrow_udf("array<struct<first: int, mask: bigint>>")
+    def keys_of(rings: pa.Array) -> pa.Array:
+        keys = pa.list_(pa.struct({"first": pa.int32(), "mask": pa.int64()}))
+        return pa.array([chain_keys(ring, max_distance) for ring in rings.to_pylist()], keys)
+
     first_keys = (
         F.struct(F.lit(first).alias("first"), F.lit(mask).cast("bigint").alias("mask"))
         for first, mask in chain_keys(-1, max_distance)

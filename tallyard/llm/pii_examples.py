@@ -35,8 +35,8 @@ _FORMS = {
     "iban": (("DE00" + "#" * 18, "GB00 ^^^^ #### #### #### ##", "ES00" + " ####" * 5), ()),
     "birth_date": ((), ("19##-0#-1#", "1#.0#.19##", "#/2#/19##")),
     "secret": (
-        ("AKIA^^#^^^^#^^^^^#^^", "sk_live_#" + "*" * 23, "ghp_#" + "*" * 35),
-        ("%" * 32, "%" * 40, "#" + "*" * 27),
+        ("AKIA^^#^^^^#^^^^^#^^", "AKIA" + "^" * 16, "sk_live_#" + "*" * 23, "ghp_#" + "*" * 35),
+        ("%" * 16, "%" * 32, "%" * 40, "#" + "*" * 27, "^~##", "*****#****"),
     ),
     "address": (("### ^~ Street", "## ^~ ^~ Road", "#### ^~ Ave"), ("# ^~ Way",)),
     "name": ((), ("^~ ^~",)),
@@ -56,10 +56,10 @@ _HARMLESS = (
     "^^## #### #### ####",
     "~ at ~.~ dot ~",
 )
-_LINKS = (" ", " ", ": ", " is ", " number ", ". ", ' = "', "=", " on ", " me at ")
+_LINKS = (" ", " ", ": ", " is ", " number ", ". ", ' = "', "=", "=", " on ", " me at ")
 
 
-def invent_examples(count: int = 3000, seed: int = 0) -> list[tuple[str, list[Span]]]:
+def invent_examples(count: int = 4000, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """``count`` texts with the spans of their personal data. The same seed gives the same ones."""
     rng = random.Random(seed)
     return [_example(rng) for _ in range(count)]
@@ -69,9 +69,9 @@ def _example(rng):
     # The title makes the name generator run, as it would somewhere in a long text.
     text, spans = _fill("Dr " + "~ " * 9, rng), []
     for _ in range(3):
-        text += _fill("~ " * rng.choice((0, 3, 8, 8)), rng)
+        text += _fill("~ " * rng.choice((0, 0, 3, 8, 8)), rng)
         if rng.random() < 0.5:
-            kind = rng.choice([*_FORMS, "phone", "card"])
+            kind = rng.choice([*_FORMS, "phone", "card", "card", "secret"])
             plain, cued = _FORMS[kind]
             form = rng.choice(plain + cued)
             needs_cue, value = form in cued, _valid(kind, form, rng)

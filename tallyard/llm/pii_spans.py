@@ -20,6 +20,7 @@ _DIGIT = re.compile("[0-9]")
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | @ )", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 _CAPITALISED = "[A-ZÀ-Þ][a-zß-ÿ]{1,20}"
 _STREETS = "Street|St|Avenue|Ave|Road|Rd|Lane|Boulevard|Drive|Way"
+_KEY_PREFIXES = ("AKIA", "AIza", "ghp_", "sk_live_")
 _TITLES = ("Mr", "Ms", "Dr", "Mme", "Herr ", "Frau ", "Señor", "Dear ", "name is ", "Name: ")
 # Loose patterns by kind, each with strings of which a text needs one for the pattern to be tried.
 _GENERATORS = [
@@ -38,6 +39,8 @@ _GENERATORS = [
         ("iban", string.digits, r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?"),
         ("birth_date", string.digits, r"\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}"),
         ("secret", string.digits, r"(?<![_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{20,}={0,2}"),
+        ("secret", ("=", "assword: "), r"""(?:(?<=[="'])|(?<=[=:] ))\w[^\s"'<>&,;]{4,200}\w"""),
+        ("secret", _KEY_PREFIXES, rf"(?:{'|'.join(_KEY_PREFIXES)})\w{{16,200}}"),
         ("address", string.digits, rf"\d{{1,5}}(?: {_CAPITALISED}){{1,3}} (?:{_STREETS})"),
         ("name", _TITLES, rf"{_CAPITALISED} {_CAPITALISED}"),
     )
@@ -106,12 +109,13 @@ def base_spans(text: str) -> Iterator[Span]:
 def candidate_spans(text: str) -> list[Span]:
     """Everything that looks faintly like personal data. Candidates may overlap."""
     present = {needs: any(map(text.__contains__, needs)) for needs in {g[1] for g in _GENERATORS}}
-    return [
+    proposed = {
         Span(kind, *found.span(1))
         for kind, needs, pattern in _GENERATORS
         if present[needs]
         for found in pattern.finditer(text)
-    ]
+    }
+    return sorted(proposed)
 
 
 def passes_luhn(digits) -> bool:
@@ -129,7 +133,7 @@ def iban_remainder(iban: str) -> int:
 def span_features(text: str, span: Span) -> list[float]:
     """A candidate's kind, its format, and the words and characters around it."""
     value = text[span.start : span.end]
-    digits, groups = _DIGIT.findall(value), re.findall(r"[^\W_]+", value)
+    digits, groups = _DIGIT.findall(value), re.findall(r"[^\W_]+", value) or [""]
     before = text[max(span.start - _CONTEXT_CHARS, 0) : span.start]
     after = text[span.end : span.end + 2]
     preceding = re.findall(r"[^\W_]+", before.lower())[::-1]
@@ -147,6 +151,7 @@ def span_features(text: str, span: Span) -> list[float]:
         len(groups[0]),
         len(groups[-1]),
         value.startswith("0"),
+        value.startswith(_KEY_PREFIXES),
         *map(value.count, _MARKS),
         -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values()),
         span.kind == "card" and passes_luhn(digits),

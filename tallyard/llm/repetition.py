@@ -102,8 +102,7 @@ def _measure(texts, limits):
 
 def _repeated_words(words, widths):
     """For each width, the places of the words inside an n-gram that their text has twice."""
-    # Hashing the text's number with each word keeps the n-grams of different texts apart.
-    values = arrays.mix(arrays.owners(words.bounds) << 32 | words.ids())
+    values = words.hashes_by_text()
     text_ends = np.repeat(words.bounds[1:], words.counts())
     starts, repeated = np.arange(len(words)), {}
     for width in sorted(widths):

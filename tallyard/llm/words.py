@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tallyard.llm.arrays import bounds_of
+from tallyard.llm.arrays import bounds_of, mix, owners
 
 _SPACE = ord(" ")
 _WHITE_SPACE = string.whitespace.encode()
@@ -57,6 +57,10 @@ class Words:
         """For each word, a number that only equal words of this batch share."""
         return distinct_slices(self.data, self.offsets).indices.to_numpy()
 
+    def hashes_by_text(self) -> np.ndarray:
+        """For each word, a 64-bit hash that only equal words of the same text share."""
+        return mix(owners(self.bounds) << 32 | self.ids())
+
     def hashes(self) -> np.ndarray:
         """For each word, a 64-bit hash that is the same in every batch."""
         encoded = distinct_slices(self.data, self.offsets)

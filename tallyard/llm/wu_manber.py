@@ -66,6 +66,9 @@ class _Table:
     """The shift table and the suffix buckets of the patterns of one length."""
 
     def __init__(self, items, starts, length):
+        # An item that repeats a window needs it only once.
+        windows = arrays.rolling_hashes(items.hashes_by_text(), length)
+        starts = starts[np.unique(windows[starts], return_index=True)[1]]
         read = _BlockReader(items)
         self.length, self.block = length, min(_MAX_BLOCK_WORDS, (length + 1) // 2)
         longest = length - self.block + 1

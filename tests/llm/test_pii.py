@@ -96,6 +96,8 @@ def test_context_decides_between_look_alikes(spark):
         "She was born on 1984-03-12 in Lyon.": "She was born on [BIRTH_DATE] in Lyon.",
         "The treaty was signed on 1984-03-12.": None,
         'token = "9f86d081884c7d659a2feaa0c55ad015"': 'token = "[SECRET]"',
+        "log in with password=Hunter2024 now": "log in with password=[SECRET] now",
+        'set colour="turquoise" and pad=________': None,
         "Fixed in commit 9f86d081884c7d659a2feaa0c55ad015.": None,
         "Ask Dr. Alba Quince about New York.": "Ask Dr. [NAME] about New York.",
         "Write to ann [at] example [dot] org or bo@example.org": "Write to [EMAIL] or [EMAIL]",

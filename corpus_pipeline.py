@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to a plan of packed training sequences.
 
 Each stage takes what the one before it kept. Results are written to shared storage between stages,
 so a lost executor never costs more than the stage at hand.

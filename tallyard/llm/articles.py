@@ -14,13 +14,14 @@ from tallyard.llm.markup import TEXT, Element
 from tallyard.llm.wrappers import Part, expression_of
 
 # Text is part of the template if it is the same on this many pages, and this share of the site's.
-_TEMPLATE_PAGES = 3
+_TEMPLATE_PAGES = 2
 _TEMPLATE_SHARE = 0.6
 # How much text counts towards the choice of the article's place, against ordinary varying text.
 _TEMPLATE_WEIGHT, _RECORD_WEIGHT, _HEADLINE_WEIGHT = 0.02, 0.25, 3
 
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _PARAGRAPHS = _HEADINGS | {"p", "pre", "blockquote"}
+_BOXES = ("div", "")
 _FURNITURE_TAGS = frozenset(("aside", "dialog", "footer", "header", "menu", "nav"))
 # The words by which classes, ids and roles commonly name what surrounds an article.
 _FURNITURE_NAMES = frozenset(
@@ -44,6 +45,10 @@ class _Block(NamedTuple):
     def tag(self):
         return self.path[-1][0].tag if self.path else ""
 
+    @property
+    def is_mostly_link(self):
+        return 2 * self.link_chars > len(self.text)
+
     def is_inside(self, *tags):
         return any(element.tag in tags for element, _ in self.path)
 
@@ -58,11 +63,8 @@ def article_text(root: Element, wrapper: Part | None = None) -> str:
     }
 
     blocks = [block for block in _without_furniture(blocks) if not _is_link(block)]
-    article = _narrow(blocks, template)
-    # If nothing varies, the site's pages are copies of one article.
-    if any(block.part not in template for block in article):
-        article = [b for b in article if b.part not in template or b.tag == "h1"]
-    chosen = set(map(id, _without_closing_records(article)))
+    article = _without_template(_trimmed(_narrow(blocks, template), template), template)
+    chosen = set(map(id, article))
     if chosen and not any(block.tag == "h1" for block in article):
         before = blocks[: next(n for n, block in enumerate(blocks) if id(block) in chosen)]
         chosen.update([id(b) for b in before if b.tag == "h1" and b.part not in template][-1:])
@@ -108,7 +110,7 @@ def _without_furniture(blocks):
 
 def _is_link(block):
     slot = block.part.slot
-    linked = 2 * block.link_chars > len(block.text) and 2 * slot.link_chars > slot.chars
+    linked = block.is_mostly_link and 2 * slot.link_chars > slot.chars
     return linked and not (block.tag in _HEADINGS and block.is_inside("article"))
 
 
@@ -159,9 +161,33 @@ def _narrow(blocks, template):
     return blocks
 
 
-def _without_closing_records(blocks):
-    """Drop a list of records after the last paragraph: comments that no name gives away."""
-    end = len(blocks)
-    while end and _in_record(blocks[end - 1]):
-        end -= 1
-    return blocks[:end] if any(block.tag not in _HEADINGS for block in blocks[:end]) else blocks
+def _trimmed(blocks, template):
+    """Drop from both ends what no name gives away: records such as comments, links and boxes.
+
+    An ``<article>`` vouches for its own boxes, and so does a page that has no paragraph tags.
+    """
+    body = [
+        place
+        for place, block in enumerate(blocks)
+        if (block.is_inside("article") or not (block.tag in _BOXES or block.is_mostly_link))
+        and block.part not in template
+        and not _in_record(block)
+    ]
+    prose = sum(len(blocks[place].text) for place in body if blocks[place].tag not in _HEADINGS)
+    boxed = sum(len(b.text) for b in blocks if b.tag in _BOXES and not _in_record(b))
+    if not prose or (boxed > prose and not blocks[0].is_inside("article")):
+        return blocks
+    return [b for n, b in enumerate(blocks[: body[-1] + 1]) if n >= body[0] or b.tag in _HEADINGS]
+
+
+def _without_template(blocks, template):
+    """Drop the site's fixed text, apart from the headline and headings over varying text."""
+    varies = [block.part not in template for block in blocks]
+    if not any(varies):
+        # The site's pages are copies of one article.
+        return blocks
+    return [
+        block
+        for block, own, following in zip(blocks, varies, [*varies[1:], False])
+        if own or block.tag == "h1" or (block.tag in _HEADINGS and following)
+    ]

@@ -69,7 +69,8 @@ def repeat_groups(
     A group is one byte string with a row for each occurrence. Overlapping sections that occur in
     the same places are joined, so a passage that several texts share is one group at its full
     length. Where a part of it also occurs elsewhere, that part is a group of its own, and the
-    passage may come as the pieces before and after it. Periodic text comes in pieces too.
+    passage may come as the pieces before and after it. Periodic text, whose groups would fill a
+    table of quadratic size, is cut every ``min_length`` bytes, and no occurrence spans a cut.
 
     Odd input is treated as by ``remove_repeats``. A repeated row counts each time in
     ``n_occurrences`` but is listed once.

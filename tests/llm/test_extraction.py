@@ -30,6 +30,7 @@ TEMPLATES = {
         </div><div class=x7><h3>Latest</h3>{menu}</div></div><div class=x8>{comments}</div>""",
     "bare": """<div>{menu}</div><div><h1>{title}</h1></div><div>{body}</div><div>{short}</div>
         <div><p>{legal}</p></div>""",
+    "flat": """{menu}<div>{short}</div><h1>{title}</h1>{body}<h3>Responses</h3>{comments}""",
     "tables": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<div>{comments}</div>
         <td>{short}</table><p>{legal}""",
 }
@@ -105,7 +106,7 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(htmls):
     assert all(matches(wrapper, parse_page(html).root) for html in htmls)
 
 
-def test_articles_of_five_sites_come_out_exactly(spark, as_if_large):
+def test_articles_of_six_sites_come_out_exactly(spark, as_if_large):
     made = {
         f"https://{host}.example/{seed}": make_page(template, seed)
         for host, template in TEMPLATES.items()

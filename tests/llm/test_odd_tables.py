@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyard.llm.cotraining import CotrainingSettings, classify_quality
@@ -81,3 +82,18 @@ def test_clashing_columns_change_no_result_and_no_rows_give_none(spark, operator
 
     empty = operator(documents(spark, []))
     assert (empty.dtypes, empty.collect()) == (plain.dtypes, [])
+
+
+@pytest.mark.parametrize("operator", [near_duplicates, remove_repeated_windows, as_pieces])
+def test_results_survive_tasks_that_die_halfway(spark, operator):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == TaskContext.get().partitionId() == 0:
+                raise OSError("made to fail by the test")
+
+    steady = documents(spark, ROWS)
+    flaky = steady.mapInArrow(die_on_first_attempt, steady.schema)
+    assert Counter(map(repr, operator(flaky).collect())) == Counter(
+        map(repr, operator(steady).collect())
+    )

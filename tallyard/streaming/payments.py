@@ -14,7 +14,7 @@ from tallyard.plans.payments import fraud_tallies, largest_by_category, state_ye
 from tallyard.sources.datasets import TRANSACTIONS
 from tallyard.sources.stored import AppendTable, KeyedTable, StoredTable
 from tallyard.streaming.feed import Feed
-from tallyard.workspace import scratch_path
+from tallyard.workspace import checkpointed, scratch_path
 
 _ID_CELLS = 16_384
 _ID_RANGES = 64
@@ -37,7 +37,8 @@ def land_payments(spark: SparkSession, feed: Feed, output: str) -> StreamingQuer
         table = landed_payments(batch.sparkSession, output)
         new = without_copies(batch, "txn_id")
         if table.exists():
-            seen = table.read().where(_id_ranges(batch)).select("txn_id")
+            ids = checkpointed(batch.select("txn_id"))
+            seen = table.read().where(_id_ranges(ids)).select("txn_id")
             new = new.join(seen, "txn_id", "left_anti")
         table.append(new.sortWithinPartitions("txn_id"), batch_id)
 

@@ -1,10 +1,12 @@
 """Logistic regression on a bounded sample, for small classifiers and for calibrating scores."""
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-_TOLERANCE = 1e-9
+_TOLERANCE = 1e-7
+_STEP_ERROR = 0.05
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -25,22 +27,41 @@ class Logistic(NamedTuple):
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> Logistic:
     """Minimise the penalised log loss by damped Newton steps, until it stops falling.
 
-    The penalty covers the intercept, so there is a minimum even for one class or for no rows.
+    ``features`` need only have a shape and multiply with vectors, so they may be sparse. The
+    penalty covers the intercept, so there is a minimum even for one class or for no rows.
     """
-    design = np.column_stack([features, np.ones(len(labels))])
+
+    def forward(weights):
+        return features @ weights[:-1] + weights[-1]
+
+    def backward(by_row):
+        return np.append(by_row @ features, by_row.sum())
 
     def loss(weights):
-        logits = design @ weights
+        logits = forward(weights)
         return np.logaddexp(0, logits).sum() - logits @ labels + ridge * weights @ weights / 2
 
-    weights = np.zeros(design.shape[1])
+    def curvature(spread, direction):
+        return backward(spread * forward(direction)) + ridge * direction
+
+    weights = np.zeros(features.shape[1] + 1)
     while True:
-        chance = sigmoid(design @ weights)
-        gradient = design.T @ (chance - labels) + ridge * weights
-        curvature = (design.T * (chance * (1 - chance))) @ design + ridge * np.eye(len(weights))
-        step, before = np.linalg.solve(curvature, gradient), loss(weights)
+        chance, before = sigmoid(forward(weights)), loss(weights)
+        gradient = backward(chance - labels) + ridge * weights
+        step = _solve(partial(curvature, chance * (1 - chance)), gradient)
         while (after := loss(weights - step)) > before:
             step /= 2
         weights -= step
         if not before - after > _TOLERANCE * (1 + before):
             return Logistic(weights[:-1], float(weights[-1]))
+
+
+def _solve(multiply, target):
+    """Solve a positive definite system by conjugate gradients, roughly, for a Newton step."""
+    solution, residual, direction = np.zeros_like(target), target, target
+    while (size := residual @ residual) > _STEP_ERROR**2 * (target @ target):
+        image = multiply(direction)
+        stride = size / (direction @ image)
+        solution, residual = solution + stride * direction, residual - stride * image
+        direction = residual + residual @ residual / size * direction
+    return solution

@@ -20,7 +20,6 @@ FEATURES = ("content_tokens", "content_numbers", "page_tokens", "page_numbers")
 
 # A token is used if its G statistic against the label is this high: by chance, one in 10,000 is.
 _MIN_ASSOCIATION = 15.0
-_MAX_TOKENS = 256
 _CHARACTER_CLASSES = tuple(
     members.encode()
     for members in (string.ascii_uppercase, string.digits, ".,", "!?", "#*$%&<>=_~^{}[]\\", "|")
@@ -81,7 +80,7 @@ def unpack(features: Sequence[Sequence[bytes]], n_measures: int) -> list[View]:
 
 
 class ViewClassifier:
-    """Logistic regression on a view's standardised numbers and its most telling tokens."""
+    """Logistic regression on a view's numbers and every token that bears on the label."""
 
     def __init__(self, view: View, labels: np.ndarray):
         rows = max(len(labels), 1)
@@ -98,9 +97,28 @@ class ViewClassifier:
     def _design(self, view):
         known = np.isin(view.tokens & 0xFFFF, self.vocabulary & 0xFFFF, kind="table")
         known[known] = np.isin(view.tokens[known], self.vocabulary)
-        present = np.zeros((len(view.numbers), len(self.vocabulary)))
-        present[view.owner[known], np.searchsorted(self.vocabulary, view.tokens[known])] = 1
-        return np.hstack([(view.numbers - self.centre) / self.scale, present])
+        columns = self.vocabulary.searchsorted(view.tokens[known])
+        numbers = (view.numbers - self.centre) / self.scale
+        return _Design(numbers, view.owner[known], columns, len(self.vocabulary))
+
+
+class _Design:
+    """A matrix of dense ``numbers`` beside ``width`` sparse columns, with ones at given places."""
+
+    # Makes NumPy leave ``vector @ design`` to this class.
+    __array_ufunc__ = None
+
+    def __init__(self, numbers, rows, columns, width):
+        self.numbers, self.rows, self.columns, self.width = numbers, rows, columns, width
+        self.shape = len(numbers), numbers.shape[1] + width
+
+    def __matmul__(self, weights):
+        dense, sparse = np.split(weights, [self.numbers.shape[1]])
+        return self.numbers @ dense + np.bincount(self.rows, sparse[self.columns], self.shape[0])
+
+    def __rmatmul__(self, by_row):
+        sparse = np.bincount(self.columns, by_row[self.rows], self.width)
+        return np.concatenate([by_row @ self.numbers, sparse])
 
 
 def _telling_tokens(view, labels):
@@ -113,6 +131,4 @@ def _telling_tokens(view, labels):
 
     rows, hits = len(labels), labels.sum()
     split = likelihood(positive, total) + likelihood(hits - positive, rows - total)
-    association = 2 * (split - likelihood(hits, rows))
-    best = np.argsort(-association, kind="stable")[:_MAX_TOKENS]
-    return np.sort(tokens[best[association[best] >= _MIN_ASSOCIATION]])
+    return tokens[2 * (split - likelihood(hits, rows)) >= _MIN_ASSOCIATION]

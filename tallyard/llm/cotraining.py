@@ -116,6 +116,7 @@ def cotrain(
         _inputs(documents, settings).select(
             id_of_row.alias("id"),
             F.xxhash64(id_of_row, "text", "categories", "measures").alias("key"),
+            F.xxhash64("text").alias("text_hash"),
             fields_of(described("text", "categories", "measures")),
         )
     )
@@ -158,7 +159,7 @@ def _inputs(documents, settings):
 
 
 def _labelled_sample(features, labels, targets, settings):
-    """``(key, lessons)`` for the labelled documents of lowest key, which is a hash."""
+    """``(key, lessons)`` for one copy each of the labelled texts of lowest hash."""
 
     def lesson(target):
         share = F.avg((F.col(target).cast("int") > 0).cast("int"))
@@ -167,8 +168,10 @@ def _labelled_sample(features, labels, targets, settings):
 
     lessons = F.filter(F.array(*map(lesson, targets)), lambda own: own["label"].isNotNull())
     decided = labels.groupBy(F.col(settings.id_col).alias("id")).agg(lessons.alias("lessons"))
-    present = features.select("id", "key").distinct().join(decided, "id").where("size(lessons) > 0")
-    return present.select("key", "lessons").orderBy("key").limit(settings.max_labelled)
+    present = features.select("id", "key", "text_hash").distinct().join(decided, "id")
+    by_text = present.where(F.size("lessons") > 0).groupBy("text_hash")
+    distinct = by_text.agg(F.min("key").alias("key"), F.min_by("lessons", "key").alias("lessons"))
+    return distinct.orderBy("text_hash").limit(settings.max_labelled).drop("text_hash")
 
 
 def _most_confident(unlabelled, committees, settings):

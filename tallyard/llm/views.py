@@ -12,14 +12,14 @@ from typing import NamedTuple
 import numpy as np
 
 from tallyard.llm import arrays
-from tallyard.llm.logistic import Logistic, fit_logistic
+from tallyard.llm.logistic import fit_logistic, sigmoid
 from tallyard.llm.words import ALPHANUMERIC, Words
 
 VIEWS = ("content", "page")
 FEATURES = ("content_tokens", "content_numbers", "page_tokens", "page_numbers")
 
-# A token is used if its G statistic against the label is this high: by chance, one in 10,000 is.
-_MIN_ASSOCIATION = 15.0
+# A token is taken up if a weight of its own would gain at least this much deviance.
+_MIN_GAIN = 10.0
 _CHARACTER_CLASSES = tuple(
     members.encode()
     for members in (string.ascii_uppercase, string.digits, ".,", "!?", "#*$%&<>=_~^{}[]\\", "|")
@@ -80,15 +80,25 @@ def unpack(features: Sequence[Sequence[bytes]], n_measures: int) -> list[View]:
 
 
 class ViewClassifier:
-    """Logistic regression on a view's numbers and every token that bears on the label."""
+    """Logistic regression on a view's numbers and every token that bears on the label.
+
+    A token bears on the label if it explains what the numbers alone get wrong.
+    """
 
     def __init__(self, view: View, labels: np.ndarray):
         rows = max(len(labels), 1)
         self.centre = view.numbers.sum(axis=0) / rows
         # The floor keeps a number that hardly varies in the sample from deciding unseen documents.
         self.scale = np.sqrt(((view.numbers - self.centre) ** 2).sum(axis=0) / rows) + 0.02
-        self.vocabulary = _telling_tokens(view, labels)
-        self.model: Logistic = fit_logistic(self._design(view), labels)
+        self.vocabulary = view.tokens[:0]
+        numbers_only = self._design(view)
+        chance = sigmoid(fit_logistic(numbers_only, labels)(numbers_only))
+
+        tokens, code = np.unique(view.tokens, return_inverse=True)
+        pull = np.bincount(code, (labels - chance)[view.owner])
+        spread = np.bincount(code, (chance * (1 - chance))[view.owner])
+        self.vocabulary = tokens[pull**2 / (spread + 1) >= _MIN_GAIN]
+        self.model = fit_logistic(self._design(view), labels)
 
     def __call__(self, view: View) -> np.ndarray:
         """Log odds of the label, not yet calibrated."""
@@ -119,16 +129,3 @@ class _Design:
     def __rmatmul__(self, by_row):
         sparse = np.bincount(self.columns, by_row[self.rows], self.width)
         return np.concatenate([by_row @ self.numbers, sparse])
-
-
-def _telling_tokens(view, labels):
-    tokens, total = np.unique(view.tokens, return_counts=True)
-    of_positives = np.sort(view.tokens[labels[view.owner] == 1])
-    positive = of_positives.searchsorted(tokens, "right") - of_positives.searchsorted(tokens)
-
-    def likelihood(hits, rows):
-        return sum(n * np.log(np.maximum(n, 1) / np.maximum(rows, 1)) for n in (hits, rows - hits))
-
-    rows, hits = len(labels), labels.sum()
-    split = likelihood(positive, total) + likelihood(hits - positive, rows - total)
-    return tokens[2 * (split - likelihood(hits, rows)) >= _MIN_ASSOCIATION]

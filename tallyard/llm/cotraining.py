@@ -137,7 +137,9 @@ def classify_quality(
 ) -> DataFrame:
     """Score every document for the labels ``quality`` and ``toxic``, and add the verdict ``kept``.
 
-    A document is kept unless it is more likely poor than good, or more likely toxic than not.
+    A document is kept unless it is more likely poor than good, or more likely toxic than not. So a
+    tie keeps it. Odd labels are treated as by ``cotrain``, and odd rows as by
+    ``CotrainedModel.score``. Texts of any length are read whole, and an empty table gives no rows.
     """
     scored = cotrain(documents, labels, ("quality", "toxic"), settings).score(documents)
     good, toxic = F.col("quality_score") >= 0.5, F.col("toxic_score") > 0.5

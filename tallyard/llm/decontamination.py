@@ -51,7 +51,8 @@ def find_contamination(
 
     Null texts have no words, so they neither hit nor are hit. An item without an id hits, but is
     not listed. Repeated items count once, and repeated documents are judged one by one. Columns
-    named like the results are replaced. ``share_bytes`` does not affect the result.
+    named like the results are replaced. ``share_bytes`` does not affect the result. Texts of any
+    length are read whole, and an empty table gives no rows.
     """
     return unboxed(*_searched(documents, benchmark, window_words, id_col, text_col, share_bytes))
 

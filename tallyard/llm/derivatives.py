@@ -44,7 +44,8 @@ def derive_records(
 
     Other record types give nothing, nor does a null or empty archive. A response without an id is
     referred to by its block's digest. Damage gives a row with only its place and the ``problem``.
-    Other columns are ignored.
+    Other columns are ignored. Records of any length are read whole, and an empty table gives no
+    rows.
     """
     schema = to_arrow_schema(StructType.fromDDL(_DERIVED))
 

@@ -50,7 +50,7 @@ def extract_main_text(
 
     Null or empty HTML, or a page without an article, gives empty text. A page whose URL is null or
     names no known host is judged on its own. Repeated rows each get a result, and a column named
-    ``text`` is replaced.
+    ``text`` is replaced. Pages of any length are read whole, and an empty table gives no rows.
     """
     wrappers = infer_wrappers(pages, url_col, html_col) if wrappers is None else wrappers
     rows = boxed(pages, html_col, _host(url_col))

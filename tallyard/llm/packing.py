@@ -26,7 +26,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, length_col: str = "leng
 
     Pieces of equal length are interchangeable, and repeated rows each get a seat. A length that is
     null, below 1 or above ``capacity`` fits no sequence, so that row stays with two nulls. Columns
-    named like the results are replaced.
+    named like the results are replaced. An empty table gives no rows.
     """
     spark = pieces.sparkSession
     length = F.when(F.col(length_col).between(1, capacity), F.col(length_col)).otherwise(0)

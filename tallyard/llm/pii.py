@@ -84,7 +84,8 @@ def redact_personal_data(
     then the longest. Each span, or run of overlapping ones, is replaced by a mark such as [EMAIL].
 
     A null text has no spans and gives empty text. Rows are treated one by one, repeated or not.
-    Columns named like the results are replaced.
+    Columns named like the results are replaced. Texts of any length are read whole, and an empty
+    table gives no rows.
     """
     return unboxed(boxed(documents, text_col), _redaction(detector))
 

@@ -50,6 +50,7 @@ def remove_repeats(
     A null text is empty, and one shorter than ``min_length`` loses nothing. Repeated rows are
     copies of each other, whatever their ids. Columns named like the results are replaced.
     ``bucket_bytes`` sizes the work that a task holds in memory, and does not affect the result.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     rows = boxed(documents, text_col, *document_key(id_col, text_col))
     examine = partial(_covered_spans, min_length=min_length)

@@ -53,7 +53,8 @@ def measure_repetition(
     - ``kept``: not ``base_failed``, and every coverage is within its limit.
 
     A null or blank text measures zero throughout, so it fails for having too few words. Rows are
-    judged one by one, repeated or not. Columns named like the results are replaced.
+    judged one by one, repeated or not. Columns named like the results are replaced. Texts of any
+    length are read whole, and an empty table gives no rows.
     """
     return unboxed(boxed(documents, text_col), _measures(limits))
 

@@ -38,7 +38,8 @@ def near_duplicates(
 
     Fingerprints at most ``max_distance`` bits apart are linked, and ``component_id`` is the lowest
     id that links lead to. It is null only if all those ids are. Repeated rows each get a result,
-    and other columns are ignored.
+    and other columns are ignored. Texts of any length are read whole, and an empty table gives no
+    rows.
     """
     grouped = _grouped(documents, shingle_words, max_distance, id_col, text_col)
     return grouped.select(

@@ -44,7 +44,8 @@ def token_pieces(
     that ``TOKENIZER_DIR`` names.
 
     A null or empty text is one piece holding ``end_id``. Rows with null or repeated ids are
-    tokenised like any other, and other columns are ignored.
+    tokenised like any other, and other columns are ignored. Texts of any length are read whole, and
+    an empty table gives no rows.
     """
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     encoder = send_to_workers(documents.sparkSession, Encoder(file.read_text("utf-8")))

@@ -2,6 +2,10 @@
 
 Each stage takes what the one before it kept. Results are written to shared storage between stages,
 so a lost executor never costs more than the stage at hand.
+
+Every stage reads texts whole, treats a null text as empty and gives no rows for no rows. Null ids
+and other null columns make no difference, and all but the last stage pass any extra column through
+unchanged, whatever its name. A repeated row is treated each time, except by the second stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.jobs.people import apply_person_files, export_people, invent_people
+from tallyard.operators.aggregates import group_counts
 from tallyard.operators.skew import Lookup
 from tallyard.sources.datasets import PEOPLE
 from tallyard.streaming.feed import Feed
@@ -31,13 +32,10 @@ def generate_and_store_people(
     def store(name: str) -> DataFrame:
         files, streamed = f"{output}/{name}/files", f"{output}/{name}/streamed"
         table = apply_person_files(spark, files, f"{output}/{name}/table", json_lines=True)
-        file_people_by_city(
-            spark, Feed(files, "json"), streamed, json_lines=True
-        ).awaitTermination()
-        filed = read_people_by_city(spark, streamed).groupBy("city")
-        counted = Lookup(
-            filed.agg(F.count("*").alias("filed_count")), ["city"]
-        ).attach(table, "left")
+        feed = Feed(files, "json")
+        file_people_by_city(spark, feed, streamed, json_lines=True).awaitTermination()
+        filed = group_counts(read_people_by_city(spark, streamed), ["city"], "filed_count")
+        counted = Lookup(filed, ["city"]).attach(table, "left")
         return counted.select(F.lit(name).alias("source"), *PEOPLE.schema.names, "filed_count")
 
     return store("exported").union(store("invented")).fillna(0, "filed_count")

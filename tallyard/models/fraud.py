@@ -60,7 +60,9 @@ def _with_log_odds(payments: DataFrame, examples: DataFrame) -> DataFrame:
         first_category + categories,
     )
     penalty = _RIDGE / examples.agg(F.sum("count")).first()[0]
-    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False)
+    regression = LogisticRegression(
+        weightCol="count", regParam=penalty, standardization=False, tol=1e-4
+    )
     model = fit_to_convergence(regression, rows)
 
     weights = model.coefficients.toArray()

@@ -19,8 +19,8 @@ BLOCK = "_block"
 
 # monotonically_increasing_id keeps the row's number within its partition in this many low bits.
 _ROW_BITS = 33
-_BLOCKS_PER_TASK = 4
-_SAMPLES_PER_BLOCK = 20
+_BLOCKS_PER_TASK = 2
+_SAMPLES_PER_BLOCK = 40
 
 
 def in_blocks(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -92,24 +92,27 @@ class GroupCuts:
 
     def __init__(self, df: DataFrame, by: Sequence[str], order: Sequence[str]):
         self._by, self._order = list(by), list(order)
-        self._blocks = _BLOCKS_PER_TASK * shuffle_partitions(df.sparkSession)
-        share = self._blocks * _SAMPLES_PER_BLOCK / (df.agg(F.count("*")).scalar() + 1)
+        blocks = _BLOCKS_PER_TASK * shuffle_partitions(df.sparkSession)
+        share = blocks * _SAMPLES_PER_BLOCK / (df.agg(F.count("*")).scalar() + 1)
         places = F.array_sort(F.collect_list("_place"))
         cuts = F.filter(places, lambda _, n: (n + 1) % _SAMPLES_PER_BLOCK == 0)
-        # All groups together get about ``_blocks`` cuts.
-        self._cuts = checkpointed(
+        # All groups together get about ``blocks`` cuts, so they can be collected.
+        table = (
             df.select(*by, self._place(split_ties=True).alias("_place"), F.rand(0).alias("_draw"))
             .where(F.col("_draw") < share)
             .groupBy(*by)
             .agg(cuts.alias("_cuts"))
             .where(F.size("_cuts") > 0)
         )
+        found = table.toArrow()
+        self._cuts = df.sparkSession.createDataFrame(found, table.schema)
+        self._most_cuts = max(map(len, found["_cuts"]), default=0)
 
     def apply(self, df: DataFrame, split_ties: bool = True) -> DataFrame:
         """Add ``BLOCK``, the number of cuts up to the row. Ties are split by input partition."""
         rows = join_null_safe(df, F.broadcast(self._cuts), self._by, "left")
         rows = rows.withColumns({"_place": self._place(split_ties), BLOCK: F.lit(0)})
-        for bit in reversed(range(self._blocks.bit_length())):
+        for bit in reversed(range(self._most_cuts.bit_length())):
             further = F.col(BLOCK) + (1 << bit)
             passed = F.get("_cuts", further - 1) <= F.col("_place")
             rows = rows.withColumn(BLOCK, F.when(passed, further).otherwise(F.col(BLOCK)))

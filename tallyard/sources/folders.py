@@ -121,10 +121,9 @@ def _value_of(by: str) -> Column:
     """The value that a file's path stands for."""
     name = F.col(by)
     levels = F.regexp_extract("_metadata.file_path", f"((?:/{_LEVEL_MARK}[^/]*)+)/[^/]*$", 1)
-    escaped = F.when(
-        name.startswith(_DIGEST_MARK), F.replace(levels, F.lit(f"/{_LEVEL_MARK}"))
-    ).when(
-        name.startswith(_MARK), F.substr(name, F.lit(2))
+    escaped = F.coalesce(
+        F.when(name.startswith(_DIGEST_MARK), F.replace(levels, F.lit(f"/{_LEVEL_MARK}"))),
+        F.when(name.startswith(_MARK), F.substr(name, F.lit(2))),
     )
     return F.coalesce(F.try_url_decode(F.replace(escaped, F.lit(_MARK), F.lit("%"))), name)
 

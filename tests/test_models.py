@@ -130,9 +130,8 @@ def test_every_category_has_its_own_fraud_weight_and_an_unseen_one_has_none(spar
     honest, risky = ([(f"{flag} {n}", flag) for n in range(300)] for flag in (False, True))
     unknown = [(None, None), *((f"unseen {n}", None) for n in range(50))]
     scores = defaultdict(set)
-    for row in fraud.score_payments(
-        payments(honest * 8 + risky * 4), payments(honest + risky + unknown)
-    ).collect():
+    history, later = payments(honest * 8 + risky * 4), payments(honest + risky + unknown)
+    for row in fraud.score_payments(history, later).collect():
         scores[row.is_fraud].add(row.fraud_score)
     (neutral,) = scores[None]
     assert max(scores[False]) < neutral < min(scores[True])

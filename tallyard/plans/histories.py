@@ -92,28 +92,28 @@ def feed_lateness(
     Records arrive in the order of their ids. One is as late as its time lies behind the latest
     seen.
     """
-    works = ROADWORKS.read(spark, data_dir).where(present("start_time"))
+    payments = TRANSACTIONS.read(spark, data_dir).select("txn_id", "ts")
     feeds = {
-        TRANSACTIONS.name: _payments(spark, data_dir, ["ts"]),
-        ROADWORKS.name: works.select("work_id", "start_time"),
+        TRANSACTIONS.name: without_copies(payments, "txn_id"),
+        ROADWORKS.name: ROADWORKS.read(spark, data_dir).select("work_id", "start_time"),
     }
+    named = (rows.select(F.lit(feed), "*").toDF("feed", "id", "ts") for feed, rows in feeds.items())
+    records = staged(reduce(DataFrame.union, named).where(present("ts")))
+    cuts = GroupCuts(records, ["feed"], ["id"])
+    swept = cuts.sweep(records.withColumn("latest", F.col("ts")), {"latest": F.max})
 
-    def summarise(feed: str) -> DataFrame:
-        records = feeds[feed].toDF("id", "ts").withColumn("latest", F.col("ts"))
-        records = records.withColumn("feed", F.lit(feed))
-        swept = GroupCuts(records, ["feed"], ["id"]).sweep(records, {"latest": F.max})
-        missed = (
-            F.struct(
-                F.lit(wait).cast("bigint").alias("wait_seconds"),
-                F.count("*").alias("record_count"),
-                F.count_if(F.col("late") > wait).alias("late_count"),
-                F.try_divide(F.count_if(F.col("late") > wait), F.count("*")).alias("late_share"),
-                F.max("late").alias("max_late_seconds"),
-            )
-            for wait in wait_seconds
+    def summary(feed: str, wait: int) -> Column:
+        late = F.when(F.col("feed") == feed, F.col("late"))
+        return F.struct(
+            F.lit(feed).alias("feed"),
+            F.lit(wait).cast("bigint").alias("wait_seconds"),
+            F.count(late).alias("record_count"),
+            F.count_if(late > wait).alias("late_count"),
+            F.try_divide(F.count_if(late > wait), F.count(late)).alias("late_share"),
+            F.max(late).alias("max_late_seconds"),
         )
-        lateness = swept.select(seconds_between("ts", "latest").alias("late"))
-        by_wait = lateness.agg(F.array(*missed).alias("waits"))
-        return by_wait.select(F.lit(feed).alias("feed"), F.inline("waits"))
 
-    return reduce(DataFrame.union, map(summarise, feeds))
+    # One aggregate over everything also gives the rows of a feed without records.
+    summaries = F.array(*(summary(feed, wait) for feed in feeds for wait in wait_seconds))
+    lateness = swept.withColumn("late", seconds_between("ts", "latest"))
+    return lateness.agg(summaries.alias("summaries")).select(F.inline("summaries"))

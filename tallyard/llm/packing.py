@@ -43,7 +43,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, length_col: str = "leng
     before = F.sum("n").over(Window.partitionBy("length").orderBy("salt")) - F.col("n")
     place = F.row_number().over(Window.partitionBy("length", "salt").orderBy("number")) - 1
     ranked = rows.withColumn("place", place).join(
-        counts.withColumn("before", before), ["length", "salt"]
+        counts.withColumn("before", before).hint("merge"), ["length", "salt"]
     )
 
     histogram = dict(counts.where(F.col("length") > 0).groupBy("length").sum("n").collect())

@@ -105,3 +105,5 @@ class _WithClass:
 def _apply(step, columns, schema, chunk_bytes):
     for chunk in chunks(columns, chunk_bytes):
         yield pa.RecordBatch.from_pydict(step(*chunk), schema)
+    # A worker outlives its task, and Arrow would hold on to the task's peak.
+    pa.default_memory_pool().release_unused()

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,8 +22,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
 _CHUNK_BYTES = 4 << 20
-_CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_BYTES = 110
+_CACHE_BYTES = 32 << 20
+_ENCODED_AT_ONCE = 2000
 _PIECES = "pieces array<struct<start: bigint, ids: binary>>"
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -67,7 +68,7 @@ class Encoder:
         self.definition = definition
         self.cuts_words = _splits_at_words(json.loads(definition))
         self.tokenizer = None
-        self.cache, self.cache_bytes = {}, 0
+        self.parts = self.ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, without special tokens, packed as in ``token_pieces``."""
@@ -78,28 +79,37 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         parts = distinct_slices(data, cuts)
-        known = self._look_up(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, offsets, ids = pa.array(known, pa.large_binary()).take(parts.indices).buffers()
+        known = self._look_up(parts.dictionary)
+        _, offsets, ids = known.take(parts.indices).buffers()
         edges = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, bounds)]
         return list(slices(ids.to_pybytes(), edges[:-1], edges[1:]))
 
     def _look_up(self, parts):
+        if self.parts.nbytes + self.ids.nbytes > _CACHE_BYTES:
+            # What was seen first is mostly what is frequent, so that half stays.
+            self.parts, self.ids = (known[: len(known) // 2] for known in (self.parts, self.ids))
+        places = pc.index_in(parts, self.parts).fill_null(-1).to_numpy(
+            zero_copy_only=False, writable=True
+        )
+        new = parts.filter(places < 0)
+        places[places < 0] = len(self.parts) + np.arange(len(new))
+        steps = (
+            new[start : start + _ENCODED_AT_ONCE] for start in range(0, len(new), _ENCODED_AT_ONCE)
+        )
+        self.ids = pa.concat_arrays([self.ids, *map(self._tokenise, steps)])
+        self.parts = pa.concat_arrays([self.parts, new])
+        return self.ids.take(places)
+
+    def _tokenise(self, parts):
         if self.tokenizer is None:
             # Spark already runs one task on each core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self.tokenizer = Tokenizer.from_str(self.definition)
             self.tokenizer.no_truncation()
             self.tokenizer.no_padding()
-        if self.cache_bytes > _CACHE_BYTES:
-            self.cache, self.cache_bytes = {}, 0
-        known = list(map(self.cache.get, parts))
-        new = [place for place, ids in enumerate(known) if ids is None]
-        texts = [parts[place].decode(errors="replace") for place in new]
+        texts = [part.decode(errors="replace") for part in parts.to_numpy(zero_copy_only=False)]
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        for place, encoding in zip(new, encodings):
-            known[place] = self.cache[parts[place]] = array("I", encoding.ids).tobytes()
-            self.cache_bytes += _CACHE_ENTRY_BYTES + len(parts[place]) + len(known[place])
-        return known
+        return pa.array([array("I", one.ids).tobytes() for one in encodings], pa.large_binary())
 
 
 def _splits_at_words(definition):

@@ -60,11 +60,19 @@ def drop_near_duplicates(
     choice never depends on row order, and a repeated row stays once.
     """
     grouped = _grouped(documents, shingle_words, max_distance, id_col, text_col)
-    leaders = grouped.where(F.col("member") == F.col("leader")).select("leader.*").select(*KEY)
+    leads = F.bool_or(F.col("member") == F.col("leader")).alias("leads")
+    by_key = grouped.groupBy(*(f"member.{name}" for name in KEY))
+    copies = by_key.agg(leads, F.count("*").alias("n"))
+    # Only rows that must go, or that are repeated, need to be found again among the documents.
+    listed = Lookup(copies.where(~F.col("leads") | (F.col("n") > 1)).drop("n"), KEY)
     rows = documents.select(F.struct("*").alias("row"), *document_key(id_col, text_col))
-    content = F.to_json(F.col("row").withField(text_col, F.col("row")[text_col].isNull()))
-    distinct = rows.groupBy(*KEY).agg(F.min_by("row", content).alias("row"))
-    return distinct.join(leaders, list(KEY), "left_semi").select("row.*")
+    rows = listed.attach(rows, "left")
+    kept = rows.where(F.isnull("leads")).select("row")
+    if not listed.table.where("leads").isEmpty():
+        content = F.to_json(F.col("row").withField(text_col, F.col("row")[text_col].isNull()))
+        once = rows.where("leads").groupBy(*KEY).agg(F.min_by("row", content).alias("row"))
+        kept = kept.union(once.select("row"))
+    return kept.select("row.*")
 
 
 def _grouped(documents, shingle_words, max_distance, id_col, text_col):

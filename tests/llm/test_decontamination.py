@@ -42,9 +42,8 @@ def expected_hits(text, items):
 
 
 # The last two words differ only beyond the eight bytes that are hashed.
-PHRASES = st.lists(
-    st.sampled_from(["a", "b", "longwordx", "longwordy"]), max_size=300
-).map(" ".join)
+WORDS = st.sampled_from(["a", "b", "longwordx", "longwordy"])
+PHRASES = st.lists(WORDS, max_size=300).map(" ".join)
 
 
 @given(PHRASES, st.lists(PHRASES, max_size=3), st.integers(1, 7))

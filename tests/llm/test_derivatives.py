@@ -68,12 +68,10 @@ def test_records_survive_a_round_trip_and_refer_to_their_sources(spark, tmp_path
     for _, headers, block, problem in written:
         fields = headers.by_name()
         row = by_id[fields["warc-record-id"]]
-        assert (
-            problem, block.decode(), fields["warc-block-digest"]
-        ) == (None, row.content, sha1(block))
-        assert (
-            fields["warc-refers-to"], fields["warc-target-uri"]
-        ) == (row.refers_to, row.target_uri)
+        assert (problem, block.decode()) == (None, row.content)
+        assert fields["warc-block-digest"] == sha1(block)
+        assert fields["warc-refers-to"] == row.refers_to
+        assert fields["warc-target-uri"] == row.target_uri
         assert fields["warc-date"] == "2020-02-03T04:05:06Z"
 
 

@@ -107,9 +107,8 @@ def test_context_decides_between_look_alikes(spark):
         "a" * 10**6 + " " + "7" * 10**5: None,
     }
     found = redact_personal_data(documents(spark, list(enumerate(redactions)))).collect()
-    assert [
-        r.redacted_text for r in found if r.redacted_text != (redactions[r.text] or r.text)
-    ] == []
+    for row in found:
+        assert row.redacted_text == (redactions[row.text] or row.text)
 
 
 def test_texts_are_replaced_in_place(spark):

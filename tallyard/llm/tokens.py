@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyard.llm import arrays
-from tallyard.llm.frames import per_text, send_to_workers, utf8
+from tallyard.llm.frames import BATCH_BYTES, per_text, send_to_workers, utf8
 from tallyard.llm.words import distinct_slices, slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
-_CHUNK_BYTES = 4 << 20
 _CACHE_BYTES = 32 << 20
 _ENCODED_AT_ONCE = 2000
 _PIECES = "pieces array<struct<start: bigint, ids: binary>>"
@@ -50,7 +49,7 @@ def token_pieces(
     """
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     encoder = send_to_workers(documents.sparkSession, Encoder(file.read_text("utf-8")))
-    cut = per_text(partial(_cut, encoder, capacity, end_id), _PIECES, _CHUNK_BYTES)
+    cut = per_text(partial(_cut, encoder, capacity, end_id), _PIECES, 2 * BATCH_BYTES)
     pieces = F.posexplode(cut(utf8(text_col))["pieces"]).alias("piece", "cut")
     length = (F.octet_length("cut.ids") / ID_BYTES).cast("bigint").alias("length")
     return documents.select(id_col, pieces).select(id_col, "piece", "cut.start", length, "cut.ids")

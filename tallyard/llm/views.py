@@ -18,7 +18,7 @@ from tallyard.llm.words import ALPHANUMERIC, Words
 VIEWS = ("content", "page")
 FEATURES = ("content_tokens", "content_numbers", "page_tokens", "page_numbers")
 
-# A token is taken up if a weight of its own would gain at least this much deviance.
+# A feature is taken up if a weight of its own would gain at least this much deviance.
 _MIN_GAIN = 10.0
 _CHARACTER_CLASSES = tuple(
     members.encode()
@@ -80,9 +80,9 @@ def unpack(features: Sequence[Sequence[bytes]], n_measures: int) -> list[View]:
 
 
 class ViewClassifier:
-    """Logistic regression on a view's numbers and every token that bears on the label.
+    """Logistic regression on those of a view's numbers and tokens that bear on the label.
 
-    A token bears on the label if it explains what the numbers alone get wrong.
+    A number must improve on the numbers chosen before it, and a token on all of them.
     """
 
     def __init__(self, view: View, labels: np.ndarray):
@@ -90,14 +90,20 @@ class ViewClassifier:
         self.centre = view.numbers.sum(axis=0) / rows
         # The floor keeps a number that hardly varies in the sample from deciding unseen documents.
         self.scale = np.sqrt(((view.numbers - self.centre) ** 2).sum(axis=0) / rows) + 0.02
-        self.vocabulary = view.tokens[:0]
-        numbers_only = self._design(view)
-        chance = sigmoid(fit_logistic(numbers_only, labels)(numbers_only))
+        scaled = (view.numbers - self.centre) / self.scale
+        self.used, self.vocabulary = np.zeros(len(self.scale), bool), view.tokens[:0]
+        while True:
+            numbers_only = self._design(view)
+            chance = sigmoid(fit_logistic(numbers_only, labels)(numbers_only))
+            error, doubt = labels - chance, chance * (1 - chance)
+            more = _is_telling(error @ scaled, doubt @ scaled**2) & ~self.used
+            if not more.any():
+                break
+            self.used |= more
 
         tokens, code = np.unique(view.tokens, return_inverse=True)
-        pull = np.bincount(code, (labels - chance)[view.owner])
-        spread = np.bincount(code, (chance * (1 - chance))[view.owner])
-        self.vocabulary = tokens[pull**2 / (spread + 1) >= _MIN_GAIN]
+        pull, spread = (np.bincount(code, by_row[view.owner]) for by_row in (error, doubt))
+        self.vocabulary = tokens[_is_telling(pull, spread)]
         self.model = fit_logistic(self._design(view), labels)
 
     def __call__(self, view: View) -> np.ndarray:
@@ -108,10 +114,15 @@ class ViewClassifier:
         known = np.isin(view.tokens & 0xFFFF, self.vocabulary & 0xFFFF, kind="table")
         known[known] = np.isin(view.tokens[known], self.vocabulary)
         columns = self.vocabulary.searchsorted(view.tokens[known])
-        numbers = (view.numbers - self.centre) / self.scale
+        numbers = ((view.numbers - self.centre) / self.scale)[:, self.used]
         return _Design(numbers, view.owner[known], columns, len(self.vocabulary))
 
 
+def _is_telling(pull, spread):
+    """The score test, from the loss's slope and curvature along each feature."""
+    return pull**2 / (spread + 1) >= _MIN_GAIN
+
+
 class _Design:
     """A matrix of dense ``numbers`` beside ``width`` sparse columns, with ones at given places."""
 

@@ -10,6 +10,8 @@ from tallyard.operators.components import connected_components
 from tallyard.operators.skew import Lookup
 from tallyard.workspace import checkpointed
 
+CUBE = [f"_cube_{axis}" for axis in AXES]
+
 # Widens every search a little, so that a rounding error cannot put a site in too few cubes.
 _MARGIN = 1e-12
 
@@ -17,6 +19,25 @@ _MARGIN = 1e-12
 _FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
+def in_own_cube(df: DataFrame, point: str, radius: float) -> DataFrame:
+    """Add the ``CUBE`` that holds a unit vector, among cubes as wide as a search circle."""
+    cube = (_cube_step(F.col(point)[axis], radius) for axis in AXES)
+    return df.withColumns(dict(zip(CUBE, cube)))
+
+
+def in_cubes_within_reach(df: DataFrame, point: str, radius: float) -> DataFrame:
+    """Repeat each row for every ``CUBE`` that its search circle can reach, as a rule eight."""
+    reach = radius + _MARGIN
+    for axis, name in zip(AXES, CUBE):
+        edges = (_cube_step(F.col(point)[axis] + shift, radius) for shift in (-reach, reach))
+        df = df.withColumn(name, F.explode(F.sequence(*edges)))
+    return df
+
+
+def _cube_step(coordinate: Column, radius: float) -> Column:
+    return F.floor(coordinate / (2 * (radius + _MARGIN)))
+
+
 def totals_within(
     points: DataFrame,
     sites: DataFrame,
@@ -34,11 +55,6 @@ def totals_within(
     if radius_km < 0:
         raise ValueError("the radius cannot be negative")
     radius = km_to_chord(radius_km)
-    reach = radius + _MARGIN
-
-    def step(coordinate: Column) -> Column:
-        return F.floor(coordinate / (2 * reach))
-
     spots = (
         sites.where(is_located(*site_latlng))
         .groupBy(*site_latlng)
@@ -48,18 +64,15 @@ def totals_within(
     located = points.where(is_located(*point_latlng)).select(
         point_id, unit_vector(*point_latlng).alias("_point")
     )
-    cube = [f"_cube_{axis}" for axis in AXES]
-    for axis, name in zip(AXES, cube):
-        at = F.col("_site")[axis]
-        spots = spots.withColumn(name, F.explode(F.sequence(step(at - reach), step(at + reach))))
-        located = located.withColumn(name, step(F.col("_point")[axis]))
+    spots = in_cubes_within_reach(spots, "_site", radius)
+    located = in_own_cube(located, "_point", radius)
 
     near = chord("_site", "_point") <= radius
     totals = (
         F.zeroifnull(F.sum(F.when(near, F.col(name)))).alias(name)
         for name in ("site_count", *values)
     )
-    return Lookup(spots, cube).attach(located, "left").groupBy(point_id).agg(*totals)
+    return Lookup(spots, CUBE).attach(located, "left").groupBy(point_id).agg(*totals)
 
 
 def contiguous_zones(

@@ -1,4 +1,4 @@
-"""Analyses of road-work reports. A work reported under two ids counts twice."""
+"""Analyses of road-work reports. A work reported under two ids counts twice, unless stated."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.dates import duration_days, forward_days
 from tallyard.functions.geo import chord, chord_to_km, is_located, unit_vector
 from tallyard.functions.numbers import miles_to_km, total_km
+from tallyard.operators.clashes import count_clashes
 from tallyard.operators.columns import cast_columns, null_empty_text
 from tallyard.operators.joins import enrich, unmatched
 from tallyard.operators.nearest import nearest
@@ -247,3 +248,20 @@ def roadwork_zones(spark: SparkSession, data_dir: str, cells_per_degree: int = 3
     works = ROADWORKS.read(spark, data_dir)
     zones = contiguous_zones(works, "work_id", WORK_POINT, cells_per_degree)
     return zones.withColumnRenamed("zone_points", "zone_works")
+
+
+def roadwork_clashes(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
+    """Count for each work the others that were open at the same time within ``radius_km``.
+
+    Such works hinder the same traffic and could have been planned together. A work that was
+    reported again must not clash with itself, so equal reports count once, under their lowest id.
+    Works without a forward period or a real starting point, which (0, 0) is not, are left out.
+    """
+    works = null_empty_text(ROADWORKS.read(spark, data_dir))
+    distinct = (
+        works.where((F.col("start_lat") != 0) | (F.col("start_lng") != 0))
+        .withColumn("description", F.unhex(F.sha2("description", 256)))
+        .groupBy(*works.drop("work_id").columns)
+        .agg(F.min("work_id").alias("work_id"))
+    )
+    return count_clashes(distinct, "work_id", WORK_POINT, ("start_time", "end_time"), radius_km)

@@ -117,3 +117,17 @@ FROM roadworks WHERE concat({_REPORTED}) != ''
 WINDOW alike AS (PARTITION BY {_REPORTED})
 QUALIFY work_id > first_work_id
 """
+
+ROADWORK_CLASHES = f"""
+WITH works AS (
+    SELECT min(work_id) AS work_id, start_time, end_time, start_lat, start_lng FROM roadworks
+    WHERE end_time >= start_time AND {START_IS_LOCATED} AND (start_lat != 0 OR start_lng != 0)
+    GROUP BY {_REPORTED}
+)
+SELECT work_id, count(other_id) AS clash_count, min(other_id) AS first_clash_id
+FROM works LEFT JOIN (
+    SELECT work_id, other_id FROM works, works AS others(other_id, opens, closes, lat, lng)
+    WHERE work_id != other_id AND opens <= end_time AND start_time <= closes AND {HAVERSINE_KM} <= 1
+) USING (work_id)
+GROUP BY work_id
+"""

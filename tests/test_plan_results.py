@@ -72,6 +72,7 @@ STATED_RESULTS = {
     roadworks.roadwork_city_agreement: roadworks_sql.ROADWORK_CITY_AGREEMENT,
     roadworks.city_roadwork_burden: roadworks_sql.CITY_ROADWORK_BURDEN,
     roadworks.residents_near_roadworks: roadworks_sql.RESIDENTS_NEAR_ROADWORKS,
+    roadworks.roadwork_clashes: roadworks_sql.ROADWORK_CLASHES,
 }
 
 

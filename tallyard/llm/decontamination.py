@@ -99,11 +99,9 @@ def _search(index, texts, earlier):
     matcher, item_ids = index.value
     words = Words(texts, ALPHANUMERIC)
     spans, items = defaultdict(set), defaultdict(set)
-    owner, bounds = arrays.owners(words.bounds), words.bounds.tolist()
-    for start, end, item in matcher.search(words):
-        text = int(owner[start])
-        spans[text].add((start - bounds[text], end - bounds[text]))
-        items[text].add(item_ids[item])
+    for text, length, starts, holders in matcher.search(words):
+        spans[text].update((start, start + length) for start in starts.tolist())
+        items[text].update(item_ids[item] for item in holders.tolist())
     for text, results in enumerate(earlier):
         for result in results or ():
             spans[text].update((hit["start"], hit["end"]) for hit in result["hits"])

@@ -5,9 +5,15 @@ A cursor marks where a pattern would end. The block of words that ends there is
 table, which says how far the cursor can jump. Only at a shift of zero are the patterns with that
 suffix fetched and compared with the text. Many cursors work on a batch in step, each in its own
 stretch, so that NumPy makes the jumps.
+
+Benchmarks repeat their instructions in thousands of items. Such a window is one pattern with a list
+of its items, so an occurrence is compared once however many items have it.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from operator import eq
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,6 +26,15 @@ _STRETCH_WORDS = 128
 _SPARSENESS = 16
 
 
+class Matches(NamedTuple):
+    """Where windows of ``length`` words start in one text, and the distinct items that have any."""
+
+    text: int
+    length: int
+    starts: np.ndarray
+    items: np.ndarray
+
+
 class WindowMatcher:
     """Finds the windows of ``width`` words of some items. A shorter item is one window."""
 
@@ -32,17 +47,23 @@ class WindowMatcher:
         # The shortest pattern limits a table's jumps, so each length gets a table of its own.
         self.tables = [_Table(self.items, starts[lengths == n], n) for n in set(lengths.tolist())]
 
-    def search(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """``(start, end, item)`` for every occurrence of a window, in no particular order."""
+    def search(self, words: Words) -> Iterator[Matches]:
+        """Every occurrence of a window, gathered by text and window length."""
         read = _BlockReader(words)
         for table in self.tables:
             at, pattern = table.candidates(read, words.bounds)
-            item = np.searchsorted(self.items.bounds, pattern, "right") - 1
-            found = words.phrases(at, at + table.length)
-            wanted = self.items.phrases(pattern, pattern + table.length)
-            for start, owner, ours, theirs in zip(at.tolist(), item.tolist(), found, wanted):
-                if ours == theirs:
-                    yield start, start + table.length, owner
+            confirmed = _same_words(words, at, self.items, table.starts[pattern], table.length)
+            at, pattern = at[confirmed], pattern[confirmed]
+            owner = np.searchsorted(words.bounds, at, "right") - 1
+            for first, stop in pairwise([*arrays.run_starts(owner), len(at)]):
+                text = int(owner[first])
+                starts = at[first:stop] - words.bounds[text]
+                yield Matches(text, table.length, starts, table.items_with(pattern[first:stop]))
+
+
+def _same_words(ours, our_starts, theirs, their_starts, length):
+    found = ours.phrases(our_starts, our_starts + length)
+    return np.fromiter(map(eq, found, theirs.phrases(their_starts, their_starts + length)), bool)
 
 
 class _BlockReader:
@@ -63,30 +84,45 @@ class _BlockReader:
 
 
 class _Table:
-    """The shift table and the suffix buckets of the patterns of one length."""
+    """The shift table and the suffix buckets of the patterns of one length.
+
+    Pattern ``p`` starts at word ``starts[p]`` of the items, and ``bounds`` cuts its list of items
+    out of ``holders``.
+    """
 
-    def __init__(self, items, starts, length):
-        # An item that repeats a window needs it only once.
-        windows = arrays.rolling_hashes(items.hashes_by_text(), length)
-        starts = starts[np.unique(windows[starts], return_index=True)[1]]
+    def __init__(self, items, windows, length):
         read = _BlockReader(items)
         self.length, self.block = length, min(_MAX_BLOCK_WORDS, (length + 1) // 2)
+        keys = self._keys(read, windows)
+        hashes = arrays.rolling_hashes(arrays.mix(items.ids()), length)[windows]
+        order = np.lexsort((hashes, keys))
+        keys, hashes, windows = keys[order], hashes[order], windows[order]
+        again = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
+        again = again[_same_words(items, windows[again], items, windows[again - 1], length)]
+        self.bounds = np.delete(np.arange(len(windows) + 1, dtype=np.int32), again)
+        self.holders = (np.searchsorted(items.bounds, windows, "right") - 1).astype(np.int32)
+        self.keys, self.starts = keys[self.bounds[:-1]], windows[self.bounds[:-1]]
+
         longest = length - self.block + 1
-        slots = _SPARSENESS * min(len(items), len(starts) * longest)
+        slots = _SPARSENESS * min(len(items), len(self.starts) * longest)
         self.shifts = np.full(slots, longest, np.min_scalar_type(longest))
         for shift in reversed(range(longest)):
-            self.shifts[read(starts + length - 1 - shift, self.block) % slots] = shift
-        keys = self._keys(read, starts)
-        order = np.argsort(keys)
-        self.keys, self.starts = keys[order], starts[order]
+            self.shifts[read(self.starts + length - 1 - shift, self.block) % slots] = shift
 
     def _keys(self, read, starts):
-        """The suffix hash, which names a bucket, and then the prefix hash, which orders it."""
+        """The suffix hash, which names a bucket, and then the hash of the rest, which orders it."""
+        rest = self.length - self.block
         suffix = read(starts + self.length - 1, self.block)
-        return suffix << 32 | read(starts + self.block - 1, self.block) >> 32
+        return suffix << 32 | read(starts + rest - 1, rest) >> 32
+
+    def items_with(self, patterns):
+        """The distinct items that have any of the patterns."""
+        patterns = np.unique(patterns)
+        first, stop = self.bounds[patterns], self.bounds[patterns + 1]
+        return np.unique(self.holders[arrays.ranges(first, stop - first)])
 
     def candidates(self, read, bounds):
-        """Pairs of a place in the texts and a pattern with the same suffix and prefix hashes."""
+        """Pairs of a place in the texts and a pattern with the same key, in order of place."""
         cursors = np.arange(self.length - 1, bounds[-1], _STRETCH_WORDS)
         stops = np.minimum(cursors + _STRETCH_WORDS, bounds[-1])
         halts = [cursors[:0]]
@@ -96,9 +132,9 @@ class _Table:
             cursors = cursors + np.maximum(shifts, 1)
             cursors, stops = cursors[cursors < stops], stops[cursors < stops]
 
-        at = np.concatenate(halts) - self.length + 1
+        at = np.sort(np.concatenate(halts)) - self.length + 1
         at = at[at + self.length <= bounds[np.searchsorted(bounds, at, "right")]]
         keys = self._keys(read, at)
         first = np.searchsorted(self.keys, keys)
         sizes = np.searchsorted(self.keys, keys, "right") - first
-        return np.repeat(at, sizes), self.starts[arrays.ranges(first, sizes)]
+        return np.repeat(at, sizes), arrays.ranges(first, sizes)

@@ -5,7 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyard.llm.decontamination import find_contamination
@@ -46,11 +46,29 @@ WORDS = st.sampled_from(["a", "b", "longwordx", "longwordy"])
 PHRASES = st.lists(WORDS, max_size=300).map(" ".join)
 
 
+# The first example also pays for the modules that Arrow loads on first use.
+@settings(deadline=None)
 @given(PHRASES, st.lists(PHRASES, max_size=3), st.integers(1, 7))
 def test_matcher_finds_every_occurrence_and_no_other(text, items, width):
     matcher = WindowMatcher([item.encode() for item in items], width)
-    found = set(matcher.search(Words([text.encode()], ALPHANUMERIC)))
-    assert found == occurrences(text, list(enumerate(items)), width)
+    texts = [text, "", *items]
+    found = list(matcher.search(Words([own.encode() for own in texts], ALPHANUMERIC)))
+    for number, own in enumerate(texts):
+        expected = defaultdict(lambda: (set(), set()))
+        for start, end, item in occurrences(own, list(enumerate(items)), width):
+            expected[end - start][0].add(start)
+            expected[end - start][1].add(item)
+        matches = {m.length: [list(m.starts), list(m.items)] for m in found if m.text == number}
+        assert matches == {length: list(map(sorted, sets)) for length, sets in expected.items()}
+
+
+def test_an_instruction_that_all_items_share_is_one_pattern():
+    instruction = prose(1, 10)
+    items = [f"{instruction} question{number}".encode() for number in range(500)]
+    matcher = WindowMatcher(items, 10)
+    assert sum(len(table.starts) for table in matcher.tables) == 1 + len(items)
+    (found,) = matcher.search(Words([f"{instruction} or {instruction}".encode()], ALPHANUMERIC))
+    assert (list(found.starts), list(found.items)) == ([0, 11], list(range(len(items))))
 
 
 @pytest.mark.parametrize("share_bytes", [1 << 20, 200])

@@ -7,6 +7,7 @@ it in ``WARC-Refers-To``. Archives are parsed where they are read, and nothing i
 import json
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyard.llm import warc
-from tallyard.llm.frames import CHUNK_BYTES, rows_of, utf8
+from tallyard.llm.frames import CHUNK_BYTES, keep_batches_small, rows_of, utf8
 from tallyard.llm.markup import parse_page
 
 _ROW_BYTES = 500
+# Every record's header has this field. So no piece is much longer than a record, and a file that
+# breaks off leaves a last piece that ends inside a record, where the damage shows.
+_PIECE_SEPARATOR = b"Content-Length"
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _DERIVED = """
     path string, offset bigint, warc_type string, record_id string, refers_to string,
@@ -27,8 +31,25 @@ _DERIVED = """
 
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
-    """``(path, content)`` for each file. A task holds a file, so it must be under 2 GB."""
-    return spark.read.format("binaryFile").load(location).select("path", "content")
+    """``(path, content)`` for each file. Content, if it is used, must be under 2 GB a file."""
+    files = spark.read.format("binaryFile").load(location)
+    return files.select(F.col("_metadata.file_path").alias("path"), "content")
+
+
+def derive_from_files(spark: SparkSession, location: str) -> DataFrame:
+    """``derive_records`` for the files at ``location``, without holding a ``.gz`` file in memory.
+
+    Spark's text reader unzips such a file as a stream and hands it on in pieces, so it may have any
+    size. The reader never splits it among tasks, so a record is always told by its stated length
+    and never by bytes that look like a header. Files of other names are read whole.
+
+    A ``.gz`` file that breaks off gives a ``problem`` row for the last record that was begun. One
+    that breaks within its first header gives no row.
+    """
+    zipped = F.col("_metadata.file_name").endswith(".gz")
+    reader = spark.read.options(lineSep=_PIECE_SEPARATOR.decode(), ignoreCorruptFiles=True)
+    pieces = reader.text(location).where(zipped).select("_metadata.file_path", utf8("value"))
+    return _derive(read_archives(spark, location).where(~zipped).union(pieces), _rejoined)
 
 
 def derive_records(
@@ -47,11 +68,31 @@ def derive_records(
     Other columns are ignored. Records of any length are read whole, and an empty table gives no
     rows.
     """
+    named = archives.select(F.col(path_col).cast("string"), utf8(content_col).alias("archive"))
+    return _derive(named, rows_of)
+
+
+def write_records(
+    records: DataFrame, location: str, compression: str = "gzip", records_per_file: int = 20_000
+) -> None:
+    """Write the rows that have a ``header`` and a ``content`` as a new folder of WARC files."""
+    whole = records.where(F.col("header").isNotNull()).select(F.concat("header", "content"))
+    writer = whole.write.option("maxRecordsPerFile", records_per_file)
+    writer.text(location, compression=compression, lineSep=warc.RECORD_END)
+
+
+def _rejoined(batches):
+    for path, rows in groupby(rows_of(batches), lambda row: row[0]):
+        yield path, (_PIECE_SEPARATOR + piece if n else piece for n, (_, piece) in enumerate(rows))
+
+
+def _derive(df, archives_of):
+    keep_batches_small(df.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(_DERIVED))
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for path, archive in rows_of(batches):
+        for path, archive in archives_of(batches):
             for record in warc.parse_records(archive):
                 rows += [dict(row, path=path, offset=record.offset) for row in _derived(record)]
                 size += len(record.block) + _ROW_BYTES
@@ -60,17 +101,7 @@ def derive_records(
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    named = archives.select(F.col(path_col).cast("string"), utf8(content_col).alias("archive"))
-    return named.mapInArrow(derive, _DERIVED)
-
-
-def write_records(
-    records: DataFrame, location: str, compression: str = "gzip", records_per_file: int = 20_000
-) -> None:
-    """Write the rows that have a ``header`` and a ``content`` as a new folder of WARC files."""
-    whole = records.where(F.col("header").isNotNull()).select(F.concat("header", "content"))
-    writer = whole.write.option("maxRecordsPerFile", records_per_file)
-    writer.text(location, compression=compression, lineSep=warc.RECORD_END)
+    return df.mapInArrow(derive, _DERIVED)
 
 
 def _derived(record):

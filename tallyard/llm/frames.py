@@ -56,7 +56,7 @@ def per_text(step: Step, schema: str, chunk_bytes: int = CHUNK_BYTES) -> Callabl
 
     ``step`` gets a list for each argument and returns a sequence for each field.
     """
-    _keep_batches_small(SparkSession.active())
+    keep_batches_small(SparkSession.active())
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -69,7 +69,7 @@ def per_text(step: Step, schema: str, chunk_bytes: int = CHUNK_BYTES) -> Callabl
 
 def flat_map_texts(df: DataFrame, step: Step, schema: str) -> DataFrame:
     """Like ``per_text`` over all columns of ``df``, for a step that gives any number of rows."""
-    _keep_batches_small(df.sparkSession)
+    keep_batches_small(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
@@ -98,6 +98,12 @@ def send_to_workers(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithClass(value))
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """A batch is held several times over, in the JVM and in Python. A user's own limit stands."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 class _WithClass:
     def __init__(self, value):
         self.pickled = cloudpickle.dumps(value)
@@ -106,12 +112,6 @@ class _WithClass:
         return pickle.loads, (self.pickled,)
 
 
-def _keep_batches_small(spark):
-    """A batch is held several times over, in the JVM and in Python. A user's own limit stands."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-
-
 def _apply(step, columns, schema, chunk_bytes):
     for chunk in chunks(columns, chunk_bytes):
         yield pa.RecordBatch.from_pydict(step(*chunk), schema)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.llm.cotraining import classify_quality
 from tallyard.llm.decontamination import drop_contaminated
-from tallyard.llm.derivatives import derive_records, read_archives, write_records
+from tallyard.llm.derivatives import derive_from_files, read_archives, write_records
 from tallyard.llm.extraction import extract_main_text, infer_wrappers
 from tallyard.llm.packing import assemble_sequences, pack_pieces
 from tallyard.llm.pii import replace_personal_data
@@ -19,11 +19,16 @@ Outputs = dict[str, DataFrame]
 
 
 def derive_archives(spark: SparkSession, source: str, output: str) -> Outputs:
-    """Turn WARC files into ``metadata`` and ``conversion`` WARC files, and a ``records`` table."""
-    written = write_outputs(output, {"records": derive_records(read_archives(spark, source))})
+    """Turn WARC files into ``metadata`` and ``conversion`` WARC files, and a ``records`` table.
+
+    ``unused_files`` lists the files that gave nothing, being unreadable or without a response.
+    """
+    files = read_archives(spark, source).select("path")
+    written = write_outputs(output, {"records": derive_from_files(spark, source)})
     for kind in ("metadata", "conversion"):
         write_records(written["records"].where(f"warc_type = '{kind}'"), f"{output}/{kind}")
-    return written
+    unused = files.join(written["records"].select("path").distinct(), "path", "left_anti")
+    return written | write_outputs(output, {"unused_files": unused})
 
 
 def extract_articles(spark: SparkSession, source: str, output: str) -> Outputs:

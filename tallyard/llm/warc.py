@@ -6,7 +6,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 RECORD_END = "\r\n\r\n"
@@ -52,10 +52,30 @@ class Response(NamedTuple):
     as_sent: bytes
 
 
-def parse_records(archive: bytes) -> Iterator[Record]:
-    """The records of a plain or gzip archive, one by one. After damage, the next is sought."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
+class _Pieces(io.RawIOBase):
+    """Consecutive byte strings as one file. Only the piece being read is held."""
+
+    def __init__(self, pieces):
+        self._pieces, self._rest, self._position = filter(None, pieces), b"", 0
+
+    def readable(self):
+        return True
+
+    def tell(self):
+        return self._position
+
+    def readinto(self, buffer):
+        piece = self._rest or memoryview(next(self._pieces, b""))
+        size = min(len(buffer), len(piece))
+        buffer[:size], self._rest = piece[:size], piece[size:]
+        self._position += size
+        return size
+
+
+def parse_records(archive: bytes | Iterable[bytes]) -> Iterator[Record]:
+    """The records of a plain or gzip archive, whole or in pieces. Reading resumes after damage."""
+    stream = io.BufferedReader(_Pieces([archive] if isinstance(archive, bytes) else archive))
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     offset, lost = 0, False
     try:

@@ -4,10 +4,11 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 
 import pytest
 
-from tallyard.llm.derivatives import derive_records, read_archives, write_records
+from tallyard.llm.derivatives import derive_from_files, derive_records, read_archives, write_records
 from tallyard.llm.warc import decode_text, parse_records, parse_response
 from tallyard.sources.files import literal_table
 
@@ -99,6 +100,38 @@ def test_odd_and_damaged_archives(spark):
     assert len(first.content) == 5 * 10**6 - 1 and first.header == again.header
 
 
+def noise_record(number):
+    return record(number, http(random.Random(number).randbytes(300_000), "Content-Length: 300000"))
+
+
+def test_streamed_files_give_the_same_records_as_whole_ones(spark, tmp_path):
+    nested = record("nested", http(b"".join(RECORDS), "Content-Type: application/warc"))
+    records = [*RECORDS, nested, *map(noise_record, range(30))]
+    (tmp_path / "by record.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "in one.warc.gz").write_bytes(gzip.compress(nested * 2))
+    (tmp_path / "misnamed.warc").write_bytes(gzip.compress(nested))
+    (tmp_path / "plain.warc").write_bytes(nested)
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+
+    streamed = derive_from_files(spark, str(tmp_path)).collect()
+
+    assert len(streamed) == 40 and not any(row.problem for row in streamed)
+    assert set(streamed) == set(derive_records(read_archives(spark, str(tmp_path))).collect())
+
+
+def test_a_streamed_file_that_breaks_off_keeps_its_earlier_records(spark, tmp_path):
+    # These archives are cut short on purpose.
+    whole = [gzip.compress(noise_record(number)) for number in range(4)]
+    for size in (40, 1000, 200_000):
+        (tmp_path / f"{size}.gz").write_bytes(b"".join(whole[:3]) + whole[3][:size])
+
+    derived = derive_from_files(spark, str(tmp_path)).collect()
+
+    for size, intact in ((40, 2), (1000, 3), (200_000, 3)):
+        damaged = [bool(row.problem) for row in derived if row.path.endswith(f"/{size}.gz")]
+        assert damaged == [False] * intact + [True]
+
+
 @pytest.mark.parametrize(
     ("block", "text"),
     [

@@ -30,6 +30,7 @@ _FURNITURE_NAMES = frozenset(
     nav navbar navigation newsletter notice pager pagination popup promo related replies reply share
     sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+_ARTICLE_NAME = re.compile("article|entry|post|story", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
 
@@ -62,7 +63,9 @@ def article_text(root: Element, wrapper: Part | None = None) -> str:
         b.part for b in blocks if b.part.slot.digest is not None and b.part.slot.pages >= least
     }
 
-    blocks = [block for block in _without_furniture(blocks) if not _is_link(block)]
+    blocks = _without_furniture(blocks, _unless_copies(template, blocks))
+    blocks = [block for block in blocks if not _is_link(block)]
+    template = _unless_copies(template, blocks)
     article = _without_template(_trimmed(_narrow(blocks, template), template), template)
     chosen = set(map(id, article))
     if chosen and not any(block.tag == "h1" for block in article):
@@ -71,6 +74,11 @@ def article_text(root: Element, wrapper: Part | None = None) -> str:
     return "\n".join(block.text for block in blocks if id(block) in chosen)
 
 
+def _unless_copies(template, blocks):
+    """Copies of one page say no more about the template than that page alone."""
+    return template if any(block.part.slot.page_digest is None for block in blocks) else set()
+
+
 def _matched(element, part, path) -> Iterator[_Block]:
     parts = part.match(element) or expression_of(element).match(element)
     for child, own in zip(element.children, parts):
@@ -86,26 +94,50 @@ def _furniture_words(element):
     return found | {element.tag} if element.tag in (*_FURNITURE_TAGS, "form") else found
 
 
-def _without_furniture(blocks):
-    inside = defaultdict(list)
-    for block in blocks:
-        for element, _ in block.path:
-            if element.names or element.tag == "form" or element.tag in _FURNITURE_TAGS:
-                inside[element].append(block)
-    half, dropped = sum(len(block.text) for block in blocks) / 2, set()
-    for element, own in inside.items():
-        words = _furniture_words(element)
-        # A form or a class may also wrap the whole page.
-        holds_article = (
-            element.tag not in _FURNITURE_TAGS
-            and sum(len(block.text) for block in own) > half
-            and any(block.tag == "h1" for block in own)
-        )
-        if words == {"header"}:
-            own = [b for b in own if not (b.tag in _HEADINGS and b.is_inside("article", "main"))]
-        if words and not holds_article:
-            dropped.update(map(id, own))
-    return [block for block in blocks if id(block) not in dropped]
+def _without_furniture(blocks, template):
+    elements = {element for block in blocks for element, _ in block.path}
+    named = (e for e in elements if e.names or e.tag == "form" or e.tag in _FURNITURE_TAGS)
+    furniture = {element: words for element in named if (words := _furniture_words(element))}
+
+    def hides(element, block):
+        if furniture[element] != {"header"} or block.tag not in _HEADINGS:
+            return True
+        return not (block.is_inside("article", "main") or _ARTICLE_NAME.search(element.names))
+
+    around = [tuple(e for e, _ in b.path if e in furniture and hides(e, b)) for b in blocks]
+    within = defaultdict(list)
+    for block, chain in zip(blocks, around):
+        within[chain].append(block)
+    frame = _frame(within, template)
+    return [block for block, chain in zip(blocks, around) if chain == frame[: len(chain)]]
+
+
+def _frame(within, template):
+    """The nested tags, if any, that are named like furniture but hold the article.
+
+    A form may wrap a whole page, and classes such as "sidebar-left" or "comments-open" describe a
+    layout. Such a tag has a headline of its own, and more prose than lies outside all furniture.
+    """
+
+    def varying(chain):
+        return [block for block in within.get(chain, ()) if block.part not in template]
+
+    def has(chain, *tags):
+        return any(block.tag in tags for block in varying(chain))
+
+    def prose(chain):
+        body = (b for b in varying(chain) if b.tag not in _HEADINGS and not b.is_mostly_link)
+        return sum(len(block.text) for block in body)
+
+    def is_headed(chain):
+        wraps = chain[-1].tag == "form" or chain in wrapping
+        titled = any(block.tag in ("h1", "h2") for block in within[chain])
+        return has(chain, "h1") or (wraps and titled and not has((), "h1", "h2"))
+
+    wrapping = {chain[:depth] for chain in within for depth in range(len(chain))}
+    doubtful = (c for c in within if c and not any(e.tag in _FURNITURE_TAGS for e in c))
+    frames = [chain for chain in doubtful if is_headed(chain) and prose(chain) > prose(())]
+    return max(frames, key=lambda chain: (has(chain, "h1"), prose(chain)), default=())
 
 
 def _is_link(block):

@@ -29,12 +29,17 @@ _MAX_POSITIONS = 6
 
 @dataclass(frozen=True)
 class Slot:
-    """What the pages held at one place. ``digest`` is None once two texts there have differed."""
+    """What the pages held at one place.
+
+    ``digest`` is None once two texts there have differed. In a repeated group a page has several
+    texts, so ``page_digest`` adds up their digests, and is None once two pages have differed.
+    """
 
     pages: int
     chars: int
     link_chars: int
     digest: int | None
+    page_digest: int | None
 
 
 @dataclass(frozen=True, eq=False)
@@ -110,7 +115,7 @@ def expression_of(node: Element | Text) -> Part:
     """The expression of one page, in which evident lists are already repeated groups."""
     if node.label == TEXT:
         digest = zlib.crc32(node.text.encode())
-        return Part(TEXT, slot=Slot(1, len(node.text), node.link_chars, digest))
+        return Part(TEXT, slot=Slot(1, len(node.text), node.link_chars, digest, digest))
     parts = tuple(map(expression_of, node.children))
     if len(parts) > 1:
         counts = Counter(part.label for part in parts)
@@ -126,9 +131,7 @@ def generalise(ours: Part, theirs: Part, pages: Callable[[int, int], int] = add)
     """
     slot, parts = None, ()
     if ours.slot:
-        a, b = ours.slot, theirs.slot
-        digest = a.digest if a.digest == b.digest else None
-        slot = Slot(pages(a.pages, b.pages), a.chars + b.chars, a.link_chars + b.link_chars, digest)
+        slot = _shared_slot(ours.slot, theirs.slot, pages)
     elif ours.label == GROUP:
         parts = _body([ours.parts, theirs.parts], pages)
     else:
@@ -138,6 +141,15 @@ def generalise(ours: Part, theirs: Part, pages: Callable[[int, int], int] = add)
     )
 
 
+def _shared_slot(a, b, pages):
+    digest = a.digest if a.digest == b.digest else None
+    page_digest = a.page_digest if a.page_digest == b.page_digest else None
+    if pages is max and None not in (a.page_digest, b.page_digest):
+        page_digest = a.page_digest + b.page_digest
+    chars, link_chars = a.chars + b.chars, a.link_chars + b.link_chars
+    return Slot(pages(a.pages, b.pages), chars, link_chars, digest, page_digest)
+
+
 def _align(ours, theirs, pages):
     if [(p.label, p.labels) for p in ours] == [(p.label, p.labels) for p in theirs]:
         return tuple(generalise(a, b, pages) for a, b in zip(ours, theirs))

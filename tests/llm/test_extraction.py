@@ -35,6 +35,16 @@ TEMPLATES = {
         <td>{short}</table><p>{legal}""",
 }
 
+MISLEADING_TEMPLATES = {
+    "headline in a header": """<header class=site-header><h1>Daily</h1></header><div class=post>
+        <header class=entry-header><h1>{title}</h1></header><div class=text>{body}</div></div>""",
+    "layout named after its sidebar": """<div class="layout sidebar-left"><div class=sidebar>
+        <h2>{short}</h2><p>{long}</div><div class=text><h2>{title}</h2>{body}</div></div>""",
+    "article named after its comments": """<div class=content-sidebar-wrap><article
+        class=comments-open><h1>{title}</h1>{body}<div class=ad>{long}</div></article></div>""",
+    "form around the page": "<form><div>{menu}</div><div><h2>{title}</h2>{body}</div></form>",
+}
+
 
 def make_page(template, seed):
     rng = random.Random(seed)
@@ -120,6 +130,16 @@ def test_articles_of_six_sites_come_out_exactly(spark, as_if_large):
     )
 
 
+@pytest.mark.parametrize("seeds", [[0], [1, 1], range(10)], ids=["one", "copies", "many"])
+@pytest.mark.parametrize("layout", MISLEADING_TEMPLATES)
+def test_misleading_names_do_not_hide_the_article(layout, seeds):
+    template = MISLEADING_TEMPLATES[layout] + "<div id=comments>{comments}{comments}{legal}</div>"
+    made = [make_page(template, seed) for seed in seeds]
+    wrapper = wrapper_of(*(html for html, _ in made))
+    for html, text in made:
+        assert article_text(parse_page(html).root, wrapper) == text
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -127,11 +147,12 @@ def test_articles_of_six_sites_come_out_exactly(spark, as_if_large):
         ("<p>a &amp; b&#33; &lt;i&gt; 1 < 2<p> c<b>d</b>\n e <br>f", "a & b! <i> 1 < 2\ncd e\nf"),
         ('<P title="a>b">x<!-- <p>y --><STYLE>p{}</STYLE>z', "xz"),
         ("<nav>menu</nav><script>never closed", ""),
+        ("<div class=sidebar><h2>About</h2><p>no article here", ""),
         ("<p hidden>no</p><p>yes", "yes"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>a" + "&#" + "9" * 5000 + ";" + "<" * 50_000, "a�" + "<" * 50_000),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_sloppy_markup(html, text):
     assert article_text(parse_page(html).root) == text

@@ -11,7 +11,8 @@ pages like itself. Aligning two expressions gives one that matches the pages of
 import json
 import re
 import zlib
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -166,12 +167,13 @@ def _align(ours, theirs, pages):
             break
         iterated |= enclosed
 
+    our_places, their_places = _places(ours), _places(theirs)
     merged, i, j = [], 0, 0
     while i < len(ours) and j < len(theirs):
         if ours[i].labels & theirs[j].labels:
             merged.append(generalise(ours[i], theirs[j], pages))
             i, j = i + 1, j + 1
-        elif _distance(ours[i], theirs, j) < _distance(theirs[j], ours, i):
+        elif _distance(ours[i], their_places, j) < _distance(theirs[j], our_places, i):
             merged.append(_optional(theirs[j]))
             j += 1
         else:
@@ -183,10 +185,18 @@ def _align(ours, theirs, pages):
     return _fold(merged, iterated | {p.label for p in merged if p.optional and places[p.label] > 1})
 
 
-def _distance(part, parts, start):
-    """How many of ``parts`` must be skipped, from ``start`` on, to reach a partner for ``part``."""
-    partners = (n - start for n in range(start, len(parts)) if part.labels & parts[n].labels)
-    return next(partners, float("inf"))
+def _places(parts):
+    places = defaultdict(list)
+    for place, part in enumerate(parts):
+        for label in part.labels:
+            places[label].append(place)
+    return places
+
+
+def _distance(part, places, start):
+    """How many parts must be skipped, from ``start`` on, to reach a partner for ``part``."""
+    ahead = (own for own in map(places.get, part.labels) if own and own[-1] >= start)
+    return min((own[bisect_left(own, start)] - start for own in ahead), default=float("inf"))
 
 
 def _optional(part):
@@ -228,14 +238,20 @@ def _group(stretch):
 
 def _body(turns, pages):
     """One member for each label. It is optional unless all turns have it, in the same order."""
-    members, seen = {}, Counter()
+    namesakes = defaultdict(list)
     for turn in turns:
         for part in turn:
-            known = members.get(part.label)
-            members[part.label] = generalise(known, part, pages) if known else part
-            seen[part.label] += 1
-    order = {label: n for n, label in enumerate(members)}
+            namesakes[part.label].append(part)
+    order = {label: n for n, label in enumerate(namesakes)}
     ordered = all(order[a.label] < order[b.label] for turn in turns for a, b in pairwise(turn))
-    return tuple(
-        m if ordered and seen[m.label] == len(turns) else _optional(m) for m in members.values()
-    )
+    members = ((_generalise_all(parts, pages), len(parts)) for parts in namesakes.values())
+    return tuple(m if ordered and seen == len(turns) else _optional(m) for m, seen in members)
+
+
+def _generalise_all(parts, pages):
+    """Halves are joined, since one expression that took in every part would grow with each."""
+    if len(parts) == 1:
+        return parts[0]
+    half = len(parts) // 2
+    first, second = _generalise_all(parts[:half], pages), _generalise_all(parts[half:], pages)
+    return generalise(first, second, pages)

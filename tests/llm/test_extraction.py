@@ -104,6 +104,13 @@ def test_mismatches_become_slots_optionals_and_repeats():
     assert str(wrapper_of("<dt>a<dd>b", "<dt>c<dd>d<dt>e<dd>f")) == "page[(dt[#text] dd[#text])+]"
 
 
+def test_thousands_of_records_with_classes_of_their_own_are_one_group():
+    names = list(dict.fromkeys(prose(1, 40_000).split()))[:5000]
+    html = "".join(f"<div class=row><p class={name}>text</p></div>" for name in names)
+    wrapper = wrapper_of(html)
+    assert len(wrapper.parts) == 1 and matches(wrapper, parse_page(html).root)
+
+
 TAG_SOUP = st.lists(
     st.sampled_from("<div> </div> </div> <p> </p> <h2> </h2> <td> </td> <br> x".split())
 )

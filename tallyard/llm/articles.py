@@ -8,6 +8,7 @@ too.
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 from tallyard.llm.markup import TEXT, Element
@@ -146,6 +147,7 @@ def _is_link(block):
     return linked and not (block.tag in _HEADINGS and block.is_inside("article"))
 
 
+@lru_cache
 def _is_record(part):
     """Whether a tag is one of several with fields of their own, as comments and teasers are."""
     fields = {label.partition(".")[0] for inner in part.parts for label in inner.labels}

@@ -51,22 +51,24 @@ def count_clashes(
 
     cube = F.concat_ws("/", *CUBE).alias("box")
     members = in_own_cube(points, "point", radius).select(*_SPAN, cube)
-    visitors = [in_cubes_within_reach(points, "point", radius).select(*_SPAN, cube)]
-    leaves, credits = [], [points.select("id", F.lit(0), F.lit(None))]
-    while True:
-        crowded = Lookup(_boxes(members).where(F.col("size") > leaf_size), ["box"])
-        leaves.append(crowded.attach(members, "left_anti").select(*_SPAN, "box"))
-        if crowded.table.isEmpty():
-            break
-        visits = staged(_judge(crowded.attach(visitors[-1]), radius))
-        members = staged(_split(members, crowded.table, visits))
-        parts = Lookup(members.select("parent", "box").distinct(), ["parent"])
-        cutting = visits.where(~_is_whole()).select(*_SPAN, F.col("box").alias("parent"))
-        visitors.append(parts.attach(cutting).select(*_SPAN, "box"))
+    visitors = in_cubes_within_reach(points, "point", radius).select(*_SPAN, cube)
+    is_leaf, parent = F.col("size") <= leaf_size, F.col("box").alias("parent")
+    boxes = Lookup(_boxes(members, "box").where(~is_leaf), ["box"])
+    leaves, callers = [boxes.attach(members, "left_anti").select(*_SPAN, "box")], [visitors]
+    credits = [points.select("id", F.lit(0), F.lit(None))]
+    while not boxes.table.isEmpty():
+        visits = staged(_judge(boxes.attach(visitors), radius))
+        visited = staged(_split(members, boxes.table, visits))
         credits.append(visits.where(_is_whole()).select("id", "size", "least_id"))
-        credits.append(members.select("id", "whole_visits", "least_visitor"))
-
-    credits.append(_compare(_union(visitors), _union(leaves), radius))
+        credits.append(visited.select("id", "whole_visits", "least_visitor"))
+        cutting = visits.where(~_is_whole())
+        leaves.append(visited.where(is_leaf).select(*_SPAN, "box"))
+        callers.append(cutting.where(is_leaf).select(*_SPAN, "box"))
+        members = visited.where(~is_leaf).select(*_SPAN, parent, F.col("part").alias("box"))
+        visitors = cutting.where(~is_leaf).select(*_SPAN, parent)
+        boxes = Lookup(_boxes(members, "parent", "box"), ["parent"])
+
+    credits.append(_compare(_union(callers), _union(leaves), radius))
     return (
         _union(credits)
         .toDF(span_id, "count", "least")
@@ -87,11 +89,11 @@ def _is_whole() -> Column:
     return ~F.col("cuts_place") & ~F.col("cuts_time")
 
 
-def _boxes(members: DataFrame) -> DataFrame:
+def _boxes(members: DataFrame, *keys: str) -> DataFrame:
     def corner(extreme) -> Column:
         return vector(*(extreme(F.col("point")[axis]) for axis in AXES))
 
-    return members.groupBy("box").agg(
+    return members.groupBy(*keys).agg(
         F.count("*").alias("size"),
         corner(F.min).alias("low"),
         corner(F.max).alias("high"),
@@ -123,7 +125,7 @@ def _judge(visits: DataFrame, radius: float) -> DataFrame:
 
 
 def _split(members: DataFrame, boxes: DataFrame, visits: DataFrame) -> DataFrame:
-    """Move the members of visited boxes one level down, with what their whole visits add up to.
+    """The members of visited boxes, each with its ``part`` and what the whole visits add up to.
 
     A box is split the way that more visitors cut through it. Equal starts are told apart by id.
     """
@@ -149,8 +151,9 @@ def _split(members: DataFrame, boxes: DataFrame, visits: DataFrame) -> DataFrame
         .attach(members.select(*_SPAN, "box"))
         .select(
             *_SPAN,
-            F.col("box").alias("parent"),
-            F.concat_ws("/", "box", step).alias("box"),
+            "box",
+            "size",
+            F.concat_ws("/", "box", step).alias("part"),
             "whole_visits",
             "least_visitor",
         )

@@ -4,33 +4,41 @@ Every page contributes to its host's wrapper, in three steps that keep a huge ho
 task: pages of the same shape are combined where they are read, shapes are aligned in salted groups,
 and the groups' wrappers are aligned last. Shapes and groups are taken in sorted order, so the
 wrappers do not depend on how the pages are partitioned.
+
+Names that few of a host's pages share, such as the ids of headings, would grow its wrapper with
+every page. So labels are counted first, and tags with rare ones are aligned as ``h2.*`` or the like.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.articles import article_text
 from tallyard.llm.frames import boxed, flat_map_texts, per_text, rows_of, unboxed, utf8
-from tallyard.llm.markup import parse_page
+from tallyard.llm.markup import labels_in, parse_page
 from tallyard.llm.wrappers import expression_of, from_json, generalise
 from tallyard.operators.skew import Lookup
+from tallyard.workspace import checkpointed
 
-# A wrapper takes in no shape that would grow it beyond this. Such pages are still extracted whole:
-# wherever they do not fit the wrapper, their own expression stands in for it.
-MAX_WRAPPER_PARTS = 3000
+# A label is rare if it is on less than this share of its host's pages, and the host has more than
+# this many labels that are at least as frequent. So a small section keeps its own names.
+_COMMON_SHARE, _COMMON_LABELS = 0.02, 500
+# Stands for the page itself among the labels that are counted.
+_ANY_PAGE = ""
 SALTS = 256
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per ``host``, with its ``wrapper`` as JSON and as a readable ``expression``."""
     hosted = pages.select(utf8(html_col).alias("html"), _host(url_col)).where(F.col("host") != "")
-    shapes = flat_map_texts(hosted, _shapes, "host string, shape bigint, wrapper string")
+    named = Lookup(_common_labels(hosted), ["host"]).attach(hosted).select("html", "host", "common")
+    shapes = flat_map_texts(named, _shapes, "host string, shape bigint, wrapper string")
     salted = shapes.withColumn("salt", F.col("shape") % SALTS)
     partial = _aligned(salted, ["host", "salt"], "shape")
     return _aligned(partial, ["host"], "salt")
@@ -67,11 +75,41 @@ def _root(html):
     return parse_page(html.decode(errors="replace")).root
 
 
-def _shapes(htmls, hosts):
-    combined = {}
-    for html, host in zip(htmls, hosts):
-        page = expression_of(_root(html))
-        if page.parts and page.size <= MAX_WRAPPER_PARTS:
+def _common_labels(hosted):
+    """One row per ``host``, with its ``common`` labels joined by spaces."""
+    found = flat_map_texts(hosted, _label_counts, "host string, label string, pages bigint")
+    counts = checkpointed(found.groupBy("host", "label").agg(F.sum("pages").alias("pages")))
+    commoner = Window.partitionBy("host").orderBy(F.desc("pages"))
+    is_widespread = F.col("pages") >= _COMMON_SHARE * F.max("pages").over(commoner)
+    is_leading = F.sum("count").over(commoner) <= _COMMON_LABELS
+    levels = counts.groupBy("host", "pages").count().withColumn("kept", is_widespread | is_leading)
+    least = levels.where("kept").groupBy("host").agg(F.min("pages").alias("least"))
+    common = Lookup(least, ["host"]).attach(counts).where("pages >= least")
+    return common.groupBy("host").agg(F.array_join(F.collect_list("label"), " ").alias("common"))
+
+
+def _label_counts(htmls, hosts):
+    counts = Counter(
+        (host, label)
+        for html, host in zip(htmls, hosts)
+        for label in (_ANY_PAGE, *labels_in(html.decode(errors="replace")))
+    )
+    return {
+        "host": [host for host, _ in counts],
+        "label": [label for _, label in counts],
+        "pages": list(counts.values()),
+    }
+
+
+def _shapes(htmls, hosts, commons):
+    combined, labels = {}, {common: set(common.split(" ")) for common in set(commons)}
+    for html, host, common in zip(htmls, hosts, commons):
+        root, known = _root(html), labels[common]
+        for element in root.descendants():
+            if element.label not in known:
+                element.label = element.general_label
+        page = expression_of(root)
+        if page.parts:
             key = host, xxhash.xxh3_64_intdigest(str(page).encode()) >> 1
             combined[key] = generalise(combined[key], page) if key in combined else page
     return {
@@ -84,15 +122,11 @@ def _shapes(htmls, hosts):
 def _aligned(expressions, keys, order):
     """Align the expressions of each key one after another, holding only the result so far."""
 
-    def absorb(wrapper, expression):
-        wider = generalise(wrapper, expression)
-        return wider if wider.size <= MAX_WRAPPER_PARTS else wrapper
-
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, rows in groupby(rows_of(batches), lambda row: row[:-2]):
             alike = groupby(rows, lambda row: row[-2])
             shapes = (reduce(generalise, (from_json(row[-1]) for row in same)) for _, same in alike)
-            wrapper = reduce(absorb, shapes)
+            wrapper = reduce(generalise, shapes)
             row = dict(zip(keys, key), wrapper=wrapper.to_json(), expression=str(wrapper))
             yield pa.RecordBatch.from_pylist([row])
 
@@ -107,4 +141,13 @@ def _aligned(expressions, keys, order):
 
 def _extract(htmls, wrappers):
     parsed = {source: source and from_json(source) for source in set(wrappers)}
-    return {"text": [article_text(_root(html), parsed[w]) for html, w in zip(htmls, wrappers)]}
+    return {"text": [_article(_root(html), parsed[w]) for html, w in zip(htmls, wrappers)]}
+
+
+def _article(root, wrapper):
+    """A wrapper has all common labels of its host and no rare one, so it tells them apart."""
+    known = wrapper.vocabulary if wrapper else ()
+    for element in root.descendants():
+        if element.label not in known and element.general_label in known:
+            element.label = element.general_label
+    return article_text(root, wrapper)

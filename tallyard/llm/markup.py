@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import cached_property, lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -18,6 +19,11 @@ _INLINE = frozenset(
 _WITHOUT_CONTENT = frozenset(
     "area base body br col embed head hr html link meta param track".split()
 )
+_BLOCKS = frozenset(
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
+    section summary table tbody td tfoot th thead tr ul""".split()
+)
 _UNSEEN = "script|style|title|textarea|noscript|template|svg|iframe|select|button"
 _ENDS_IMPLIED = {
     "li": ("li",),
@@ -58,11 +64,27 @@ class Element:
     names: str = ""
     children: list["Element | Text"] = field(default_factory=list)
 
-    @property
+    @cached_property
     def label(self) -> str:
         """What must agree for two tags to be the same token: the tag and its first steady name."""
-        steady = (name for name in self.names.split() if not re.search("[0-9]{3}", name))
-        return f"{self.tag}.{next(steady, '')}".rstrip(".")
+        return _label(self.tag, self.names)
+
+    @property
+    def general_label(self) -> str:
+        """The label with ``*`` for whatever a site can invent: a name, or a tag of its own.
+
+        A named tag stays apart from the nameless ones, which are told by their position.
+        """
+        if self.tag not in _BLOCKS:
+            return "*"
+        return self.tag if self.label == self.tag else f"{self.tag}.*"
+
+    def descendants(self) -> list["Element"]:
+        """Every tag within this one."""
+        found = [self]
+        for element in found:
+            found += [child for child in element.children if isinstance(child, Element)]
+        return found[1:]
 
 
 class Page(NamedTuple):
@@ -92,6 +114,22 @@ def parse_page(html: str) -> Page:
     return Page(builder.open[0][1], builder.blocks, title, builder.links)
 
 
+def labels_in(html: str) -> set[str]:
+    """The labels of a page's block tags, at a fraction of the cost of parsing it."""
+    opened = {(t.lower(), rest) for _, _, end, t, rest in _TOKEN.findall(html) if t and not end}
+    return {
+        _label(tag, attributes and _names(attributes))
+        for tag, attributes in opened
+        if tag not in _INLINE and tag not in _WITHOUT_CONTENT
+    }
+
+
+@lru_cache(maxsize=1024)
+def _label(tag, names):
+    steady = (name for name in names.split() if not re.search("[0-9]{3}", name))
+    return f"{tag}.{next(steady, '')}".rstrip(".")
+
+
 def _decoded(text):
     return unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text
 

@@ -72,6 +72,14 @@ class Part:
     def labels(self) -> frozenset[str]:
         return frozenset(member.label for member in self.members)
 
+    @cached_property
+    def vocabulary(self) -> frozenset[str]:
+        """The labels at any depth."""
+        parts = [self]
+        for part in parts:
+            parts += part.parts
+        return frozenset(part.label for part in parts)
+
     def match(self, element: Element) -> list["Part"] | None:
         """The part that each child of ``element`` stands for, or None if they do not fit."""
         letters, pattern, choices = self._compiled

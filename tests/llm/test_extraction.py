@@ -5,13 +5,14 @@ import re
 from collections import Counter
 from functools import reduce
 from html import unescape
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyard.llm.articles import article_text
-from tallyard.llm.extraction import MAX_WRAPPER_PARTS, extract_main_text, infer_wrappers
+from tallyard.llm.extraction import extract_main_text, infer_wrappers
 from tallyard.llm.markup import TEXT, parse_page
 from tallyard.llm.reports import main_text_report
 from tallyard.llm.wrappers import expression_of, from_json, generalise
@@ -166,7 +167,7 @@ def test_sloppy_markup(html, text):
 
 
 def test_odd_rows_and_pages_too_varied_for_a_wrapper(spark):
-    names = list(dict.fromkeys(prose(1, 40_000).split()))[:MAX_WRAPPER_PARTS]
+    names = list(dict.fromkeys(prose(1, 40_000).split()))[:3000]
     varied = "".join(f"<p class={name}>{name}</p>" for name in names)
     url, long = "http://a.example/", prose(2, 300_000)
     expected = [
@@ -182,6 +183,44 @@ def test_odd_rows_and_pages_too_varied_for_a_wrapper(spark):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def anchored_page(seed, headings=5, box="post"):
+    """A page whose headings have ids of their own, with a fixed notice that no name gives away."""
+    rng = random.Random(seed)
+    slugs = ["".join(rng.choices(ascii_lowercase, k=10)) for _ in range(headings)]
+    sections = [(slug, f"What there is to say about {slug}, at some length.") for slug in slugs]
+    body = "".join(f"<h2 id={slug}>{slug}</h2><p>{text}</p>" for slug, text in sections)
+    notice = "<section><p>All rights are reserved.</p></section>"
+    html = f"<div class={box}><h1>Story {seed}</h1>{body}{notice}</div>"
+    return html, "\n".join([f"Story {seed}", *map("\n".join, sections)])
+
+
+def test_a_fixed_notice_is_left_out_on_a_small_host_and_on_a_large_varied_one(spark):
+    sizes = {"small.example": 20, "large.example": 5000}
+    made = {f"http://{host}/{n}": anchored_page(n) for host in sizes for n in range(sizes[host])}
+    table = pages(spark, [(url, html) for url, (html, _) in made.items()])
+    wrappers = infer_wrappers(table)
+    found = {row.url: row.text for row in extract_main_text(table, wrappers).collect()}
+    assert sum(found[url] != text for url, (_, text) in made.items()) == 0
+    by_host = {row.host: from_json(row.wrapper) for row in wrappers.collect()}
+    assert {host: w.parts[0].parts[0].parts[0].slot.pages for host, w in by_host.items()} == sizes
+    assert by_host["large.example"].size < 20
+
+
+def test_huge_pages_contribute_to_their_wrapper(spark):
+    made = dict(anchored_page(seed, headings=2000) for seed in range(3))
+    found = extract_main_text(pages(spark, [("http://a.example/", html) for html in made]))
+    assert [row.text == made[row.html] for row in found.collect()] == [True] * 3
+
+
+def test_rare_names_disturb_neither_nameless_boxes_nor_a_small_section(spark):
+    boxes = enumerate(["post"] * 300 + ["recipe"] * 2)
+    htmls = [f"<div>a</div><div>b</div>{anchored_page(seed, box=box)[0]}" for seed, box in boxes]
+    htmls[0] += "<div class=once>c</div><own-tag>d</own-tag>"
+    row = infer_wrappers(pages(spark, [("http://a.example/", html) for html in htmls])).first()
+    labels = sorted(part.label for part in from_json(row.wrapper).parts)
+    assert labels == ["*", "div", "div", "div.*", "div.post", "div.recipe"]
+
+
 def test_report_on_the_sample_equals_the_article_elements(spark, larger_dir):
     expected = []
     for page_id, url, html in sample_rows(larger_dir, "pages", ["page_id", "url", "html"]):

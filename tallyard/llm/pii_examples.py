@@ -66,8 +66,7 @@ def invent_examples(count: int = 4000, seed: int = 0) -> list[tuple[str, list[Sp
 
 
 def _example(rng):
-    # The title makes the name generator run, as it would somewhere in a long text.
-    text, spans = _fill("Dr " + "~ " * 9, rng), []
+    text, spans = _fill("~ " * 9, rng), []
     for _ in range(3):
         text += _fill("~ " * rng.choice((0, 0, 3, 8, 8)), rng)
         if rng.random() < 0.5:

@@ -21,28 +21,28 @@ _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | @ )", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 _CAPITALISED = "[A-ZÀ-Þ][a-zß-ÿ]{1,20}"
 _STREETS = "Street|St|Avenue|Ave|Road|Rd|Lane|Boulevard|Drive|Way"
 _KEY_PREFIXES = ("AKIA", "AIza", "ghp_", "sk_live_")
-_TITLES = ("Mr", "Ms", "Dr", "Mme", "Herr ", "Frau ", "Señor", "Dear ", "name is ", "Name: ")
-# Loose patterns by kind, each with strings of which a text needs one for the pattern to be tried.
+# Loose patterns by kind. Each comes after a piece of itself that is quick to search for and that no
+# match can do without, so skipping a text that lacks the piece loses nothing.
 _GENERATORS = [
     (kind, needs, re.compile(rf"(?<![^\W_])(?=({pattern})(?![^\W_]))"))
     for kind, needs, pattern in (
         (
             "email",
-            ("[at]", "(at)", " @ ", " dot "),
+            r"at[\]) ]|@",
             rf"(?<![.+-])[\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[A-Za-z][\w-]{{1,30}}){{1,4}}",
         ),
-        ("ip", string.digits, r"(?<!:)[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}"),
-        ("card", string.digits, r"\d{13,19}|\d{4}(?:[ .-]{1,3}\d{4}){3}|\d{4}[ .-]\d{6}[ .-]\d{5}"),
-        ("phone", string.digits, r"(?:\+?\d{1,3}[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
-        ("phone", string.digits, r"\+?\d{9,13}|(?:\+\d{1,3} |0)\d{1,4}(?:[ ./-]\d{2,8}){1,4}"),
-        ("national_id", string.digits, r"\d{3}[ -]\d{2}[ -]\d{4}|\d{9}|\d{11}"),
-        ("iban", string.digits, r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?"),
-        ("birth_date", string.digits, r"\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}"),
-        ("secret", string.digits, r"(?<![_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{20,}={0,2}"),
-        ("secret", ("=", "assword: "), r"""(?:(?<=[="'])|(?<=[=:] ))\w[^\s"'<>&,;]{4,200}\w"""),
-        ("secret", _KEY_PREFIXES, rf"(?:{'|'.join(_KEY_PREFIXES)})\w{{16,200}}"),
-        ("address", string.digits, rf"\d{{1,5}}(?: {_CAPITALISED}){{1,3}} (?:{_STREETS})"),
-        ("name", _TITLES, rf"{_CAPITALISED} {_CAPITALISED}"),
+        ("ip", r"\d", r"(?<!:)[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}"),
+        ("card", r"\d", r"\d{13,19}|\d{4}(?:[ .-]{1,3}\d{4}){3}|\d{4}[ .-]\d{6}[ .-]\d{5}"),
+        ("phone", r"\d", r"(?:\+?\d{1,3}[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
+        ("phone", r"\d", r"\+?\d{9,13}|(?:\+\d{1,3} |0)\d{1,4}(?:[ ./-]\d{2,8}){1,4}"),
+        ("national_id", r"\d", r"\d{3}[ -]\d{2}[ -]\d{4}|\d{9}|\d{11}"),
+        ("iban", r"\d", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?"),
+        ("birth_date", r"\d", r"\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}"),
+        ("secret", r"\d", r"(?<![_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{20,}={0,2}"),
+        ("secret", "[=:\"']", r"""(?:(?<=[="'])|(?<=[=:] ))\w[^\s"'<>&,;]{4,200}\w"""),
+        ("secret", "|".join(_KEY_PREFIXES), rf"(?:{'|'.join(_KEY_PREFIXES)})\w{{16,200}}"),
+        ("address", r"\d", rf"\d{{1,5}}(?: {_CAPITALISED}){{1,3}} (?:{_STREETS})"),
+        ("name", f" {_CAPITALISED}", rf"{_CAPITALISED} {_CAPITALISED}"),
     )
 ]
 
@@ -108,7 +108,7 @@ def base_spans(text: str) -> Iterator[Span]:
 
 def candidate_spans(text: str) -> list[Span]:
     """Everything that looks faintly like personal data. Candidates may overlap."""
-    present = {needs: any(map(text.__contains__, needs)) for needs in {g[1] for g in _GENERATORS}}
+    present = {needs: re.search(needs, text) for needs in {g[1] for g in _GENERATORS}}
     proposed = {
         Span(kind, *found.span(1))
         for kind, needs, pattern in _GENERATORS

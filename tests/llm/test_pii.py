@@ -7,6 +7,7 @@ import hashlib
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -18,7 +19,7 @@ from tallyard.llm.pii import (
     train_detector,
 )
 from tallyard.llm.pii_examples import invent_examples
-from tallyard.llm.pii_spans import BASE_KINDS, base_spans, in_order
+from tallyard.llm.pii_spans import _GENERATORS, BASE_KINDS, base_spans, candidate_spans, in_order
 from tallyard.llm.reports import personal_data_report
 from tallyard.sources.files import literal_table
 from tests.llm.corpus import documents, prose, sample_rows
@@ -89,6 +90,32 @@ def test_precision_and_recall_on_unseen_examples():
     assert len(found & true) > 0.97 * max(len(found), len(true))
 
 
+# These names, keys and addresses are made up for the test.
+@pytest.mark.parametrize(
+    ("form", "kind", "value"),
+    [
+        ("name: {}", "name", "Alba Quince"),
+        ('name="{}"', "name", "Alba Quince"),
+        ("dear {}", "name", "Alba Quince"),
+        ("token: {}", "secret", "9f86d081884c7d65"),
+        ("PASSWORD: {}", "secret", "Hunter2024"),
+        ("write to {}", "email", "ann at example [dot] org"),
+    ],
+)
+def test_a_cued_value_is_found_whatever_else_the_text_holds(form, kind, value):
+    text = form.format(value)
+    for spans in default_detector().find([text, f"{text}\nDr x = y [at]"]):
+        assert [(own, text[start:end]) for own, start, end, *_ in spans] == [(kind, value)]
+
+
+def test_candidates_equal_those_of_every_pattern_on_every_text():
+    # These values are made up for the test.
+    texts = ["a[at)b.org", "ann at example.org", "key 'abc123'", "٠٢٠٧٩٤٦٠٩٥", "Éva Ödön"]
+    for text in texts + [text for text, _ in invent_examples(500, seed=2)]:
+        every = {(k, *m.span(1)) for k, _, pattern in _GENERATORS for m in pattern.finditer(text)}
+        assert candidate_spans(text) == sorted(every)
+
+
 def test_context_decides_between_look_alikes(spark):
     redactions = {
         "Please call 0207946095 after six.": "Please call [PHONE] after six.",

@@ -36,18 +36,24 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("path"), "content")
 
 
-def derive_from_files(spark: SparkSession, location: str) -> DataFrame:
+def derive_from_files(
+    spark: SparkSession, location: str, tolerate_broken: bool = False
+) -> DataFrame:
     """``derive_records`` for the files at ``location``, without holding a ``.gz`` file in memory.
 
     Spark's text reader unzips such a file as a stream and hands it on in pieces, so it may have any
     size. The reader never splits it among tasks, so a record is always told by its stated length
     and never by bytes that look like a header. Files of other names are read whole.
 
-    A ``.gz`` file that breaks off gives a ``problem`` row for the last record that was begun. One
-    that breaks within its first header gives no row.
+    A read error fails the task, so Spark tries it again, and a ``.gz`` file that stays unreadable
+    fails the query. With ``tolerate_broken``, any read error ends that file instead, even a passing
+    one: the last record that was begun gives a ``problem`` row, and a file that breaks within its
+    first header gives no row.
     """
     zipped = F.col("_metadata.file_name").endswith(".gz")
-    reader = spark.read.options(lineSep=_PIECE_SEPARATOR.decode(), ignoreCorruptFiles=True)
+    reader = spark.read.options(
+        lineSep=_PIECE_SEPARATOR.decode(), ignoreCorruptFiles=tolerate_broken
+    )
     pieces = reader.text(location).where(zipped).select("_metadata.file_path", utf8("value"))
     return _derive(read_archives(spark, location).where(~zipped).union(pieces), _rejoined)
 

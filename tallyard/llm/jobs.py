@@ -18,13 +18,16 @@ from tallyard.sources.files import write_outputs
 Outputs = dict[str, DataFrame]
 
 
-def derive_archives(spark: SparkSession, source: str, output: str) -> Outputs:
+def derive_archives(
+    spark: SparkSession, source: str, output: str, tolerate_broken: bool = False
+) -> Outputs:
     """Turn WARC files into ``metadata`` and ``conversion`` WARC files, and a ``records`` table.
 
+    A ``.gz`` file that cannot be read to its end fails the job, unless ``tolerate_broken`` is set.
     ``unused_files`` lists the files that gave nothing, being unreadable or without a response.
     """
     files = read_archives(spark, source).select("path")
-    written = write_outputs(output, {"records": derive_from_files(spark, source)})
+    written = write_outputs(output, {"records": derive_from_files(spark, source, tolerate_broken)})
     for kind in ("metadata", "conversion"):
         write_records(written["records"].where(f"warc_type = '{kind}'"), f"{output}/{kind}")
     unused = files.join(written["records"].select("path").distinct(), "path", "left_anti")

@@ -119,13 +119,23 @@ def test_streamed_files_give_the_same_records_as_whole_ones(spark, tmp_path):
     assert set(streamed) == set(derive_records(read_archives(spark, str(tmp_path))).collect())
 
 
+@pytest.mark.parametrize("size", [40, 1000, 200_000])
+def test_a_read_error_fails_the_query_instead_of_ending_the_file(spark, tmp_path, size):
+    # This archive is cut short on purpose.
+    first, second = (gzip.compress(noise_record(number)) for number in range(2))
+    (tmp_path / "cut.gz").write_bytes(first + second[:size])
+
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        derive_from_files(spark, str(tmp_path)).collect()
+
+
 def test_a_streamed_file_that_breaks_off_keeps_its_earlier_records(spark, tmp_path):
     # These archives are cut short on purpose.
     whole = [gzip.compress(noise_record(number)) for number in range(4)]
     for size in (40, 1000, 200_000):
         (tmp_path / f"{size}.gz").write_bytes(b"".join(whole[:3]) + whole[3][:size])
 
-    derived = derive_from_files(spark, str(tmp_path)).collect()
+    derived = derive_from_files(spark, str(tmp_path), tolerate_broken=True).collect()
 
     for size, intact in ((40, 2), (1000, 3), (200_000, 3)):
         damaged = [bool(row.problem) for row in derived if row.path.endswith(f"/{size}.gz")]

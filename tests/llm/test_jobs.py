@@ -34,7 +34,8 @@ def test_each_job_takes_what_the_last_one_wrote(spark, tmp_path):
 def test_archives_give_two_folders_of_records(spark, tmp_path):
     (tmp_path / "in.warc").write_bytes(b"".join(RECORDS))
     (tmp_path / "in.warc.gz").write_bytes(b"not zipped, on purpose")
-    run_job("llm", JOBS, ["derive-archives", f"--source={tmp_path}/in.*", f"--output={tmp_path}"])
+    options = [f"--source={tmp_path}/in.*", f"--output={tmp_path}", "--tolerate-broken"]
+    run_job("llm", JOBS, ["derive-archives", *options])
     (unused,) = spark.read.parquet(f"{tmp_path}/unused_files").collect()
     assert unused.path.endswith("in.warc.gz")
     assert {file.parent.name for file in tmp_path.glob("*/*.gz")} == {"metadata", "conversion"}

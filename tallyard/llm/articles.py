@@ -82,11 +82,31 @@ def _unless_copies(template, blocks):
 
 def _matched(element, part, path) -> Iterator[_Block]:
     parts = part.match(element) or expression_of(element).match(element)
+    known = {None: {}}
     for child, own in zip(element.children, parts):
         if child.label == TEXT:
             yield _Block(*child, own, path)
         else:
-            yield from _matched(child, own, (*path, (child, own)))
+            between = ((outer, part) for outer in _telling_tags(child.outer, known))
+            yield from _matched(child, own, (*path, *between, (child, own)))
+
+
+def _telling_tags(element, known):
+    """Those of ``element`` and its ``outer`` tags that mark furniture or an article.
+
+    Of tags that say the same, as unclosed comments do, the innermost stands for all.
+    """
+    pending = []
+    while element not in known:
+        pending.append(element)
+        element = element.outer
+    tags = known[element]
+    for inner in reversed(pending):
+        words = _furniture_words(inner)
+        if words or inner.tag in ("article", "main"):
+            tags = tags | {(inner.tag, words, bool(_ARTICLE_NAME.search(inner.names))): inner}
+        known[inner] = tags
+    return tags.values()
 
 
 def _furniture_words(element):

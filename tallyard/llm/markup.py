@@ -7,7 +7,7 @@ from functools import cached_property, lru_cache
 from html import unescape
 from typing import NamedTuple
 
-# Deeper tags only separate blocks. Their text is kept.
+# A deeper tree is shortened in the middle, so that it can be walked by recursion.
 MAX_DEPTH = 64
 TEXT = "#text"
 
@@ -63,6 +63,8 @@ class Element:
     tag: str
     names: str = ""
     children: list["Element | Text"] = field(default_factory=list)
+    # The tag around this one, if that was taken out of a very deep tree.
+    outer: "Element | None" = field(default=None, repr=False)
 
     @cached_property
     def label(self) -> str:
@@ -111,7 +113,10 @@ def parse_page(html: str) -> Page:
             title = " ".join(_decoded(raw).split())
     builder.add_text(html[position:])
     builder.end_block()
-    return Page(builder.open[0][1], builder.blocks, title, builder.links)
+    root = builder.open[0][1]
+    if builder.is_deep:
+        _shorten(root)
+    return Page(root, builder.blocks, title, builder.links)
 
 
 def labels_in(html: str) -> set[str]:
@@ -146,12 +151,42 @@ def _names(source):
     return " ".join([*names, "hidden" * hidden]).strip()
 
 
+def _shorten(root):
+    """Replace the tags that are far from both the root and their deepest text by their children.
+
+    These are long runs of unclosed tags. The layout above and below them keeps its nesting, and
+    they can still be reached through ``outer``.
+    """
+    heights, level = {}, [root]
+    for element in reversed(root.descendants()):
+        heights[element] = 1 + max((heights.get(child, 0) for child in element.children), default=0)
+    for _ in range(MAX_DEPTH // 2):
+        level = [child for element in level for child in element.children if child in heights]
+    for parent in level:
+        pending = [(child, None) for child in reversed(parent.children)]
+        parent.children = []
+        while pending:
+            node, outer = pending.pop()
+            if isinstance(node, Element):
+                node.outer = outer
+            elif outer:
+                # A second form would count as furniture within one that wraps the page.
+                node = Element("div" if outer.tag == "form" else outer.tag, "", [node], outer)
+            # A run is taken out to its end, so that pages of different heights still align.
+            runs_on = outer and len(node.children) == 1 and node.children[0] in heights
+            if runs_on or heights.get(node, 0) > MAX_DEPTH // 2:
+                pending += [(child, node) for child in reversed(node.children)]
+                node.children = []
+            else:
+                parent.children.append(node)
+
+
 class _Builder:
     def __init__(self):
         self.open = [("", Element("page"))]
         self.open_tags = Counter()
         self.pieces, self.link_chars = [], 0
-        self.link_depth = 0
+        self.link_depth, self.is_deep = 0, False
         self.blocks, self.links = [], []
 
     def add_text(self, source):
@@ -181,10 +216,9 @@ class _Builder:
         elif tag not in _WITHOUT_CONTENT:
             while self.open[-1][0] in ("p", *_ENDS_IMPLIED.get(tag, ())):
                 self._close()
-            element = parent = self.open[-1][1]
-            if len(self.open) < MAX_DEPTH:
-                element = Element(tag, attributes and _names(attributes))
-                parent.children.append(element)
+            element = Element(tag, attributes and _names(attributes))
+            self.open[-1][1].children.append(element)
+            self.is_deep |= len(self.open) > MAX_DEPTH
             self.open.append((tag, element))
             self.open_tags[tag] += 1
 

@@ -166,6 +166,30 @@ def test_sloppy_markup(html, text):
     assert article_text(parse_page(html).root) == text
 
 
+@pytest.mark.parametrize("depth", [0, *range(59, 66), 5000])
+def test_furniture_is_left_out_at_any_depth(depth):
+    html = """<nav><ul><li>Menu</ul></nav><article><header><h1>Title</h1></header><p>First</p>
+        <div class=ad><div><p>Buy this</p></div>now</div>Second<div hidden><p>Unseen</p></div>
+        <ul><li>Third</ul></article><div id=comments><p>Nice</p></div><footer><p>Imprint"""
+    assert article_text(parse_page("<div>" * depth + html).root) == "Title\nFirst\nSecond\nThird"
+
+
+@pytest.mark.parametrize("layout", [*TEMPLATES, *MISLEADING_TEMPLATES])
+def test_layouts_come_out_exactly_under_unclosed_tags(layout):
+    template = "<div>" * 100 + (TEMPLATES | MISLEADING_TEMPLATES)[layout]
+    made = [make_page(template, seed) for seed in range(10)]
+    wrapper = wrapper_of(*(html for html, _ in made))
+    for html, text in made:
+        assert article_text(parse_page(html).root, wrapper) == text
+
+
+@pytest.mark.parametrize("tag", ["nav", "section class=ad", "section hidden"])
+def test_furniture_amid_a_long_run_of_tags_hides_its_text(tag):
+    run = "<div>" * 100
+    html = f"{run}<form><h1>Title</h1>First<{tag}>No{run}<p>Never</{tag.split()[0]}><p>The second"
+    assert article_text(parse_page(html).root) == "Title\nFirst\nThe second"
+
+
 def test_odd_rows_and_pages_too_varied_for_a_wrapper(spark):
     names = list(dict.fromkeys(prose(1, 40_000).split()))[:3000]
     varied = "".join(f"<p class={name}>{name}</p>" for name in names)

@@ -2,12 +2,17 @@
 
 The benchmark's windows go to every task as a ``WindowMatcher``, and the corpus is not shuffled. The
 benchmark is measured first. If it is too large for one matcher, it is searched a share at a time.
+Tasks build the matchers side by side and leave them in the shared folder for the searching tasks.
 """
 
+import pickle
 from collections import defaultdict
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +29,7 @@ from tallyard.llm.frames import (
 )
 from tallyard.llm.words import ALPHANUMERIC, Words
 from tallyard.llm.wu_manber import WindowMatcher
-from tallyard.workspace import staged
+from tallyard.workspace import scratch_path, staged
 
 # A matcher takes about ten times the bytes of its items.
 SHARE_BYTES = 8 << 20
@@ -71,28 +76,69 @@ def drop_contaminated(
 
 def _searched(documents, benchmark, window_words, id_col, text_col, share_bytes):
     """The boxed documents, and the column that searches them for the last share."""
-    spark = documents.sparkSession
     rows = boxed(documents, text_col, *document_key(id_col, text_col))
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
     item_bytes = F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
     shares = (items.agg(F.sum(item_bytes)).first()[0] or 0) // share_bytes + 1
+    *others, last = _indexes(items, shares, window_words)
 
-    def search(share, earlier):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share).collect()
-        matcher = WindowMatcher([bytes(item.text) for item in own], window_words)
-        index = send_to_workers(spark, (matcher, [item.item_id for item in own]))
+    def search(index, earlier):
         return per_text(partial(_search, index), _RESULTS)("text", earlier)
 
     earlier = F.array().cast("array<int>")
     found = [
-        staged(rows.select(*KEY, fields_of(search(share, earlier))).where("contaminated"))
-        for share in range(1, shares)
+        staged(rows.select(*KEY, fields_of(search(index, earlier))).where("contaminated"))
+        for index in others
     ]
     if found:
         gathered = F.collect_set(F.struct("hits", "item_ids")).alias("earlier")
         by_document = reduce(DataFrame.union, found).groupBy(*KEY).agg(gathered)
         rows, earlier = rows.join(by_document, list(KEY), "left"), F.col("earlier")
-    return rows, search(0, earlier)
+    return rows, search(last, earlier)
+
+
+def _indexes(items, shares, window_words):
+    """For each share that has items, a handle whose ``value`` is its matcher and its item ids."""
+
+    def build(own: pa.Table) -> pa.Table:
+        matcher = WindowMatcher(own["text"].to_pylist(), window_words)
+        index = cloudpickle.dumps((matcher, own["item_id"].to_pylist()))
+        return pa.table({"share": own["share"][:1], "index": [index]})
+
+    spark, schema = items.sparkSession, "share bigint, index binary"
+    folder = scratch_path(spark, "matchers")
+    dealt = items.withColumn("share", F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)))
+    built = dealt.repartition(shares, "share").groupBy("share").applyInArrow(build, schema)
+    built.write.partitionBy("share").parquet(folder)
+    files = sorted(spark.read.schema(schema).parquet(folder).inputFiles())
+    if not files:
+        return [send_to_workers(spark, (WindowMatcher([], window_words), []))]
+    return [_StoredIndex(file) if _arrow_reads(file) else _relayed(spark, file) for file in files]
+
+
+class _StoredIndex:
+    """A share's file, which a task loads once."""
+
+    def __init__(self, file):
+        self.file = file
+
+    @cached_property
+    def value(self):
+        with pq.ParquetFile(self.file) as stored:
+            return pickle.loads(stored.read(use_threads=False)["index"][0].as_buffer())
+
+
+def _arrow_reads(file):
+    try:
+        pq.ParquetFile(file).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _relayed(spark, file):
+    """Broadcast a finished matcher from a store that only Spark can open."""
+    return send_to_workers(spark, pickle.loads(spark.read.parquet(file).first()["index"]))
 
 
 def _search(index, texts, earlier):

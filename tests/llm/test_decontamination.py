@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyard.llm import decontamination
 from tallyard.llm.decontamination import find_contamination
 from tallyard.llm.reports import contamination_report
 from tallyard.llm.words import ALPHANUMERIC, Words
@@ -99,6 +100,28 @@ def test_hits_equal_brute_force(spark, share_bytes):
         assert (row.n_hit, row.item_ids, row.contaminated) == (len(hit), item_ids, bool(hit))
 
 
+def items_found_in_three_shares(spark):
+    items = [(n, f"question number {n}") for n in range(12)]
+    benchmark = literal_table(spark, items, "item_id bigint, text string")
+    return find_contamination(documents(spark, items), benchmark, share_bytes=100)
+
+
+def test_neither_items_nor_matchers_are_collected(spark, monkeypatch):
+    frame, collected = type(spark.range(0)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: collected.extend(df.columns) or collect(df))
+    found = items_found_in_three_shares(spark)
+    assert not {"text", "item_id", "index"} & set(collected)
+    assert {row.doc_id: row.item_ids for row in found.collect()} == {n: [str(n)] for n in range(12)}
+
+
+def test_matchers_are_relayed_from_a_store_that_only_spark_opens(spark, monkeypatch):
+    assert not decontamination._arrow_reads("unknown://store/matchers.parquet")
+    monkeypatch.setattr(decontamination, "_arrow_reads", lambda file: False)
+    found = items_found_in_three_shares(spark).collect()
+    assert {row.doc_id: row.item_ids for row in found} == {n: [str(n)] for n in range(12)}
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     benchmark = literal_table(spark, [], "item_id bigint, text string")
     found = find_contamination(documents(spark, ODD_ROWS), benchmark).collect()

@@ -6,7 +6,7 @@ and the groups' wrappers are aligned last. Shapes and groups are taken in sorted
 wrappers do not depend on how the pages are partitioned.
 
 Names that few of a host's pages share, such as the ids of headings, would grow its wrapper with
-every page. So labels are counted first, and tags with rare ones are aligned as ``h2.*`` or the like.
+every page. So labels are counted first, and rare ones are aligned as ``h2.*`` or the like.
 """
 
 from collections import Counter

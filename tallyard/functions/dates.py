@@ -38,6 +38,12 @@ def clock_seconds(ts: ColumnOrName) -> Column:
     return F.unix_date(as_column(ts).cast("date")).cast("long") * SECONDS_PER_DAY + _day_seconds(ts)
 
 
+def clock_micros(ts: ColumnOrName) -> Column:
+    """Microseconds on the wall clock since 1970-01-01 00:00:00."""
+    elapsed = as_column(ts) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (elapsed.cast("decimal(24,6)") * 1_000_000).cast("long")
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds on the wall clock from ``start`` to ``end``, with fractions."""
     return (as_column(end) - as_column(start)).cast("decimal(24,6)").cast("double")

@@ -4,7 +4,7 @@ Rows are range-partitioned into consecutive blocks of similar size. Work happens
 block, and only one small summary per block crosses the block edges.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,10 @@ from tallyard.session import shuffle_partitions
 from tallyard.workspace import checkpointed
 
 BLOCK = "_block"
+_CARRIED = "_is_carried"
+_DELAY = "_delay"
+
+Measures = Mapping[str, Callable[[ColumnOrName], Column]]
 
 # monotonically_increasing_id keeps the row's number within its partition in this many low bits.
 _ROW_BITS = 33
@@ -121,38 +125,98 @@ class GroupCuts:
     def sweep(
         self,
         steps: DataFrame,
-        measures: Mapping[str, Callable[[str], Column]],
+        measures: Measures,
         probes: DataFrame | None = None,
+        delays: Mapping[str, int] | None = None,
     ) -> DataFrame:
         """Line up ``steps`` and ``probes``, and turn each measure into its aggregate so far.
 
         ``measures`` maps columns of the steps to ``F.sum``, ``F.min`` or ``F.max``. No two steps
         may tie, and the order holds no nulls. What a block starts from follows from the steps
         alone, so the probes are shuffled only once.
+
+        ``delays`` maps labels to positive distances along an order of one integer column. Each
+        measure then gives ``{measure}_{label}``, its aggregate over the steps at least that far
+        before the row, and steps may tie.
         """
         steps, in_block = self.apply(steps, split_ties=False), [*self._by, BLOCK]
-        totals = steps.groupBy(*in_block).agg(
-            *(f(name).alias(name) for name, f in measures.items())
-        )
+        if delays:
+            line = self._delayed_line(steps, measures, delays.values())
+        else:
+            openings = self._openings(self._cuts, steps, self._by, measures)
+            line = steps.unionByName(openings, allowMissingColumns=True)
+        if probes is not None:
+            line = self.apply(probes).unionByName(line, allowMissingColumns=True)
+
+        along = Window.partitionBy(*in_block).orderBy(*self._order)
+        if delays:
+            # Left to the window, rows would be moved with a copy of each measure for each delay.
+            line = line.repartition(*in_block).sortWithinPartitions(*in_block, *self._order)
+            so_far = {
+                f"{name}_{label}": aggregate(
+                    F.when(F.isnull(_DELAY) | (F.col(_DELAY) == delay), F.col(name))
+                ).over(along.rangeBetween(Window.unboundedPreceding, -delay))
+                for label, delay in delays.items()
+                for name, aggregate in measures.items()
+            }
+        else:
+            rows = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            so_far = {name: aggregate(name).over(rows) for name, aggregate in measures.items()}
+        return line.withColumns(so_far).where(F.isnull(_CARRIED)).drop(_CARRIED, _DELAY, BLOCK)
+
+    def _delayed_line(
+        self, steps: DataFrame, measures: Measures, delays: Iterable[int]
+    ) -> DataFrame:
+        """The steps, and what each block needs from earlier ones, marked with its ``_DELAY``.
 
-        def so_far(by: Sequence[str], order: Sequence[str], last: int) -> dict[str, Column]:
-            rows = Window.partitionBy(*by).orderBy(*order).rowsBetween(
-                Window.unboundedPreceding, last
-            )
-            return {name: aggregate(name).over(rows) for name, aggregate in measures.items()}
+        Only a step that falls due beyond a cut is sent a second time, to the block where it does.
+        """
+        (at,) = self._order
+        lane = [*self._by, _DELAY]
+        each_delay = F.explode(F.lit(sorted(set(delays))))
+        steps = steps.withColumnRenamed(BLOCK, "_home")
+        due = (
+            join_null_safe(steps, F.broadcast(self._cuts), self._by, "left_semi")
+            .withColumn(_DELAY, each_delay)
+            .withColumn(at, F.col(at) + F.col(_DELAY))
+            .transform(self.apply, split_ties=False)
+        )
+        # A filter would be pushed into the search for the block, and grow threefold at each level.
+        beyond_a_cut = F.explode(F.when(F.col(BLOCK) > F.col("_home"), F.array(F.lit(True))))
+        crossing = (
+            due.withColumn(_CARRIED, beyond_a_cut)
+            .withColumn(at, F.col(at) - F.col(_DELAY))
+            .transform(_totals, [*lane, BLOCK, at, _CARRIED], measures)
+        )
+        openings = self._openings(self._cuts.withColumn(_DELAY, each_delay), due, lane, measures)
+        # Ties are spread over blocks. Those that leave home count as crossing steps, so their own
+        # rows get a delay that matches none.
+        return (
+            self.apply(steps)
+            .withColumn(_DELAY, F.when(F.col(BLOCK) > F.col("_home"), 0))
+            .drop("_home")
+            .unionByName(crossing, allowMissingColumns=True)
+            .unionByName(openings, allowMissingColumns=True)
+        )
 
+    @staticmethod
+    def _openings(
+        cuts: DataFrame, steps: DataFrame, by: Sequence[str], measures: Measures
+    ) -> DataFrame:
+        """One row for each block of a cut group, with the measures of all blocks before it."""
+        in_block = [*by, BLOCK]
         every_block = F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias(BLOCK)
-        openings = (
-            self._cuts.select(*self._by, every_block, F.lit(True).alias("_opening"))
-            .transform(join_null_safe, totals, in_block, "left")
-            .withColumns(so_far(self._by, [BLOCK], -1))
+        earlier = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            cuts.select(*by, every_block, F.lit(True).alias(_CARRIED))
+            .transform(join_null_safe, _totals(steps, in_block, measures), in_block, "left")
+            .withColumns({name: f(name).over(earlier) for name, f in measures.items()})
         )
-        line = steps.unionByName(openings, allowMissingColumns=True)
-        if probes is not None:
-            line = self.apply(probes).unionByName(line, allowMissingColumns=True)
-        swept = line.withColumns(so_far(in_block, self._order, Window.currentRow))
-        return swept.where(F.isnull("_opening")).drop("_opening", BLOCK)
 
     def _place(self, split_ties: bool) -> Column:
         origin = F.spark_partition_id() if split_ties else F.lit(0)
         return F.struct(*self._order, origin.alias("_origin"))
+
+
+def _totals(steps: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
+    return steps.groupBy(*by).agg(*(f(name).alias(name) for name, f in measures.items()))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import folded, present
-from tallyard.functions.dates import seconds_between
+from tallyard.functions.dates import clock_micros, seconds_between
 from tallyard.operators.merge import without_copies
 from tallyard.operators.ordering import GroupCuts
 from tallyard.operators.stays import stays
@@ -16,6 +16,7 @@ from tallyard.sources.datasets import ROADWORKS, TRANSACTIONS
 from tallyard.workspace import staged
 
 LOOKBACKS = {"1d": timedelta(hours=24), "30d": timedelta(hours=720)}
+MICROSECOND = timedelta(microseconds=1)
 WAIT_SECONDS = (0, 60, 3600, 86_400, 604_800, 2_592_000)
 
 
@@ -28,41 +29,26 @@ def card_spending_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show beside each payment how much its card was used in the day and the 30 days before.
 
     The history is the card's strictly earlier payments, and ``idle_seconds`` is the time since the
-    last of them. Each payment enters a running total and leaves it when it has grown too old, so
-    payments are never paired.
+    last of them. A period's total is that of the whole history less that of the payments too old
+    for the period, so payments are never paired.
     """
     payments = _payments(spark, data_dir, ["cc_number", "ts"], "amt")
     # Decimals leave nothing behind in the total when an amount is taken out again.
-    amount = F.zeroifnull("amt").cast("decimal(38,8)")
-
-    def step(delay: timedelta, signs: dict[str, int], paid_at: Column) -> Column:
-        changes = (
-            (size * signs.get(period, 0)).alias(f"{name}_{period}")
-            for period in LOOKBACKS
-            for name, size in (("count", F.lit(1)), ("amt", amount))
-        )
-        return F.struct(
-            (F.col("ts") + F.lit(delay)).alias("ts"), *changes, paid_at.alias("last_ts")
-        )
-
-    entering = step(timedelta(0), dict.fromkeys(LOOKBACKS, 1), F.col("ts"))
-    leaving = (step(length, {period: -1}, F.lit(None)) for period, length in LOOKBACKS.items())
-    totals = {f"{name}_{period}": F.sum for period in LOOKBACKS for name in ("count", "amt")}
-    measures = {**totals, "last_ts": F.max}
-    steps = (
-        payments.select("cc_number", F.inline(F.array(entering, *leaving)))
-        .groupBy("cc_number", "ts", F.lit(True).alias("is_step"))
-        .agg(*(aggregate(name).alias(name) for name, aggregate in measures.items()))
+    amount = F.col("amt").cast("decimal(38,8)")
+    steps = payments.withColumns({"micros": clock_micros("ts"), "count": F.lit(1), "amt": amount})
+    too_old = {period: length // MICROSECOND + 1 for period, length in LOOKBACKS.items()}
+    swept = GroupCuts(steps, ["cc_number"], ["micros"]).sweep(
+        steps, {"count": F.sum, "amt": F.sum, "ts": F.max}, delays={"before": 1, **too_old}
     )
-    probes = payments.drop("amt").withColumn("is_step", F.lit(False))
-    swept = GroupCuts(probes, ["cc_number"], ["ts", "is_step"]).sweep(steps, measures, probes)
 
-    def finished(name: str) -> Column:
-        total = F.round(F.zeroifnull(name), 2)
-        return total.cast("double" if name.startswith("amt") else "bigint").alias(name)
+    def within(name: str, period: str) -> Column:
+        # Without a digit to spare, Spark would round the difference of two decimals.
+        exact, final = ("decimal(37,8)", "double") if name == "amt" else ("bigint", "bigint")
+        whole, old = (F.zeroifnull(f"{name}_{label}").cast(exact) for label in ("before", period))
+        return F.round(whole - old, 2).cast(final).alias(f"{name}_{period}")
 
-    idle = seconds_between("last_ts", "ts").alias("idle_seconds")
-    return swept.where(~F.col("is_step")).select("txn_id", *map(finished, totals), idle)
+    totals = (within(name, period) for period in LOOKBACKS for name in ("count", "amt"))
+    return swept.select("txn_id", *totals, seconds_between("ts_before", "ts").alias("idle_seconds"))
 
 
 def cardholder_place_history(spark: SparkSession, data_dir: str) -> DataFrame:
